@@ -1,0 +1 @@
+SELECT * EXCLUDE (complete_at) FROM @view_rows
