@@ -111,9 +111,12 @@ def moment(when: date) -> Column:
     return F.expr(moment_sql(when))
 
 
-def microseconds_between(start: Column | str, end: Column | str) -> Column:
-    """The signed time from start to end, in a unit that sums without rounding."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def seconds_between(start: Column, end: Column) -> Column:
+    """The signed seconds between two zone-less times, as a decimal that sums exactly.
+
+    `timestamp_diff` would read them in the session's time zone, and miscount at a clock change.
+    """
+    return (end - start).cast("decimal(20,6)")
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import first_case, matches, or_empty, quote_name
+from lakeloom.functions.common import first_case, matches, or_empty, quote_name, quote_text
 from lakeloom.functions.dates import Grain
 from lakeloom.functions.layouts import DATED_LAYOUTS
 
@@ -38,13 +38,13 @@ def decode_value(value: Column) -> Column:
 def spec_of(keys: Sequence[str]) -> Column:
     """The spec of a row's key columns, with the characters that give a spec its form escaped."""
 
-    def segment(key: str) -> Column:
-        value = F.nullif(F.col(quote_name(key)).cast("string"), F.lit(""))
+    def segment(key: str) -> str:
+        value = f"nullif(string({quote_name(key)}), '')"
         for character in "%/=":
-            value = F.replace(value, F.lit(character), F.lit(f"%{ord(character):02X}"))
-        return F.concat(F.lit(f"{key}="), F.coalesce(value, F.lit(NULL_PARTITION)))
+            value = f"replace({value}, '{character}', '%{ord(character):02X}')"
+        return f"concat({quote_text(key)}, '=', coalesce({value}, '{NULL_PARTITION}'))"
 
-    return F.concat_ws("/", *map(segment, keys))
+    return F.expr(f"concat_ws('/', {', '.join(map(segment, keys))})")
 
 
 def _is_present(value: Column) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import moment
-from lakeloom.jobs.common import LAST_MERGE, RUN_DATE
-from lakeloom.jobs.scheduling import read_dated_jobs, read_jobs
+from lakeloom.jobs.common import LAST_MERGE, RUN_DATE, read_dated_jobs, read_jobs
 from lakeloom.operators import inventory, registry, windows
 from lakeloom.operators.definitions import configured_targets
 from lakeloom.operators.upsert import BUCKET

@@ -1,7 +1,7 @@
 """Default dates, shipped templates and steps that several jobs share."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import DateRange
 from lakeloom.functions.layouts import Layout
+from lakeloom.operators.definitions import normalise_jobs
 from lakeloom.operators.profiling import Source
-from lakeloom.operators.tables import store_report
+from lakeloom.operators.tables import create_table_as, store_report
+from lakeloom.operators.windows import DAILY_AND_MONTHLY
 from lakeloom.plans.job import LoadJob, LoadWindow
-from lakeloom.plans.journal import Run
+from lakeloom.plans.journal import Run, recorded_run
 from lakeloom.plans.loader import run_load
+from lakeloom.sources.catalog import read_table
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
 from lakeloom.sources.workspace import Database, Workspace
 
@@ -58,6 +61,24 @@ def raw_sources(
     return [Source(name, read(spark, input_dir, name), SOURCE_LAYOUTS[name]) for name in names]
 
 
+def read_jobs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The job definitions, normalised."""
+    return normalise_jobs(read_input(spark, input_dir, "job_configs"))
+
+
+def read_dated_jobs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The normalised jobs whose partitions each name one day or one month."""
+    return read_jobs(spark, input_dir).where(F.col("partition_name").isin(*DAILY_AND_MONTHLY))
+
+
+def store_partitioned(rows: DataFrame, target: Workspace, keys: Sequence[str]) -> DataFrame:
+    """Create a partitioned table of the rows, record its DDL in a run, and return the table."""
+    spark = rows.sparkSession
+    with recorded_run(spark, target, {"partition_name": ",".join(keys)}) as run:
+        run.ddl = create_table_as(rows, target.table, keys, target.data)
+    return read_table(spark, target.table)
+
+
 def replay_load(
     spark: SparkSession,
     input_dir: str,

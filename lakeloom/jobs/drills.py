@@ -26,10 +26,10 @@ from lakeloom.jobs.common import (
     backfill,
     raw_sources,
     replay_load,
+    store_partitioned,
     template_text,
 )
 from lakeloom.jobs.customer_view import SOURCES
-from lakeloom.jobs.source_tables import store_partitioned
 from lakeloom.operators import partitions, tables
 from lakeloom.operators.frames import literal_rows, union_all
 from lakeloom.plans import provision

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.common import clean_name, or_empty, or_no_items
 from lakeloom.functions.dates import moment
-from lakeloom.jobs.common import LAST_MERGE
-from lakeloom.jobs.scheduling import read_jobs
+from lakeloom.jobs.common import LAST_MERGE, read_jobs
 from lakeloom.operators import models, runs, sketches
 from lakeloom.operators.definitions import configured_targets
 from lakeloom.operators.tables import store_report
@@ -56,7 +55,10 @@ def run_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Successes, failures, partitions processed and durations of every run."""
     records, results = read_inputs(spark, input_dir, *_HISTORY)
     return runs.with_metrics(runs.clean_targets(records), results).select(
-        "run_id", "target_table", "metrics.*", runs.wall_seconds().alias("wall_seconds")
+        "run_id",
+        "target_table",
+        "metrics.*",
+        runs.wall_seconds().cast("double").alias("wall_seconds"),
     )
 
 

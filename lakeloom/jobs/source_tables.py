@@ -15,25 +15,17 @@ from lakeloom.jobs.common import (
     SOURCE_DAYS,
     backfill,
     replay_load,
+    store_partitioned,
     template_path,
     template_text,
 )
 from lakeloom.operators import partitions, tables
 from lakeloom.operators.frames import literal_rows
 from lakeloom.plans.job import KeyPolicy, LoadJob, LoadWindow
-from lakeloom.plans.journal import recorded_run
 from lakeloom.plans.loader import create_target, run_load
 from lakeloom.sources.catalog import read_table, table_exists
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
-from lakeloom.sources.workspace import Database, Workspace, open_database
-
-
-def store_partitioned(rows: DataFrame, target: Workspace, keys: Sequence[str]) -> DataFrame:
-    """Create a partitioned table of the rows, record its DDL in a run, and return the table."""
-    spark = rows.sparkSession
-    with recorded_run(spark, target, {"partition_name": ",".join(keys)}) as run:
-        run.ddl = tables.create_table_as(rows, target.table, keys, target.data)
-    return read_table(spark, target.table)
+from lakeloom.sources.workspace import Database, open_database
 
 
 def create_table_as(
@@ -41,7 +33,8 @@ def create_table_as(
 ) -> DataFrame:
     """Store all deliveries as a new table, each in the partition that its own key names."""
     deliveries = read_input(spark, input_dir, "logistica").drop("ingested_at")
-    return store_partitioned(deliveries, open_database(spark, database).workspace("deliveries"), ["data"])
+    target = open_database(spark, database).workspace("deliveries")
+    return store_partitioned(deliveries, target, ["data"])
 
 
 def scan_partitioned(

@@ -28,19 +28,20 @@ def conform(
     delivered = _match_columns([name for name in rows.columns if name not in keep], schema)
     columns, problems = [], []
     for field in schema:
-        value = F.col(quote_name(delivered[field.name]))
-        stored = value.try_cast(field.dataType)
-        columns.append(stored.alias(field.name))
+        stored = value = F.col(quote_name(delivered[field.name]))
         if rows.schema[delivered[field.name]].dataType != field.dataType:
+            stored = value.try_cast(field.dataType)
+            is_lost = F.isnotnull(value) & F.isnull(stored)
             misfit = F.lit(f"does not fit {field.dataType.simpleString()}")
-            problems.append(_problem(value.isNotNull() & stored.isNull(), field.name, value, misfit))
+            problems.append(_problem(is_lost, field.name, value, misfit))
+        columns.append(stored)
         if field.name in (required or {}):
             wanted = required[field.name]
             stray = F.concat(F.lit("is outside the partition being loaded, "), wanted)
             differs = ~stored.eqNullSafe(wanted.try_cast(field.dataType))
             problems.append(_problem(differs, field.name, value, stray))
     problem = F.coalesce(*problems, F.lit(None).cast("string"))
-    return rows.select(*columns, *keep, problem.alias(PROBLEM))
+    return rows.select(*columns, *map(quote_name, keep), problem).toDF(*schema.names, *keep, PROBLEM)
 
 
 def refuse_problems(conformed: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,7 @@ from lakeloom.functions.templates import decode_text, render, text_encoding, unk
 # What launchers pass for a backfill bound that is not set.
 UNSET_BOUND = "190001"
 
+BOUND_FIELDS = ("dt_ini", "dt_fim")
 REQUIRED_FIELDS = ("db", "table_name", "region_name", "partition_name")
 LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 
@@ -41,7 +42,7 @@ def configured_targets(jobs: DataFrame) -> DataFrame:
 
 def has_no_bounds() -> Column:
     """Whether both backfill bounds of a job are unset."""
-    start, end = (F.coalesce(bound, F.lit(UNSET_BOUND)) for bound in ("dt_ini", "dt_fim"))
+    start, end = (F.coalesce(bound, F.lit(UNSET_BOUND)) for bound in BOUND_FIELDS)
     return (start == UNSET_BOUND) & (end == UNSET_BOUND)
 
 
@@ -117,11 +118,13 @@ def scan_for_tables(templates: DataFrame, sql: str) -> DataFrame:
     return spread.withColumn("tables", tables_read(F.col(sql))).drop(sql)
 
 
-def sources_of(jobs: DataFrame, sql: str) -> DataFrame:
-    """One row per job and distinct `source_table` of its SQL, with bare names in the job's `db`.
-
-    A job whose SQL cannot be read has one row, with a null source.
-    """
+def qualified_tables() -> Column:
+    """The distinct `db.table` names of a job's scanned `tables`, bare ones being in its `db`."""
     names = F.transform("tables", lambda t: F.concat_ws(".", F.coalesce(t["db"], "db"), t["name"]))
-    listed = F.coalesce(F.array_distinct(names), F.array(F.lit(None)))
+    return F.array_distinct(names)
+
+
+def sources_of(jobs: DataFrame, sql: str) -> DataFrame:
+    """One row per job and `source_table` of its SQL; one with a null source if that is unreadable."""
+    listed = F.coalesce(qualified_tables(), F.array(F.lit(None)))
     return scan_for_tables(jobs, sql).withColumn("source_table", F.explode(listed)).drop("tables")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import evaluated_once, or_empty
+from lakeloom.functions.dates import seconds_between
 from lakeloom.functions.logs import event_time, is_error, parse_log
 from lakeloom.operators.runs import clean_targets, report_lines, succeeded
 
@@ -79,13 +80,13 @@ def step_durations(log_files: DataFrame) -> DataFrame:
 
     def steps(timeline: Column) -> Column:
         def step(event: Column, position: Column) -> Column:
-            seconds = F.timestamp_diff("SECOND", event.time, F.get(timeline, position + 1).time)
+            seconds = seconds_between(event.time, F.get(timeline, position + 1).time)
             return F.struct(event.module_name.alias("module_name"), seconds.alias("seconds"))
 
         return F.transform(timeline, step)
 
     timeline = F.filter(F.transform(_parsed(), timed), lambda event: event.time.isNotNull())
-    length = F.greatest("seconds", F.lit(0))
+    length = F.greatest("seconds", F.lit(0)).cast("bigint")
     return (
         clean_targets(log_files)
         .select("target_table", F.inline(evaluated_once(timeline, steps)))

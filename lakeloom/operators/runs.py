@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import clean_name, or_empty, or_no_items, or_zero
-from lakeloom.functions.dates import microseconds_between
+from lakeloom.functions.dates import seconds_between
 from lakeloom.operators.frames import last_by
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.ordered import with_preceding
@@ -22,8 +22,6 @@ SOME_FAILED = "FINISHED_WITH_ERRORS"
 
 RUN_ORDER = ("start_at", "run_id")
 
-_MICROSECONDS = 1e6
-
 
 def clean_targets(rows: DataFrame) -> DataFrame:
     """Run records or logs with their `target_table` in the form in which names are compared."""
@@ -103,8 +101,8 @@ def with_metrics(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def wall_seconds() -> Column:
-    """The time from a run's start to its end."""
-    return microseconds_between("start_at", "end_at") / _MICROSECONDS
+    """The time from a run's start to its end, as a decimal."""
+    return seconds_between(F.col("start_at"), F.col("end_at"))
 
 
 def nested_records(runs: DataFrame, results: DataFrame) -> DataFrame:
@@ -186,7 +184,7 @@ def owner_digest(runs: DataFrame, results: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("runs"),
             F.count_if("failed").alias("failures"),
-            F.sum(microseconds_between("start_at", "end_at")).alias("microseconds"),
+            F.sum(wall_seconds()).alias("seconds"),
             F.sum("bytes").alias("bytes"),
         )
     )
@@ -195,7 +193,7 @@ def owner_digest(runs: DataFrame, results: DataFrame) -> DataFrame:
         F.sum("failures").alias("failed_runs"),
         F.count("*").alias("table_count"),
         F.count_if(F.col("failures") > 0).alias("failed_tables"),
-        (F.sum("microseconds") / _MICROSECONDS).alias("run_seconds"),
+        F.sum("seconds").cast("double").alias("run_seconds"),
         or_zero(F.sum("bytes")).alias("scanned_bytes"),
     )
 

@@ -22,14 +22,21 @@ from lakeloom.sources.workspace import Workspace
 def create_table(
     spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], location: str
 ) -> TableInfo:
-    """Create an empty table unless one of that name exists. The schema includes the keys."""
-    _require_keys(schema, keys)
-    partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, keys))})" if keys else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({schema.toNullable().toDDL()}) "
-        f"USING parquet OPTIONS (compression 'gzip') {partitioning} "
-        f"LOCATION {quote_text(files.safe_location(spark, location))}"
-    )
+    """Create the table unless one of that name exists. The schema includes the keys.
+
+    Partitions that already lie at the location are registered, so a table carries on where it was
+    even if the catalog, like Spark's default one, does not outlive the application.
+    """
+    if not table_exists(spark, table):
+        _require_keys(schema, keys)
+        location = files.safe_location(spark, location)
+        partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, keys))})" if keys else ""
+        spark.sql(
+            f"CREATE TABLE {quote_table(table)} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (compression 'gzip') {partitioning} LOCATION {quote_text(location)}"
+        )
+        if keys and not files.is_vacant(spark, location):
+            spark.catalog.recoverPartitions(quote_table(table))
     return describe_table(spark, table)
 
 
@@ -81,7 +88,6 @@ def replace_table(rows: DataFrame, table: str, keys: Sequence[str], location: st
         overwrite_with_nothing(spark, old, ())
         drop_definition(spark, table)
     create_table(spark, table, rows.schema, keys, location)
-    spark.catalog.recoverPartitions(quote_table(table))
     return table_ddl(spark, table)
 
 

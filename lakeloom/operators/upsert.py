@@ -47,10 +47,10 @@ def insert_unseen(
 
 
 def upsert(
-    rows: DataFrame, table: TableInfo, keys: Sequence[str], touched: Sequence[Partition]
+    rows: DataFrame, table: TableInfo, keys: DataFrame, touched: Sequence[Partition]
 ) -> None:
-    """Store the rows in place of those with the same keys, in the partitions that they `touched`."""
-    kept = not_matching(_stored(rows.sparkSession, table, touched), rows.select(*keys))
+    """Store the rows in place of those that match `keys`, in the partitions that they `touched`."""
+    kept = not_matching(_stored(rows.sparkSession, table, touched), keys)
     overwrite_partitions(kept.unionByName(rows), table)
 
 
@@ -91,7 +91,7 @@ class MaintainedSummary:
             insert_unseen(batch, ledger, self.identity, touched)
             groups = batch.select(*self.keys).distinct()
             history = matching(_stored(facts.sparkSession, ledger, touched), groups)
-            upsert(self._summarise(history), summary, self.keys, touched)
+            upsert(self._summarise(history), summary, groups, touched)
         return touched
 
     def read(self, spark: SparkSession, buckets: Sequence[Partition] | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def run_chain(spark: SparkSession, jobs: Sequence[LoadJob], as_of: date | None =
     if len(by_target) < len(jobs):
         raise InvalidJob("Two jobs of a chain cannot load the same table")
     reads = {
-        table: {*job_sources(spark, job, resolve_template(spark, job))} & by_target.keys() - {table}
+        table: job_sources(spark, job, resolve_template(spark, job)) & (by_target.keys() - {table})
         for table, job in by_target.items()
     }
     try:

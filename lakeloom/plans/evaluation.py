@@ -88,7 +88,6 @@ def choose_evaluation(
     template: Template,
     layout: Layout,
     periods: Sequence[date],
-    table_mentions: int,
     single_pass: bool | None = None,
 ) -> Evaluation:
     """A single pass where Spark can plan it well or the job asks for it, else a union.
@@ -97,20 +96,20 @@ def choose_evaluation(
     only after the joins, so joins that do not tie dates together would pair up all days first.
     """
     union, lateral = Evaluation(template, layout, False), Evaluation(template, layout, True)
-    wanted = table_mentions <= 1 if single_pass is None else single_pass
-    if not wanted or len(periods) < 2 or template.correlate(_outer) is None:
+    if single_pass is False or len(periods) < 2 or template.correlate(_outer) is None:
         return union
-    ends = [periods[0], periods[-1]]
     try:
-        [[plan]] = spark.sql(f"EXPLAIN FORMATTED {lateral.statement(ends)}").collect()
+        explained = spark.sql(f"EXPLAIN FORMATTED {lateral.statement([periods[0], periods[-1]])}")
     except SPARK_ERRORS:
         return union
+    plan = "\n".join(line for [line] in explained.collect())
     if not plan.startswith("== Physical Plan ==") or re.search("NestedLoop|Cartesian", plan):
         return union
+    scans = len(re.findall(r"^\(\d+\) (?:Batch|InMemoryTable)?Scan\b", plan, re.MULTILINE))
     scan_filters = " ".join(re.findall("^(?:Partition|Pushed)Filters: .*", plan, re.MULTILINE))
-    filter_words = set(re.findall(r"(?<![#\w])[\w-]+", scan_filters))
-    is_pruned = any(layout.variables(ends[0])[name] in filter_words for name in template.variables)
-    return lateral if single_pass or is_pruned or table_mentions == 0 else union
+    bound = {layout.variables(periods[0])[name] for name in template.variables}
+    is_pruned = not bound.isdisjoint(re.findall(r"(?<![#\w])[\w-]+", scan_filters))
+    return lateral if single_pass or scans == 0 or (scans == 1 and is_pruned) else union
 
 
 def _bound(variable: str) -> str:

@@ -9,10 +9,16 @@ from enum import StrEnum
 from lakeloom.errors import InvalidJob
 from lakeloom.functions.dates import FIRST_DAY, LAST_DAY, Grain
 from lakeloom.functions.layouts import Layout
-from lakeloom.operators.definitions import LOG_LEVELS, REQUIRED_FIELDS, UNSET_BOUND
+from lakeloom.operators.definitions import BOUND_FIELDS, LOG_LEVELS, UNSET_BOUND
 from lakeloom.sources.workspace import Workspace
 
-REQUIRED_ARGUMENTS = ("root", *REQUIRED_FIELDS)
+REQUIRED_ARGUMENTS = {
+    "root": "folder or bucket URI below which tables have their workspaces",
+    "db": "database of the target table",
+    "table_name": "name of the target table",
+    "region_name": "label of the deployment, kept in the run's record",
+    "partition_name": "partition key, or keys joined by commas; its name gives the layout",
+}
 
 OPTIONAL_ARGUMENTS = {
     "path_sql_origem": "SQL template file; this or inline_sql is required",
@@ -129,11 +135,15 @@ class LoadJob:
 
     @classmethod
     def from_arguments(cls, arguments: Mapping[str, object]) -> "LoadJob":
-        """A job from launch arguments, whose names may be in any case and values all text."""
+        """A job from launch arguments, whose names may be in any case and values all text.
+
+        A blank value counts as absent, except for a bound: there it is more likely a backfill whose
+        dates got lost, which must not turn into an ordinary run.
+        """
         given = {
             name.lower(): str(value)
             for name, value in arguments.items()
-            if value is not None and str(value).strip()
+            if value is not None and (str(value).strip() or name.lower() in BOUND_FIELDS)
         }
         missing = [name for name in REQUIRED_ARGUMENTS if name not in given]
         if missing:

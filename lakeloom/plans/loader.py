@@ -19,7 +19,7 @@ from lakeloom.plans.template import (
     Template,
     resolve_template,
     sql_file_path,
-    table_mentions,
+    tables_of,
 )
 from lakeloom.plans.upstream import Upstream
 from lakeloom.session import default_database, settings
@@ -56,17 +56,15 @@ def run_load(
     ):
         template = _fetch_template(spark, job, run)
         window = _window(job, as_of, periods)
-        mentions = job_sources(spark, job, template, max(window, default=as_of))
-        upstream = _record_upstream(spark, job, mentions, run)
+        sources = job_sources(spark, job, template, max(window, default=as_of))
+        upstream = _record_upstream(spark, job, sources, run)
         if not window:
             run.note(logging.WARNING, "window", "The window is empty, so there is nothing to load")
             return run
         if job.gated:
             upstream.require_ready(spark, job.target.table, window, job.target.path("audits"))
             run.note(logging.INFO, "gate", "All upstream partitions are there")
-        evaluation = choose_evaluation(
-            spark, template, job.layout, window, len(mentions), job.single_pass
-        )
+        evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
         load = _load_increment if table_exists(spark, job.target.table) else _load_first
         load(spark, job, evaluation, window, run, should_stop)
     return run
@@ -81,10 +79,10 @@ def create_target(spark: SparkSession, job: LoadJob) -> TableInfo:
 
 def job_sources(
     spark: SparkSession, job: LoadJob, template: Template, period: date | None = None
-) -> list[str]:
-    """The tables that the job's template reads for a period, once for each mention."""
+) -> set[str]:
+    """The tables that the job's template reads for a period."""
     query = template.bind(job.layout.variables(period or _today()))
-    return table_mentions(spark, query, job.default_db)
+    return tables_of(spark, query, job.default_db)
 
 
 def _today() -> date:
@@ -110,7 +108,7 @@ def _fetch_template(spark: SparkSession, job: LoadJob, run: Run) -> Template:
     return template
 
 
-def _record_upstream(spark: SparkSession, job: LoadJob, tables: list[str], run: Run) -> Upstream:
+def _record_upstream(spark: SparkSession, job: LoadJob, tables: set[str], run: Run) -> Upstream:
     upstream = Upstream.look_up(spark, tables, job.source_lags)
     run.sources = upstream.snapshot(spark)
     run.note(logging.INFO, "lineage", f"Found {len(run.sources)} upstream tables")

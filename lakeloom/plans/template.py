@@ -85,14 +85,15 @@ def resolve_template(spark: SparkSession, job: LoadJob) -> Template:
     return Template(files.read_text(spark, path))
 
 
-def table_mentions(spark: SparkSession, query: str, default_db: str) -> list[str]:
-    """The `db.table` name of every table that the query reads, once for each mention.
+def tables_of(spark: SparkSession, query: str, default_db: str) -> set[str]:
+    """The `db.table` name of every table that the query reads.
 
     The names come from Spark's parse of the query, so the tables need not exist yet, and invalid
     SQL raises instead of passing for a query without sources.
     """
+    # Asking for a column that cannot exist keeps Spark from going on to plan the query.
     with settings(spark, TEMPLATE_SETTINGS | {"spark.sql.debug.maxToStringFields": "100000"}):
-        [[plans]] = spark.sql(f"EXPLAIN EXTENDED SELECT * FROM (\n{query}\n) LIMIT 0").collect()
+        [[plans]] = spark.sql(f"EXPLAIN EXTENDED SELECT _only._parse FROM (\n{query}\n)").collect()
     parsed = plans.partition("== Analyzed Logical Plan ==")[0].lower()
 
     def listed(node: str) -> list[list[str]]:
@@ -105,7 +106,7 @@ def table_mentions(spark: SparkSession, query: str, default_db: str) -> list[str
         return ".".join(parts).removeprefix("spark_catalog.")
 
     ctes = [[name] for names in listed("cte") for name in names]
-    return [qualify(parts) for parts in listed("unresolvedrelation") if parts not in ctes]
+    return {qualify(parts) for parts in listed("unresolvedrelation") if parts not in ctes}
 
 
 def _is_temporary_view(spark: SparkSession, name: str) -> bool:

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SourcesNotReady
-from lakeloom.functions.specs import greatest_spec
 from lakeloom.operators import readiness
 from lakeloom.operators.frames import literal_rows, union_all
 from lakeloom.plans.journal import UpstreamSource
-from lakeloom.sources.catalog import TableInfo, describe_table, list_partitions, table_exists
+from lakeloom.sources.catalog import (
+    TableInfo,
+    describe_table,
+    latest_partition,
+    list_partitions,
+    table_exists,
+)
 
 
 @dataclass(frozen=True)
@@ -23,9 +28,9 @@ class Upstream:
     found: Mapping[str, TableInfo]
 
     @staticmethod
-    def look_up(spark: SparkSession, tables: Sequence[str], lags: Mapping[str, int]) -> "Upstream":
+    def look_up(spark: SparkSession, tables: set[str], lags: Mapping[str, int]) -> "Upstream":
         """Find the tables in the catalog. Those without a lag are expected to be current."""
-        names = sorted(set(tables))
+        names = sorted(tables)
         return Upstream(
             {name: lags.get(name, 0) for name in names},
             {name: describe_table(spark, name) for name in names if table_exists(spark, name)},
@@ -42,14 +47,7 @@ class Upstream:
 
     def snapshot(self, spark: SparkSession) -> list[UpstreamSource]:
         """Each source with its keys and latest partition, found by one query for all of them."""
-
-        def latest_of(table: TableInfo) -> DataFrame:
-            latest = greatest_spec(F.col("partition_spec"), F.lit(table.key_types))
-            return list_partitions(spark, table).select(
-                F.lit(table.name).alias("name"), latest.alias("latest")
-            )
-
-        per_table = [latest_of(table) for table in self._partitioned]
+        per_table = [latest_partition(spark, table) for table in self._partitioned]
         latest = dict(union_all(per_table).collect()) if per_table else {}
         return [
             UpstreamSource(

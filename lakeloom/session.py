@@ -29,6 +29,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and catalog that starts with, but does not share, its settings."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the block and put the caller's own back afterwards."""

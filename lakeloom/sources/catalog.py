@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.functions.common import quote_name, quote_table, quote_text
-from lakeloom.functions.specs import spec_of
+from lakeloom.functions.specs import greatest_spec, spec_of
 
 # Names the key columns of a view or flat table, which has no partitions in the catalog.
 KEYS_PROPERTY = "lakeloom.partition.columns"
@@ -83,3 +83,16 @@ def list_partitions(spark: SparkSession, table: TableInfo) -> DataFrame:
         keys = read_table(spark, table.name).select(*map(quote_name, table.partition_keys))
         specs = keys.distinct().select(spec_of(table.partition_keys))
     return specs.select(F.lit(table.name), "*").toDF("full_name", "partition_spec")
+
+
+def latest_partition(spark: SparkSession, table: TableInfo) -> DataFrame:
+    """One row like those of `list_partitions`: the greatest by the keys' types, null if none."""
+    if table.registered:
+        rows = list_partitions(spark, table)
+        latest = greatest_spec(F.col("partition_spec"), F.lit(table.key_types))
+    else:
+        keys = ", ".join(map(quote_name, table.partition_keys))
+        greatest = read_table(spark, table.name).selectExpr(f"max(struct({keys})) AS _keys")
+        rows = greatest.select("_keys", "_keys.*")
+        latest = F.when(F.isnotnull("_keys"), spec_of(table.partition_keys))
+    return rows.select(F.lit(table.name), latest).toDF("full_name", "partition_spec")
