@@ -11,8 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import matches
-
 # Partition values have four-digit years, so periods exist only between these days.
 FIRST_DAY = date(1000, 1, 1)
 LAST_DAY = date(9999, 12, 31)
@@ -20,6 +18,8 @@ LAST_DAY = date(9999, 12, 31)
 # Dates in business data that lie before this year are placeholders rather than real days.
 FIRST_BUSINESS_YEAR = 1900
 
+_FIELD = "y+|M+|d+"
+
 # The digits that each field of a date pattern stands for.
 _FIELD_DIGITS = {
     "yyyy": "[0-9]{4}",
@@ -84,14 +84,23 @@ def steps_back(day: Column, grain: Grain, steps: Column) -> Column:
 
 
 def date_shape(pattern: str) -> str:
-    """The regular expression for text that has the digits and punctuation of a date pattern."""
-    return re.sub("y+|M+|d+", lambda field: _FIELD_DIGITS[field.group()], pattern)
+    """A regular expression with a group for each field of a date pattern; `[...]` is optional."""
+    optional = pattern.replace("[", "(?:").replace("]", ")?")
+    return re.sub(_FIELD, lambda field: f"({_FIELD_DIGITS[field[0]]})", optional)
 
 
 def parse_date(text: Column, pattern: str, first_year: int = FIRST_DAY.year) -> Column:
-    """The real date that the text spells exactly, in a pattern that begins with `yyyy`."""
-    plausible = matches(text, date_shape(pattern)) & (text >= f"{first_year:04d}")
-    return F.when(plausible, F.try_to_date(text, pattern))
+    """The real date that the text spells exactly, in a pattern of year, month and day in order.
+
+    A month or day that is left out is the first. One replacement checks the shape and yields the
+    dashed form, so `text` is computed once and the cast, unlike a parse by pattern, is cheap.
+    """
+    year = f"{first_year:04d}"
+    too_early = [f"{year[:at]}[0-{int(digit) - 1}]" for at, digit in enumerate(year) if digit != "0"]
+    exact = rf"\A(?!{'|'.join(too_early)}){date_shape(pattern)}\z"
+    fields = "-".join(f"${group + 1}" for group in range(len(re.findall(_FIELD, pattern))))
+    dashed = F.regexp_replace(text, f"{exact}|(?s:.+)", fields)
+    return F.rtrim(dashed, F.lit("-")).try_cast("date")
 
 
 def format_day(day: date, pattern: str) -> str:

@@ -3,6 +3,8 @@
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,20 +110,19 @@ DATED_LAYOUTS = {
 def in_partitions(keys: Sequence[str], partitions: Collection[Sequence[str]]) -> Column:
     """Whether a row's key columns equal one of the value tuples.
 
-    Every key gets a list of its own, which catalogs and Parquet readers can prune by. Composite
-    keys are also tested together, since the lists alone would admit other combinations.
+    The test is nested key by key, as in `year = ... AND (month = ... AND day IN (...) OR ...)`,
+    which catalogs and Parquet readers can prune by and which takes few comparisons per row.
     """
-    if not partitions:
-        return F.lit(False)
-    names = [quote_name(key) for key in keys]
-    tuples = sorted([quote_text(value) for value in values] for values in partitions)
-    tests = [
-        f"{name} IN ({', '.join(sorted(set(values)))})" for name, values in zip(names, zip(*tuples))
-    ]
-    if len(keys) > 1:
-        wanted = ", ".join(f"array({', '.join(values)})" for values in tuples)
-        tests.append(f"array({', '.join(names)}) IN ({wanted})")
-    return F.expr(" AND ".join(tests))
+
+    def test(depth: int, tuples: Iterable[Sequence[str]]) -> str:
+        key, groups = quote_name(keys[depth]), groupby(tuples, itemgetter(depth))
+        if depth == len(keys) - 1:
+            return f"{key} IN ({', '.join(quote_text(value) for value, _ in groups)})"
+        return " OR ".join(
+            f"{key} = {quote_text(value)} AND ({test(depth + 1, group)})" for value, group in groups
+        )
+
+    return F.expr(test(0, sorted(partitions)) if partitions else "false")
 
 
 def partition_grain(partition_name: Column) -> Column:

@@ -1,11 +1,13 @@
 """Reformatting and shifting partition values. Whatever is not a date passes through unchanged."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import all_of, evaluated_once, first_case, matches
+from lakeloom.functions.common import all_of, evaluated_once, first_case
 from lakeloom.functions.dates import Grain, parse_date, steps_back
-from lakeloom.functions.layouts import ISO_DATE, PARTITION_PATTERNS, VARIABLE_PATTERNS, Layout
+from lakeloom.functions.layouts import ISO_DATE, PARTITION_PATTERNS, Layout
 
 # Tested in this order: words in a key's name, its grain, and its compact and dashed patterns.
 _SINGLE_KEY_FORMS = (
@@ -39,17 +41,12 @@ def format_partition(value: Column, partition_name: str) -> Column:
 
 def date_from_digits(value: Column, first_year: int = 1000) -> Column:
     """The date that the value's 8, 6 or 4 digits spell, whatever stands between them."""
-    digits = F.regexp_replace(value, "[^0-9]+", "")
-    completed = F.when(F.length(digits).isin(4, 6, 8), F.rpad(digits, 8, "01"))
-    return parse_date(completed, "yyyyMMdd", first_year)
+    return parse_date(F.regexp_replace(value, "[^0-9]+", ""), "yyyy[MM[dd]]", first_year)
 
 
-def date_variables(day: Column, fallback: Column) -> dict[str, Column]:
-    """The six template variables of a day; each is the fallback where the day is null."""
-    return {
-        name: F.coalesce(F.date_format(day, pattern), fallback)
-        for name, pattern in VARIABLE_PATTERNS.items()
-    }
+def spellings(day: Column, patterns: Mapping[str, str], fallback: Column) -> dict[str, Column]:
+    """The day in each of the named patterns, or the fallback where the day is null."""
+    return {name: F.coalesce(F.date_format(day, form), fallback) for name, form in patterns.items()}
 
 
 def shift_partition(value: Column, key_name: Column, lag: Column) -> Column:
@@ -89,8 +86,7 @@ def shift_composite(spec: Column, lag: Column) -> Column:
 
 def _shift_segments(segments: Column, layout: Layout, lag: Column) -> Column:
     def number(key: str) -> Column:
-        digits = F.substr(segments[key], F.lit(len(key) + 2))
-        return F.when(matches(digits, "[0-9]+"), F.ltrim(digits, F.lit("0"))).otherwise("")
+        return F.ltrim(F.substr(segments[key], F.lit(len(key) + 2)), F.lit("0"))
 
     def write(day: Column) -> Column:
         pairs = (

@@ -24,8 +24,8 @@ def segment_key(segment: Column) -> Column:
 
 
 def segment_value(segment: Column) -> Column:
-    """The still escaped text after the segment's first '=', null if there is no '='."""
-    return F.get(F.split(segment, "=", 2), 1)
+    """The still escaped text after the segment's first '=', empty if there is no '='."""
+    return F.substr(segment, F.length(segment_key(segment)) + 2)
 
 
 def decode_value(value: Column) -> Column:
@@ -48,15 +48,18 @@ def spec_of(keys: Sequence[str]) -> Column:
 
 
 def _is_present(value: Column) -> Column:
-    return ~or_empty(value).isin("", NULL_PARTITION) & (F.lower(value) != "null")
+    spells_null = (F.octet_length(value) == 4) & (F.lower(value) == "null")
+    return ~or_empty(value).isin("", NULL_PARTITION) & ~spells_null
 
 
-def _is_integer_type(declared_type: Column) -> Column:
-    return F.lower(or_empty(declared_type)).contains("int")
-
-
-def _is_number_type(declared_type: Column) -> Column:
-    return F.lower(or_empty(declared_type)).rlike("decimal|float|double")
+def key_kinds(declared_types: Column | str) -> Column:
+    """For each declared key type, how its values are read: as 'integer', 'number' or 'text'."""
+    return F.transform(
+        declared_types,
+        lambda declared: F.when(F.lower(declared).contains("int"), "integer")
+        .when(F.lower(declared).rlike("decimal|float|double"), "number")
+        .otherwise("text"),
+    )
 
 
 def _as_integer(value: Column) -> Column:
@@ -67,10 +70,10 @@ def _as_number(value: Column) -> Column:
     return F.when(matches(value, r"[+-]?[0-9]+(?:\.[0-9]+)?"), value.try_cast("double"))
 
 
-def typed_value(value: Column, declared_type: Column) -> dict[str, Column]:
-    """A value's `kind` under its key's declared type, and the value in that kind's column."""
-    integer = F.when(_is_integer_type(declared_type), _as_integer(value))
-    number = F.when(_is_number_type(declared_type) & integer.isNull(), _as_number(value))
+def typed_value(value: Column, key_kind: Column) -> dict[str, Column]:
+    """A value's `kind`, and the value in that kind's column. A malformed number stays text."""
+    integer = F.when(key_kind == "integer", _as_integer(value))
+    number = F.when(key_kind == "number", _as_number(value))
     kind = (
         F.when(integer.isNotNull(), "integer")
         .when(number.isNotNull(), "number")
@@ -85,23 +88,22 @@ def typed_value(value: Column, declared_type: Column) -> dict[str, Column]:
     }
 
 
-def greatest_spec(spec: Column, key_types: Column) -> Column:
-    """Aggregate: the greatest spec, compared key by key according to the declared types.
+def spec_order(spec: Column, kinds: Column) -> Column:
+    """A struct that sorts specs key by key according to the `key_kinds`, and holds the `spec`.
 
-    Numeric keys compare as numbers and all others as text. Absent values and malformed numbers
-    are lowest, and the spec's own text breaks ties.
+    Absent values and malformed numbers are lowest, and the spec's own text breaks ties.
     """
 
-    def rank(declared_type: Column, position: Column) -> Column:
-        value = segment_value(F.get(segments(spec), position))
-        is_integer, is_number = _is_integer_type(declared_type), _is_number_type(declared_type)
+    def rank(kind: Column, segment: Column) -> Column:
+        value = segment_value(segment)
         return F.struct(
-            F.when(is_integer, _as_integer(value)).alias("integer"),
-            F.when(~is_integer & is_number, _as_number(value)).alias("number"),
-            F.when(~is_integer & ~is_number & _is_present(value), value).alias("text"),
+            F.when(kind == "integer", _as_integer(value)).alias("integer"),
+            F.when(kind == "number", _as_number(value)).alias("number"),
+            F.when((kind == "text") & _is_present(value), value).alias("text"),
         )
 
-    return F.max(F.struct(F.transform(key_types, rank).alias("rank"), spec.alias("spec")))["spec"]
+    ranks = F.zip_with(kinds, F.slice(segments(spec), 1, F.array_size(kinds)), rank)
+    return F.struct(ranks.alias("ranks"), spec.alias("spec"))
 
 
 def spec_grain(spec: Column, *grains: Grain) -> Column:

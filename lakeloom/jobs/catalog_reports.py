@@ -9,7 +9,6 @@ from lakeloom.functions.dates import moment
 from lakeloom.jobs.common import LAST_MERGE, RUN_DATE, read_dated_jobs, read_jobs
 from lakeloom.operators import inventory, registry, windows
 from lakeloom.operators.definitions import configured_targets
-from lakeloom.operators.upsert import BUCKET
 from lakeloom.sources.inputs import read_input, read_inputs
 from lakeloom.sources.workspace import Database, open_database
 
@@ -28,7 +27,7 @@ def register_partitions(
     is_earlier = F.col("registered_at") < moment(last_merge)
     for batch in (calls.where(is_earlier), calls.where(~is_earlier)):
         stored.merge(batch)
-    return stored.read(spark).drop(BUCKET, "registration_id")
+    return registry.registry_entries(stored.read(spark))
 
 
 def list_partitions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.common import or_zero
 from lakeloom.functions.dates import DateRange, Grain
-from lakeloom.functions.partition_values import date_variables
 from lakeloom.jobs.common import (
     DAILY,
     RUN_DATE,
@@ -25,6 +24,7 @@ from lakeloom.operators.readiness import APPROVED, BLOCKED
 from lakeloom.plans.job import LoadJob, LoadWindow
 from lakeloom.plans.loader import create_target, run_load
 from lakeloom.sources.catalog import read_table, table_exists
+from lakeloom.sources.inputs import SOURCE_LAYOUTS
 from lakeloom.sources.scratch import materialise
 from lakeloom.sources.workspace import Database, open_database
 
@@ -183,7 +183,6 @@ def customer_view_reconciliation(
 
 def _with_partner_keys(orders: Source, days: DateRange) -> DataFrame:
     """The orders of the days, with their date spelled in the layout of every partner."""
-    dated = orders.within(days).withColumn("order_date", F.try_to_date("anomesdia", "yyyyMMdd"))
-    spellings = date_variables(F.col("order_date"), fallback=F.lit(None))
-    del spellings["anomesdia"]
-    return dated.withColumns(spellings)
+    dated = orders.within(days).withColumn("order_date", orders.layout.period())
+    keys = {key: form for name in _PARTNERS for key, form in SOURCE_LAYOUTS[name].patterns.items()}
+    return dated.withColumns({key: F.date_format("order_date", form) for key, form in keys.items()})

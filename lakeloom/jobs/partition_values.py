@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions import partition_values, specs
 from lakeloom.functions.dates import FIRST_BUSINESS_YEAR, calendar_attributes
-from lakeloom.functions.layouts import PARTITION_PATTERNS
+from lakeloom.functions.layouts import PARTITION_PATTERNS, VARIABLE_PATTERNS
 from lakeloom.jobs.common import DAILY
 from lakeloom.operators.lineage import source_entries
 from lakeloom.sources.inputs import read_input
@@ -13,10 +13,14 @@ from lakeloom.sources.inputs import read_input
 
 def format_partition(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every reported partition value in each standard layout; non-dates pass through."""
-    lines = read_input(spark, input_dir, "partition_results").select("run_id", "seq", "partition_value")
     value = F.col("partition_value")
-    return lines.distinct().withColumns(
-        {name: partition_values.format_partition(value, name) for name in PARTITION_PATTERNS}
+    return (
+        read_input(spark, input_dir, "partition_results")
+        .select("run_id", "seq", value)
+        .distinct()
+        .withColumn("parsed", partition_values.read_partition_date(value))
+        .withColumns(partition_values.spellings(F.col("parsed"), PARTITION_PATTERNS, value))
+        .drop("parsed")
     )
 
 
@@ -27,7 +31,7 @@ def expand_date_variables(spark: SparkSession, input_dir: str) -> DataFrame:
         read_input(spark, input_dir, "logistica")
         .select("entrega_id", F.col("data").alias("raw_value"))
         .withColumn("parsed", partition_values.date_from_digits(raw))
-        .withColumns(partition_values.date_variables(F.col("parsed"), fallback=raw))
+        .withColumns(partition_values.spellings(F.col("parsed"), VARIABLE_PATTERNS, raw))
         .drop("parsed")
     )
 

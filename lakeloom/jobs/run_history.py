@@ -12,7 +12,6 @@ from lakeloom.jobs.common import LAST_MERGE, read_jobs
 from lakeloom.operators import models, runs, sketches
 from lakeloom.operators.definitions import configured_targets
 from lakeloom.operators.tables import store_report
-from lakeloom.operators.upsert import BUCKET
 from lakeloom.sources import history
 from lakeloom.sources.inputs import read_input, read_inputs
 from lakeloom.sources.workspace import Database, open_database
@@ -90,7 +89,7 @@ def partition_state_merge(
     state = runs.partition_state(open_database(spark, database).workspace("partition_state"))
     for batch in _split(records, last_merge):
         state.merge(runs.attempts(batch, results))
-    return state.read(spark).drop(BUCKET)
+    return runs.retry_states(state.read(spark))
 
 
 def failure_streaks(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from lakeloom.operators.frames import union_all
 from lakeloom.operators.runs import SUCCESS
 from lakeloom.operators.tables import store_report
 from lakeloom.plans.journal import recorded_run
-from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
+from lakeloom.sources import files
+from lakeloom.sources.inputs import SOURCE_LAYOUTS, input_path, read_input
 from lakeloom.sources.workspace import Database, open_database
 
 _DAILY_SOURCES = ("pedidos", "logistica", "clickstream", "vendas_raw")
@@ -46,7 +47,7 @@ def partition_row_counts(
         started = time.monotonic()
         counts = store_report(union_all(profiling.row_counts(*each) for each in requests), target)
         elapsed = round(time.monotonic() - started, 3)
-        read = sum(profiling.stored_bytes(*each) for each in requests)
+        read = sum(files.size(spark, input_path(input_dir, name)) for name in SOURCE_LAYOUTS)
         run.add_result("all", SUCCESS, elapsed_sec=elapsed, scanned_bytes=read)
     return counts.drop("period")
 

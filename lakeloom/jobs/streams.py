@@ -90,4 +90,7 @@ def stream_log_error_windows(
     """Count events per table and hour as logs arrive, and return the hours that had errors."""
     target = open_database(spark, database).workspace("hourly_events")
     drain(monitors.count_hourly_events(stream_input(spark, input_dir, "log_files"), target))
-    return read_current(spark, target.table).drop(BUCKET).where(F.col("error_count") > 0)
+    troubled = read_current(spark, target.table).where(F.col("error_count") > 0)
+    return troubled.select(
+        "target_table", "window_start", "event_count", "error_count", "affected_runs"
+    )

@@ -48,8 +48,7 @@ def has_no_bounds() -> Column:
 
 def bound_date(bound: str) -> Column:
     """The day of a yyyyMMdd bound or the first day of a yyyyMM one; null if unset or invalid."""
-    text = F.nullif(bound, F.lit(UNSET_BOUND))
-    return F.coalesce(parse_date(text, "yyyyMMdd"), parse_date(text, "yyyyMM"))
+    return parse_date(F.nullif(bound, F.lit(UNSET_BOUND)), "yyyyMM[dd]")
 
 
 def with_problems(jobs: DataFrame) -> DataFrame:

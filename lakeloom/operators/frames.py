@@ -42,6 +42,15 @@ def calendar(spark: SparkSession, grain: Grain, first: date, last: date) -> Data
     return numbers.select(period_start(F.col("id"), grain).alias("period"))
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column and keep the rows that have it, computing it once.
+
+    Spark would push a filter or join test on an ordinary column down to the scan, and compute it
+    there as well. It does not push anything through `explode`.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def last_by(order: Sequence[str], *carried: Column | str) -> Column:
     """Aggregate: a struct of the order and carried columns of the group's last row.
 

@@ -76,14 +76,11 @@ def prefix_totals(store_objects: DataFrame) -> DataFrame:
     per_folder = store_objects.groupBy(_parent_prefix("object_key").alias("prefix")).agg(
         F.count("*").alias("objects"), F.sum("size_bytes").alias("bytes")
     )
-    ancestors = F.transform(
-        F.sequence(F.lit(1), F.regexp_count("prefix", F.lit("/"))),
-        lambda depth: F.array_join(F.array_append(F.slice("segments", 1, depth), ""), "/"),
-    )
+    depths = F.sequence(F.lit(1), F.length("prefix") - F.length(F.replace("prefix", F.lit("/"))))
     return (
         per_folder.where(F.col("prefix") != "")
-        .withColumn("segments", F.split("prefix", "/"))
-        .select(F.explode(ancestors).alias("prefix"), "objects", "bytes")
+        .withColumn("depth", F.explode(depths))
+        .withColumn("prefix", F.expr("substring_index(prefix, '/', depth) || '/'"))
         .groupBy("prefix")
         .agg(F.sum("objects").alias("objects"), F.sum("bytes").alias("bytes"))
     )

@@ -22,9 +22,10 @@ def splittable_join(
 
     Spark leaves a skewed join alone if it shares its shuffle with an aggregation before or after
     it. Joining on a hash of the keys as well changes no result but gives the join its own shuffle.
+    The hash comes first, since names and paths that begin alike are slow to sort.
     """
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
-    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def salted_left_join(
         _SHARD, F.explode(F.sequence(F.lit(0), shards - 1))
     )
     return (
-        copied.join(dealt, [*keys, _SHARD], "left")
+        splittable_join(copied, dealt, [*keys, _SHARD], "left")
         .withColumn(matched, F.col(matched).isNotNull())
         .where(F.col(matched) | F.col(_SHARDS).isNull())
         .drop(_SHARD, _SHARDS)

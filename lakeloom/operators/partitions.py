@@ -17,7 +17,7 @@ from lakeloom.functions.common import all_of, or_empty, quote_name, quote_table,
 from lakeloom.functions.layouts import in_partitions
 from lakeloom.functions.specs import NULL_PARTITION
 from lakeloom.operators.conform import conform, refuse_problems
-from lakeloom.session import settings
+from lakeloom.session import ADAPTIVE_SETTINGS, settings
 from lakeloom.sources import files
 from lakeloom.sources.catalog import TableInfo, describe_table, read_table
 
@@ -31,17 +31,16 @@ UPDATED = "Updated"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 WRITE_SETTINGS = {
+    **ADAPTIVE_SETTINGS,
     # Inserts ignore the writer option of the same name, and would then wipe the whole table.
     OVERWRITE_MODE: "dynamic",
-    "spark.sql.parquet.compression.codec": "gzip",
-    # Adaptive execution is what splits hot join keys and oversized partitions across tasks.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Small partitions need a file each anyway, so idle cores may as well share them.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
 }
 
+# Loads and exports deliver GZIP. Working tables keep the session's codec, which is faster to write.
+DELIVERY_SETTINGS = {"spark.sql.parquet.compression.codec": "gzip"}
+
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -94,7 +93,8 @@ def overwrite_partition(rows: DataFrame, table: str, partition: Partition) -> No
     keys = _registered_keys(target)
     _require_value_per_key(keys, partition)
     conformed = conform(rows, target.schema, dict(zip(keys, map(F.lit, partition))))
-    overwrite_partitions(refuse_problems(conformed, keys[0]), target, [partition])
+    with settings(rows.sparkSession, DELIVERY_SETTINGS):
+        overwrite_partitions(refuse_problems(conformed, keys[0]), target, [partition])
 
 
 def export_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> int:
@@ -107,7 +107,7 @@ def export_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> int:
     seen = Observation()
     counted = clustered(rows, keys).observe(seen, F.count_if(~is_keyed).alias("unkeyed"))
     writer = counted.where(is_keyed).write.mode("overwrite").partitionBy(*keys)
-    with settings(spark, WRITE_SETTINGS):
+    with settings(spark, WRITE_SETTINGS | DELIVERY_SETTINGS):
         writer.parquet(files.safe_location(spark, folder))
     unkeyed = seen.get["unkeyed"]
     if unkeyed:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.common import any_of, matches, or_empty, or_zero
 from lakeloom.functions.dates import DateRange, Grain, date_shape
 from lakeloom.functions.layouts import Layout
-from lakeloom.operators.frames import calendar, union_all
+from lakeloom.operators.frames import calendar, union_all, with_required
 
 
 class Source(NamedTuple):
@@ -26,8 +26,8 @@ class Source(NamedTuple):
     def per_period(self, days: DateRange, measure: Column, *by: Column) -> DataFrame:
         """An aggregate per `period` with rows. Keys are read as dates once per group, not per row."""
         grouped = self.within(days).groupBy(*self.layout.keys, *by).agg(measure)
-        labels = {"table_name": F.lit(self.name), "period": self.layout.period()}
-        return grouped.withColumns(labels).drop(*self.layout.keys)
+        dated = with_required(grouped, "period", self.layout.period())
+        return dated.withColumn("table_name", F.lit(self.name)).drop(*self.layout.keys)
 
 
 def row_counts(sources: Sequence[Source], days: DateRange) -> DataFrame:
@@ -46,15 +46,6 @@ def row_counts(sources: Sequence[Source], days: DateRange) -> DataFrame:
     return union_all(map(count, sources))
 
 
-def stored_bytes(sources: Sequence[Source], days: DateRange) -> int:
-    """The size of the files that hold the sources' rows for the days: the most a scan can read."""
-    touched = union_all(
-        source.within(days).select("_metadata.file_path", "_metadata.file_size")
-        for source in sources
-    )
-    return touched.distinct().agg(or_zero(F.sum("file_size"))).first()[0]
-
-
 def volume_anomalies(sources: Sequence[Source], days: DateRange, week: int = 7) -> DataFrame:
     """Each daily partition's size against the median of the `week` days before it."""
     # These windows run over one row per table and day.
@@ -121,21 +112,22 @@ def openings_per_day(openings: DataFrame, sources: Sequence[Source], days: DateR
 
 def key_defect(layout: Layout) -> Column:
     """Why no load would ever pick a row up: its key is missing, malformed or impossible; else null."""
-    return (
+    defect = (
         F.when(any_of(or_empty(key) == "" for key in layout.keys), "missing")
         .when(~matches(layout.key_text(), date_shape(layout.key_pattern)), "malformed")
-        .when(layout.period().isNull(), "impossible")
+        .otherwise("impossible")
     )
+    return F.when(layout.period().isNull(), defect)
 
 
 def unloadable_rows(sources: Sequence[Source]) -> DataFrame:
     """The rows with a `key_defect`, each kept whole in a struct column named after its source."""
     return union_all(
-        source.rows.select(
+        source.rows.where(source.layout.period().isNull()).select(
             F.lit(source.name).alias("table_name"),
             source.layout.key_text().alias("key_text"),
             key_defect(source.layout).alias("reason"),
             F.struct("*").alias(source.name),
-        ).where(F.col("reason").isNotNull())
+        )
         for source in sources
     )

@@ -9,7 +9,7 @@ from lakeloom.functions import specs
 from lakeloom.functions.common import choose, or_no_items, or_zero
 from lakeloom.functions.dates import Grain, period_number, period_start
 from lakeloom.functions.partition_values import date_from_digits
-from lakeloom.operators.frames import last_by
+from lakeloom.operators.frames import with_required
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.partitions import CREATED, UPDATED
 from lakeloom.operators.upsert import DEFAULT_BUCKETS, MaintainedSummary, hash_bucket
@@ -28,24 +28,28 @@ _DDL = (
 
 
 def partition_registry(target: Workspace, buckets: int = DEFAULT_BUCKETS) -> MaintainedSummary:
-    """A stored table with the current entry of every partition, to merge registration calls into."""
-    last = last_by(CALL_ORDER, "folder")
+    """A stored table with the first and last call of every partition, to merge calls into."""
     return MaintainedSummary(
         target,
         identity=["registration_id"],
         keys=PARTITION,
-        measures=[
-            last["folder"].alias("folder"),
-            F.min("registered_at").alias("created_at"),
-            last["registered_at"].alias("registered_at"),
-            last["registration_id"].alias("registration_id"),
-            F.count("*").alias("calls"),
-            F.when(F.count("*") == 1, CREATED).otherwise(UPDATED).alias("status"),
-        ],
+        measures={
+            "created_at": (F.min, F.col("registered_at")),
+            "last_call": (F.max, F.struct(*CALL_ORDER, "folder")),
+            "calls": (F.sum, F.lit(1)),
+        },
         bucket=hash_bucket(["full_name"], buckets),
     )
 
 
+def registry_entries(stored: DataFrame) -> DataFrame:
+    """The rows of a `partition_registry` as catalog entries that were created or also updated."""
+    status = F.when(F.col("calls") == 1, CREATED).otherwise(UPDATED).alias("status")
+    return stored.select(
+        *PARTITION, "last_call.folder", "created_at", "last_call.registered_at", "calls", status
+    )
+
+
 def key_names(tables: DataFrame) -> DataFrame:
     """(full_name, key_names) of every catalogued table."""
     return tables.select("full_name", F.col("partition_keys.col_name").alias("key_names"))
@@ -66,23 +70,21 @@ def typed_partitions(tables: DataFrame, registrations: DataFrame) -> DataFrame:
     """One row per distinct partition of a catalogued table and declared key, with its typed value."""
     value = specs.segment_value(F.get(specs.segments("partition_spec"), F.col("pos")))
     return (
-        _with_key_types(tables, registrations)
-        .select(*PARTITION, F.posexplode("key_types").alias("pos", "key_type"))
-        .select(*PARTITION, (F.col("pos") + 1).alias("ordinal"), value.alias("value"), "key_type")
-        .withColumns(specs.typed_value(F.col("value"), F.col("key_type")))
-        .drop("value", "key_type")
+        _with_key_kinds(tables, registrations)
+        .select(*PARTITION, F.posexplode("key_kinds").alias("pos", "key_kind"))
+        .select(*PARTITION, (F.col("pos") + 1).alias("ordinal"), value.alias("value"), "key_kind")
+        .withColumns(specs.typed_value(F.col("value"), F.col("key_kind")))
+        .drop("value", "key_kind")
     )
 
 
 def with_latest_partition(tables: DataFrame, registrations: DataFrame) -> DataFrame:
     """Add each table's greatest spec, `latest_partition`, and its `partition_count`."""
     per_table = (
-        _with_key_types(tables, registrations)
+        _with_key_kinds(tables, registrations)
+        .withColumn("order", specs.spec_order(F.col("partition_spec"), F.col("key_kinds")))
         .groupBy("full_name")
-        .agg(
-            specs.greatest_spec(F.col("partition_spec"), F.col("key_types")).alias("greatest"),
-            F.count("*").alias("partition_count"),
-        )
+        .agg(F.max("order")["spec"].alias("greatest"), F.count("order").alias("partition_count"))
     )
     return tables.join(per_table, "full_name", "left").select(
         *tables.columns,
@@ -91,9 +93,9 @@ def with_latest_partition(tables: DataFrame, registrations: DataFrame) -> DataFr
     )
 
 
-def _with_key_types(tables: DataFrame, registrations: DataFrame) -> DataFrame:
-    types = tables.select("full_name", F.col("partition_keys.col_type").alias("key_types"))
-    return splittable_join(registrations.select(*PARTITION).distinct(), types, ["full_name"])
+def _with_key_kinds(tables: DataFrame, registrations: DataFrame) -> DataFrame:
+    kinds = tables.select("full_name", specs.key_kinds("partition_keys.col_type").alias("key_kinds"))
+    return splittable_join(registrations.select(*PARTITION).distinct(), kinds, ["full_name"])
 
 
 def describe(names: DataFrame, tables: DataFrame) -> DataFrame:
@@ -151,9 +153,10 @@ def create_statements(tables: DataFrame) -> DataFrame:
 def dated(registrations: DataFrame, *grains: Grain, first_year: int = 1000) -> DataFrame:
     """The calls whose spec names a real period of one of the grains, with `grain` and `period`."""
     spec = F.col("partition_spec")
-    return registrations.withColumns(
-        {"grain": specs.spec_grain(spec, *grains), "period": date_from_digits(spec, first_year)}
-    ).dropna(subset=["grain", "period"])
+    grain = F.col("grain")
+    period = F.when(grain.isNotNull(), date_from_digits(spec, first_year))
+    with_grain = registrations.withColumn("grain", specs.spec_grain(spec, *grains))
+    return with_required(with_grain, "period", period)
 
 
 def gaps(registrations: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def reports(runs: DataFrame, results: DataFrame) -> DataFrame:
         "run_id",
         status,
         shown("start_at"),
-        wall_seconds(),
+        wall_seconds().cast("double"),
         shown("partition_name"),
     )
     table = _section(
@@ -207,22 +207,33 @@ def attempts(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 def partition_state(target: Workspace, buckets: int = DEFAULT_BUCKETS) -> MaintainedSummary:
     """A stored table with the load state of every target partition, to merge `attempts` into."""
-    last = last_by([*RUN_ORDER, "seq"], succeeded().alias("succeeded"))
     return MaintainedSummary(
         target,
         identity=["run_id", "seq"],
         keys=["target_table", "partition_value"],
-        measures=[
-            F.count("*").alias("attempts"),
-            F.count_if(~succeeded()).alias("failures"),
-            last["run_id"].alias("last_run_id"),
-            (~last["succeeded"]).alias("needs_retry"),
-            F.max(F.when(succeeded(), F.col("start_at"))).alias("last_success_at"),
-        ],
+        measures={
+            "attempts": (F.sum, F.lit(1)),
+            "failures": (F.sum, (~succeeded()).cast("int")),
+            "last_attempt": (F.max, F.struct(*RUN_ORDER, "seq", (~succeeded()).alias("failed"))),
+            "last_success_at": (F.max, F.when(succeeded(), F.col("start_at"))),
+        },
         bucket=hash_bucket(["target_table"], buckets),
     )
 
 
+def retry_states(stored: DataFrame) -> DataFrame:
+    """The rows of a `partition_state`, saying which partitions' last attempt failed."""
+    return stored.select(
+        "target_table",
+        "partition_value",
+        "attempts",
+        "failures",
+        F.col("last_attempt.run_id").alias("last_run_id"),
+        F.col("last_attempt.failed").alias("needs_retry"),
+        "last_success_at",
+    )
+
+
 def failure_streaks(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Each table's stretches of consecutive failed runs, and when the next run put an end to them.
 

@@ -33,7 +33,7 @@ def create_table(
         partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, keys))})" if keys else ""
         spark.sql(
             f"CREATE TABLE {quote_table(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (compression 'gzip') {partitioning} LOCATION {quote_text(location)}"
+            f"{partitioning} LOCATION {quote_text(location)}"
         )
         if keys and not files.is_vacant(spark, location):
             spark.catalog.recoverPartitions(quote_table(table))

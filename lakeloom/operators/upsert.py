@@ -4,15 +4,15 @@ Each step reads and rewrites only the partitions that its input touches, and rep
 after it broke off midway, gives the same table. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.common import or_zero
 from lakeloom.functions.layouts import in_partitions
-from lakeloom.operators.frames import cached
-from lakeloom.operators.joins import matching, not_matching
+from lakeloom.operators.joins import not_matching
 from lakeloom.operators.partitions import (
     Partition,
     append_rows,
@@ -25,6 +25,7 @@ from lakeloom.sources.catalog import TableInfo, read_current, read_table
 from lakeloom.sources.workspace import Workspace
 
 BUCKET = "bucket"
+_VERSION = "_version"
 
 # Buckets limit what a merge rewrites, not its parallelism: a large bucket has many writers.
 DEFAULT_BUCKETS = 16
@@ -38,20 +39,15 @@ def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 def insert_unseen(
     rows: DataFrame, table: TableInfo, identity: Sequence[str], touched: Sequence[Partition]
 ) -> None:
-    """Append one copy of each row whose identity is not yet in the partitions that it `touched`."""
+    """Append one copy of each row whose identity is not yet in the partitions that it `touched`.
+
+    Rows with the same identity must be equal.
+    """
     spark = rows.sparkSession
     # An interrupted append may have stored rows in a folder that it did not get to register.
     register_partitions(spark, table, touched)
     seen = _stored(spark, table, touched).select(*identity)
-    append_rows(not_matching(rows.dropDuplicates(list(identity)), seen), table)
-
-
-def upsert(
-    rows: DataFrame, table: TableInfo, keys: DataFrame, touched: Sequence[Partition]
-) -> None:
-    """Store the rows in place of those that match `keys`, in the partitions that they `touched`."""
-    kept = not_matching(_stored(rows.sparkSession, table, touched), keys)
-    overwrite_partitions(kept.unionByName(rows), table)
+    append_rows(not_matching(rows, seen).distinct(), table)
 
 
 def _stored(spark: SparkSession, table: TableInfo, partitions: Sequence[Partition]) -> DataFrame:
@@ -60,23 +56,27 @@ def _stored(spark: SparkSession, table: TableInfo, partitions: Sequence[Partitio
 
 @dataclass(frozen=True)
 class MaintainedSummary:
-    """A table of `measures` per `keys`, kept current as facts arrive in any order, any number of times.
+    """A table of `measures` per `keys`, kept current as facts arrive in any order, even repeatedly.
+
+    A measure is `F.sum`, `F.min` or `F.max` with the value that one fact contributes. Sums cannot
+    tell a new fact from a repeated one, so facts first go to a ledger that holds each `identity`
+    once, under the next version number of their bucket. The summary then takes in whatever in the
+    ledger is newer than its own version. A merge that broke off between the two is thus completed
+    by the next, and a bucket of the summary that was lost is rebuilt.
 
-    Counts cannot tell a new fact from a repeated one, so facts first go to a ledger that holds each
-    `identity` once. The groups that a merge touches are then recomputed from the ledger. Both
-    tables are partitioned by `bucket`, a string that must follow from the keys.
+    Both tables are partitioned by `bucket`, a string that must follow from the keys.
     """
 
     target: Workspace
     identity: Sequence[str]
     keys: Sequence[str]
-    measures: Sequence[Column]
+    measures: Mapping[str, tuple[Callable[[str], Column], Column]]
     bucket: Column
 
     def create(self, facts: DataFrame) -> tuple[TableInfo, TableInfo]:
         """The ledger and the summary table for facts like these, created if they are missing."""
-        bucketed = facts.withColumn(BUCKET, self.bucket)
-        shapes = {self.target.companion("ledger"): bucketed, self.target: self._summarise(bucketed)}
+        entries = self._entries(facts).withColumn(_VERSION, F.lit(0))
+        shapes = {self.target.companion("ledger"): entries, self.target: self._combine(entries)}
         ledger, summary = (
             create_table(facts.sparkSession, space.table, rows.schema, [BUCKET], space.data)
             for space, rows in shapes.items()
@@ -85,19 +85,30 @@ class MaintainedSummary:
 
     def merge(self, facts: DataFrame) -> list[Partition]:
         """Take in a batch of facts, and return the buckets that it touched."""
+        spark, entries = facts.sparkSession, self._entries(facts)
         ledger, summary = self.create(facts)
-        with cached(facts.withColumn(BUCKET, self.bucket)) as batch:
-            touched = partitions_of(batch, [BUCKET])
-            insert_unseen(batch, ledger, self.identity, touched)
-            groups = batch.select(*self.keys).distinct()
-            history = matching(_stored(facts.sparkSession, ledger, touched), groups)
-            upsert(self._summarise(history), summary, groups, touched)
+        touched = partitions_of(entries, [BUCKET])
+        current = _stored(spark, summary, touched)
+        versions = current.groupBy(BUCKET).agg(F.max(_VERSION)).collect()
+        by_bucket = F.create_map(*(F.lit(item) for pair in versions for item in pair))
+        version = or_zero(by_bucket.cast("map<string, int>")[F.col(BUCKET)])
+
+        insert_unseen(entries.withColumn(_VERSION, version + 1), ledger, self.identity, touched)
+        pending = _stored(spark, ledger, touched).where(F.col(_VERSION) > version)
+        merged = self._combine(current.unionByName(pending.select(*current.columns)))
+        overwrite_partitions(merged, summary)
         return touched
 
     def read(self, spark: SparkSession, buckets: Sequence[Partition] | None = None) -> DataFrame:
         """The stored summary with its `BUCKET` column, whole or for some buckets."""
-        rows = read_current(spark, self.target.table)
+        rows = read_current(spark, self.target.table).drop(_VERSION)
         return rows if buckets is None else rows.where(in_partitions([BUCKET], buckets))
 
-    def _summarise(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*self.keys, BUCKET).agg(*self.measures)
+    def _entries(self, facts: DataFrame) -> DataFrame:
+        values = (value.alias(name) for name, (_, value) in self.measures.items())
+        named = dict.fromkeys([*self.identity, *self.keys])
+        return facts.select(*named, *values, self.bucket.alias(BUCKET))
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        combined = (combine(name).alias(name) for name, (combine, _) in self.measures.items())
+        return rows.groupBy(*self.keys, BUCKET).agg(*combined, F.max(_VERSION).alias(_VERSION))

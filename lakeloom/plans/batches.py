@@ -14,12 +14,12 @@ from lakeloom.errors import SPARK_ERRORS, summarise_error
 from lakeloom.functions.common import quote_name
 from lakeloom.operators.conform import PROBLEM, conform, refuse_problems
 from lakeloom.operators.joins import matching
-from lakeloom.operators.partitions import overwrite_partitions
+from lakeloom.operators.partitions import DELIVERY_SETTINGS, overwrite_partitions
 from lakeloom.operators.runs import FAILED
 from lakeloom.plans.evaluation import PERIOD, Evaluation, bound_column
 from lakeloom.plans.job import KeyPolicy, LoadJob
 from lakeloom.plans.journal import Run
-from lakeloom.session import tagged
+from lakeloom.session import settings, tagged
 from lakeloom.sources.catalog import TableInfo
 
 
@@ -61,7 +61,7 @@ class BatchWriter:
         rows = self._conformed(periods)
         query_id, started = uuid.uuid4().hex, time.monotonic()
         try:
-            with tagged(self.spark, query_id):
+            with tagged(self.spark, query_id), settings(self.spark, DELIVERY_SETTINGS):
                 self._write(rows, periods)
         except SPARK_ERRORS as error:
             alone = len(periods) == 1

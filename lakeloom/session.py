@@ -5,13 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What lets adaptive execution cope with hot keys and choose joins by their measured size.
+ADAPTIVE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even when that costs the next operator one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 # Results do not depend on these settings; they suit the library's workloads.
 RECOMMENDED_SETTINGS = {
+    **ADAPTIVE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when that costs the next operator one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

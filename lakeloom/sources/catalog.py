@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.functions.common import quote_name, quote_table, quote_text
-from lakeloom.functions.specs import greatest_spec, spec_of
+from lakeloom.functions.specs import key_kinds, spec_of, spec_order
 
 # Names the key columns of a view or flat table, which has no partitions in the catalog.
 KEYS_PROPERTY = "lakeloom.partition.columns"
@@ -78,21 +78,23 @@ def list_partitions(spark: SparkSession, table: TableInfo) -> DataFrame:
     Registered partitions come from the catalog alone; otherwise only the key columns are scanned.
     """
     if table.registered:
-        specs = spark.sql(f"SHOW PARTITIONS {quote_table(table.name)}")
-    else:
-        keys = read_table(spark, table.name).select(*map(quote_name, table.partition_keys))
-        specs = keys.distinct().select(spec_of(table.partition_keys))
-    return specs.select(F.lit(table.name), "*").toDF("full_name", "partition_spec")
+        return _labelled(spark.sql(f"SHOW PARTITIONS {quote_table(table.name)}"), table)
+    return _labelled(_distinct_keys(spark, table).select(spec_of(table.partition_keys)), table)
 
 
 def latest_partition(spark: SparkSession, table: TableInfo) -> DataFrame:
-    """One row like those of `list_partitions`: the greatest by the keys' types, null if none."""
+    """The row of `list_partitions` that is greatest according to the types of the keys, if any."""
     if table.registered:
-        rows = list_partitions(spark, table)
-        latest = greatest_spec(F.col("partition_spec"), F.lit(table.key_types))
-    else:
-        keys = ", ".join(map(quote_name, table.partition_keys))
-        greatest = read_table(spark, table.name).selectExpr(f"max(struct({keys})) AS _keys")
-        rows = greatest.select("_keys", "_keys.*")
-        latest = F.when(F.isnotnull("_keys"), spec_of(table.partition_keys))
-    return rows.select(F.lit(table.name), latest).toDF("full_name", "partition_spec")
+        order = spec_order(F.col("partition_spec"), key_kinds(F.lit(table.key_types)))
+        return list_partitions(spark, table).orderBy(F.desc(order)).limit(1)
+    keys = _distinct_keys(spark, table)
+    greatest = keys.orderBy(*(F.desc(quote_name(key)) for key in table.partition_keys)).limit(1)
+    return _labelled(greatest.select(spec_of(table.partition_keys)), table)
+
+
+def _distinct_keys(spark: SparkSession, table: TableInfo) -> DataFrame:
+    return read_table(spark, table.name).select(*map(quote_name, table.partition_keys)).distinct()
+
+
+def _labelled(specs: DataFrame, table: TableInfo) -> DataFrame:
+    return specs.select(F.lit(table.name), "*").toDF("full_name", "partition_spec")

@@ -56,6 +56,12 @@ def is_vacant(spark: SparkSession, folder: str) -> bool:
     return not store.exists(located) or not store.listFiles(located, True).hasNext()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes stored in a file or below a folder."""
+    store, located = _locate(spark, path)
+    return store.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     store, located = _locate(spark, folder)

@@ -16,15 +16,15 @@ from lakeloom.streaming.sinks import AppendOnlySink, for_each_batch
 
 def land(stream: DataFrame, layout: Layout, target: Workspace) -> DataStreamWriter:
     """Append every row to its own partition, or with the `reason` to the table's quarantine."""
-    judged = stream.withColumn("reason", key_defect(layout))
+    checked = stream.withColumn("reason", key_defect(layout))
     accepted = AppendOnlySink(stream, target, layout.keys)
-    quarantine = AppendOnlySink(judged, target.companion("quarantine"), ["reason"])
+    quarantine = AppendOnlySink(checked, target.companion("quarantine"), ["reason"])
 
     def write(batch: DataFrame, batch_key: str) -> None:
         accepted.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_key)
         quarantine.write(batch.where(F.col("reason").isNotNull()), batch_key)
 
-    return for_each_batch(judged, target, write)
+    return for_each_batch(checked, target, write)
 
 
 def land_distinct(stream: DataFrame, layout: Layout, target: Workspace) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lakeloom.functions.dates import DateRange
 from lakeloom.functions.logs import is_error
 from lakeloom.operators import logs
-from lakeloom.operators.frames import last_by
+from lakeloom.operators.frames import cached, last_by
 from lakeloom.operators.partitions import overwrite_partitions
 from lakeloom.operators.profiling import Source, openings_per_day, partition_openings
 from lakeloom.operators.registry import CALL_ORDER, partition_registry
@@ -71,7 +71,7 @@ def follow_registrations(calls: DataFrame, target: Workspace) -> DataStreamWrite
 
 def _per_table(entries: DataFrame) -> DataFrame:
     last = last_by(CALL_ORDER, "partition_spec", "folder")
-    return entries.groupBy("full_name", BUCKET).agg(
+    return entries.select("*", "last_call.*").groupBy("full_name", BUCKET).agg(
         F.count("*").alias("created_count"),
         (F.sum("calls") - F.count("*")).alias("updated_count"),
         last["partition_spec"].alias("last_spec"),
@@ -99,12 +99,17 @@ def count_hourly_events(log_files: DataFrame, target: Workspace) -> DataStreamWr
         target,
         identity=["run_id", "window_start"],
         keys=keys,
-        measures=[
-            F.sum("events").alias("event_count"),
-            F.sum("errors").alias("error_count"),
-            F.count_if(F.col("errors") > 0).alias("affected_runs"),
-        ],
+        measures={
+            "event_count": (F.sum, F.col("events")),
+            "error_count": (F.sum, F.col("errors")),
+            "affected_runs": (F.sum, (F.col("errors") > 0).cast("int")),
+        },
         bucket=F.to_date("window_start").cast("string"),
     )
     hours.create(per_run(log_files))
-    return for_each_batch(log_files, target, lambda batch, _batch_key: hours.merge(per_run(batch)))
+
+    def write(batch: DataFrame, _batch_key: str) -> None:
+        with cached(per_run(batch)) as facts:
+            hours.merge(facts)
+
+    return for_each_batch(log_files, target, write)

@@ -104,7 +104,8 @@ def test_shifting_back_and_forth_is_the_identity(spark, cases):
 )
 def test_the_latest_partition_follows_the_declared_types(spark, key_types, candidates, greatest):
     rows = literal_rows(spark, zip(candidates), "spec string")
-    assert rows.agg(specs.greatest_spec(F.col("spec"), F.lit(key_types))).first()[0] == greatest
+    order = specs.spec_order(F.col("spec"), specs.key_kinds(F.lit(key_types)))
+    assert rows.orderBy(order.desc()).first().spec == greatest
 
 
 @pytest.mark.parametrize(

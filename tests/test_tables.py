@@ -17,7 +17,7 @@ from lakeloom.operators.partitions import (
     publish_partitions,
     purge_partitions,
 )
-from lakeloom.operators.registry import partition_registry
+from lakeloom.operators.registry import partition_registry, registry_entries
 from lakeloom.operators.tables import create_table_as, replace_table
 from lakeloom.session import settings
 from lakeloom.sources import files
@@ -134,10 +134,11 @@ def test_merges_may_overlap_come_in_any_order_and_break_off(spark, monkeypatch,
     registry = partition_registry(database.workspace("registry"), buckets=3)
     registry.merge(calls.where("registration_id > 6000"))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(upsert, "upsert", lambda *_: 1 / 0)
+        patched.setattr(upsert, "overwrite_partitions", lambda *_: 1 / 0)
         registry.merge(calls.where("registration_id < 7000"))
-    registry.merge(calls.union(calls).where("registration_id < 7000"))
-    stored = registry.read(spark).drop(upsert.BUCKET, "registration_id")
+    purge_partitions(spark, registry.target.table, [upsert.BUCKET], ["0"])
+    registry.merge(calls.union(calls).where("registration_id BETWEEN 3000 AND 8000"))
+    stored = registry_entries(registry.read(spark))
     assert_matches_sql(stored, awkward_dir, expected_sql("register_partitions"))
 
     before = data_files(registry.target.data)
