@@ -53,3 +53,8 @@ def summarise_error(error: BaseException) -> str:
     else:
         text = str(error)
     return text.strip().partition("\n")[0] or type(error).__name__
+
+
+def is_cancellation(error: BaseException) -> bool:
+    """Whether a Spark job ended because someone cancelled it, rather than through a fault."""
+    return "[SPARK_JOB_CANCELLED]" in summarise_error(error)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeloom.functions.common import choose
+
 # Partition values have four-digit years, so periods exist only between these days.
 FIRST_DAY = date(1000, 1, 1)
 LAST_DAY = date(9999, 12, 31)
@@ -61,16 +63,20 @@ class Grain(StrEnum):
         return [self.start(n) for n in range(self.number(first), self.number(last) + 1)]
 
 
-def period_number(day: Column, grain: Grain) -> Column:
+def period_number(day: Column, grain: Grain | Column) -> Column:
     """`Grain.number` for a column, as a bigint so that no 32-bit lag can overflow it."""
+    if isinstance(grain, Column):
+        return choose(grain, {each.value: period_number(day, each) for each in Grain})
     if grain is Grain.DAY:
         return F.unix_date(day).cast("bigint")
     year = F.year(day).cast("bigint")
     return year * 12 + F.month(day) - 1 if grain is Grain.MONTH else year
 
 
-def period_start(number: Column, grain: Grain) -> Column:
+def period_start(number: Column, grain: Grain | Column) -> Column:
     """`Grain.start` for a column; null outside the years 1000 to 9999."""
+    if isinstance(grain, Column):
+        return choose(grain, {each.value: period_start(number, each) for each in Grain})
     first, last = grain.number(FIRST_DAY), grain.number(LAST_DAY)
     steps = F.when(number.between(first, last), (number - first).cast("int"))
     if grain is Grain.DAY:

@@ -9,6 +9,7 @@ from operator import itemgetter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeloom.errors import InvalidJob
 from lakeloom.functions.common import choose, or_empty, quote_name, quote_text
 from lakeloom.functions.dates import Grain, date_shape, format_day, parse_date
 
@@ -46,7 +47,9 @@ class Layout:
 
     @staticmethod
     def of(*keys: str) -> "Layout":
-        """The layout that these key names imply. Unknown names step by months."""
+        """The layout that these key names imply. A single unknown name steps by months."""
+        if len(keys) != 1 and keys not in DATED_LAYOUTS:
+            raise InvalidJob(f"The partition keys {list(keys)} do not spell a date")
         return DATED_LAYOUTS.get(keys, Layout(keys, Grain.MONTH))
 
     @property

@@ -34,6 +34,7 @@ from lakeloom.operators import partitions, tables
 from lakeloom.operators.frames import literal_rows, union_all
 from lakeloom.plans import provision
 from lakeloom.plans.job import LoadJob
+from lakeloom.plans.journal import recorded_run
 from lakeloom.plans.loader import run_load
 from lakeloom.plans.provision import Declaration
 from lakeloom.plans.statements import RESULT_SCHEMA, run_statements
@@ -41,7 +42,7 @@ from lakeloom.sources.catalog import describe_table, list_partitions, read_table
 from lakeloom.sources.history import workspace_records
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
 from lakeloom.sources.scratch import materialise
-from lakeloom.sources.workspace import open_database
+from lakeloom.sources.workspace import Workspace, open_database
 
 log = logging.getLogger(__name__)
 
@@ -73,23 +74,21 @@ def provision_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     redeclared = replace(declarations[0], columns={"something_else": "int"})
     provision.provision_tables(spark, [*declarations, redeclared])
 
-    names = (declaration.target for declaration in declarations)
-    existing = [target for target in names if table_exists(spark, target.table)]
-    described = [
-        (target.name, ordinal, field.name, field.dataType.simpleString(), field.name in keys)
-        for target in existing
-        for table in [describe_table(spark, target.table)]
-        for keys in [table.partition_keys]
-        for ordinal, field in enumerate(table.schema, start=1)
+    targets = (declaration.target for declaration in declarations)
+    return union_all(_described(spark, each) for each in targets if table_exists(spark, each.table))
+
+
+def _described(spark: SparkSession, target: Workspace) -> DataFrame:
+    table = describe_table(spark, target.table)
+    row_count = read_table(spark, target.table).count()
+    columns = [
+        (target.name, at, name, kind.simpleString(), name in table.partition_keys, row_count)
+        for at, (name, kind) in enumerate(((f.name, f.dataType) for f in table.schema), start=1)
     ]
-    schema = "table_name string, ordinal int, column_name string, data_type string, is_partition_key boolean"
-    sizes = union_all(
-        read_table(spark, target.table).select(
-            F.lit(target.name).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for target in existing
-    )
-    return literal_rows(spark, described, schema).join(sizes, "table_name")
+    schema = """
+        table_name string, ordinal int, column_name string, data_type string,
+        is_partition_key boolean, row_count bigint"""
+    return literal_rows(spark, columns, schema)
 
 
 def failed_load_records(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -210,15 +209,16 @@ def overwrite_partition(spark: SparkSession, input_dir: str) -> DataFrame:
     store_partitioned(orders, target, DAILY.keys)
 
     def overwrite(day: str, rows: DataFrame) -> None:
-        partitions.overwrite_partition(rows.where(F.col("anomesdia") == day), target.table, (day,))
+        with recorded_run(spark, target, {"job_name": "overwrite", "anomesdia": day}):
+            partitions.overwrite_partition(rows.where(F.col("anomesdia") == day), target.table, (day,))
 
     for _ in range(2):
         overwrite("20240229", orders.where(F.col("qtd_itens") > 1))
     overwrite("20240228", orders.where(F.lit(False)))
     doomed = orders.where(F.col("anomesdia") == "20240227")
+    failure = F.raise_error(F.lit("This failure is part of the drill")).cast("int")
     if not doomed.isEmpty():
         with must_be_refused("a query that fails while it runs"):
-            failure = F.raise_error(F.lit("This failure is part of the drill")).cast("int")
             overwrite("20240227", doomed.withColumn("qtd_itens", failure))
     return read_table(spark, target.table)
 
@@ -237,8 +237,10 @@ def purge_partitions(spark: SparkSession, input_dir: str) -> DataFrame:
         return read_table(spark, target.table).groupBy(*keys).agg(F.count("*").alias(name))
 
     before = materialise(stored_rows("rows_before"))
-    for values in (("2024", "01"), ("2024", "02", "29"), ("2024", "02", "2")):
-        partitions.purge_partitions(spark, target.table, keys[: len(values)], values)
+    with recorded_run(spark, target, {"job_name": "purge"}) as run:
+        for values in (("2024", "01"), ("2024", "02", "29"), ("2024", "02", "2")):
+            removed = partitions.purge_partitions(spark, target.table, keys[: len(values)], values)
+            run.note(logging.INFO, "purge", f"Removed {removed} files below {'/'.join(values)}")
     with must_be_refused("two keys with one value"):
         partitions.purge_partitions(spark, target.table, keys[:2], ["2024"])
 

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.operators import lineage
+from lakeloom.jobs.common import read_jobs
+from lakeloom.operators import definitions, lineage
 from lakeloom.operators.tables import store_report
 from lakeloom.sources.inputs import read_input, read_inputs
 from lakeloom.sources.workspace import Database, open_database
@@ -23,6 +24,14 @@ def lineage_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return lineage.changes(read_input(spark, input_dir, "run_records"))
 
 
+def lineage_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where a job's template has come to read other tables than its last run recorded."""
+    objects, records = read_inputs(spark, input_dir, "store_objects", "run_records")
+    jobs = definitions.with_sql(read_jobs(spark, input_dir), objects)
+    scanned = definitions.scan_for_tables(jobs.select("job_id", "db", "target_table", "sql_text"), "sql_text")
+    return lineage.drift(scanned.withColumn("template_sources", definitions.qualified_tables()), records)
+
+
 def lineage_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every direct and indirect upstream table of each table, with its distance."""
     return lineage.closure(read_input(spark, input_dir, "run_records"))

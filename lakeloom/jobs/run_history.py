@@ -92,6 +92,11 @@ def partition_state_merge(
     return runs.retry_states(state.read(spark))
 
 
+def retry_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fewest backfills, as launch bounds, that retry every partition whose last load failed."""
+    return runs.retry_ranges(runs.attempts(*read_inputs(spark, input_dir, *_HISTORY)))
+
+
 def failure_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each table's stretches of consecutive failed runs, and when it recovered."""
     return runs.failure_streaks(*read_inputs(spark, input_dir, *_HISTORY))

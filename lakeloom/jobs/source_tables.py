@@ -25,7 +25,7 @@ from lakeloom.plans.job import KeyPolicy, LoadJob, LoadWindow
 from lakeloom.plans.loader import create_target, run_load
 from lakeloom.sources.catalog import read_table, table_exists
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
-from lakeloom.sources.workspace import Database, open_database
+from lakeloom.sources.workspace import Database, open_database, scratch_database
 
 
 def create_table_as(
@@ -146,15 +146,18 @@ def calendar_load(
         key_policy=KeyPolicy.ROUTE,
     )
     months = _days_with_rows(read_input(spark, input_dir, "pedidos")).select(F.trunc("day", "month"))
-    return _load_days(spark, job, months).select(
-        "data", "anomesdia", "dia", "semana_ano", "dia_semana", "nome_dia", "trimestre", "ano", "mes"
-    ).orderBy("data")
+    stored = _load_days(spark, job, months)
+    attributes = stored.drop("data", "anomesdia").columns
+    return stored.select("data", "anomesdia", *attributes).orderBy("data")
 
 
 def constant_row_load(
     spark: SparkSession, input_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Smoke-test a deployment: load one typed constant row for each day that has sales."""
+    """Smoke-test a deployment: load one typed constant row for each day that has sales.
+
+    The job also names a SQL file, to show that inline SQL takes its place.
+    """
     job = LoadJob(
         open_database(spark, database).workspace("smoke_test"),
         DAILY,
@@ -187,7 +190,7 @@ def export_partitions(
 
     Returns the rows and session seconds of every exported folder. No catalog entry is made.
     """
-    folder = open_database(spark, database).workspace("click_export").data
+    folder = (database or scratch_database(spark)).workspace("click_export").data
     keys = SOURCE_LAYOUTS["clickstream"].keys
     clicks = read_input(spark, input_dir, "clickstream")
     in_month = (F.col("year") == f"{exported_on:%Y}") & (F.col("month") == f"{exported_on:%m}")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import clean_name, or_zero
+from lakeloom.functions.common import clean_name, or_no_items, or_zero
 from lakeloom.functions.dates import Grain, moment, period_number
 from lakeloom.operators import graph
 from lakeloom.operators.joins import splittable_join
@@ -81,13 +81,6 @@ def changes(runs: DataFrame) -> DataFrame:
 
     A run without sources is skipped, since its lineage may simply have been lost.
     """
-
-    def only_in(these: str, those: str, change_type: str) -> Column:
-        return F.transform(
-            F.array_except(these, those),
-            lambda name: F.struct(name.alias("source_table"), F.lit(change_type).alias("change_type")),
-        )
-
     with_sources = (
         clean_targets(runs)
         .select("target_table", *RUN_ORDER, _source_names())
@@ -97,10 +90,10 @@ def changes(runs: DataFrame) -> DataFrame:
         with_sources, "target_table", RUN_ORDER, maxima={"before": F.struct(*RUN_ORDER, "sources")}
     )
     differences = F.concat(
-        only_in("sources", "before.sources", "added"),
-        only_in("before.sources", "sources", "removed"),
+        _only_in("sources", "before.sources", "added"),
+        _only_in("before.sources", "sources", "removed"),
     )
-    return paired.select("*", F.inline(differences)).select(
+    return paired.select("*", F.inline(differences).alias("source_table", "change_type")).select(
         "run_id",
         "source_table",
         "target_table",
@@ -110,6 +103,28 @@ def changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def drift(templates: DataFrame, runs: DataFrame) -> DataFrame:
+    """The sources on which a job's template and its table's newest run disagree.
+
+    `templates` has (job_id, target_table, template_sources). The gate goes by the recorded sources,
+    so it does not check one that is `unrecorded` and waits in vain for one that is `obsolete`.
+    """
+    recorded = newest_runs(runs, _source_names()).withColumn("sources", or_no_items("sources"))
+    findings = F.concat(
+        _only_in("template_sources", "sources", "unrecorded"),
+        _only_in("sources", "template_sources", "obsolete"),
+    )
+    return splittable_join(templates, recorded, ["target_table"]).select(
+        "job_id", "target_table", "run_id", F.inline(findings).alias("source_table", "finding")
+    )
+
+
+def _only_in(these: str, those: str, label: str) -> Column:
+    """(name, label) for each name in the first array that is not in the second."""
+    names = F.array_except(these, those)
+    return F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(label).alias("label")))
+
+
 def closure(runs: DataFrame) -> DataFrame:
     """Every table's direct and indirect upstream tables, their distance, and which read nothing."""
     paths = graph.all_distances(_reads(newest_runs(runs, _source_names())))
@@ -126,9 +141,7 @@ def build_order(runs: DataFrame) -> DataFrame:
     """The wave in which each table can be loaded; none for a table on or downstream of a cycle."""
     state = _current_state(runs)
     walks = graph.longest_walks(_reads(state))
-    mentioned = state.select(F.explode(F.array("target_table")).alias("node")).union(
-        state.select(F.explode("sources"))
-    )
+    mentioned = state.select("target_table").union(state.select(F.explode("sources"))).toDF("node")
     roots = mentioned.distinct().join(walks, "node", "left_anti").withColumn("length", F.lit(0))
     return walks.unionByName(roots).select(
         F.col("node").alias("full_name"),
@@ -178,7 +191,7 @@ def _day_dependencies(runs: DataFrame, days: DataFrame) -> DataFrame:
         columns = days.select("full_name", "day", "registered_at")
         return columns.toDF(f"{role}_table", f"{role}_day", f"{role}_registered_at")
 
-    wanted = side("target").join(current_sources(runs), "target_table")
+    wanted = splittable_join(side("target"), current_sources(runs), ["target_table"])
     lagged = period_number(F.col("target_day"), Grain.DAY) - F.col("lag_applied")
     return wanted.withColumn("number", lagged).join(
         side("source").withColumn("number", period_number(F.col("source_day"), Grain.DAY)),

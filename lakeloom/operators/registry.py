@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions import specs
-from lakeloom.functions.common import choose, or_no_items, or_zero
+from lakeloom.functions.common import or_no_items, or_zero
 from lakeloom.functions.dates import Grain, period_number, period_start
 from lakeloom.functions.partition_values import date_from_digits
 from lakeloom.operators.frames import with_required
@@ -161,24 +161,20 @@ def dated(registrations: DataFrame, *grains: Grain, first_year: int = 1000) -> D
 
 def gaps(registrations: DataFrame) -> DataFrame:
     """The stretches of days or months that are missing between a table's registered ones."""
-
-    def start_of(number: Column) -> Column:
-        return choose(F.col("grain"), {g.value: period_start(number, g) for g in _DAYS_AND_MONTHS})
-
     # After `distinct`, the calendar bounds a table's rows however often it registers partitions.
     in_order = Window.partitionBy("full_name", "grain").orderBy("number")
-    number, following = F.col("number"), F.col("following")
+    grain, number, following = F.col("grain"), F.col("number"), F.col("following")
     return (
         dated(registrations, *_DAYS_AND_MONTHS)
-        .select("full_name", "grain", _number_in_grain(F.col("period")).alias("number"))
+        .select("full_name", "grain", period_number(F.col("period"), grain).alias("number"))
         .distinct()
         .withColumn("following", F.lead("number").over(in_order))
         .where(following > number + 1)
         .select(
             "full_name",
             "grain",
-            start_of(number + 1).alias("gap_start"),
-            start_of(following - 1).alias("gap_end"),
+            period_start(number + 1, grain).alias("gap_start"),
+            period_start(following - 1, grain).alias("gap_end"),
             (following - number - 1).alias("missing_periods"),
         )
     )
@@ -195,7 +191,8 @@ def freshness(
         .agg(F.max("period").alias("latest_period"))
     )
     lags = jobs.groupBy(F.col("target_table").alias("full_name")).agg(F.max("defasagem").alias("lag"))
-    behind = (_number_in_grain(F.lit(as_of)) - _number_in_grain(F.col("latest_period"))).cast("int")
+    now, then = (period_number(day, F.col("grain")) for day in (F.lit(as_of), F.col("latest_period")))
+    behind = (now - then).cast("int")
     allowed = F.coalesce("lag", F.lit(default_lag))
     return latest.join(lags, "full_name", "left").select(
         *latest.columns,
@@ -203,7 +200,3 @@ def freshness(
         allowed.alias("allowed_lag"),
         (behind > allowed).alias("is_late"),
     )
-
-
-def _number_in_grain(day: Column) -> Column:
-    return choose(F.col("grain"), {g.value: period_number(day, g) for g in _DAYS_AND_MONTHS})

@@ -1,11 +1,11 @@
 """Metrics, reports and incidents from run records and the lines of their reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import clean_name, or_empty, or_no_items, or_zero
-from lakeloom.functions.dates import seconds_between
-from lakeloom.operators.frames import last_by
+from lakeloom.functions.dates import Grain, parse_date, period_number, seconds_between
+from lakeloom.operators.frames import last_by, with_required
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.ordered import with_preceding
 from lakeloom.operators.upsert import DEFAULT_BUCKETS, MaintainedSummary, hash_bucket
@@ -234,6 +234,31 @@ def retry_states(stored: DataFrame) -> DataFrame:
     )
 
 
+def retry_ranges(tries: DataFrame) -> DataFrame:
+    """The days and months whose last of the `attempts` failed, joined into backfill bounds."""
+    value, grain = F.col("partition_value"), F.col("grain")
+    day = F.coalesce(parse_date(value, "yyyyMMdd"), parse_date(value, "yyyy-MM-dd"))
+    dated = with_required(tries, "period", F.coalesce(day, parse_date(value, "yyyyMM"))).withColumn(
+        "grain", F.when(F.length(value) == 6, Grain.MONTH.value).otherwise(Grain.DAY.value)
+    )
+    last = last_by([*RUN_ORDER, "seq"], succeeded().alias("succeeded"))
+    # With one row per period, the calendar bounds what a table brings to this window.
+    place = F.row_number().over(Window.partitionBy("target_table", "grain").orderBy("period"))
+    return (
+        dated.groupBy("target_table", "grain", "period")
+        .agg(last["succeeded"].alias("succeeded"))
+        .where(~F.col("succeeded"))
+        .withColumn("stretch", period_number(F.col("period"), grain) - place)
+        .groupBy("target_table", "grain", "stretch")
+        .agg(
+            F.date_format(F.min("period"), "yyyyMMdd").alias("dt_ini"),
+            F.date_format(F.max("period"), "yyyyMMdd").alias("dt_fim"),
+            F.count("*").alias("periods"),
+        )
+        .drop("stretch")
+    )
+
+
 def failure_streaks(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Each table's stretches of consecutive failed runs, and when the next run put an end to them.
 

@@ -7,8 +7,8 @@ is empty if they are null or reversed. All functions take normalised jobs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import choose, or_zero
-from lakeloom.functions.dates import FIRST_DAY, LAST_DAY, Grain, period_number, period_start
+from lakeloom.functions.common import or_zero
+from lakeloom.functions.dates import FIRST_DAY, LAST_DAY, period_number, period_start
 from lakeloom.functions.layouts import partition_grain, partition_value
 from lakeloom.operators.definitions import bound_date, has_no_bounds
 from lakeloom.operators.joins import splittable_join
@@ -124,11 +124,11 @@ def _size() -> Column:
 
 
 def _number(day: Column) -> Column:
-    return choose(F.col("grain"), {grain.value: period_number(day, grain) for grain in Grain})
+    return period_number(day, F.col("grain"))
 
 
 def _start(number: Column) -> Column:
-    return choose(F.col("grain"), {grain.value: period_start(number, grain) for grain in Grain})
+    return period_start(number, F.col("grain"))
 
 
 def _written(period: Column) -> Column:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, summarise_error
+from lakeloom.errors import SPARK_ERRORS, LoadStopped, is_cancellation, summarise_error
 from lakeloom.functions.common import quote_name
 from lakeloom.operators.conform import PROBLEM, conform, refuse_problems
 from lakeloom.operators.joins import matching
@@ -64,6 +64,7 @@ class BatchWriter:
             with tagged(self.spark, query_id), settings(self.spark, DELIVERY_SETTINGS):
                 self._write(rows, periods)
         except SPARK_ERRORS as error:
+            _stop_if_cancelled(error)
             alone = len(periods) == 1
             faults = {periods[0]: summarise_error(error)} if alone else self._misfits(rows)
         else:
@@ -100,7 +101,8 @@ class BatchWriter:
         problems = rows.groupBy(PERIOD).agg(F.min(PROBLEM).alias(PROBLEM)).dropna()
         try:
             return dict(sorted(problems.collect()))
-        except SPARK_ERRORS:
+        except SPARK_ERRORS as error:
+            _stop_if_cancelled(error)
             return {}
 
     def _report(self, errors: Mapping[date, str | None], query_id: str, started: float) -> None:
@@ -116,3 +118,8 @@ class BatchWriter:
                 self.run.note(logging.ERROR, "writer", f"Partition {partition} failed: {error}")
             else:
                 self.run.note(logging.INFO, "writer", f"Partition {partition} stored")
+
+
+def _stop_if_cancelled(error: Exception) -> None:
+    if is_cancellation(error):
+        raise LoadStopped("The load's Spark job was cancelled") from error

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -64,6 +65,9 @@ def run_load(
         if job.gated:
             upstream.require_ready(spark, job.target.table, window, job.target.path("audits"))
             run.note(logging.INFO, "gate", "All upstream partitions are there")
+        if job.target.table in sources:
+            # A table that builds on itself must see each period stored before the next is made.
+            job = replace(job, batch_size=1)
         evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
         load = _load_increment if table_exists(spark, job.target.table) else _load_first
         load(spark, job, evaluation, window, run, should_stop)

@@ -68,6 +68,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     store.mkdirs(located)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside the parent, to be removed when the application ends."""
+    folder = join(parent, f"lakeloom-temporary-{uuid.uuid4().hex}")
+    store, located = _locate(spark, folder)
+    store.mkdirs(located)
+    store.deleteOnExit(located)
+    return folder
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store the text as a UTF-8 file."""
     store, located = _locate(spark, path)

@@ -1,7 +1,6 @@
 """Intermediate results on shared storage, where they outlive the executors that wrote them."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """The path of a folder on shared storage that nothing has used yet."""
-    return files.join(shared_folder(spark), f"lakeloom-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession) -> str:
+    return files.join(files.make_temporary_folder(spark, shared_folder(spark)), "rows")
 
 
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -35,7 +33,7 @@ def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     This cuts their lineage, and gives later joins the true size of the rows rather than an
     estimate that compounds with every step of a loop.
     """
-    folder = folder or new_folder(rows.sparkSession)
+    folder = folder or _new_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -55,7 +53,7 @@ class GrowingTable:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark)
+        self._folder = _new_folder(spark)
         self._steps: list[DataFrame] = []
 
     def add(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:

@@ -104,7 +104,12 @@ class Database:
             )
 
 
+def scratch_database(spark: SparkSession) -> Database:
+    """A database with a new name and a new root on the cluster's shared storage."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    return Database(files.join(scratch.shared_folder(spark), f"lakeloom-{name}"), name)
+
+
 def open_database(spark: SparkSession, database: Database | None = None) -> Database:
-    """The given database, or else a new one on shared scratch storage, ready for use."""
-    database = database or Database(scratch.new_folder(spark), f"scratch_{uuid.uuid4().hex}")
-    return database.create(spark)
+    """The given database, or else a `scratch_database`, ready for use."""
+    return (database or scratch_database(spark)).create(spark)

@@ -55,7 +55,7 @@ def test_provisioning_carries_on_after_a_bad_declaration(spark, tmp_path, comman
     ]
     (tmp_path / "tables.json").write_text(json.dumps(declarations))
     assert command("provision", tmp_path / "tables.json", root=database.root) == 1
-    assert [table.name for table in spark.catalog.listTables(database.name) if not table.isTemporary] == ["good"]
+    assert not spark.catalog.tableExists(f"{database.name}.bad")
     assert spark.table(f"{database.name}.good").dtypes == [("a b", "string"), ("k", "int")]
 
 

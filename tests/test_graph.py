@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import pairwise
 
 import pytest
 
@@ -10,8 +11,12 @@ from lakeloom.operators.frames import literal_rows
 from tests.support import bag
 
 
+def chain(names):
+    return set(pairwise(names))
+
+
 def ring(names):
-    return set(zip(names, [*names[1:], names[0]]))
+    return chain([*names, names[0]])
 
 
 def random_edges(seed, nodes, count):
@@ -21,8 +26,8 @@ def random_edges(seed, nodes, count):
 
 GRAPHS = {
     "empty": set(),
-    "chain with a shortcut": set(zip("qwertyuio", "wertyuiop")) | {("q", "p")},
-    "rings in a row": ring("ay") | ring("mn") | ring("bzé") | ring("Zc") | set(map(tuple, ["ym", "nx", "xb", "éc"])),
+    "chain with a shortcut": chain("qwertyuiop") | {("q", "p")},
+    "rings in a row": ring("ay") | ring("mn") | ring("bzé") | ring("Zc") | chain("ymnxbzéc"),
     "random": random_edges(3, 30, 60),
 }
 

@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, physical_plan
 TESTED_ELSEWHERE = {
     "approx_load_time_quantiles",
     "approx_partition_customers",
+    "lineage_drift",
     "load_time_model",
     "log_message_templates",
     "run_failure_model",

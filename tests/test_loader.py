@@ -109,6 +109,28 @@ def test_routing_keeps_what_the_last_period_wrote(load, stored, batch_size):
     assert stored() == bag([(28, FIRST), (29, SECOND), (1, THIRD), (1, "x")])
 
 
+def test_a_table_that_reads_itself_sees_the_period_before(load, stored):
+    load(ONE_A_DAY)
+    running_total = """
+        SELECT int(sum(n)) AS n, {anomesdia} AS anomesdia FROM (
+            SELECT n FROM numbers WHERE anomesdia = {anomesdia}
+            UNION ALL SELECT n FROM target WHERE to_date(anomesdia, 'yyyyMMdd') = date({data}) - 1)"""
+    load(RESTATED, sql=running_total)
+    assert stored() == bag([(10, FIRST), (30, SECOND), (60, THIRD)])
+
+
+def test_a_cancelled_load_stops_instead_of_looking_for_a_culprit(spark, load, stored):
+    load(ONE_A_DAY)
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "unwanted")
+    try:
+        with pytest.raises(LoadStopped):
+            load(RESTATED)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stored() == bag(ONE_A_DAY)
+
+
 def test_numeric_composite_keys_are_loaded_and_emptied(spark, job, load, stored):
     keys = dict.fromkeys(("year", "month", "day"), "int")
     provision_tables(spark, [Declaration(job.target, {"N": "bigint"}, keys)])

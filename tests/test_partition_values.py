@@ -161,6 +161,7 @@ def test_launch_arguments_are_read_by_their_meaning():
         {"DT_INI": "20240230", "DT_FIM": "202403"},
         {"DEFASAGEN": "1"},
         {"BATCH_SIZE": "0"},
+        {"PARTITION_NAME": "region,anomesdia"},
     ],
 )
 def test_unusable_launch_arguments_are_refused(change):

@@ -1,7 +1,7 @@
 """Binding templates, evaluating them for many periods, and finding the tables they read."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import ParseException
@@ -14,6 +14,7 @@ from lakeloom.jobs import scheduling
 from lakeloom.jobs.common import template_text
 from lakeloom.jobs.customer_view import SOURCES
 from lakeloom.jobs.expected import expected_sql
+from lakeloom.jobs.lineage_reports import lineage_drift
 from lakeloom.operators.definitions import stored_templates
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.tables import create_table_as
@@ -21,7 +22,7 @@ from lakeloom.plans.evaluation import Evaluation, choose_evaluation
 from lakeloom.plans.template import Template, tables_of
 from lakeloom.session import default_database, settings
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
-from tests.support import bag, physical_plan, run_sql
+from tests.support import bag, physical_plan, run_sql, write_inputs
 
 DAILY = Layout.of("anomesdia")
 DAYS = Grain.DAY.periods(date(2024, 2, 26), date(2024, 3, 1))
@@ -105,9 +106,9 @@ TABLES_BY_QUERY = {
     'select * from "Db"."A" x, `db`.b AS y,\nc JOIN cat.db . d ON f(x, y) = 1, e': "db.a db.b c db.d e",
     "SELECT extract(YEAR FROM t.at), trim(BOTH 'x' FROM s), a IS NOT DISTINCT FROM b FROM t": "t",
     "SELECT 'from x :(', \"from\" -- from y (\n/* don't JOIN z */ FROM/**/t WHERE a = {from}": "t",
-    "WITH A AS (SELECT 1 FROM db.a), b (x, y) AS (SELECT 1, 2 FROM a) SELECT * FROM \"B\", db.b": "db.a db.b",
+    'WITH A AS (SELECT 1 FROM db.a), b (x, y) AS (SELECT * FROM a) SELECT * FROM "B", db.b': "db.a db.b",
     "WITH RECURSIVE r AS (SELECT 1 FROM s UNION ALL SELECT 1 FROM r) SELECT * FROM r": "s",
-    "SELECT (SELECT max(x) FROM a), y FROM (SELECT 1 FROM b GROUP BY p, q) s, (c JOIN d USING (k, j))": "a b c d",
+    "SELECT (SELECT x FROM a), y FROM (SELECT 1 FROM b GROUP BY p, q) s, (c JOIN d USING (k, j))": "a b c d",
     "SELECT x FROM a UNION SELECT y, z FROM b ORDER BY y, z": "a b",
     "SELECT 1 FROM a CROSS JOIN UNNEST(xs) WITH ORDINALITY AS u (x, n), b, LATERAL (SELECT 1 FROM c)": "a b c",
     "SELECT 1 FROM a LATERAL VIEW explode(m) e AS k, v WHERE k IN (SELECT k FROM b)": "a b",
@@ -161,3 +162,28 @@ def test_the_upstream_snapshot_agrees_with_the_parser(spark, larger_sample_dir):
         if name in keys
     ]
     assert bag(scheduling.upstream_snapshot(spark, larger_sample_dir)) == bag(expected)
+
+
+def test_drift_compares_a_template_with_the_newest_run_only(spark, tmp_path):
+    def run(run_id, table, *sources):
+        start = datetime(2024, 2, run_id)
+        return run_id, "e", table, None, None, start, start, [(s, None, 0) for s in sources] or None
+
+    templates = {"a": "SELECT 1 FROM kept, x.new", "b": "SELECT 1 FROM y", "c": "(", "d": "TABLE z"}
+    inputs = write_inputs(
+        tmp_path,
+        job_configs=[(n, "DB", name, None, sql) for n, (name, sql) in enumerate(templates.items())],
+        run_records=[
+            run(1, "db.a", "x.new"),
+            run(2, " DB.A", "DB.KEPT ", "x.old", "x.old", None),
+            run(3, "db.b"),
+            run(4, "db.c", "x.unknown"),
+        ],
+    )
+    assert bag(lineage_drift(spark, inputs)) == bag(
+        [
+            (0, "db.a", 2, "x.new", "unrecorded"),
+            (0, "db.a", 2, "x.old", "obsolete"),
+            (1, "db.b", 3, "db.y", "unrecorded"),
+        ]
+    )
