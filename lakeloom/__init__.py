@@ -6,7 +6,7 @@ from lakeloom.plans.catch_up import catch_up
 from lakeloom.plans.chain import run_chain
 from lakeloom.plans.job import KeyPolicy, LoadJob, LoadWindow
 from lakeloom.plans.journal import Outcome, Run
-from lakeloom.plans.loader import run_load
+from lakeloom.plans.loader import preview_load, run_load
 from lakeloom.plans.provision import Declaration, provision_tables
 from lakeloom.session import build_session
 from lakeloom.sources.workspace import Database, Workspace
@@ -25,6 +25,7 @@ __all__ = [
     "Workspace",
     "build_session",
     "catch_up",
+    "preview_load",
     "provision_tables",
     "run_chain",
     "run_load",

@@ -17,7 +17,7 @@ from lakeloom.jobs.index import JOBS
 from lakeloom.plans import fleet
 from lakeloom.plans.job import OPTIONAL_ARGUMENTS, REQUIRED_ARGUMENTS, LoadJob
 from lakeloom.plans.journal import Outcome
-from lakeloom.plans.loader import run_load
+from lakeloom.plans.loader import preview_load, run_load
 from lakeloom.plans.provision import Declaration, provision_tables
 from lakeloom.session import build_session
 from lakeloom.sources import files
@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(f"--{name}", f"--{name.upper()}", required=required, help=purpose)
     load.add_argument("--as_of", type=date.fromisoformat, help="run date; by default today in UTC")
     load.add_argument("--inputs", help="folder of raw sources to make readable by their names")
+    load.add_argument("--preview", action="store_true", help="show rows instead of storing them")
 
     summaries = (f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     listing = "\n".join(["jobs:", *summaries])
@@ -94,9 +95,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a table from a SQL template and print the run's report."""
     names = REQUIRED_ARGUMENTS | OPTIONAL_ARGUMENTS
     job = LoadJob.from_arguments({name: getattr(options, name) for name in names})
+    sources = Database(options.root, job.default_db).create(spark)
     if options.inputs:
         present = (s for s in SOURCE_LAYOUTS if files.exists(spark, input_path(options.inputs, s)))
-        Database(options.root, job.default_db).create(spark).expose(spark, options.inputs, *present)
+        sources.expose(spark, options.inputs, *present)
+    if options.preview:
+        preview_load(spark, job, options.as_of).show()
+        return 0
     run = run_load(spark, job, options.as_of)
     print(run.report())
     return int(run.outcome is not Outcome.SUCCESS)

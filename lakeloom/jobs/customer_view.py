@@ -22,7 +22,7 @@ from lakeloom.operators.joins import salted_left_join, splittable_join
 from lakeloom.operators.profiling import Source, openings_per_day, partition_openings
 from lakeloom.operators.readiness import APPROVED, BLOCKED
 from lakeloom.plans.job import LoadJob, LoadWindow
-from lakeloom.plans.loader import create_target, run_load
+from lakeloom.plans.loader import create_target, preview_load, run_load
 from lakeloom.sources.catalog import read_table, table_exists
 from lakeloom.sources.inputs import SOURCE_LAYOUTS
 from lakeloom.sources.scratch import materialise
@@ -50,6 +50,13 @@ def customer_view_job(database: Database, window: LoadWindow, extra_filter: str
     )
 
 
+def customer_view(spark: SparkSession, input_dir: str, days: DateRange = SOURCE_DAYS) -> DataFrame:
+    """The view for a range of days, straight from its template and without storing it."""
+    database = open_database(spark)
+    database.expose(spark, input_dir, *SOURCES)
+    return preview_load(spark, customer_view_job(database, backfill(days)), days.last)
+
+
 def customer_view_load(
     spark: SparkSession,
     input_dir: str,

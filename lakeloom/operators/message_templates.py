@@ -22,7 +22,8 @@ PARAMETER = "<*>"
 def learn_templates(log_events: DataFrame, new_since: date, min_variants: int = 3) -> DataFrame:
     """One row per template, with its counts, an example, and whether it first appeared lately.
 
-    A place is a parameter once `min_variants` different words have been seen there.
+    A place is a parameter once `min_variants` different words have been seen there, or once
+    any message has had a number there.
     """
     wordings = materialise(
         log_events.where(F.col("message").isNotNull())
@@ -41,8 +42,8 @@ def learn_templates(log_events: DataFrame, new_since: date, min_variants: int =
         wordings.select("shape", F.posexplode("words").alias("place", "word"))
         .distinct()
         .groupBy("shape", "place")
-        .count()
-        .where(F.col("count") >= min_variants)
+        .agg(F.count("*").alias("variants"), F.bool_or(F.col("word") == PARAMETER).alias("masked"))
+        .where(F.col("variants") >= F.when(F.col("masked"), 2).otherwise(min_variants))
         .groupBy("shape")
         .agg(F.collect_set("place").alias("places"))
     )

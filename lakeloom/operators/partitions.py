@@ -72,6 +72,7 @@ def overwrite_partitions(
     All of them end up registered. No other partition changes, and none does if the query fails.
     """
     spark, keys = rows.sparkSession, _registered_keys(table)
+    _require_overwrite_mode(table, "dynamic")
     seen = Observation()
     observed = _arranged(rows, table).observe(
         seen,
@@ -176,6 +177,7 @@ def purge_partitions(
 
 def overwrite_with_nothing(spark: SparkSession, table: TableInfo, prefix: Partition) -> None:
     """Have Spark clear all data below the leading key values; without any, the whole table."""
+    _require_overwrite_mode(table, "static")
     fixed = table.partition_keys[: len(prefix)]
     nulls = ", ".join("NULL" for name in table.schema.names if name not in fixed)
     clause = _partition_clause(table, prefix, open_keys=table.partition_keys[len(prefix) :])
@@ -233,6 +235,12 @@ def _registered_keys(table: TableInfo) -> tuple[str, ...]:
     return table.partition_keys
 
 
+def _require_overwrite_mode(table: TableInfo, mode: str) -> None:
+    """A table's own option beats the session's, and the wrong mode clears too much or nothing."""
+    if table.options.get("partitionoverwritemode", mode).lower() != mode:
+        raise InvalidPartition(f"{table.name} must not fix its own partitionOverwriteMode")
+
+
 def _require_value_per_key(keys: Sequence[str], values: Sequence[str]) -> None:
     if len(keys) != len(values) or not all(values):
         raise InvalidPartition(f"Keys {list(keys)} need one value each, not {list(values)}")

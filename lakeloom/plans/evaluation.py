@@ -98,6 +98,7 @@ def choose_evaluation(
     union, lateral = Evaluation(template, layout, False), Evaluation(template, layout, True)
     if single_pass is False or len(periods) < 2 or template.correlate(_outer) is None:
         return union
+    template.require(layout.variables(periods[0]))
     try:
         explained = spark.sql(f"EXPLAIN FORMATTED {lateral.statement([periods[0], periods[-1]])}")
     except SPARK_ERRORS:

@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeloom.errors import LoadFailed, LoadStopped, SchemaMismatch
 from lakeloom.operators.runs import FIRST_LOAD, SUCCESS
@@ -46,7 +47,7 @@ def run_load(
     `should_stop` is asked before each batch, with the batch's first period. A load that was stopped
     or killed continues after its last stored batch when it is started again.
 
-    The load changes session settings while it runs, so concurrent loads need a session each.
+    Loads on one session take turns; give each a `sibling_session` to run them side by side.
     """
     as_of = as_of or _today()
     parameters = job.parameters() | {"as_of": as_of.isoformat()}
@@ -74,6 +75,16 @@ def run_load(
     return run
 
 
+def preview_load(spark: SparkSession, job: LoadJob, as_of: date | None = None) -> DataFrame:
+    """The rows that the job's template gives for its window. Nothing is stored or recorded."""
+    as_of = as_of or _today()
+    window, template = _window(job, as_of, None), resolve_template(spark, job)
+    with default_database(spark, job.default_db), settings(spark, TEMPLATE_SETTINGS):
+        evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
+        rows = keyed_rows(spark, job, evaluation, window or [as_of])
+    return rows.where(F.lit(bool(window))).drop(*bookkeeping_columns(job))
+
+
 def create_target(spark: SparkSession, job: LoadJob) -> TableInfo:
     """Create the job's table, empty and with its query's columns, unless it exists."""
     job.target.set_up(spark)

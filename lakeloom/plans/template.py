@@ -1,7 +1,7 @@
 """SQL templates: finding them, binding their placeholders, and naming the tables they read."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,11 +45,15 @@ class Template:
         """The names of the placeholders."""
         return set(re.findall(PLACEHOLDER, self.text))
 
-    def bind(self, values: Mapping[str, str]) -> str:
-        """The query for one period."""
-        unknown = sorted(self.variables - values.keys())
+    def require(self, known: Iterable[str]) -> None:
+        """Raise unless every placeholder is among the known variables."""
+        unknown = sorted(self.variables.difference(known))
         if unknown:
             raise InvalidTemplate(f"The template uses unknown variables: {', '.join(unknown)}")
+
+    def bind(self, values: Mapping[str, str]) -> str:
+        """The query for one period."""
+        self.require(values)
         query = self._with_values(lambda name: quote_text(values[name]))
         return re.sub(PLACEHOLDER, lambda found: values[found[1]], query)
 

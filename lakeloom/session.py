@@ -1,7 +1,9 @@
 """Spark sessions, and settings that hold only for a block of code."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SESSION_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "lakeloom",
@@ -50,28 +54,29 @@ def sibling_session(spark: SparkSession) -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the block and put the caller's own back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
+    with _turn(spark), ExitStack() as undo:
         for key, value in values.items():
+            before = spark.conf.get(key, None)
+            if before is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 @contextmanager
 def default_database(spark: SparkSession, database: str) -> Iterator[None]:
     """Resolve unqualified table names in `database` for the block."""
-    before = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
+    with _turn(spark), ExitStack() as undo:
+        undo.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())
+        spark.catalog.setCurrentDatabase(database)
         yield
-    finally:
-        spark.catalog.setCurrentDatabase(before)
+
+
+def _turn(spark: SparkSession) -> RLock:
+    """Threads that share a session take turns, or one could undo the overwrite mode of another."""
+    return _SESSION_LOCKS.setdefault(spark, RLock())
 
 
 @contextmanager

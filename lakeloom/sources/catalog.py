@@ -1,6 +1,7 @@
 """What the session's catalog knows about a table."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ class TableInfo:
     partition_keys: tuple[str, ...]
     registered: bool
     location: str | None
+    options: Mapping[str, str]
 
     @property
     def key_types(self) -> list[str]:
@@ -63,6 +65,7 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
         partition_keys=tuple(registered_keys or filter(None, declared_keys.split(","))),
         registered=bool(registered_keys),
         location=details.get("location"),
+        options={key.lower(): value for key, value in details.get("storage_properties", {}).items()},
     )
 
 

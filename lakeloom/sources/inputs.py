@@ -81,6 +81,8 @@ def stream_input(
     spark: SparkSession, input_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a new file whose modification time is a week behind the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
     # A file stream needs a folder or a pattern; a pattern also matches a table that is one file.
     return reader.parquet(input_path(input_dir, f"{{{table}}}"))

@@ -1,11 +1,13 @@
 """Where a table keeps its data and everything that is recorded about it."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from lakeloom.errors import InvalidJob
 from lakeloom.functions.common import quote_table, quote_text
 from lakeloom.functions.dates import moment_sql
 from lakeloom.sources import files, scratch
@@ -37,6 +39,9 @@ class Workspace:
     def __post_init__(self) -> None:
         object.__setattr__(self, "db", self.db.strip().lower())
         object.__setattr__(self, "name", self.name.strip().lower())
+        # The names become folders, so nothing like '..' may come in from a table of job definitions.
+        if not re.fullmatch(r"\w+\.\w+", self.table, re.ASCII):
+            raise InvalidJob(f"{self.table!r} is not a usable database and table name")
 
     @property
     def table(self) -> str:

@@ -114,7 +114,8 @@ def test_every_later_example_gets_a_usable_prediction(spark, awkward_dir, split)
 
 def test_the_templates_that_made_the_messages_are_recovered(spark, tmp_path):
     # Made-up log messages.
-    usual = [f"Run begins for {name}" for name in ("sales", "orders", "db.t7", "ação")]
+    usual = [f"Run begins for {name}" for name in ("sales", "orders", "clicks", "ação")]
+    usual += ["Writing partition 20240229", "Writing partition retail"]
     usual += ["Run ends", "Run  ends", "Disk is full", "Disk was removed", "Disk check passed", "", None]
     unusual = ["Crash\n\tat line 1\n\tat line 22", "Crash" + "\n\tat line 3" * 5_000]
     written = datetime(2024, 2, 29)
@@ -126,6 +127,7 @@ def test_the_templates_that_made_the_messages_are_recovered(spark, tmp_path):
     assert bag(learned.select("template", "event_count", "is_new")) == bag(
         [
             ("Run begins for <*>", 8, False),
+            ("Writing partition <*>", 4, False),
             ("Run ends", 4, False),
             ("Disk is full", 2, False),
             ("Disk was removed", 2, False),

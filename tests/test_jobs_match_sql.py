@@ -19,7 +19,7 @@ TESTED_ELSEWHERE = {
     "upstream_snapshot",
 }
 
-SAME_RESULT_AS = {"stream_customer_view": "customer_view_load"}
+SAME_RESULT_AS = {"customer_view_load": "customer_view", "stream_customer_view": "customer_view"}
 
 FREE_TEXT_COLUMNS = {
     "failed_load_records": "error_message",

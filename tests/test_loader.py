@@ -1,6 +1,7 @@
 """What a load stores, keeps and records."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -17,6 +18,7 @@ from lakeloom import (
     LoadWindow,
     Outcome,
     catch_up,
+    preview_load,
     provision_tables,
     run_chain,
     run_load,
@@ -71,6 +73,22 @@ def test_a_first_load_creates_the_table_and_a_rerun_changes_nothing(job, load, s
     assert all(file.endswith(".gz.parquet") for file in data_files(job.target.data))
 
 
+def test_a_preview_shows_the_window_and_stores_nothing(spark, job, load, stored):
+    load(ONE_A_DAY, window=LoadWindow())
+    assert bag(preview_load(spark, job, AS_OF)) == bag(ONE_A_DAY)
+    assert preview_load(spark, replace(job, window=LoadWindow(reprocess_range=-1)), AS_OF).isEmpty()
+    assert stored() == bag(ONE_A_DAY[2:])
+
+
+def test_loads_that_share_a_session_do_not_disturb_each_other(spark, job, load, stored):
+    load(ONE_A_DAY)
+    single_days = [replace(job, window=LoadWindow(lag)) for lag in (0, 1, 0)]
+    with ThreadPoolExecutor() as pool:
+        assert all(run.loaded for run in pool.map(lambda each: run_load(spark, each, AS_OF), single_days))
+    assert stored() == bag(ONE_A_DAY)
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_only_the_window_is_replaced_and_a_day_without_rows_is_emptied(spark, job, load, stored):
     load(ONE_A_DAY)
     load([(10, FIRST), (30, THIRD)], as_of=date(2024, 3, 2))
@@ -265,5 +283,5 @@ def test_a_join_that_is_dated_only_in_its_filter_is_loaded_day_by_day(spark, dat
         WHERE (year, month, day) = ({year}, {month}, {day}) AND data = {data}
             AND anomes = {anomes} AND CAST(anomesdia AS VARCHAR) = {anomesdia}"""
     run_load(spark, replace(job, sql=sql), AS_OF)
-    expected = f"{expected_sql('customer_view_load')} WHERE anomesdia >= '{FIRST}'"
+    expected = f"{expected_sql('customer_view')} WHERE anomesdia >= '{FIRST}'"
     assert_matches_sql(spark.table(job.target.table), awkward_dir, expected)

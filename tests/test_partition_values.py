@@ -155,6 +155,7 @@ def test_launch_arguments_are_read_by_their_meaning():
     "change",
     [
         {"DB": " "},
+        {"TABLE_NAME": "../elsewhere"},
         {"PATH_SQL_ORIGEM": None},
         {"DEFASAGEM": "soon"},
         {"DT_INI": "202401"},

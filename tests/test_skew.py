@@ -1,15 +1,18 @@
 """The operators that are built for hot keys give the same rows as the plain way, and do split."""
 
 import random
+from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeloom.jobs.customer_view import customer_view
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.joins import salted_left_join, splittable_join
 from lakeloom.operators.ordered import with_preceding
 from lakeloom.session import settings
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, write_inputs
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,6 +37,24 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
 
 
+def test_the_customer_view_splits_a_customer_with_a_third_of_the_clicks(spark, tmp_path):
+    landed = datetime(2024, 3, 1)
+    customers = [f"c{n}" if n % 3 else "hot" for n in range(24_000)]
+    for part in batched(enumerate(customers), 3_000):
+        clicks = [("e", who, f"/page/{n}", 1, "2024", "02", "29", landed) for n, who in part]
+        write_inputs(tmp_path, clickstream=clicks)
+    inputs = write_inputs(
+        tmp_path,
+        pedidos=[(who, who, 1.0, 1, "20240229", landed) for who in ("hot", "c1")],
+        faturamento=[(who, "ok", 0.0, "202402", landed) for who in ("hot", "c1")],
+        logistica=[("d", who, "post", "ok", "2024-02-29", landed) for who in ("hot", "c1")],
+    )
+    with settings(spark, AS_IF_LARGE):
+        view = customer_view(spark, inputs)
+        assert len(view.collect()) == 8_001
+    assert "skew=true" in physical_plan(view)
+
+
 def test_a_salted_left_join_equals_a_plain_one(spark):
     keys = ["hot", "hot", "copies", "cold", "alone", None]
     left = literal_rows(spark, enumerate(keys), "n int, k string")

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their input is cut up, ordered or interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from tests.support import assert_matches_sql, bag, write_inputs
 EXPECTED = {
     streams.stream_clickstream_landing: "stream_clickstream_landing",
     streams.stream_approved_sales: "stream_approved_sales",
-    streams.stream_customer_view: "customer_view_load",
+    streams.stream_customer_view: "customer_view",
     streams.stream_source_readiness: "stream_source_readiness",
     streams.stream_partition_registry: "stream_partition_registry",
     streams.stream_log_error_windows: "stream_log_error_windows",
@@ -49,7 +50,10 @@ def test_shuffled_arrivals_and_a_crash_do_not_matter(spark, monkeypatch, tmp_pat
         return write_inputs(tmp_path / "in", **{name: rows[half::2] for name, rows in tables.items()})
 
     job(spark, deliver(0), database)
+    seen = set((tmp_path / "in").glob("*/*"))
     input_dir = deliver(1)
+    for backdated in set((tmp_path / "in").glob("*/*")) - seen:
+        os.utime(backdated, (0, 0))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
         crash_before_checkpoint(patched)
         job(spark, input_dir, database)

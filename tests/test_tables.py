@@ -69,6 +69,15 @@ def test_a_failing_rebuild_or_overwrite_changes_nothing(spark, target, rows, fai
     assert bag(spark.table(target.table)) == bag(ROWS)
 
 
+def test_a_table_that_would_be_wiped_by_an_overwrite_is_refused(spark, database, rows):
+    table = f"{database.name}.static"
+    writer = rows.write.partitionBy(*KEYS).option("partitionOverwriteMode", "static")
+    writer.saveAsTable(table, path=database.workspace("static").data)
+    with pytest.raises(InvalidPartition):
+        overwrite_partition(rows.where("n = 1"), table, ("x", "01"))
+    assert bag(spark.table(table)) == bag(ROWS)
+
+
 @pytest.mark.parametrize("location", [None, "", "  ", "/", "file:///", "/lake/.."])
 def test_blank_and_root_locations_are_refused(spark, location):
     with pytest.raises(UnsafeLocation):
