@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lakeloom.functions.common import clean_name, or_empty, or_no_items
 from lakeloom.functions.dates import moment
 from lakeloom.jobs.common import LAST_MERGE, read_jobs
-from lakeloom.operators import models, runs, sketches
+from lakeloom.operators import incidents, models, retries, runs, sketches
 from lakeloom.operators.definitions import configured_targets
+from lakeloom.operators.run_reports import owner_digest, with_reports
 from lakeloom.operators.tables import store_report
 from lakeloom.sources import history
 from lakeloom.sources.inputs import read_input, read_inputs
@@ -64,7 +65,7 @@ def run_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_reports(spark: SparkSession, input_dir: str, database: Database | None = None) -> DataFrame:
     """Render a Markdown report of every run; they are kept as a table and as text files."""
     target = open_database(spark, database).workspace("run_reports")
-    reports = runs.reports(*read_inputs(spark, input_dir, *_HISTORY))
+    reports = with_reports(*read_inputs(spark, input_dir, *_HISTORY))
     stored = store_report(
         reports.select("run_id", "global_status", "loaded_partitions", "errors", "report"), target
     )
@@ -86,30 +87,30 @@ def partition_state_merge(
 ) -> DataFrame:
     """Merge the runs before and since a date into the stored load state of every partition."""
     records, results = read_inputs(spark, input_dir, *_HISTORY)
-    state = runs.partition_state(open_database(spark, database).workspace("partition_state"))
+    state = retries.partition_state(open_database(spark, database).workspace("partition_state"))
     for batch in _split(records, last_merge):
-        state.merge(runs.attempts(batch, results))
-    return runs.retry_states(state.read(spark))
+        state.merge(retries.attempts(batch, results))
+    return retries.retry_states(state.read(spark))
 
 
 def retry_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fewest backfills, as launch bounds, that retry every partition whose last load failed."""
-    return runs.retry_ranges(runs.attempts(*read_inputs(spark, input_dir, *_HISTORY)))
+    return retries.retry_ranges(retries.attempts(*read_inputs(spark, input_dir, *_HISTORY)))
 
 
 def failure_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each table's stretches of consecutive failed runs, and when it recovered."""
-    return runs.failure_streaks(*read_inputs(spark, input_dir, *_HISTORY))
+    return incidents.failure_streaks(*read_inputs(spark, input_dir, *_HISTORY))
 
 
 def overlapping_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The runs that started while another was still writing the same table."""
-    return runs.overlaps(read_input(spark, input_dir, "run_records"))
+    return incidents.overlaps(read_input(spark, input_dir, "run_records"))
 
 
 def owner_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """A daily digest for each owning team: runs, failures, time spent and bytes scanned."""
-    return runs.owner_digest(*read_inputs(spark, input_dir, *_HISTORY))
+    return owner_digest(*read_inputs(spark, input_dir, *_HISTORY))
 
 
 def approx_load_time_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

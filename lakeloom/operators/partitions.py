@@ -1,4 +1,4 @@
-"""Writing, exporting, registering and purging the partitions of a table.
+"""Writing, exporting, registering, measuring and purging the partitions of a table.
 
 Old files are only ever replaced by Spark's own overwrite, and only once the new ones are complete.
 Partitions are named by tuples of key values, in the order of the table's keys.
@@ -7,13 +7,14 @@ Partitions are named by tuples of key values, in the order of the table's keys.
 import logging
 import secrets
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import InvalidPartition
-from lakeloom.functions.common import all_of, or_empty, quote_name, quote_table, quote_text
+from lakeloom.functions.common import all_of, or_empty, or_zero, quote_name, quote_table, quote_text
 from lakeloom.functions.layouts import in_partitions
 from lakeloom.functions.specs import NULL_PARTITION
 from lakeloom.operators.conform import conform, refuse_problems
@@ -44,6 +45,14 @@ DELIVERY_SETTINGS = {"spark.sql.parquet.compression.codec": "gzip"}
 _PARTITIONS_PER_STATEMENT = 500
 
 
+class PartitionSize(NamedTuple):
+    """How much one or more partitions hold."""
+
+    rows: int
+    files: int
+    bytes: int
+
+
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows arranged so that a small partition is one file and a large one has many writers."""
     return rows.hint("rebalance", *(F.col(quote_name(key)) for key in keys))
@@ -162,7 +171,7 @@ def purge_partitions(
     """
     target = describe_table(spark, table)
     _require_value_per_key(keys, values)
-    if not keys or tuple(keys) != _registered_keys(target)[: len(keys)]:
+    if tuple(keys) != _registered_keys(target)[: len(keys)]:
         raise InvalidPartition(f"{list(keys)} are not leading partition keys of {table}")
     prefix = tuple(values)
     removed = _count_files(spark, target, [prefix])
@@ -175,6 +184,16 @@ def purge_partitions(
     return removed
 
 
+def measure_partition(spark: SparkSession, table: str, spec: Mapping[str, str]) -> PartitionSize:
+    """The size of the partitions that have the given values for some or all of their keys."""
+    _require_value_per_key(list(spec), list(spec.values()))
+    rows = read_table(spark, table).where(in_partitions(list(spec), [tuple(spec.values())]))
+    per_file = rows.select("_metadata.file_path", "_metadata.file_size").groupBy(1, 2).count()
+    return PartitionSize(
+        *per_file.agg(or_zero(F.sum("count")), F.count("*"), or_zero(F.sum("file_size"))).first()
+    )
+
+
 def overwrite_with_nothing(spark: SparkSession, table: TableInfo, prefix: Partition) -> None:
     """Have Spark clear all data below the leading key values; without any, the whole table."""
     _require_overwrite_mode(table, "static")
@@ -242,5 +261,5 @@ def _require_overwrite_mode(table: TableInfo, mode: str) -> None:
 
 
 def _require_value_per_key(keys: Sequence[str], values: Sequence[str]) -> None:
-    if len(keys) != len(values) or not all(values):
+    if not keys or len(keys) != len(values) or not all(values):
         raise InvalidPartition(f"Keys {list(keys)} need one value each, not {list(values)}")

@@ -1,25 +1,18 @@
-"""Metrics, reports and incidents from run records and the lines of their reports."""
+"""Run records, the lines of their reports, and the metrics that they add up to."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import clean_name, or_empty, or_no_items, or_zero
-from lakeloom.functions.dates import Grain, parse_date, period_number, seconds_between
-from lakeloom.operators.frames import last_by, with_required
+from lakeloom.functions.common import clean_name, or_zero
+from lakeloom.functions.dates import seconds_between
+from lakeloom.operators.frames import last_by
 from lakeloom.operators.joins import splittable_join
-from lakeloom.operators.ordered import with_preceding
-from lakeloom.operators.upsert import DEFAULT_BUCKETS, MaintainedSummary, hash_bucket
-from lakeloom.sources.workspace import Workspace
 
 # The statuses of a report line. Anything but the first two is a failure.
 SUCCESS = "Success"
 FIRST_LOAD = "First Load"
 FAILED = "Failed"
 
-# The statuses of a whole report.
-ALL_SUCCEEDED = "SUCCESS"
-SOME_FAILED = "FINISHED_WITH_ERRORS"
-
 RUN_ORDER = ("start_at", "run_id")
 
 
@@ -118,202 +111,3 @@ def nested_records(runs: DataFrame, results: DataFrame) -> DataFrame:
         "metrics",
         F.struct("upstream_sources").alias("lineage"),
     )
-
-
-def reports(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add each run's `global_status`, `loaded_partitions`, `errors` and Markdown `report`."""
-
-    def shown(value: str) -> Column:
-        return F.coalesce(F.col(value).cast("string"), F.lit("-"))
-
-    partition = F.when(succeeded(), F.col("partition_value"))
-    cells = (shown(name) for name in ("partition_value", "status", "elapsed_sec", "query_id"))
-    culprit = F.coalesce("partition_value", F.lit("job"))
-    line = F.struct(
-        "seq",
-        partition.alias("partition"),
-        F.when(partition.isNotNull(), F.format_string("| %s | %s | %s | %s |", *cells)).alias("row"),
-        F.when(~succeeded(), F.concat_ws(": ", culprit, or_empty("error_message"))).alias("error"),
-    )
-    lines = (
-        report_lines(results, "partition_value", "elapsed_sec", "query_id", "error_message")
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    )
-    lists = {"loaded_partitions": "partition", "table_rows": "row", "errors": "error"}
-    status = F.when(F.size("errors") == 0, ALL_SUCCEEDED).otherwise(SOME_FAILED)
-    heading = F.format_string(
-        "# Load of `%s`, run %d\n\n- Status: **%s**\n- Started: %s UTC\n- Duration: %.2f s\n"
-        "- partition_name: `%s`\n",
-        "target_table",
-        "run_id",
-        status,
-        shown("start_at"),
-        wall_seconds().cast("double"),
-        shown("partition_name"),
-    )
-    table = _section(
-        "\n| Partition | Status | Seconds | Query |\n| --- | --- | --- | --- |", "\n", "table_rows"
-    )
-    return (
-        runs.join(lines, "run_id", "left")
-        .withColumns(
-            {name: or_no_items(F.array_compact(f"lines.{part}")) for name, part in lists.items()}
-        )
-        .withColumn("global_status", status)
-        .withColumn("report", F.concat(heading, table, _section("\n## Errors\n", "\n- ", "errors")))
-        .drop("lines", "table_rows")
-    )
-
-
-def _section(title: str, before_item: str, items: str) -> Column:
-    text = F.concat(F.array_join(F.array_prepend(items, title), before_item), F.lit("\n"))
-    return F.when(F.size(items) > 0, text).otherwise("")
-
-
-def owner_digest(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Runs, failures, tables, time and bytes scanned per owning team and day."""
-    per_run = report_lines(results, "scanned_bytes").groupBy("run_id").agg(
-        F.bool_or(~succeeded()).alias("failed"), F.sum("scanned_bytes").alias("bytes")
-    )
-    owner = F.coalesce(F.nullif(clean_name("job_owner"), F.lit("")), F.lit("n/a"))
-    per_table = (
-        clean_targets(runs)
-        .join(per_run, "run_id", "left")
-        .groupBy(owner.alias("job_owner"), F.to_date("start_at").alias("run_date"), "target_table")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if("failed").alias("failures"),
-            F.sum(wall_seconds()).alias("seconds"),
-            F.sum("bytes").alias("bytes"),
-        )
-    )
-    return per_table.groupBy("job_owner", "run_date").agg(
-        F.sum("runs").alias("run_count"),
-        F.sum("failures").alias("failed_runs"),
-        F.count("*").alias("table_count"),
-        F.count_if(F.col("failures") > 0).alias("failed_tables"),
-        F.sum("seconds").cast("double").alias("run_seconds"),
-        or_zero(F.sum("bytes")).alias("scanned_bytes"),
-    )
-
-
-def attempts(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Every try at loading a partition, with the target and start of its run."""
-    lines = report_lines(results.where(F.col("partition_value").isNotNull()), "partition_value")
-    starts = clean_targets(runs).select("run_id", "target_table", "start_at")
-    return splittable_join(lines, starts, ["run_id"])
-
-
-def partition_state(target: Workspace, buckets: int = DEFAULT_BUCKETS) -> MaintainedSummary:
-    """A stored table with the load state of every target partition, to merge `attempts` into."""
-    return MaintainedSummary(
-        target,
-        identity=["run_id", "seq"],
-        keys=["target_table", "partition_value"],
-        measures={
-            "attempts": (F.sum, F.lit(1)),
-            "failures": (F.sum, (~succeeded()).cast("int")),
-            "last_attempt": (F.max, F.struct(*RUN_ORDER, "seq", (~succeeded()).alias("failed"))),
-            "last_success_at": (F.max, F.when(succeeded(), F.col("start_at"))),
-        },
-        bucket=hash_bucket(["target_table"], buckets),
-    )
-
-
-def retry_states(stored: DataFrame) -> DataFrame:
-    """The rows of a `partition_state`, saying which partitions' last attempt failed."""
-    return stored.select(
-        "target_table",
-        "partition_value",
-        "attempts",
-        "failures",
-        F.col("last_attempt.run_id").alias("last_run_id"),
-        F.col("last_attempt.failed").alias("needs_retry"),
-        "last_success_at",
-    )
-
-
-def retry_ranges(tries: DataFrame) -> DataFrame:
-    """The days and months whose last of the `attempts` failed, joined into backfill bounds."""
-    value, grain = F.col("partition_value"), F.col("grain")
-    day = F.coalesce(parse_date(value, "yyyyMMdd"), parse_date(value, "yyyy-MM-dd"))
-    dated = with_required(tries, "period", F.coalesce(day, parse_date(value, "yyyyMM"))).withColumn(
-        "grain", F.when(F.length(value) == 6, Grain.MONTH.value).otherwise(Grain.DAY.value)
-    )
-    last = last_by([*RUN_ORDER, "seq"], succeeded().alias("succeeded"))
-    # With one row per period, the calendar bounds what a table brings to this window.
-    place = F.row_number().over(Window.partitionBy("target_table", "grain").orderBy("period"))
-    return (
-        dated.groupBy("target_table", "grain", "period")
-        .agg(last["succeeded"].alias("succeeded"))
-        .where(~F.col("succeeded"))
-        .withColumn("stretch", period_number(F.col("period"), grain) - place)
-        .groupBy("target_table", "grain", "stretch")
-        .agg(
-            F.date_format(F.min("period"), "yyyyMMdd").alias("dt_ini"),
-            F.date_format(F.max("period"), "yyyyMMdd").alias("dt_fim"),
-            F.count("*").alias("periods"),
-        )
-        .drop("stretch")
-    )
-
-
-def failure_streaks(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """Each table's stretches of consecutive failed runs, and when the next run put an end to them.
-
-    The runs of a stretch and the run that ends it all have the same number of successes before them.
-    """
-    failed = F.col("failed")
-    outcomes = with_failed_flag(clean_targets(runs), results).select(
-        "target_table", *RUN_ORDER, "end_at", "failed"
-    )
-    numbered = with_preceding(
-        outcomes, "target_table", RUN_ORDER, sums={"successes": (~failed).cast("bigint")}
-    )
-    failure = F.when(failed, F.struct(*RUN_ORDER))
-    return (
-        numbered.groupBy("target_table", "successes")
-        .agg(
-            F.min(failure)["run_id"].alias("first_run_id"),
-            F.max(failure)["run_id"].alias("last_run_id"),
-            F.count_if(failed).alias("failed_runs"),
-            F.min(failure)["start_at"].alias("started_at"),
-            F.max(F.when(~failed, F.col("end_at"))).alias("recovered_at"),
-        )
-        .where(F.col("failed_runs") > 0)
-        .drop("successes")
-    )
-
-
-def overlaps(runs: DataFrame) -> DataFrame:
-    """The runs that began while earlier runs of their table were still going.
-
-    Rather than pair runs up, this sweeps over starts and ends in time order, ends first, counting
-    the runs that are open.
-    """
-
-    def event(time: str, is_start: bool, change: int) -> Column:
-        lasts = F.col("end_at") > F.col("start_at")
-        return F.struct(
-            F.col(time).alias("time"),
-            F.lit(is_start).alias("is_start"),
-            F.when(lasts, change).otherwise(0).alias("change"),
-        )
-
-    events = clean_targets(runs).select(
-        "target_table",
-        "run_id",
-        "end_at",
-        F.inline(F.array(event("start_at", True, 1), event("end_at", False, -1))),
-    )
-    swept = with_preceding(
-        events,
-        "target_table",
-        ["time", "is_start", "run_id"],
-        sums={"active_runs": F.col("change")},
-        maxima={"busy_until": F.col("end_at")},
-    )
-    return swept.where(F.col("is_start") & (F.col("active_runs") > 0)).select(
-        "run_id", "target_table", F.col("time").alias("start_at"), "active_runs", "busy_until"
-    )

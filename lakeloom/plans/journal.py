@@ -12,7 +12,8 @@ from enum import StrEnum
 from pyspark.sql import SparkSession
 
 from lakeloom.errors import LoadStopped, SourcesNotReady, summarise_error
-from lakeloom.operators.runs import ALL_SUCCEEDED, FAILED, SOME_FAILED
+from lakeloom.operators.run_reports import ALL_SUCCEEDED, SOME_FAILED
+from lakeloom.operators.runs import FAILED
 from lakeloom.sources import files
 from lakeloom.sources.workspace import Workspace
 

@@ -16,6 +16,7 @@ from lakeloom.sources.catalog import (
     describe_table,
     latest_partition,
     list_partitions,
+    refresh_table,
     table_exists,
 )
 
@@ -31,9 +32,13 @@ class Upstream:
     def look_up(spark: SparkSession, tables: set[str], lags: Mapping[str, int]) -> "Upstream":
         """Find the tables in the catalog. Those without a lag are expected to be current."""
         names = sorted(tables)
+        existing = [name for name in names if table_exists(spark, name)]
+        # A long-lived session would otherwise miss the files that others have added since.
+        for name in existing:
+            refresh_table(spark, name)
         return Upstream(
             {name: lags.get(name, 0) for name in names},
-            {name: describe_table(spark, name) for name in names if table_exists(spark, name)},
+            {name: describe_table(spark, name) for name in existing},
         )
 
     @property
@@ -52,8 +57,8 @@ class Upstream:
         return [
             UpstreamSource(
                 source_table=name,
-                partition_keys=list(self.found[name].partition_keys) if name in latest else [],
-                partition_types=self.found[name].key_types if name in latest else [],
+                partition_keys=list(self.found[name].partition_keys) if name in self.found else [],
+                partition_types=self.found[name].key_types if name in self.found else [],
                 partition_spec=latest.get(name),
                 defasagem=lag,
             )
@@ -68,7 +73,7 @@ class Upstream:
         windows = job.withColumn("period_start", F.explode(F.lit(list(periods))))
         sources = literal_rows(
             spark,
-            [(target, name, lag) for name, lag in self.lags.items()],
+            [(target, name, lag) for name, lag in self.lags.items() if name != target],
             "target_table string, source_table string, lag_applied int",
         )
         keys = literal_rows(

@@ -47,9 +47,14 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(quote_table(table))
 
 
+def refresh_table(spark: SparkSession, table: str) -> None:
+    """Make the session forget which files it has seen in the table."""
+    spark.catalog.refreshTable(quote_table(table))
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """`read_table` for a table that a stream or another session may have written to."""
-    spark.catalog.refreshTable(quote_table(table))
+    refresh_table(spark, table)
     return read_table(spark, table)
 
 

@@ -1,10 +1,13 @@
 """Every job against an independent statement of its result, on sample and on awkward inputs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.expected import expected_sql
 from lakeloom.jobs.index import JOBS
+from lakeloom.session import sibling_session
 from tests.support import assert_matches_sql, physical_plan
 
 # SQL cannot state these results, so they have tests of their own.
@@ -29,10 +32,7 @@ FREE_TEXT_COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ELSEWHERE])
-def test_job_returns_what_its_sql_states(spark, request, name, inputs):
-    input_dir = request.getfixturevalue(inputs)
+def check(spark, name, input_dir):
     result = JOBS[name](spark, input_dir)
     if name in FREE_TEXT_COLUMNS:
         result = result.withColumn(FREE_TEXT_COLUMNS[name], F.isnotnull(FREE_TEXT_COLUMNS[name]))
@@ -41,6 +41,14 @@ def test_job_returns_what_its_sql_states(spark, request, name, inputs):
     assert not [step for step in ("EvalPython", "Cartesian", "NestedLoop") if step in plan]
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in TESTED_ELSEWHERE])
+def test_job_returns_what_its_sql_states(spark, name, sample_dir, awkward_dir):
+    with ThreadPoolExecutor() as pool:
+        on_sample = pool.submit(check, sibling_session(spark), name, sample_dir)
+        check(spark, name, awkward_dir)
+        on_sample.result()
+
+
 @pytest.mark.parametrize(
     ("name", "column"), [("calendar_load", "data"), ("order_date_parts", "order_date")]
 )

@@ -29,6 +29,7 @@ from lakeloom.jobs.expected import expected_sql
 from lakeloom.operators import logs, runs
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.tables import drop_definition
+from lakeloom.session import sibling_session
 from lakeloom.sources.history import run_history, workspace_records
 from tests.support import assert_matches_sql, bag, data_files, partitions, write_inputs
 
@@ -133,7 +134,7 @@ def test_a_table_that_reads_itself_sees_the_period_before(load, stored):
         SELECT int(sum(n)) AS n, {anomesdia} AS anomesdia FROM (
             SELECT n FROM numbers WHERE anomesdia = {anomesdia}
             UNION ALL SELECT n FROM target WHERE to_date(anomesdia, 'yyyyMMdd') = date({data}) - 1)"""
-    load(RESTATED, sql=running_total)
+    load(RESTATED, sql=running_total, gated=True)
     assert stored() == bag([(10, FIRST), (30, SECOND), (60, THIRD)])
 
 
@@ -229,6 +230,18 @@ def test_the_gate_audits_and_blocks_until_the_lagged_partition_exists(spark, dat
     assert (source.partition_spec, source.defasagem) == (f"anomesdia={SECOND}", 1)
 
 
+def test_rows_that_another_session_added_to_a_source_are_seen(spark, database, job, stored):
+    source = Declaration(database.workspace("feed"), {"n": "int"}, {"anomesdia": "string"})
+    provision_tables(spark, [source])
+    from_feed = replace(job, sql=COPY.replace("numbers", "feed"))
+    [empty] = run_load(spark, from_feed, AS_OF).sources
+    assert (empty.partition_keys, empty.partition_spec) == (["anomesdia"], None)
+    for n in (1, 2):
+        sibling_session(spark).sql(f"INSERT INTO {source.target.table} VALUES ({n}, '{FIRST}')")
+        run_load(spark, from_feed, AS_OF)
+    assert stored() == bag([(1, FIRST), (2, FIRST)])
+
+
 def test_own_runs_can_be_reported_on_like_any_others(spark, job, load):
     loaded = load(ONE_A_DAY, owner="Finance")
     history = run_history(spark, job.target.root)

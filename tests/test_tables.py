@@ -13,6 +13,7 @@ from lakeloom.operators import upsert
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.partitions import (
     export_partitions,
+    measure_partition,
     overwrite_partition,
     publish_partitions,
     purge_partitions,
@@ -94,6 +95,12 @@ def test_a_rebuild_never_takes_over_other_files(spark, tmp_path, target, rows):
     assert precious.exists() and bag(spark.table(target.table)) == bag(ROWS)
 
 
+def test_partitions_are_measured_by_any_of_their_keys(spark, target):
+    stored_bytes = sum(file.stat().st_size for file in Path(target.data).glob("*/lot=01/*.parquet"))
+    assert measure_partition(spark, target.table, {"lot": "01"}) == (2, 2, stored_bytes)
+    assert measure_partition(spark, target.table, {"region": "x", "lot": "1"}) == (0, 0, 0)
+
+
 def test_purging_matches_whole_values_and_keeps_the_entries(spark, target):
     registered = partitions(spark, target.table)
     assert purge_partitions(spark, target.table, ["region"], ["x"]) == 3
