@@ -216,10 +216,10 @@ def overwrite_partition(spark: SparkSession, input_dir: str) -> DataFrame:
         overwrite("20240229", orders.where(F.col("qtd_itens") > 1))
     overwrite("20240228", orders.where(F.lit(False)))
     doomed = orders.where(F.col("anomesdia") == "20240227")
-    failure = F.raise_error(F.lit("This failure is part of the drill")).cast("int")
+    failure = F.raise_error(F.lit("This failure is part of the drill")).cast("boolean")
     if not doomed.isEmpty():
         with must_be_refused("a query that fails while it runs"):
-            overwrite("20240227", doomed.withColumn("qtd_itens", failure))
+            overwrite("20240227", doomed.where(failure))
     return read_table(spark, target.table)
 
 

@@ -1,14 +1,48 @@
 """Walks over a directed graph, given as distinct (src, dst) edges.
 
 Every loop runs until nothing changes, so depth is never capped, and stores each step on shared
-storage. Only `all_distances`, whose result is pairs, ever holds pairs of nodes.
+storage. Long chains are crossed in ever longer strides rather than with one Spark job per edge.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import splittable_join
-from lakeloom.sources.scratch import GrowingTable, materialise_counting
+from lakeloom.sources.scratch import GrowingTable, materialise, materialise_counting
+
+# However small the graph, this many walks are cheap enough to keep.
+_AFFORDABLE_WALKS = 10_000_000
+
+
+class _Stride:
+    """All (src, dst, hops) walks of up to `length` edges, so that a search can take them at once."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.length = 1
+        self.walks, edge_count = materialise_counting(edges.withColumn("hops", F.lit(1)))
+        self._budget = max(_AFFORDABLE_WALKS, 4 * edge_count)
+
+    def take(self, frontier: DataFrame, labels: Sequence[str] = ()) -> GroupedData:
+        """The walks from each `node` of the frontier, grouped by its labels and where they end."""
+        begun = frontier.select(*labels, F.col("node").alias("src")).join(self.walks, "src")
+        return begun.groupBy(*labels, F.col("dst").alias("node"))
+
+    def adapt(self, depth: int) -> None:
+        """Double the length once a search has proved deep, unless that would make too many walks."""
+        if depth < 8 * self.length or not self._budget:
+            return
+        heads = self.walks.where(F.col("hops") == self.length).select("src", F.col("dst").alias("via"))
+        tails = self.walks.select(F.col("src").alias("via"), "dst", F.col("hops") + self.length)
+        into, out_of = (half.groupBy("via").count() for half in (heads, tails))
+        degrees = into.toDF("via", "into").join(out_of.toDF("via", "out_of"), "via")
+        [pairs] = degrees.agg(F.sum(F.col("into").cast("double") * F.col("out_of"))).first()
+        if (pairs or 0) > self._budget:
+            self._budget = 0
+            return
+        self.walks = materialise(self.walks.union(heads.join(tails, "via").drop("via").distinct()))
+        self.length *= 2
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -47,32 +81,37 @@ def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     keep searches apart. A seed itself appears only if an edge leads back to it.
     """
     labels = [name for name in seeds.columns if name != "node"]
-    steps, _ = materialise_counting(edges.withColumnRenamed("src", "node"))
-    visited = GrowingTable(seeds.sparkSession)
-    frontier, found, hops = seeds, None, 0
-    while found != 0:
-        hops += 1
-        ahead = frontier.join(steps, "node").select(*labels, F.col("dst").alias("node")).distinct()
-        if hops > 1:
+    stride, visited = _Stride(edges), GrowingTable(seeds.sparkSession)
+    frontier, frontier_size, depth = seeds, None, 0
+    while frontier_size != 0:
+        stride.adapt(depth)
+        ahead = stride.take(frontier, labels).agg((F.min("hops") + depth).alias("hops"))
+        if depth:
             ahead = ahead.join(visited.rows(), [*labels, "node"], "left_anti")
-        frontier, found = visited.add(ahead.withColumn("hops", F.lit(hops)))
+        depth += stride.length
+        found, frontier_size = visited.add(ahead, counted=F.col("hops") == depth)
+        frontier = found.where(F.col("hops") == depth)
     return visited.rows()
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
     """(node, length) of the longest walk from each `src`; null where it can reach a cycle.
 
-    Step n keeps the edges that begin a walk of n edges. Those that never drop out lead to a cycle.
+    The frontier is the nodes that begin a walk as long as the depth reached. It shrinks with every
+    step until it is empty, or holds only nodes whose walks never end.
     """
-    steps = GrowingTable(edges.sparkSession)
-    length, before = 1, None
-    remaining, count = steps.add(edges.withColumn("length", F.lit(length)))
-    while count not in (0, before):
-        length, before = length + 1, count
-        continuing = _with_end_in(remaining, "dst", remaining.select("src"))
-        remaining, count = steps.add(continuing.withColumn("length", F.lit(length)))
-    longest = steps.rows().groupBy(F.col("src").alias("node")).agg(F.max("length").alias("length"))
-    return longest.withColumn("length", F.nullif("length", F.lit(length)))
+    stride, steps = _Stride(reverse(edges)), GrowingTable(edges.sparkSession)
+    frontier = stride.walks.select(F.col("src").alias("node")).distinct()
+    size_before, depth = None, 0
+    while True:
+        stride.adapt(depth)
+        longer = stride.take(frontier).agg((F.max("hops") + depth).alias("length"))
+        depth += stride.length
+        found, size = steps.add(longer, counted=F.col("length") == depth)
+        if size in (0, size_before):
+            break
+        frontier, size_before = found.where(F.col("length") == depth), size
+    return steps.rows().groupBy("node").agg(F.nullif(F.max("length"), F.lit(depth)).alias("length"))
 
 
 def cyclic_groups(edges: DataFrame) -> DataFrame:

@@ -41,45 +41,46 @@ def distances(edges, start):
     return found
 
 
-@pytest.fixture(params=GRAPHS.values(), ids=GRAPHS)
-def edges(request):
-    return request.param
+def reach_of(edges):
+    return {node: distances(edges, node) for edge in edges for node in edge}
 
 
-@pytest.fixture
-def frame(spark, edges):
+def frame_of(spark, edges):
     return literal_rows(spark, edges, "src string, dst string")
 
 
-@pytest.fixture
-def reach(edges):
-    return {node: distances(edges, node) for edge in edges for node in edge}
-
+@pytest.fixture(params=GRAPHS.values(), ids=GRAPHS)
+def edges(request):
+    return request.param
 
-def test_all_distances(frame, reach):
-    expected = [(a, b, hops) for a in reach for b, hops in reach[a].items() if a != b]
-    assert bag(graph.all_distances(frame)) == bag(expected)
 
+def test_all_distances(spark, edges):
+    expected = [(a, b, hops) for a, found in reach_of(edges).items() for b, hops in found.items() if a != b]
+    assert bag(graph.all_distances(frame_of(spark, edges))) == bag(expected)
 
-def test_distances_from_labelled_seeds(spark, frame, reach):
-    origins = sorted(reach)[::3]
-    seeds = literal_rows(spark, zip(origins, origins), "origin string, node string")
-    expected = [(a, b, hops) for a in origins for b, hops in reach[a].items()]
-    assert bag(graph.distances_from(seeds, frame)) == bag(expected)
 
+def assert_searches_are_exact(spark, edges):
+    reach = reach_of(edges)
 
-def test_longest_walks(frame, edges, reach):
     @cache
     def longest(node):
         if any(other in reach[other] for other in reach[node]):
             return None
         return max((1 + longest(dst) for src, dst in edges if src == node), default=0)
 
-    expected = {(src, longest(src)) for src, _ in edges}
-    assert bag(graph.longest_walks(frame)) == bag(expected)
+    frame, origins = frame_of(spark, edges), sorted(reach)[::3]
+    seeds = literal_rows(spark, zip(origins, origins), "origin string, node string")
+    nearest = [(a, b, hops) for a in origins for b, hops in reach[a].items()]
+    assert bag(graph.distances_from(seeds, frame)) == bag(nearest)
+    assert bag(graph.longest_walks(frame)) == bag({(src, longest(src)) for src, _ in edges})
+
 
+def test_shortest_and_longest_walks(spark, edges):
+    assert_searches_are_exact(spark, edges)
 
-def test_cyclic_groups(frame, reach):
+
+def test_cyclic_groups(spark, edges):
+    frame, reach = frame_of(spark, edges), reach_of(edges)
     groups = {a: [b for b in reach[a] if a in reach[b]] for a in reach}
     expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
     assert bag(graph.cyclic_groups(frame)) == bag(expected)
@@ -87,8 +88,17 @@ def test_cyclic_groups(frame, reach):
 
 def test_a_long_ring_is_crossed_whole(spark):
     names = [f"n{number:03d}" for number in random.Random(5).sample(range(150), 150)]
-    frame = literal_rows(spark, ring(names), "src string, dst string")
+    frame = frame_of(spark, ring(names))
     assert bag(graph.all_distances(frame).groupBy("hops").count()) == bag(
         (hops, 150) for hops in range(1, 150)
     )
     assert bag(graph.cyclic_groups(frame)) == bag((name, "n000", 150) for name in names)
+
+
+@pytest.mark.parametrize(("affordable_walks", "length"), [(10_000, 70), (0, 11)])
+def test_deep_searches_are_exact_with_or_without_longer_strides(spark, monkeypatch, affordable_walks, length):
+    monkeypatch.setattr(graph, "_AFFORDABLE_WALKS", affordable_walks)
+    names = [f"n{number}" for number in range(length)]
+    hub = {edge for n in range(30) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))}
+    edges = chain(names) | hub | ring("abc") | {("c", "n3"), ("n0", "n2"), (names[-4], names[-1])}
+    assert_searches_are_exact(spark, edges)

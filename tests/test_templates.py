@@ -110,7 +110,7 @@ TABLES_BY_QUERY = {
     "WITH RECURSIVE r AS (SELECT 1 FROM s UNION ALL SELECT 1 FROM r) SELECT * FROM r": "s",
     "SELECT (SELECT x FROM a), y FROM (SELECT 1 FROM b GROUP BY p, q), (c JOIN d USING (k, j))": "a b c d",
     "SELECT x FROM a UNION SELECT y, z FROM b ORDER BY y, z": "a b",
-    "SELECT 1 FROM a CROSS JOIN UNNEST(xs) WITH ORDINALITY AS u (x, n), b, LATERAL (SELECT 1 FROM c)": "a b c",
+    "SELECT 1 FROM a CROSS JOIN UNNEST(xs) WITH ORDINALITY u (x, n), b, LATERAL (SELECT 1 FROM c)": "a b c",
     "SELECT 1 FROM a LATERAL VIEW explode(m) e AS k, v WHERE k IN (SELECT k FROM b)": "a b",
     "SELECT * FROM (VALUES 1, 2) v (n), explode(array(1)), range(3)": "",
     "SELECT a.from, a.join FROM ação a WINDOW w AS (), v AS ()": "ação",
