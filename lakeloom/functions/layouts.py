@@ -94,6 +94,14 @@ class Layout:
         """Whether a row lies in the partition of one of the periods. Scans can prune by it."""
         return in_partitions(self.keys, {self.values(period) for period in periods})
 
+    def not_before(self, period: date) -> Column:
+        """Whether a row's keys sort at or after those of a period. Scans can prune by it."""
+        *leading, (key, value) = zip(map(quote_name, self.keys), map(quote_text, self.values(period)))
+        test = f"{key} >= {value}"
+        for key, value in reversed(leading):
+            test = f"{key} > {value} OR {key} = {value} AND ({test})"
+        return F.expr(test)
+
 
 # The key lists whose values name a whole date, month or year.
 DATED_LAYOUTS = {

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import DateRange, Grain
+from lakeloom.functions.layouts import Layout
 from lakeloom.jobs.common import (
     DAILY,
     MONTHLY,
@@ -27,7 +28,7 @@ from lakeloom.sources.workspace import Database, open_database
 SOURCE = "vendas_raw"
 
 
-def _job(database: Database, table: str, window: LoadWindow, layout=DAILY) -> LoadJob:
+def _job(database: Database, table: str, window: LoadWindow, layout: Layout = DAILY) -> LoadJob:
     return LoadJob(database.workspace(table), layout, sql_path=template_path(table), window=window)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import or_zero
-from lakeloom.operators.frames import last_by, union_all
+from lakeloom.operators.frames import last_by, union_all, with_required
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.registry import CALL_ORDER, PARTITION
 
@@ -37,7 +37,8 @@ def current_folders(registrations: DataFrame) -> DataFrame:
 
 def reconcile(tables: DataFrame, registrations: DataFrame, store_objects: DataFrame) -> DataFrame:
     """A finding for every registered partition and for every partition folder without an entry."""
-    stored = data_files(store_objects).groupBy("folder").agg(
+    # Both uses of `stored` ask the same of the scan, so that Spark computes it only once.
+    stored = data_files(store_objects).where(F.isnotnull("folder")).groupBy("folder").agg(
         F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
     )
     partitions = current_folders(registrations)
@@ -53,11 +54,9 @@ def reconcile(tables: DataFrame, registrations: DataFrame, store_objects: DataFr
     )
     placed = partitions.join(homes, "full_name", "left")
     registered = splittable_join(placed, stored, ["folder"], "left").withColumn("finding", finding)
-    unregistered = (
-        stored.join(partitions.select("folder").distinct(), "folder", "left_anti")
-        .where(_last_segment("folder").contains("="))
-        .withColumn("finding", F.lit("unregistered"))
-    )
+    stray = F.when(_last_segment("folder").contains("="), "unregistered")
+    unclaimed = splittable_join(stored, partitions.select("folder").distinct(), ["folder"], "left_anti")
+    unregistered = with_required(unclaimed, "finding", stray)
     return union_all([registered, unregistered]).select(
         *PARTITION,
         "folder",

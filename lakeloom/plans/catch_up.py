@@ -18,10 +18,10 @@ from lakeloom.sources.catalog import describe_table, read_table, table_exists
 
 @dataclass(frozen=True)
 class Bookmark:
-    """Source rows from before `read_before` are loaded, except in the `failed` periods."""
+    """The `current` periods hold all of their source rows that landed before `read_before`."""
 
     read_before: datetime
-    failed: frozenset[date] = frozenset()
+    current: frozenset[date] = frozenset()
 
 
 def catch_up(
@@ -29,9 +29,9 @@ def catch_up(
 ) -> Run:
     """Reload those periods of the job's window for which `source` got rows since the last call.
 
-    The first call loads the whole window. `arrival` names the column that says when a row landed;
-    a row must not land with an earlier time than one already there. The bookmark moves only after
-    the load, and periods that fail are tried again by the next call.
+    Periods that are new to the window, or that failed last time, are loaded in any case. `arrival`
+    names the column that says when a row landed; a row must land with a later time than all that
+    were there at the last call. The bookmark moves only after the load.
     """
     path = job.target.path("configuration", f"bookmark_{source}.json")
     is_first = not (files.exists(spark, path) and table_exists(spark, job.target.table))
@@ -49,14 +49,14 @@ def catch_up(
         .select(layout.period(), "newest")
         .collect()
     )
-    due = [p for p in window if is_first or p in bookmark.failed or arrivals.keys() & feeds[p]]
+    due = [p for p in window if p not in bookmark.current or arrivals.keys() & feeds[p]]
     run = run_load(spark, job, as_of, periods=due)
 
     failed = {line.partition_value for line in run.failures}
     just_after = (newest + timedelta(microseconds=1) for newest in arrivals.values())
     moved = Bookmark(
         max(just_after, default=bookmark.read_before),
-        frozenset(period for period in due if "/".join(job.layout.values(period)) in failed),
+        frozenset(period for period in window if "/".join(job.layout.values(period)) not in failed),
     )
     _write_bookmark(spark, path, moved)
     return run
@@ -69,10 +69,10 @@ def _source_periods(target: Layout, source: Layout, period: date) -> list[date]:
 
 def _read_bookmark(spark: SparkSession, path: str) -> Bookmark:
     stored = json.loads(files.read_text(spark, path))
-    failed = frozenset(map(date.fromisoformat, stored["failed"]))
-    return Bookmark(datetime.fromisoformat(stored["read_before"]), failed)
+    current = frozenset(map(date.fromisoformat, stored["current"]))
+    return Bookmark(datetime.fromisoformat(stored["read_before"]), current)
 
 
 def _write_bookmark(spark: SparkSession, path: str, bookmark: Bookmark) -> None:
-    stored = {"read_before": bookmark.read_before, "failed": sorted(bookmark.failed)}
+    stored = {"read_before": bookmark.read_before, "current": sorted(bookmark.current)}
     files.write_text(spark, path, json.dumps(stored, default=str))

@@ -58,15 +58,14 @@ def run_load(
     ):
         template = _fetch_template(spark, job, run)
         window = _window(job, as_of, periods)
-        sources = job_sources(spark, job, template, max(window, default=as_of))
-        upstream = _record_upstream(spark, job, sources, run)
+        upstream = _record_upstream(spark, job, template, max(window, default=as_of), run)
         if not window:
             run.note(logging.WARNING, "window", "The window is empty, so there is nothing to load")
             return run
         if job.gated:
             upstream.require_ready(spark, job.target.table, window, job.target.path("audits"))
             run.note(logging.INFO, "gate", "All upstream partitions are there")
-        if job.target.table in sources:
+        if job.target.table in upstream.found:
             # A table that builds on itself must see each period stored before the next is made.
             job = replace(job, batch_size=1)
         evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
@@ -123,9 +122,11 @@ def _fetch_template(spark: SparkSession, job: LoadJob, run: Run) -> Template:
     return template
 
 
-def _record_upstream(spark: SparkSession, job: LoadJob, tables: set[str], run: Run) -> Upstream:
-    upstream = Upstream.look_up(spark, tables, job.source_lags)
-    run.sources = upstream.snapshot(spark)
+def _record_upstream(
+    spark: SparkSession, job: LoadJob, template: Template, period: date, run: Run
+) -> Upstream:
+    upstream = Upstream.look_up(spark, job_sources(spark, job, template, period), job.source_lags)
+    run.sources = upstream.snapshot(spark, period)
     run.note(logging.INFO, "lineage", f"Found {len(run.sources)} upstream tables")
     for table in upstream.missing:
         run.note(logging.WARNING, "lineage", f"Source {table} is not in the catalog")

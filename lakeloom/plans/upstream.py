@@ -50,10 +50,16 @@ class Upstream:
     def _partitioned(self) -> list[TableInfo]:
         return [table for table in self.found.values() if table.partition_keys]
 
-    def snapshot(self, spark: SparkSession) -> list[UpstreamSource]:
-        """Each source with its keys and latest partition, found by one query for all of them."""
-        per_table = [latest_partition(spark, table) for table in self._partitioned]
-        latest = dict(union_all(per_table).collect()) if per_table else {}
+    def snapshot(self, spark: SparkSession, expected: date) -> list[UpstreamSource]:
+        """Each source with its keys and latest partition.
+
+        Only the sources that have nothing from the `expected` day on are searched further back.
+        """
+        latest: dict[str, str] = {}
+        for since in (expected, None):
+            unknown = [table for table in self._partitioned if table.name not in latest]
+            if unknown:
+                latest.update(union_all(latest_partition(spark, t, since) for t in unknown).collect())
         return [
             UpstreamSource(
                 source_table=name,

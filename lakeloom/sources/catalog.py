@@ -3,12 +3,14 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.functions.common import quote_name, quote_table, quote_text
+from lakeloom.functions.layouts import DATED_LAYOUTS
 from lakeloom.functions.specs import key_kinds, spec_of, spec_order
 
 # Names the key columns of a view or flat table, which has no partitions in the catalog.
@@ -90,12 +92,17 @@ def list_partitions(spark: SparkSession, table: TableInfo) -> DataFrame:
     return _labelled(_distinct_keys(spark, table).select(spec_of(table.partition_keys)), table)
 
 
-def latest_partition(spark: SparkSession, table: TableInfo) -> DataFrame:
-    """The row of `list_partitions` that is greatest according to the types of the keys, if any."""
+def latest_partition(spark: SparkSession, table: TableInfo, since: date | None = None) -> DataFrame:
+    """The row of `list_partitions` that is greatest according to the types of the keys, if any.
+
+    With `since`, a dated table that has to be scanned skips all rows that sort before that day.
+    """
     if table.registered:
         order = spec_order(F.col("partition_spec"), key_kinds(F.lit(table.key_types)))
         return list_partitions(spark, table).orderBy(F.desc(order)).limit(1)
     keys = _distinct_keys(spark, table)
+    if since and table.partition_keys in DATED_LAYOUTS:
+        keys = keys.where(DATED_LAYOUTS[table.partition_keys].not_before(since))
     greatest = keys.orderBy(*(F.desc(quote_name(key)) for key in table.partition_keys)).limit(1)
     return _labelled(greatest.select(spec_of(table.partition_keys)), table)
 

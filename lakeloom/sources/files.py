@@ -44,6 +44,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a file rather than a folder."""
+    store, located = _locate(spark, path)
+    return store.getFileStatus(located).isFile()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path with wildcards."""
     store, located = _locate(spark, pattern)

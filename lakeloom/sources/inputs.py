@@ -1,7 +1,7 @@
 """The input tables: five raw sources, and seven tables about jobs, the catalog and past runs.
 
-Each is a Parquet file or folder named `<table>.parquet` inside one input folder. Schemas are
-declared, so opening a table costs no Spark job and streams can start before any file has arrived.
+Each is a Parquet file or a folder, partitioned or not, named `<table>.parquet` inside one input folder.
+Schemas are declared, so opening a table costs no Spark job and a stream can start on an empty folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,8 @@ def stream_input(
     """An input table as a stream of the files that arrive in it."""
     # By default Spark skips a new file whose modification time is a week behind the newest one.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
-    # A file stream needs a folder or a pattern; a pattern also matches a table that is one file.
-    return reader.parquet(input_path(input_dir, f"{{{table}}}"))
+    # A stream needs the columns in the order of a batch read, which puts folder keys last.
+    reader = spark.readStream.schema(read_input(spark, input_dir, table).schema).options(**options)
+    # It also needs a folder or a pattern, so a table that is one file is given as a pattern.
+    is_file = files.is_file(spark, input_path(input_dir, table))
+    return reader.parquet(input_path(input_dir, f"{{{table}}}" if is_file else table))

@@ -1,13 +1,16 @@
 """The commands, and through them the run of a whole table of jobs."""
 
 import json
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from lakeloom.cli import main
 from lakeloom.jobs.common import template_path
 from lakeloom.jobs.expected import expected_sql
+from lakeloom.jobs.index import JOBS
 from tests.support import assert_matches_sql, bag, write_inputs
 
 
@@ -35,6 +38,11 @@ def test_a_load_can_be_exported_and_reported_on(spark, tmp_path, command, databa
     assert bag(metrics) == bag([(65, 0), (0, 1)])
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_load_without_its_required_arguments_does_not_start(command):
     with pytest.raises(SystemExit, match="2"):
         command("load", db="shop")

@@ -242,6 +242,16 @@ def test_rows_that_another_session_added_to_a_source_are_seen(spark, database, j
     assert stored() == bag([(1, FIRST), (2, FIRST)])
 
 
+@pytest.mark.parametrize("as_of", [date(2023, 12, 31), date(2024, 2, 9), date(2030, 1, 1)])
+def test_the_latest_partition_of_a_flat_source_is_found_from_any_date(spark, tmp_path, database, job, as_of):
+    days = [("2023", "12", "31"), ("2024", "02", "09"), ("2024", "01", "30"), (None, None, None)]
+    inputs = write_inputs(tmp_path / "in", clickstream=[("e", "c", "/", 1, *day) for day in days])
+    database.expose(spark, inputs, "clickstream")
+    sql = "SELECT count(*) AS n, {anomesdia} AS anomesdia FROM clickstream"
+    [source] = run_load(spark, replace(job, sql=sql), as_of).sources
+    assert source.partition_spec == "year=2024/month=02/day=09"
+
+
 def test_own_runs_can_be_reported_on_like_any_others(spark, job, load):
     loaded = load(ONE_A_DAY, owner="Finance")
     history = run_history(spark, job.target.root)
@@ -272,18 +282,20 @@ def test_a_chain_refuses_circles_and_does_not_build_on_failures(spark, database,
 
 
 def test_catching_up_touches_only_days_with_new_rows(spark, tmp_path, database, job, stored):
-    def arrive(*orders):
+    def arrive(*orders, as_of=AS_OF):
         write_inputs(tmp_path / "in", pedidos=[("o", "c", 1.0, *order) for order in orders])
         database.expose(spark, str(tmp_path / "in"), "pedidos")
         sql = COPY.replace("SELECT n", "SELECT qtd_itens").replace("numbers", "pedidos")
-        return set(statuses(catch_up(spark, replace(job, sql=sql), f"{database.name}.pedidos", AS_OF)))
+        return set(statuses(catch_up(spark, replace(job, sql=sql), f"{database.name}.pedidos", as_of)))
 
-    assert len(arrive(*((*row, datetime(2024, 3, 1)) for row in ONE_A_DAY))) == 3
+    early = (4, "20240302")
+    assert len(arrive(*((*row, datetime(2024, 3, 1)) for row in [*ONE_A_DAY, early]))) == 3
     before = data_files(job.target.data)
     assert arrive((9, FIRST, datetime(2024, 3, 9))) == {FIRST}
     assert {file.partition("/")[0] for file in before ^ data_files(job.target.data)} == {f"anomesdia={FIRST}"}
     assert arrive() == set()
-    assert stored() == bag([*ONE_A_DAY, (9, FIRST)])
+    assert arrive(as_of=date(2024, 3, 2)) == {"20240302"}
+    assert stored() == bag([*ONE_A_DAY, (9, FIRST), early])
 
 
 def test_a_join_that_is_dated_only_in_its_filter_is_loaded_day_by_day(spark, database, job, awkward_dir):

@@ -71,6 +71,13 @@ def test_landed_and_quarantined_rows_add_up_to_the_source(spark, database, awkwa
     assert bag(landed.select(source.columns)) + bag(quarantined.select(source.columns)) == bag(source)
 
 
+def test_a_source_may_be_partitioned_into_folders(spark, tmp_path, sample_dir):
+    clicks = read_input(spark, sample_dir, "clickstream")
+    clicks.write.partitionBy("year", "month", "day").parquet(str(tmp_path / "clickstream.parquet"))
+    landed = streams.stream_clickstream_landing(spark, str(tmp_path))
+    assert_matches_sql(landed, sample_dir, expected_sql("stream_clickstream_landing"))
+
+
 def test_an_append_ignores_the_uncommitted_files_of_a_killed_one(spark, database):
     rows = literal_rows(spark, [(1, "a")], "n int, k string")
     target = database.workspace("appended")
