@@ -18,7 +18,7 @@ from lakeloom.functions.common import all_of, or_empty, or_zero, quote_name, quo
 from lakeloom.functions.layouts import in_partitions
 from lakeloom.functions.specs import NULL_PARTITION
 from lakeloom.operators.conform import conform, refuse_problems
-from lakeloom.session import ADAPTIVE_SETTINGS, settings
+from lakeloom.session import ADAPTIVE_TUNING, settings, unless_set
 from lakeloom.sources import files
 from lakeloom.sources.catalog import TableInfo, describe_table, read_table
 
@@ -31,14 +31,16 @@ UPDATED = "Updated"
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
-WRITE_SETTINGS = {
-    **ADAPTIVE_SETTINGS,
+_WRITE_SETTINGS = {
     # Inserts ignore the writer option of the same name, and would then wipe the whole table.
     OVERWRITE_MODE: "dynamic",
-    # Small partitions need a file each anyway, so idle cores may as well share them.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    # Adaptive execution is what splits oversized partitions, and streams switch it off.
+    "spark.sql.adaptive.enabled": "true",
 }
 
+# Small partitions need a file each anyway, so idle cores may as well share them.
+_WRITE_TUNING = ADAPTIVE_TUNING | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 # Loads and exports deliver GZIP. Working tables keep the session's codec, which is faster to write.
 DELIVERY_SETTINGS = {"spark.sql.parquet.compression.codec": "gzip"}
 
@@ -53,6 +55,11 @@ class PartitionSize(NamedTuple):
     bytes: int
 
 
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings under which partitions are written."""
+    return _WRITE_SETTINGS | unless_set(spark, _WRITE_TUNING)
+
+
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows arranged so that a small partition is one file and a large one has many writers."""
     return rows.hint("rebalance", *(F.col(quote_name(key)) for key in keys))
@@ -69,7 +76,7 @@ def append_rows(rows: DataFrame, table: TableInfo) -> None:
     # Appends share one work folder unless their attempt ids differ, and this one would then commit
     # whatever a killed predecessor had left there.
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-    with settings(rows.sparkSession, WRITE_SETTINGS | own_attempt):
+    with settings(rows.sparkSession, write_settings(rows.sparkSession) | own_attempt):
         _arranged(rows, table).write.insertInto(quote_table(table.name))
 
 
@@ -88,7 +95,7 @@ def overwrite_partitions(
         F.collect_set(F.struct(*map(quote_name, keys))).alias("written"),
         F.expr(_typed_partitions(table, requested)).alias("requested"),
     )
-    with settings(spark, WRITE_SETTINGS):
+    with settings(spark, write_settings(spark)):
         observed.write.insertInto(quote_table(table.name), overwrite=True)
     if requested:
         found = seen.get
@@ -117,7 +124,7 @@ def export_partitions(rows: DataFrame, folder: str, keys: Sequence[str]) -> int:
     seen = Observation()
     counted = clustered(rows, keys).observe(seen, F.count_if(~is_keyed).alias("unkeyed"))
     writer = counted.where(is_keyed).write.mode("overwrite").partitionBy(*keys)
-    with settings(spark, WRITE_SETTINGS | DELIVERY_SETTINGS):
+    with settings(spark, write_settings(spark) | DELIVERY_SETTINGS):
         writer.parquet(files.safe_location(spark, folder))
     unkeyed = seen.get["unkeyed"]
     if unkeyed:

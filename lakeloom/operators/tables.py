@@ -7,12 +7,7 @@ from pyspark.sql.types import StructType
 
 from lakeloom.errors import SchemaMismatch, UnsafeLocation
 from lakeloom.functions.common import quote_name, quote_table, quote_text
-from lakeloom.operators.partitions import (
-    WRITE_SETTINGS,
-    append_rows,
-    clustered,
-    overwrite_with_nothing,
-)
+from lakeloom.operators.partitions import append_rows, clustered, overwrite_with_nothing, write_settings
 from lakeloom.session import settings
 from lakeloom.sources import files
 from lakeloom.sources.catalog import TableInfo, describe_table, read_table, table_ddl, table_exists
@@ -83,7 +78,7 @@ def replace_table(rows: DataFrame, table: str, keys: Sequence[str], location: st
     if location != old_location:
         _require_vacant(spark, location)
     with files.staged_folder(spark, location) as staging:
-        with settings(spark, WRITE_SETTINGS):
+        with settings(spark, write_settings(spark)):
             clustered(rows, keys).write.partitionBy(*keys).parquet(staging)
         overwrite_with_nothing(spark, old, ())
         drop_definition(spark, table)

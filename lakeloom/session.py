@@ -7,19 +7,18 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-# What lets adaptive execution cope with hot keys and choose joins by their measured size.
-ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when that costs the next operator one more shuffle.
+# What lets adaptive execution cope with hot keys. A value that the deployment sets itself is kept.
+ADAPTIVE_TUNING = {
+    # Split a hot join key early, and even when that costs the next operator one more shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting once every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Results do not depend on these settings; they suit the library's workloads.
-RECOMMENDED_SETTINGS = {
-    **ADAPTIVE_SETTINGS,
+# Results do not depend on these settings.
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down building plans.
@@ -34,11 +33,19 @@ def build_session(
     master: str | None = None,
     overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get a session with the recommended settings. Leave `master` unset under spark-submit."""
+    """Get a session tuned for the library. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in unless_set(spark, ADAPTIVE_TUNING).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session has left at Spark's defaults."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
 
 
 def sibling_session(spark: SparkSession) -> SparkSession:
