@@ -101,5 +101,6 @@ def _track_records(runs: DataFrame, results: DataFrame) -> DataFrame:
 def _fit(estimator: Estimator, training: DataFrame, features: Sequence[Column]) -> Column:
     """Train a linear model, and return its score as an ordinary expression of the features."""
     model = estimator.fit(training.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish, so they are dropped.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))

@@ -39,6 +39,7 @@ def partition_registry(target: Workspace, buckets: int = DEFAULT_BUCKETS) -> Mai
             "calls": (F.sum, F.lit(1)),
         },
         bucket=hash_bucket(["full_name"], buckets),
+        time="registered_at",
     )
 
 

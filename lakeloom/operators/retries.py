@@ -31,6 +31,7 @@ def partition_state(target: Workspace, buckets: int = DEFAULT_BUCKETS) -> Mainta
             "last_success_at": (F.max, F.when(succeeded(), F.col("start_at"))),
         },
         bucket=hash_bucket(["target_table"], buckets),
+        time="start_at",
     )
 
 

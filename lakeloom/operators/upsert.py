@@ -11,20 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import or_zero
+from lakeloom.functions.dates import moment
 from lakeloom.functions.layouts import in_partitions
 from lakeloom.operators.joins import not_matching
-from lakeloom.operators.partitions import (
-    Partition,
-    append_rows,
-    overwrite_partitions,
-    partitions_of,
-    register_partitions,
-)
+from lakeloom.operators.partitions import Partition, append_rows, overwrite_partitions, register_partitions
 from lakeloom.operators.tables import create_table
 from lakeloom.sources.catalog import TableInfo, read_current, read_table
 from lakeloom.sources.workspace import Workspace
 
 BUCKET = "bucket"
+_TIME = "_time"
 _VERSION = "_version"
 
 # Buckets limit what a merge rewrites, not its parallelism: a large bucket has many writers.
@@ -37,16 +33,21 @@ def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def insert_unseen(
-    rows: DataFrame, table: TableInfo, identity: Sequence[str], touched: Sequence[Partition]
+    rows: DataFrame,
+    table: TableInfo,
+    identity: Sequence[str],
+    touched: Sequence[Partition],
+    among: Column | str = "true",
 ) -> None:
     """Append one copy of each row whose identity is not yet in the partitions that it `touched`.
 
-    Rows with the same identity must be equal.
+    Rows with the same identity must be equal. `among` is a condition that all of the rows meet; it
+    spares reading the stored ones that do not.
     """
     spark = rows.sparkSession
     # An interrupted append may have stored rows in a folder that it did not get to register.
     register_partitions(spark, table, touched)
-    seen = _stored(spark, table, touched).select(*identity)
+    seen = _stored(spark, table, touched).where(among).select(*identity)
     append_rows(not_matching(rows, seen).distinct(), table)
 
 
@@ -64,7 +65,8 @@ class MaintainedSummary:
     ledger is newer than its own version. A merge that broke off between the two is thus completed
     by the next, and a bucket of the summary that was lost is rebuilt.
 
-    Both tables are partitioned by `bucket`, a string that must follow from the keys.
+    Both tables are partitioned by `bucket`, a string that must follow from the keys. `time` is when a
+    fact happened: ledger files that are older than a whole batch are not searched for its repeats.
     """
 
     target: Workspace
@@ -72,6 +74,7 @@ class MaintainedSummary:
     keys: Sequence[str]
     measures: Mapping[str, tuple[Callable[[str], Column], Column]]
     bucket: Column
+    time: str
 
     def create(self, facts: DataFrame) -> tuple[TableInfo, TableInfo]:
         """The ledger and the summary table for facts like these, created if they are missing."""
@@ -87,13 +90,17 @@ class MaintainedSummary:
         """Take in a batch of facts, and return the buckets that it touched."""
         spark, entries = facts.sparkSession, self._entries(facts)
         ledger, summary = self.create(facts)
-        touched = partitions_of(entries, [BUCKET])
+        oldest = dict(entries.groupBy(BUCKET).agg(F.min(_TIME)).collect())
+        touched = [(bucket,) for bucket in oldest]
+        if not touched:
+            return []
         current = _stored(spark, summary, touched)
         versions = current.groupBy(BUCKET).agg(F.max(_VERSION)).collect()
         by_bucket = F.create_map(*(F.lit(item) for pair in versions for item in pair))
         version = or_zero(by_bucket.cast("map<string, int>")[F.col(BUCKET)])
 
-        insert_unseen(entries.withColumn(_VERSION, version + 1), ledger, self.identity, touched)
+        is_recent = F.col(_TIME) >= moment(min(oldest.values()))
+        insert_unseen(entries.withColumn(_VERSION, version + 1), ledger, self.identity, touched, is_recent)
         pending = _stored(spark, ledger, touched).where(F.col(_VERSION) > version)
         merged = self._combine(current.unionByName(pending.select(*current.columns)))
         overwrite_partitions(merged, summary)
@@ -107,7 +114,7 @@ class MaintainedSummary:
     def _entries(self, facts: DataFrame) -> DataFrame:
         values = (value.alias(name) for name, (_, value) in self.measures.items())
         named = dict.fromkeys([*self.identity, *self.keys])
-        return facts.select(*named, *values, self.bucket.alias(BUCKET))
+        return facts.select(*named, *values, F.col(self.time).alias(_TIME), self.bucket.alias(BUCKET))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         combined = (combine(name).alias(name) for name, (combine, _) in self.measures.items())

@@ -105,6 +105,7 @@ def count_hourly_events(log_files: DataFrame, target: Workspace) -> DataStreamWr
             "affected_runs": (F.sum, (F.col("errors") > 0).cast("int")),
         },
         bucket=F.to_date("window_start").cast("string"),
+        time="window_start",
     )
     hours.create(per_run(log_files))
 

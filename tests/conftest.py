@@ -46,4 +46,4 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def database(spark, tmp_path):
-    return Database(str(tmp_path / "lake"), f"test_{uuid.uuid4().hex}").create(spark)
+    return Database(str(tmp_path / "the lake"), f"test_{uuid.uuid4().hex}").create(spark)

@@ -115,6 +115,7 @@ TABLES_BY_QUERY = {
     "SELECT * FROM (VALUES 1, 2) v (n), explode(array(1)), range(3)": "",
     "SELECT a.from, a.join FROM ação a WINDOW w AS (), v AS ()": "ação",
     "SELECT 1 FROM t WHERE x IN (" + ", ".join(["'" + "x" * 50_000 + "'"] + ["1"] * 9_000) + ")": "t",
+    "SELECT * FROM VALUES 1, 2 AS v (n), t": "t",
     "SELECT 1": "",
     "": "",
     "SELECT 1 FROM t WHERE (a": None,
