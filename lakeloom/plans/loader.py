@@ -65,9 +65,7 @@ def run_load(
         if job.gated:
             upstream.require_ready(spark, job.target.table, window, job.target.path("audits"))
             run.note(logging.INFO, "gate", "All upstream partitions are there")
-        if job.target.table in upstream.found:
-            # A table that builds on itself must see each period stored before the next is made.
-            job = replace(job, batch_size=1)
+        job = _fitted_to(job, upstream)
         evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
         load = _load_increment if table_exists(spark, job.target.table) else _load_first
         load(spark, job, evaluation, window, run, should_stop)
@@ -133,6 +131,16 @@ def _record_upstream(
     return upstream
 
 
+def _fitted_to(job: LoadJob, upstream: Upstream) -> LoadJob:
+    """The job with the batching that its sources call for."""
+    if job.target.table in upstream.found:
+        # A table that builds on itself must see each period stored before the next is made.
+        return replace(job, batch_size=1, single_pass=False)
+    if job.single_pass is None and len(upstream.found) > 1:
+        return replace(job, single_pass=False)
+    return job
+
+
 def _window(job: LoadJob, as_of: date, periods: Iterable[date] | None) -> list[date]:
     """The periods in order. Where a key repeats, as the month alone does, the latest one counts."""
     grain = job.layout.grain
