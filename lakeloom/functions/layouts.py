@@ -90,6 +90,15 @@ class Layout:
         """The first day of the period that a row's key columns spell exactly, else null."""
         return parse_date(self.key_text(), self.key_pattern, first_year)
 
+    def has_period(self) -> Column:
+        """Whether `period` is not null. Two set lookups spare all but unusual rows the parsing."""
+        text = " || '/' || ".join(map(quote_name, self.keys))
+        years = ", ".join(f"'{year}'" for year in range(2000, 2100))
+        every_year = self.grain.periods(date(2001, 1, 1), date(2001, 12, 31))
+        endings = ", ".join(quote_text(format_day(day, self.key_pattern)[4:]) for day in every_year)
+        is_usual = F.expr(f"(left({text}, 4) IN ({years}) AND substr({text}, 5) IN ({endings})) IS TRUE")
+        return is_usual | self.period().isNotNull()
+
     def covers(self, periods: Iterable[date]) -> Column:
         """Whether a row lies in the partition of one of the periods. Scans can prune by it."""
         return in_partitions(self.keys, {self.values(period) for period in periods})

@@ -79,11 +79,11 @@ def provision_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _described(spark: SparkSession, target: Workspace) -> DataFrame:
-    table = describe_table(spark, target.table)
-    row_count = read_table(spark, target.table).count()
+    stored, keys = read_table(spark, target.table), describe_table(spark, target.table).partition_keys
+    row_count = stored.count()
     columns = [
-        (target.name, at, name, kind.simpleString(), name in table.partition_keys, row_count)
-        for at, (name, kind) in enumerate(((f.name, f.dataType) for f in table.schema), start=1)
+        (target.name, ordinal, name, kind, name in keys, row_count)
+        for ordinal, (name, kind) in enumerate(stored.dtypes, start=1)
     ]
     schema = """
         table_name string, ordinal int, column_name string, data_type string,

@@ -117,13 +117,13 @@ def key_defect(layout: Layout) -> Column:
         .when(~matches(layout.key_text(), date_shape(layout.key_pattern)), "malformed")
         .otherwise("impossible")
     )
-    return F.when(layout.period().isNull(), defect)
+    return F.when(~layout.has_period(), defect)
 
 
 def unloadable_rows(sources: Sequence[Source]) -> DataFrame:
     """The rows with a `key_defect`, each kept whole in a struct column named after its source."""
     return union_all(
-        source.rows.where(source.layout.period().isNull()).select(
+        source.rows.where(~source.layout.has_period()).select(
             F.lit(source.name).alias("table_name"),
             source.layout.key_text().alias("key_text"),
             key_defect(source.layout).alias("reason"),

@@ -39,4 +39,4 @@ def land_distinct(stream: DataFrame, layout: Layout, target: Workspace) -> DataS
         with cached(batch) as rows:
             insert_unseen(rows, table, rows.columns, partitions_of(rows, layout.keys))
 
-    return for_each_batch(stream.where(layout.period().isNotNull()), target, write)
+    return for_each_batch(stream.where(layout.has_period()), target, write)

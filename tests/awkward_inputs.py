@@ -21,6 +21,7 @@ BAD_MONTHS = [None, "", "202413", "20241", "2024-01", "000001", "190001", "20230
 BAD_PARTS = [("2024", "2", "29"), ("2024", "02", "2"), ("2024", "02", ""), (None, "02", "29")]
 BAD_PARTS += [("2024", "02", None), ("2024", "02", "30"), ("202", "402", "29"), ("0000", "01", "01")]
 BAD_PARTS += [("2024", "01", "a/b"), ("2024", "1", "01"), ("2024/02", "2", "9"), ("0001", "01", "01")]
+BAD_PARTS += [("2024", "01", day) for day in (" ", "null", "é%41+", "x\n", "1.50", "*[a]{b}")]
 
 TABLES = [f"db.t{number}" for number in range(12)]
 KEY_LISTS = [
