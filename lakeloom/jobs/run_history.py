@@ -32,10 +32,14 @@ def run_records_archive(
     database: Database | None = None,
     last_merge: date = LAST_MERGE,
 ) -> DataFrame:
-    """Append the runs before and since a date to an archive of nested JSON, and read it back."""
+    """Append the runs before and since a date to an archive of nested JSON, and read it back.
+
+    Runs that the archive already holds are not added again.
+    """
     records, results = read_inputs(spark, input_dir, *_HISTORY)
     archive = open_database(spark, database).workspace("run_archive").data
-    for batch in _split(records, last_merge):
+    archived = history.read_records(spark, archive).select("run_id")
+    for batch in _split(records.join(archived, "run_id", "left_anti"), last_merge):
         history.append_records(runs.nested_records(batch, results), archive)
     return history.read_records(spark, archive).select(
         "run_id",

@@ -44,10 +44,12 @@ def scan_partitioned(
     month: date = date(2024, 2, 1),
     page: str = "/carrinho",
 ) -> DataFrame:
-    """Store the clickstream by year, month and day, and read one month's views of one page."""
+    """Read one month's views of one page from the clicks by year, month and day, stored if missing."""
     target = open_database(spark, database).workspace("clicks")
     keys = SOURCE_LAYOUTS["clickstream"].keys
-    clicks = store_partitioned(read_input(spark, input_dir, "clickstream"), target, keys)
+    if not table_exists(spark, target.table):
+        store_partitioned(read_input(spark, input_dir, "clickstream"), target, keys)
+    clicks = read_table(spark, target.table)
     in_month = (F.col("year") == f"{month:%Y}") & (F.col("month") == f"{month:%m}")
     return clicks.where(in_month & (F.col("pagina_acessada") == page)).select(
         "evento_id", "cliente_id", F.col("pagina_acessada").alias("pagina"), "tempo_sessao", *keys

@@ -34,7 +34,7 @@ def append_records(records: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, pattern: str) -> DataFrame:
     """The nested run records in an archive folder or in the files that match a pattern."""
     if not files.any_match(spark, pattern):
-        return spark.createDataFrame([], RECORD_SCHEMA)
+        return _no_rows(spark, RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).options(**JSON_OPTIONS).json(pattern)
 
 
@@ -67,7 +67,11 @@ def run_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def _log_files(spark: SparkSession, pattern: str) -> DataFrame:
     if not files.any_match(spark, pattern):
-        return spark.createDataFrame([], "run_id bigint, log_json string")
+        return _no_rows(spark, "run_id bigint, log_json string")
     run_id = F.regexp_extract("_metadata.file_name", r"_(\d+)\.json$", 1).try_cast("bigint")
     texts = spark.read.text(pattern, wholetext=True)
     return texts.select(run_id.alias("run_id"), F.col("value").alias("log_json"))
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).to(StructType.fromDDL(schema))

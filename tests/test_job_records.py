@@ -69,6 +69,11 @@ def test_unloadable_rows_are_quarantined_whole(spark, database, awkward_dir):
     assert bag(kept) == bag(read_input(spark, awkward_dir, "pedidos").where("nvl(anomesdia, '') = ''"))
 
 
+def test_archiving_again_adds_no_run_twice(spark, database, awkward_dir):
+    first = bag(run_history.run_records_archive(spark, awkward_dir, database))
+    assert bag(run_history.run_records_archive(spark, awkward_dir, database)) == first
+
+
 def test_saved_reports_show_every_partition_and_error(spark, database, awkward_dir):
     reports = run_history.run_reports(spark, awkward_dir, database).collect()
     files = Path(database.workspace("run_reports").path("reports")).rglob("part-*")
