@@ -83,24 +83,46 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Store the text as a UTF-8 file."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a new name inside the parent, removed when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        store, located = _locate(spark, folder)
+        store.delete(located, True)
+        store.cancelDeleteOnExit(located)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store the bytes as a file."""
     store, located = _locate(spark, path)
     stream = store.create(located, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The file's text: UTF-8 if it is wholly valid as such, else Latin-1."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The file's content."""
     store, located = _locate(spark, path)
     stream = store.open(located)
     try:
-        content = bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store the text as a UTF-8 file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The file's text: UTF-8 if it is wholly valid as such, else Latin-1."""
+    content = read_bytes(spark, path)
     try:
         return content.decode("utf-8")
     except UnicodeDecodeError:

@@ -1,15 +1,26 @@
 """Intermediate results on shared storage, where they outlive the executors that wrote them."""
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import UnsafeLocation
+from lakeloom.session import settings
 from lakeloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing reads the shuffles that made them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -23,8 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession) -> str:
-    return files.join(files.make_temporary_folder(spark, shared_folder(spark)), "rows")
+def new_folder(spark: SparkSession) -> str:
+    """An unused shared path that lasts as long as the `scratch_scope` around, or else the application."""
+    parent = _SCOPE.get() or files.make_temporary_folder(spark, shared_folder(spark))
+    return files.join(parent, uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the block stores when it ends."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have an operator, whose first argument is a frame, store its result and remove its steps."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = new_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return materialise(operator(rows, *arguments, **options), folder)
+
+    return tidy
 
 
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -33,8 +69,9 @@ def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     This cuts their lineage, and gives later joins the true size of the rows rather than an
     estimate that compounds with every step of a loop.
     """
-    folder = folder or _new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    folder = folder or new_folder(rows.sparkSession)
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -53,7 +90,7 @@ class GrowingTable:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = _new_folder(spark)
+        self._folder = new_folder(spark)
         self._steps: list[DataFrame] = []
 
     def add(self, rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
