@@ -1,15 +1,15 @@
 """A support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of `string_kernel` over their pairs of words. Projected onto
-landmark words (Williams and Seeger, 2001), a sentence is a short vector and the machine is linear, so
-a sentence's margin is a sum over its words and each distinct word is compared only once.
+A sentence is as toxic as its worst word, and words are compared by `string_kernel`. Projected onto
+some landmark words (Williams and Seeger, 2001), a word is a short vector and the machine is linear.
 
-A labelled text may have many sentences. All those of a clean text are clean, and at least one of a
-toxic text is toxic; training finds out which (Andrews et al., 2003).
+Labels do not say which words are at fault. All words of a clean sentence are negative examples, and a
+toxic sentence is represented by its worst word, which training keeps choosing anew (Andrews et al.,
+2003). A labelled text may have many sentences; if it is toxic, then at least one of them is.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +20,14 @@ from lakeloom.llm.string_kernel import LandmarkKernel, letters_of
 
 # Text without punctuation is read as sentences of this many words.
 _LONGEST_SENTENCE = 32
-_RELABELLINGS = 4
-_SENTENCES_PER_BLOCK = 1024
+_RELABELLINGS = 3
+# Only the words most like a landmark can be support vectors, so the machine is fitted on this many.
+_FITTED_WORDS = 30_000
+# What all the spellings of an insult with one inserted letter weigh, relative to the insult itself.
+_DISGUISE_WEIGHT = 0.1
+_LONGEST_INSULT = 32
+# A word is evidence against its text as far as its margin is above this.
+_SUSPICIOUS_MARGIN = -0.25
 
 
 class Sentences(NamedTuple):
@@ -64,112 +70,166 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to their scores, which remembers the words that it has compared."""
-        kernel, weights = LandmarkKernel(self.landmarks), np.array(self.weights)
-
-        def weigh(words: pa.Array) -> pa.Array:
-            rows = kernel.blocks(letters_of(words))
-            return pa.array(np.concatenate([np.einsum("wl,l->w", block, weights) for block in rows]))
-
-        memo = WordMemo(weigh)
+        evidence = self._examiner()
 
         def score(texts: pa.Array) -> np.ndarray:
-            sentences = Sentences.of(texts)
-            margins = np.add.reduceat(memo(sentences.words).to_numpy(), sentences.bounds[:-1]) + self.bias
-            scores = _sigmoid(_evidence(margins, sentences.text_bounds) @ self.calibration)
-            return np.where(np.diff(sentences.text_bounds) > 0, scores, 0.0)
+            found = evidence(texts)
+            return _sigmoid(found @ self.calibration) * found[:, 0]
 
         return score
 
+    def _examiner(self) -> Callable[[pa.Array], np.ndarray]:
+        """For each text: whether it has words, how many different insults, and in what share of sentences."""
+        kernel, weights = LandmarkKernel(self.landmarks), np.array(self.weights, np.float32)
 
-def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
-    """Train on labelled texts. Without words in texts of both kinds, the model calls nothing toxic."""
-    sentences = Sentences.of(texts)
-    text_of = owners(sentences.text_bounds)
-    suspect = toxic[text_of]
-    chosen = _choose_landmarks(sentences, toxic, landmarks) if 0 < suspect.sum() < len(suspect) else []
-    if not chosen:
-        return ToxicityModel([], [], -1.0, [-10.0, 0.0, 0.0])
-    kernel = LandmarkKernel(chosen)
-    values, vectors = np.linalg.eigh(kernel.matrix(pa.array(chosen)).astype(np.float64))
-    whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    features = _nystrom_features(sentences, kernel, whitening)
-
-    signs, plane = np.where(suspect, 1, -1), np.zeros(features.shape[1], np.float32)
-    for _ in range(_RELABELLINGS):
-        plane = _fit_machine(features, signs, cost, plane)
-        margins = features @ plane
-        worst = np.full(len(toxic), -np.inf)
-        np.maximum.at(worst, text_of, margins)
-        # A toxic text's harmless-looking sentences, other than its worst, are left out of the next fit.
-        signs = np.where(suspect, (margins == worst[text_of]) | (margins > 0.5), -1)
+        def suspicion(words: pa.Array) -> pa.Array:
+            sums = [np.einsum("wl,l->w", block, weights) for block in kernel.blocks(letters_of(words))]
+            return pa.array(np.clip(np.concatenate(sums) + (self.bias - _SUSPICIOUS_MARGIN), 0, 1))
+
+        memo = WordMemo(suspicion)
 
-    calibration = _fit_logistic(_evidence(margins, sentences.text_bounds), toxic)
-    return ToxicityModel(chosen, (whitening @ plane[:-1]).tolist(), float(plane[-1]), calibration.tolist())
+        def evidence(texts: pa.Array) -> np.ndarray:
+            words, bounds, text_bounds = Sentences.of(texts)
+            levels, sizes = memo(words).to_numpy(), np.diff(text_bounds)
+            flagged = np.bincount(owners(text_bounds), np.maximum.reduceat(levels, bounds[:-1]), len(texts))
+            hits = np.flatnonzero(levels)
+            hit_texts = np.searchsorted(bounds[text_bounds], hits, side="right") - 1
+            spellings = letters_of(words.take(hits)).dictionary_encode().indices.to_numpy()
+            _, firsts = np.unique(hit_texts << 32 | spellings, return_index=True)
+            different = np.bincount(hit_texts[firsts], levels[hits[firsts]], len(texts))
+            return np.column_stack([sizes > 0, np.log1p(different), np.sqrt(flagged / np.maximum(sizes, 1))])
 
+        return evidence
 
-def _choose_landmarks(sentences: Sentences, toxic: np.ndarray, count: int) -> list[str]:
-    """Words typical of toxic texts, and the clean words that are most easily mistaken for them.
 
-    Each choice lowers the say of the texts that have the word, so that many copies of one toxic text
-    cannot fill the list with their harmless words.
-    """
+def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+    """Train on labelled texts. Without words in texts of both kinds, the model calls nothing toxic."""
+    # Scores are calibrated against clean texts that the machine has not seen, as it errs only on those.
+    unseen = ~toxic & (np.cumsum(~toxic) % 3 == 0)
+    model = _fit_words(Sentences.of(texts.filter(~unseen)), toxic[~unseen], landmarks, cost)
+    if not model.landmarks:
+        return model
+    probes = toxic | unseen | (not unseen.any())
+    calibration = _fit_logistic(model._examiner()(texts.filter(probes)), toxic[probes])
+    return replace(model, calibration=calibration.tolist())
+
+
+def _fit_words(sentences: Sentences, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+    """The machine, with a calibration that calls nothing toxic."""
+    text_of, harmless = owners(sentences.text_bounds), [-10.0, 0.0, 0.0]
+    if len(np.unique(toxic[text_of])) < 2:
+        return ToxicityModel([], [], -1.0, harmless)
     written = sentences.words.dictionary_encode()
     spelled = letters_of(written.dictionary).dictionary_encode()
-    vocabulary, size = spelled.dictionary, len(spelled.dictionary)
-    uses = owners(sentences.bounds[sentences.text_bounds]) * size
-    uses += spelled.indices.to_numpy()[written.indices.to_numpy()]
-    uses.sort()
-    text, word = np.divmod(uses[run_bounds(uses)[:-1]], size)
-    in_toxic, in_clean = (np.bincount(word[toxic[text] == kind], minlength=size) for kind in (True, False))
-    purity = in_toxic / (in_toxic + (in_clean + 1) * in_toxic.sum() / in_clean.sum())
-
-    telling = toxic[text] & (purity[word] >= min(0.7, purity.max()))
-    text, word, say, typical = text[telling], word[telling], np.ones(len(toxic)), []
-    worth = purity**8
-    for _ in range(min(count * 5 // 8, len(np.unique(word)))):
-        best = np.argmax(np.bincount(word, say[text], size) * worth)
-        typical.append(best)
-        worth[best] = 0
-        say[text[word == best]] *= 0.7
-
-    kernel = LandmarkKernel(vocabulary.take(pa.array(typical, pa.int64())).to_pylist())
-    likeness = np.concatenate([block.max(axis=1, initial=0) for block in kernel.blocks(vocabulary)])
-    confusion = likeness**2 * np.sqrt(in_clean)
+    vocabulary, words = spelled.dictionary, spelled.indices.to_numpy()[written.indices.to_numpy()]
+    sentence_of = owners(sentences.bounds)
+    usage = _Usage(words, text_of[sentence_of], toxic)
+    typical = usage.typical_words(landmarks * 5 // 8)
+    confusion = _likeness(vocabulary, typical) ** 2 * np.sqrt(usage.in_clean)
     confusion[typical] = 0
-    mistaken = np.argsort(-confusion, kind="stable")[: min(count - len(typical), np.count_nonzero(confusion))]
-    return kernel.landmarks + vocabulary.take(mistaken).to_pylist()
+    mistaken = np.argsort(-confusion, kind="stable")[: min(landmarks - len(typical), np.count_nonzero(confusion))]
+    chosen = np.concatenate([typical, mistaken])
+
+    kernel = LandmarkKernel(vocabulary.take(chosen).to_pylist())
+    values, vectors = np.linalg.eigh(kernel.matrix(vocabulary.take(chosen)).astype(np.float64))
+    whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
+
+    def project(some: pa.Array) -> np.ndarray:
+        """Nyström features, ending in a 1 for the bias."""
+        blocks = (block @ whitening for block in kernel.blocks(some))
+        return np.concatenate([np.pad(block, ((0, 0), (0, 1)), constant_values=1) for block in blocks])
+
+    fitted = np.argsort(-_likeness(vocabulary, chosen), kind="stable")[:_FITTED_WORDS]
+    features, plane = project(vocabulary.take(fitted)), np.zeros(whitening.shape[1] + 1, np.float32)
+    margins = np.full(len(vocabulary), -np.inf)
+    margins[typical] = usage.purity[typical] - 0.9
+    for _ in range(_RELABELLINGS):
+        blamed = usage.blame(margins, sentence_of)
+        insults = np.flatnonzero(blamed > 1)
+        disguises, shares = _disguised(vocabulary.take(insults).to_pylist(), blamed[insults])
+        examples = [
+            (features[blamed[fitted] > 0], 1, blamed[fitted][blamed[fitted] > 0]),
+            (project(disguises), 1, _DISGUISE_WEIGHT * shares),
+            (features, -1, usage.in_clean[fitted]),
+        ]
+        plane = _fit_machine(examples, cost, plane)
+        margins[fitted] = features @ plane
+    return ToxicityModel(kernel.landmarks, (whitening @ plane[:-1]).tolist(), float(plane[-1]), harmless)
+
+
+class _Usage:
+    """In how many toxic and clean texts each word occurs, given the word and the text of each occurrence."""
+
+    def __init__(self, words: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> None:
+        self._words, self._texts, self._toxic, self._size = words, texts, toxic, words.max() + 1
+        in_toxic, self.in_clean = (self._texts_with(toxic[texts] == kind) for kind in (True, False))
+        self.purity = in_toxic / (in_toxic + (self.in_clean + 1) * in_toxic.sum() / self.in_clean.sum())
 
+    def typical_words(self, count: int) -> np.ndarray:
+        """The words that best tell toxic texts from clean ones.
 
-def _nystrom_features(sentences: Sentences, kernel: LandmarkKernel, whitening: np.ndarray) -> np.ndarray:
-    """One row for each sentence, ending in a 1 for the bias."""
-    features = np.ones((len(sentences.bounds) - 1, whitening.shape[1] + 1), np.float32)
-    for start in range(0, len(features), _SENTENCES_PER_BLOCK):
-        bounds = sentences.bounds[start : start + _SENTENCES_PER_BLOCK + 1]
-        coded = sentences.words[bounds[0] : bounds[-1]].dictionary_encode()
-        rows, words = kernel.matrix(letters_of(coded.dictionary)), coded.indices.to_numpy()
-        sums, lengths = np.zeros((len(bounds) - 1, rows.shape[1]), np.float32), np.diff(bounds)
-        for place in range(lengths.max()):
-            sums[lengths > place] += rows[words[bounds[:-1][lengths > place] - bounds[0] + place]]
-        features[start : start + len(sums), :-1] = sums @ whitening
-    return features
+        Each choice lowers the say of the texts that have the word, so that many copies of one toxic
+        text cannot fill the list with their harmless words.
+        """
+        is_telling = self.purity >= min(0.7, self.purity.max())
+        texts, words = self._pairs(self._toxic[self._texts] & is_telling[self._words])
+        say, worth, typical = np.ones(len(self._toxic)), self.purity**8, []
+        for _ in range(min(count, is_telling.sum())):
+            typical.append(best := np.argmax(np.bincount(words, say[texts], self._size) * worth))
+            worth[best] = 0
+            say[texts[words == best]] *= 0.7
+        return np.array(typical, np.int64)
 
+    def blame(self, margins: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+        """In how many toxic texts each word is the worst of all, or the worst of a toxic-looking sentence."""
+        own = margins[self._words]
 
-def _fit_machine(features: np.ndarray, signs: np.ndarray, cost: float, plane: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005); sign 0 is left out."""
+        def is_worst(groups: np.ndarray) -> np.ndarray:
+            bounds = run_bounds(groups)
+            return own == np.repeat(np.maximum.reduceat(own, bounds[:-1]), np.diff(bounds))
 
-    def slack(candidate: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(signs) - signs * (features @ candidate), 0)
+        at_fault = is_worst(self._texts) | (is_worst(sentences) & (own > 0))
+        return self._texts_with(self._toxic[self._texts] & at_fault & np.isfinite(own))
+
+    def _pairs(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(self._texts[chosen] * self._size + self._words[chosen])
+        return np.divmod(pairs[run_bounds(pairs)[:-1]], self._size)
+
+    def _texts_with(self, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(self._pairs(chosen)[1], minlength=self._size)
+
+
+def _likeness(vocabulary: pa.Array, landmarks: np.ndarray) -> np.ndarray:
+    """Each word's greatest kernel value with a landmark."""
+    kernel = LandmarkKernel(vocabulary.take(landmarks).to_pylist())
+    return np.concatenate([block.max(axis=1, initial=0) for block in kernel.blocks(vocabulary)])
+
+
+def _disguised(insults: list[str], weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each insult with a foreign letter inserted at each inner place, sharing the insult's weight."""
+    spellings = [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, len(word[:_LONGEST_INSULT]))]
+    counts = np.array([max(len(word[:_LONGEST_INSULT]) - 1, 0) for word in insults], np.int64)
+    return pa.array(spellings, pa.string()), np.repeat(weights / np.maximum(counts, 1), counts)
+
+
+def _fit_machine(examples: list[tuple], cost: float, plane: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss of (features, sign, weights) by Newton's method, from a plane."""
+
+    def slack(features: np.ndarray, sign: int, candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - sign * (features @ candidate), 0)
 
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + cost * np.square(slack(candidate)).sum()
+        hinges = sum(weights @ slack(features, sign, candidate) ** 2 for features, sign, weights in examples)
+        return candidate @ candidate + cost * hinges
 
     while True:
-        support = np.flatnonzero(slack(plane))
         curvature, pull = np.eye(len(plane)) / cost, np.zeros(len(plane))
-        for rows in np.array_split(support, len(support) // _SENTENCES_PER_BLOCK + 1):
-            block = features[rows].astype(np.float64)
-            curvature += block.T @ block
-            pull += signs[rows] @ block
+        for features, sign, weights in examples:
+            support = np.flatnonzero(slack(features, sign, plane) * weights)
+            for rows in np.array_split(support, len(support) // 4096 + 1):
+                scaled = features[rows] * np.sqrt(weights[rows, None])
+                curvature += scaled.T @ scaled
+                pull += sign * np.sqrt(weights[rows]) @ scaled
         step = np.linalg.solve(curvature, pull).astype(np.float32) - plane
         goal, tries = loss(plane) * (1 - 1e-3), (plane + step / 2**halved for halved in range(8))
         better = next((candidate for candidate in tries if loss(candidate) < goal), None)
@@ -178,13 +238,6 @@ def _fit_machine(features: np.ndarray, signs: np.ndarray, cost: float, plane: np
         plane = better
 
 
-def _evidence(margins: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """For each text: 1, how many of its sentences look toxic, and what share of them."""
-    sizes = np.diff(text_bounds)
-    hits = np.bincount(owners(text_bounds), np.maximum(margins + 0.5, 0), len(sizes))
-    return np.column_stack([np.ones(len(sizes)), np.log1p(hits), np.sqrt(hits / np.maximum(sizes, 1))])
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
