@@ -5,6 +5,7 @@ chunks side by side. Each chunk gives a map from entry state to exit state and c
 associatively, so a parallel prefix scan chains those of a text in a logarithmic number of steps.
 """
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +46,8 @@ class TokenCounter:
     """Counts in chunks of `chunk` characters; neither that nor the `lookback` changes a count."""
 
     def __init__(self, definition: bytes, chunk: int = 192, lookback: int = 24) -> None:
+        if chunk < 7 or lookback < 1:
+            raise ValueError("Shorter chunks would be too alike to keep their maps small")
         self._processor = SentencePieceProcessor(model_proto=definition)
         self._machine, self._chunk, self._lookback = CountingTransducer(self._processor), chunk, lookback
         probe = "".join(map(self._processor.id_to_piece, range(0, self._processor.get_piece_size(), 97)))
@@ -60,9 +63,7 @@ class TokenCounter:
         symbols = np.full(bounds[-1] * self._chunk, END, np.int32)
         for start, text in zip(bounds * self._chunk, normalised):
             symbols[start : start + len(text)] = code_points(text)
-        steps = np.ascontiguousarray(symbols.reshape(-1, self._chunk).T)
-
-        entries, successors, counts = self._state_maps(steps)
+        entries, successors, counts = self._state_maps(symbols.reshape(-1, self._chunk))
         return _scan(successors, counts)[np.searchsorted(entries, bounds[:-1] << 32 | START)]
 
     def _run(self, steps: np.ndarray, chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +73,18 @@ class TokenCounter:
             counts += emitted
         return states.astype(np.int64), counts
 
-    def _state_maps(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _state_maps(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All maps as one table: sorted (chunk, entry state) keys, the row each leads to, and its count.
 
         A map covers only states in which its chunk may be entered. The first is guessed from the
-        characters just before it. Whenever a chunk exits in a state that the next one lacks, all chunks
-        with the same guess get that state too, until every row leads to another or ends its text.
+        characters just before it. Whenever a chunk exits in a state that the next one lacks, it gets
+        that state too, until every row leads to another or ends its text. Chunks with equal characters
+        share their states, or a long run of one letter would be settled one chunk at a time.
         """
-        chunks = np.arange(steps.shape[1])
+        chunks, steps = np.arange(len(rows)), np.ascontiguousarray(rows.T)
         guesses, _ = self._run(steps[-self._lookback :], chunks - 1, np.full(len(chunks), START))
-        by_guess = np.argsort(guesses)
+        kinds = np.fromiter(map(zlib.crc32, rows), np.int64) >> 1
+        by_kind = np.argsort(kinds)
         entries, exits, counts = np.zeros((3, 0), np.int64)
         wanted = chunks << 32 | guesses
         while len(wanted):
@@ -89,9 +92,9 @@ class TokenCounter:
             onward = np.where(steps[-1, wanted >> 32] == END, -1, (wanted >> 32) + 1 << 32 | states)
             entries, exits, counts = np.hstack([(entries, exits, counts), (wanted, onward, emitted)])
             lacking = onward[(onward >= 0) & ~np.isin(onward, entries)]
-            guess, state = np.divmod(np.unique(guesses[lacking >> 32] << 32 | lacking & 0xFFFFFFFF), 1 << 32)
-            first, last = (np.searchsorted(guesses, guess, side, by_guess) for side in ("left", "right"))
-            offered = by_guess[ranges(first, last - first)] << 32 | np.repeat(state, last - first)
+            kind, state = np.divmod(np.unique(kinds[lacking >> 32] << 32 | lacking & 0xFFFFFFFF), 1 << 32)
+            first, last = (np.searchsorted(kinds, kind, side, by_kind) for side in ("left", "right"))
+            offered = by_kind[ranges(first, last - first)] << 32 | np.repeat(state, last - first)
             wanted = offered[~np.isin(offered, entries)]
         entries, exits, counts = np.stack([entries, exits, counts])[:, np.argsort(entries)]
         return entries, np.where(exits < 0, len(entries), np.searchsorted(entries, exits)), counts
