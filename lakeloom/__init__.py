@@ -1,7 +1,7 @@
 """Date-partitioned Parquet tables from SQL templates, kept current with Spark."""
 
 from lakeloom.functions.dates import DateRange, Grain
-from lakeloom.functions.layouts import Layout
+from lakeloom.functions.layouts import Layout, NamedKeys
 from lakeloom.plans.catch_up import catch_up
 from lakeloom.plans.chain import run_chain
 from lakeloom.plans.job import KeyPolicy, LoadJob, LoadWindow
@@ -20,6 +20,7 @@ __all__ = [
     "Layout",
     "LoadJob",
     "LoadWindow",
+    "NamedKeys",
     "Outcome",
     "Run",
     "Workspace",

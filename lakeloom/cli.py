@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, InvalidJob, LakeloomError, summarise_error
+from lakeloom.errors import SPARK_ERRORS, InvalidJob, LakeloomError, error_text
 from lakeloom.functions.dates import DateRange
 from lakeloom.jobs.index import JOBS
 from lakeloom.plans import fleet
@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         return options.command(spark or build_session(), options)
     except (LakeloomError, *SPARK_ERRORS) as error:
-        log.error(summarise_error(error))
+        log.error(error_text(error))
         return 2 if isinstance(error, InvalidJob) else 1
 
 
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     provision = add("provision", _provision)
     provision.add_argument("--root", required=True, help=REQUIRED_ARGUMENTS["root"])
-    provision.add_argument("file", type=Path, help="JSON list of {db, table, columns, partitions}")
+    provision.add_argument("file", type=Path, help="JSON list of {db, table, columns, partitions[, prefix]}")
 
     history = add("history", _history)
     history.add_argument("--root", required=True, help=REQUIRED_ARGUMENTS["root"])
@@ -144,7 +144,7 @@ def _run_configured(spark: SparkSession, options: argparse.Namespace) -> int:
 def _provision(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create empty tables from a file of declarations."""
     declarations = (
-        Declaration(Workspace(options.root, d["db"], d["table"]), d["columns"], d["partitions"])
+        Declaration(Workspace(options.root, d["db"], d["table"], d.get("prefix")), d["columns"], d["partitions"])
         for d in json.loads(options.file.read_text(encoding="utf-8"))
     )
     runs = provision_tables(spark, declarations)

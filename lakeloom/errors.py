@@ -43,18 +43,18 @@ class LoadStopped(LakeloomError):
     """A load was asked to stop. Starting it again continues after its last stored batch."""
 
 
-def summarise_error(error: BaseException) -> str:
-    """What went wrong, for a report: the error's own words without a JVM stack trace or plan."""
+def error_text(error: BaseException) -> str:
+    """What went wrong, for reports and logs: every line of the error's message, without stack frames."""
     if isinstance(error, Py4JJavaError):
         cause = error.java_exception
         while cause.getCause() is not None:
             cause = cause.getCause()
         text = cause.toString()
     else:
-        text = str(error)
-    return text.strip().partition("\n")[0] or type(error).__name__
+        text = str(error).partition("\n\nJVM stacktrace:")[0]
+    return text.strip() or type(error).__name__
 
 
 def is_cancellation(error: BaseException) -> bool:
     """Whether a Spark job ended because someone cancelled it, rather than through a fault."""
-    return "[SPARK_JOB_CANCELLED]" in summarise_error(error)
+    return "[SPARK_JOB_CANCELLED]" in error_text(error)

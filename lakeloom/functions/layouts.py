@@ -1,6 +1,6 @@
 """Partition layouts: the names of a table's keys say how it writes dates and how often it steps."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import groupby
@@ -9,7 +9,7 @@ from operator import itemgetter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeloom.errors import InvalidJob
+from lakeloom.errors import InvalidJob, InvalidPartition
 from lakeloom.functions.common import choose, or_empty, quote_name, quote_text
 from lakeloom.functions.dates import Grain, date_shape, format_day, parse_date
 
@@ -37,6 +37,9 @@ PARTITION_PATTERNS = {
 # The partition names that do not step by months.
 PARTITION_GRAINS = {"anomesdia": Grain.DAY, "data": Grain.DAY, "ano": Grain.YEAR}
 
+# What a load fills at a time: a `Layout`'s period, by its first day, or the values of `NamedKeys`.
+type Period = date | tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -112,6 +115,27 @@ class Layout:
         return F.expr(test)
 
 
+@dataclass(frozen=True)
+class NamedKeys:
+    """Partition keys that no calendar steps through, such as carrier and month. Runs name their values."""
+
+    keys: tuple[str, ...]
+
+    def request(self, named: Mapping[str, str]) -> tuple[str, ...]:
+        """The partition with these values, which must be one for each key."""
+        if named.keys() != set(self.keys) or not all(named.values()):
+            raise InvalidPartition(f"Keys {list(self.keys)} need one value each, not {dict(named)}")
+        return tuple(named[key] for key in self.keys)
+
+    def values(self, partition: tuple[str, ...]) -> tuple[str, ...]:
+        """The key values of a partition."""
+        return partition
+
+    def variables(self, partition: tuple[str, ...]) -> dict[str, str]:
+        """What a template can refer to while it loads a partition: its keys."""
+        return dict(zip(self.keys, partition))
+
+
 # The key lists whose values name a whole date, month or year.
 DATED_LAYOUTS = {
     layout.keys: layout

@@ -5,7 +5,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from lakeloom.errors import SchemaMismatch
 from lakeloom.functions.common import quote_name
@@ -29,9 +40,9 @@ def conform(
     columns, problems = [], []
     for field in schema:
         stored = value = F.col(quote_name(delivered[field.name]))
-        if rows.schema[delivered[field.name]].dataType != field.dataType:
+        if (given := rows.schema[delivered[field.name]].dataType) != field.dataType:
             stored = value.try_cast(field.dataType)
-            is_lost = F.isnotnull(value) & F.isnull(stored)
+            is_lost = F.isnotnull(value) & (F.isnull(stored) | _is_rounded(value, given, field.dataType))
             misfit = F.lit(f"does not fit {field.dataType.simpleString()}")
             problems.append(_problem(is_lost, field.name, value, misfit))
         columns.append(stored)
@@ -55,6 +66,18 @@ def refuse_problems(conformed: DataFrame, key: str) -> DataFrame:
     return conformed.withColumn(key, guarded).drop(PROBLEM)
 
 
+def _is_rounded(value: Column, given: DataType, declared: DataType) -> Column:
+    """Whether the cast succeeds only by dropping digits or a time of day, as from 1.9 to an integer."""
+    if isinstance(given, StringType) and isinstance(declared, DecimalType):
+        given, original = DoubleType(), value.try_cast("double")
+    elif isinstance(given, NumericType | TimestampType | TimestampNTZType):
+        original = value
+    else:
+        return F.lit(False)
+    can_round = isinstance(declared, NumericType | BooleanType | DateType)
+    return ~value.try_cast(declared).try_cast(given).eqNullSafe(original) if can_round else F.lit(False)
+
+
 def _problem(applies: Column, column: str, value: Column, complaint: Column) -> Column:
     text = F.format_string("%s = %s %s", F.lit(column), value.cast("string"), complaint)
     return F.when(applies, text)

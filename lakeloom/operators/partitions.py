@@ -21,6 +21,7 @@ from lakeloom.operators.conform import conform, refuse_problems
 from lakeloom.session import ADAPTIVE_TUNING, settings, unless_set
 from lakeloom.sources import files
 from lakeloom.sources.catalog import TableInfo, describe_table, read_table
+from lakeloom.sources.scans import scanned_parts
 
 log = logging.getLogger(__name__)
 
@@ -157,7 +158,7 @@ def publish_partitions(
     for partition in folders:
         _require_value_per_key(_registered_keys(target), partition)
     locations = {each: files.safe_location(spark, folder) for each, folder in folders.items()}
-    known = _registered_below(spark, target, ()) & locations.keys()
+    known = {partition for partition in locations if _registered_below(spark, target, partition)}
     for location in locations.values():
         files.make_folder(spark, location)
     register_partitions(spark, target, locations.keys() - known, locations)
@@ -194,11 +195,20 @@ def purge_partitions(
 def measure_partition(spark: SparkSession, table: str, spec: Mapping[str, str]) -> PartitionSize:
     """The size of the partitions that have the given values for some or all of their keys."""
     _require_value_per_key(list(spec), list(spec.values()))
-    rows = read_table(spark, table).where(in_partitions(list(spec), [tuple(spec.values())]))
-    per_file = rows.select("_metadata.file_path", "_metadata.file_size").groupBy(1, 2).count()
-    return PartitionSize(
-        *per_file.agg(or_zero(F.sum("count")), F.count("*"), or_zero(F.sum("file_size"))).first()
-    )
+    sizes = measure_partitions(spark, table, list(spec), [tuple(spec.values())])
+    return PartitionSize(*sizes.agg(*(or_zero(F.sum(f"size.{name}")) for name in PartitionSize._fields)).first())
+
+
+def measure_partitions(
+    spark: SparkSession, table: str, keys: Sequence[str], partitions: Collection[Partition]
+) -> DataFrame:
+    """The keys and the `size`, a struct like `PartitionSize`, of those of the partitions that have rows."""
+    rows, columns = read_table(spark, table).where(in_partitions(keys, partitions)), list(map(quote_name, keys))
+    file = F.struct("_metadata.file_path", "_metadata.file_size").alias("_file")
+    per_file = rows.select(*columns, file).groupBy(*columns, "_file").agg(F.count("*").alias("_rows"))
+    measures = (F.sum("_rows"), F.count("*"), F.sum("_file.file_size"))
+    size = F.struct(*(measure.alias(name) for measure, name in zip(measures, PartitionSize._fields)))
+    return per_file.groupBy(*columns).agg(size.alias("size"))
 
 
 def overwrite_with_nothing(spark: SparkSession, table: TableInfo, prefix: Partition) -> None:
@@ -219,15 +229,20 @@ def _arranged(rows: DataFrame, table: TableInfo) -> DataFrame:
 def _empty_partitions(spark: SparkSession, table: TableInfo, partitions: list[Partition]) -> None:
     # Registering comes first, so that files which a broken run left in a folder are seen too.
     register_partitions(spark, table, partitions)
-    if partitions and _count_files(spark, table, partitions):
-        for partition in partitions:
-            if _count_files(spark, table, [partition]):
-                overwrite_with_nothing(spark, table, partition)
+    waiting = [partitions] if partitions else []
+    # Most of them have no files, so they are looked at together and halved only where some do.
+    while waiting:
+        if _count_files(spark, table, group := waiting.pop()):
+            if len(group) == 1:
+                overwrite_with_nothing(spark, table, group[0])
+            else:
+                waiting += [group[: len(group) // 2], group[len(group) // 2 :]]
 
 
 def _count_files(spark: SparkSession, table: TableInfo, prefixes: Sequence[Partition]) -> int:
     keys = table.partition_keys[: len(prefixes[0])]
-    return len(read_table(spark, table.name).where(in_partitions(keys, prefixes)).inputFiles())
+    rows = read_table(spark, table.name).where(in_partitions(keys, prefixes))
+    return sum(part.files for part in scanned_parts(rows))
 
 
 def _registered_below(spark: SparkSession, table: TableInfo, prefix: Partition) -> set[Partition]:

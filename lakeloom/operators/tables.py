@@ -1,5 +1,10 @@
-"""Creating and rebuilding external, partitioned Parquet tables."""
+"""Creating and rebuilding external, partitioned Parquet tables.
 
+A partitioned table keeps its definition in a hidden file beside its data. It therefore carries on
+where it was even if the catalog, like Spark's default one, does not outlive the application.
+"""
+
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,33 +18,45 @@ from lakeloom.sources import files
 from lakeloom.sources.catalog import TableInfo, describe_table, read_table, table_ddl, table_exists
 from lakeloom.sources.workspace import Workspace
 
+_DEFINITION = "_definition.json"
+
 
 def create_table(
     spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], location: str
 ) -> TableInfo:
-    """Create the table unless one of that name exists. The schema includes the keys.
+    """Create the table unless it exists, in the catalog or at the location. The schema includes the keys.
 
-    Partitions that already lie at the location are registered, so a table carries on where it was
-    even if the catalog, like Spark's default one, does not outlive the application.
+    Partitions of which nothing says what columns they have are refused rather than taken over.
     """
-    if not table_exists(spark, table):
+    if not restore_table(spark, table, location):
         _require_keys(schema, keys)
-        location = files.safe_location(spark, location)
-        partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, keys))})" if keys else ""
-        spark.sql(
-            f"CREATE TABLE {quote_table(table)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning} LOCATION {quote_text(location)}"
-        )
-        if keys and not files.is_vacant(spark, location):
-            spark.catalog.recoverPartitions(quote_table(table))
+        if keys and files.holds_data(spark, location):
+            raise UnsafeLocation(f"{location} holds data but no table definition")
+        _define(spark, table, schema, keys, location)
     return describe_table(spark, table)
 
 
+def restore_table(spark: SparkSession, table: str, location: str) -> bool:
+    """Whether the table exists, once a catalog that lacks it has been told what the location defines."""
+    if table_exists(spark, table):
+        return True
+    definition = _stored_definition(spark, files.safe_location(spark, location))
+    if definition:
+        _declare(spark, table, StructType.fromJson(definition["schema"]), definition["keys"], location)
+    return bool(definition)
+
+
 def drop_definition(spark: SparkSession, table: str) -> None:
-    """Take an external table out of the catalog. Its files stay."""
+    """Take an external table out of the catalog. Its files stay, and it can be restored from them."""
     spark.sql(f"DROP TABLE IF EXISTS {quote_table(table)}")
 
 
+def withdraw_table(spark: SparkSession, table: str, location: str) -> None:
+    """Undo the creation of a table that never got rows, so that it can be defined differently."""
+    drop_definition(spark, table)
+    files.write_text(spark, files.join(location, _DEFINITION), "{}")
+
+
 def create_table_as(rows: DataFrame, table: str, keys: Sequence[str], location: str) -> str:
     """Create a table of the rows at a vacant location, each under its own keys; returns the DDL.
 
@@ -53,7 +70,7 @@ def create_table_as(rows: DataFrame, table: str, keys: Sequence[str], location:
     try:
         append_rows(rows, created)
     except BaseException:
-        drop_definition(spark, table)
+        withdraw_table(spark, table, location)
         raise
     return table_ddl(spark, table)
 
@@ -68,7 +85,7 @@ def replace_table(rows: DataFrame, table: str, keys: Sequence[str], location: st
     spark = rows.sparkSession
     if not keys:
         raise SchemaMismatch("A table is rebuilt with at least one partition key")
-    if not table_exists(spark, table):
+    if not restore_table(spark, table, location):
         return create_table_as(rows, table, keys, location)
     _require_keys(rows.schema, keys)
     old = describe_table(spark, table)
@@ -82,7 +99,7 @@ def replace_table(rows: DataFrame, table: str, keys: Sequence[str], location: st
             clustered(rows, keys).write.partitionBy(*keys).parquet(staging)
         overwrite_with_nothing(spark, old, ())
         drop_definition(spark, table)
-    create_table(spark, table, rows.schema, keys, location)
+    _define(spark, table, rows.schema, keys, location)
     return table_ddl(spark, table)
 
 
@@ -95,6 +112,29 @@ def store_report(rows: DataFrame, target: Workspace) -> DataFrame:
     return read_table(spark, table.name)
 
 
+def _define(spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], location: str) -> None:
+    _declare(spark, table, schema, keys, location)
+    if keys:
+        definition = {"schema": schema.jsonValue(), "keys": list(keys)}
+        files.write_text(spark, files.join(location, _DEFINITION), json.dumps(definition, indent=2))
+
+
+def _declare(spark: SparkSession, table: str, schema: StructType, keys: Sequence[str], location: str) -> None:
+    location = files.safe_location(spark, location)
+    partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, keys))})" if keys else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote_table(table)} ({schema.toNullable().toDDL()}) USING parquet "
+        f"{partitioning} LOCATION {quote_text(location)}"
+    )
+    if keys and files.holds_data(spark, location):
+        spark.catalog.recoverPartitions(quote_table(table))
+
+
+def _stored_definition(spark: SparkSession, location: str) -> dict:
+    path = files.join(location, _DEFINITION)
+    return json.loads(files.read_text(spark, path) or "{}") if files.exists(spark, path) else {}
+
+
 def _require_keys(schema: StructType, keys: Sequence[str]) -> None:
     columns = {name.lower() for name in schema.names}
     missing = [key for key in keys if key.lower() not in columns]
@@ -103,5 +143,5 @@ def _require_keys(schema: StructType, keys: Sequence[str]) -> None:
 
 
 def _require_vacant(spark: SparkSession, location: str) -> None:
-    if not files.is_vacant(spark, location):
+    if _stored_definition(spark, location) or not files.is_vacant(spark, location, _DEFINITION):
         raise UnsafeLocation(f"{location} holds files that are not this table's")

@@ -3,15 +3,17 @@
 import logging
 import time
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, LoadStopped, is_cancellation, summarise_error
+from lakeloom.errors import SPARK_ERRORS, LoadStopped, error_text, is_cancellation
 from lakeloom.functions.common import quote_name
+from lakeloom.functions.layouts import DATED_LAYOUTS, Period
 from lakeloom.operators.conform import PROBLEM, conform, refuse_problems
 from lakeloom.operators.joins import matching
 from lakeloom.operators.partitions import DELIVERY_SETTINGS, overwrite_partitions
@@ -21,6 +23,11 @@ from lakeloom.plans.job import KeyPolicy, LoadJob
 from lakeloom.plans.journal import Run
 from lakeloom.session import settings, tagged
 from lakeloom.sources.catalog import TableInfo
+from lakeloom.sources.scans import ScannedPart, scanned_parts
+
+# The steps under which the log has each partition's SQL, and its outcome.
+SQL_STEP = "sql"
+WRITER_STEP = "writer"
 
 
 def bookkeeping_columns(job: LoadJob) -> list[str]:
@@ -29,7 +36,7 @@ def bookkeeping_columns(job: LoadJob) -> list[str]:
 
 
 def keyed_rows(
-    spark: SparkSession, job: LoadJob, evaluation: Evaluation, periods: Sequence[date]
+    spark: SparkSession, job: LoadJob, evaluation: Evaluation, periods: Sequence[Period]
 ) -> DataFrame:
     """The template's rows for the periods, stamped with their partition if the job says so."""
     rows = evaluation.rows(spark, periods)
@@ -38,7 +45,7 @@ def keyed_rows(
     return rows.withColumns({key: F.col(quote_name(bound_column(key))) for key in job.layout.keys})
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchWriter:
     """Writes periods of one job to its table and reports each of them in the run."""
 
@@ -48,35 +55,67 @@ class BatchWriter:
     table: TableInfo
     run: Run
     success_status: str
+    _scans: dict[tuple[Period, ...], set[ScannedPart]] = field(default_factory=dict)
+    _asking_helps: bool = True
+    _failures_in_a_row: int = 0
 
-    def store(self, periods: Sequence[date]) -> list[date]:
+    def store(self, periods: Sequence[Period]) -> list[Period]:
         """Replace the periods' partitions and return those that succeeded.
 
         The batch is one write, which changes nothing if it fails. The periods at fault are then
         singled out, by one query if their rows do not fit the table and otherwise by halving the
-        batch, and the rest is written without them.
+        batch, and the rest is written without them. While one period after another fails, they are
+        tried singly, so a fault that is common to all costs about one write for each.
         """
-        if not periods:
-            return []
-        rows = self._conformed(periods)
+        for period in periods:
+            sql = self.evaluation.template.bind(self.job.layout.variables(period)).strip()
+            self.run.note(logging.INFO, SQL_STEP, f"Partition {self._name(period)} runs: {sql}")
+        waiting, stored = [list(periods)], []
+        while waiting:
+            group = waiting.pop()
+            if len(group) > 1 and self._failures_in_a_row > 1:
+                rest = [group[:1], group[1:]]
+            elif (rest := self._attempt(group)) is None:
+                stored += group
+            waiting += filter(None, reversed(rest or []))
+        return stored
+
+    def scan(self, periods: Sequence[Period], rows: DataFrame | None = None) -> set[ScannedPart]:
+        """What the periods' query scans, as it was when this run first asked."""
+        if tuple(periods) not in self._scans:
+            rows = self.evaluation.rows(self.spark, periods) if rows is None else rows
+            try:
+                self._scans[tuple(periods)] = scanned_parts(rows)
+            except SPARK_ERRORS:
+                # A query that cannot be planned scans nothing, and its write reports why.
+                self._scans[tuple(periods)] = set()
+        return self._scans[tuple(periods)]
+
+    def _attempt(self, group: list[Period]) -> list[list[Period]] | None:
+        """Write the group at once. If that fails, report the faults known and return what to try next."""
+        rows = self._conformed(group)
+        scanned = _bytes_by_period(self.scan(group, rows), group)
         query_id, started = uuid.uuid4().hex, time.monotonic()
         try:
             with tagged(self.spark, query_id), settings(self.spark, DELIVERY_SETTINGS):
-                self._write(rows, periods)
+                self._write(rows, group)
         except SPARK_ERRORS as error:
             _stop_if_cancelled(error)
-            alone = len(periods) == 1
-            faults = {periods[0]: summarise_error(error)} if alone else self._misfits(rows)
+            faults = {group[0]: error_text(error)} if len(group) == 1 else self._misfits(rows, group)
         else:
-            self._report(dict.fromkeys(periods), query_id, started)
-            return list(periods)
-        if faults:
-            self._report(faults, query_id, started)
-            return self.store([period for period in periods if period not in faults])
-        middle = len(periods) // 2
-        return self.store(periods[:middle]) + self.store(periods[middle:])
-
-    def _conformed(self, periods: Sequence[date]) -> DataFrame:
+            self._failures_in_a_row = 0
+            self._report(dict.fromkeys(group), scanned, query_id, started)
+            return None
+        if not faults:
+            return [group[: len(group) // 2], group[len(group) // 2 :]]
+        self._failures_in_a_row += len(group) == 1
+        self._report(faults, scanned, query_id, started)
+        return [[period for period in group if period not in faults]]
+
+    def _name(self, period: Period) -> str:
+        return "/".join(self.job.layout.values(period))
+
+    def _conformed(self, periods: Sequence[Period]) -> DataFrame:
         job = self.job
         required = {
             stored_key: F.col(quote_name(bound_column(key)))
@@ -86,7 +125,7 @@ class BatchWriter:
         rows = keyed_rows(self.spark, job, self.evaluation, periods)
         return conform(rows, self.table.schema, required, keep=bookkeeping_columns(job))
 
-    def _write(self, rows: DataFrame, periods: Sequence[date]) -> None:
+    def _write(self, rows: DataFrame, periods: Sequence[Period]) -> None:
         keys = self.table.partition_keys
         if self.job.key_policy is KeyPolicy.ROUTE:
             last_writers = rows.groupBy(*map(quote_name, keys)).agg(F.max(PERIOD).alias(PERIOD))
@@ -96,28 +135,48 @@ class BatchWriter:
             requested = [self.job.layout.values(period) for period in periods]
         overwrite_partitions(refuse_problems(rows, keys[0]), self.table, requested)
 
-    def _misfits(self, rows: DataFrame) -> dict[date, str]:
-        """One problem for each period that has any; empty if the query itself cannot finish."""
-        problems = rows.groupBy(PERIOD).agg(F.min(PROBLEM).alias(PROBLEM)).dropna()
-        try:
-            return dict(sorted(problems.collect()))
-        except SPARK_ERRORS as error:
-            _stop_if_cancelled(error)
-            return {}
-
-    def _report(self, errors: Mapping[date, str | None], query_id: str, started: float) -> None:
+    def _misfits(self, rows: DataFrame, periods: Sequence[Period]) -> dict[Period, str]:
+        """One problem for each period that has any; not asked again once that has explained nothing."""
+        found = {}
+        if self._asking_helps:
+            problems = rows.groupBy(PERIOD).agg(F.min(PROBLEM).alias(PROBLEM)).dropna()
+            try:
+                found = {periods[number]: problem for number, problem in sorted(problems.collect())}
+            except SPARK_ERRORS as error:
+                _stop_if_cancelled(error)
+            self._asking_helps = bool(found)
+        return found
+
+    def _report(
+        self, errors: Mapping[Period, str | None], scanned: Mapping[Period, int], query_id: str, started: float
+    ) -> None:
         """Periods that shared a query each get an equal part of its time."""
-        share = round((time.monotonic() - started) / len(errors), 3)
+        shared = {"elapsed_sec": round((time.monotonic() - started) / len(errors), 3), "query_id": query_id}
         for period, error in errors.items():
-            partition = "/".join(self.job.layout.values(period))
-            status = FAILED if error else self.success_status
-            self.run.add_result(
-                partition, status, elapsed_sec=share, query_id=query_id, error_message=error
-            )
+            partition, status = self._name(period), FAILED if error else self.success_status
+            self.run.add_result(partition, status, scanned_bytes=scanned[period], error_message=error, **shared)
             if error:
-                self.run.note(logging.ERROR, "writer", f"Partition {partition} failed: {error}")
+                self.run.note(logging.ERROR, WRITER_STEP, f"Partition {partition} failed: {error}")
             else:
-                self.run.note(logging.INFO, "writer", f"Partition {partition} stored")
+                self.run.note(logging.INFO, WRITER_STEP, f"Partition {partition} stored")
+
+
+def _bytes_by_period(parts: Iterable[ScannedPart], periods: Sequence[Period]) -> dict[Period, int]:
+    """A dated partition counts towards the periods that fall in it, and any other towards all alike."""
+    readers = defaultdict(list)
+    for period in periods:
+        for layout in DATED_LAYOUTS.values() if isinstance(period, date) else ():
+            readers[layout.keys, _unpadded(layout.values(period))].append(period)
+    totals = dict.fromkeys(periods, 0.0)
+    for part in parts:
+        sharing = readers.get((part.keys, _unpadded(part.values)), periods)
+        for period in sharing:
+            totals[period] += part.bytes / len(sharing)
+    return {period: round(total) for period, total in totals.items()}
+
+
+def _unpadded(values: Sequence[str]) -> tuple[str, ...]:
+    return tuple(value.lstrip("0") for value in values)
 
 
 def _stop_if_cancelled(error: Exception) -> None:

@@ -13,15 +13,15 @@ exact ways instead:
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.errors import SPARK_ERRORS
 from lakeloom.functions.common import quote_name, quote_text
-from lakeloom.functions.layouts import Layout
+from lakeloom.functions.layouts import Layout, NamedKeys, Period
 from lakeloom.plans.template import Template
 
+# The column that says for which of a batch's periods, counted from 0, a row was made.
 PERIOD = "_period"
 
 _SINGLE_PASS_BATCH = 366
@@ -38,7 +38,7 @@ class Evaluation:
     """A template and the way in which it is evaluated."""
 
     template: Template
-    layout: Layout
+    layout: Layout | NamedKeys
     single_pass: bool
 
     @property
@@ -46,30 +46,28 @@ class Evaluation:
         """How many periods make a plan of reasonable size."""
         return _SINGLE_PASS_BATCH if self.single_pass else _UNION_BATCH
 
-    def rows(self, spark: SparkSession, periods: Sequence[date]) -> DataFrame:
+    def rows(self, spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
         """The template's rows, each with the `PERIOD` and the bound keys it was made for."""
         return spark.sql(self.statement(periods))
 
-    def statement(self, periods: Sequence[date]) -> str:
+    def statement(self, periods: Sequence[Period]) -> str:
         """The SQL behind `rows`."""
         if self.single_pass and len(periods) > 1:
             return self._lateral(periods)
-        return "\nUNION ALL\n".join(self._branch(period) for period in periods)
+        return "\nUNION ALL\n".join(self._branch(*numbered) for numbered in enumerate(periods))
 
-    def _branch(self, period: date) -> str:
+    def _branch(self, number: int, period: Period) -> str:
         values = self.layout.variables(period)
         keys = ", ".join(f"{quote_text(values[key])} AS {_bound(key)}" for key in self.layout.keys)
-        return f"SELECT *, DATE '{period}' AS {PERIOD}, {keys} FROM (\n{self.template.bind(values)}\n)"
+        return f"SELECT *, {number} AS {PERIOD}, {keys} FROM (\n{self.template.bind(values)}\n)"
 
-    def _lateral(self, periods: Sequence[date]) -> str:
+    def _lateral(self, periods: Sequence[Period]) -> str:
         names = sorted(self.template.variables | {*self.layout.keys})
         values = {
             name: [quote_text(self.layout.variables(period)[name]) for period in periods]
             for name in names
         }
-        window = ", ".join(
-            f"(DATE '{period}', {', '.join(row)})" for period, *row in zip(periods, *values.values())
-        )
+        window = ", ".join(f"({number}, {', '.join(row)})" for number, row in enumerate(zip(*values.values())))
         # These tests are always true of the window. Spark carries them over the template's
         # equalities to the sources, where they prune partitions and row groups before any join.
         pruning = " AND ".join(
@@ -86,8 +84,8 @@ class Evaluation:
 def choose_evaluation(
     spark: SparkSession,
     template: Template,
-    layout: Layout,
-    periods: Sequence[date],
+    layout: Layout | NamedKeys,
+    periods: Sequence[Period],
     single_pass: bool | None = None,
 ) -> Evaluation:
     """A single pass where Spark can plan it well or the job asks for it, else a union.

@@ -8,7 +8,7 @@ from enum import StrEnum
 
 from lakeloom.errors import InvalidJob
 from lakeloom.functions.dates import FIRST_DAY, LAST_DAY, Grain
-from lakeloom.functions.layouts import Layout
+from lakeloom.functions.layouts import Layout, NamedKeys
 from lakeloom.operators.definitions import BOUND_FIELDS, LOG_LEVELS, UNSET_BOUND
 from lakeloom.sources.workspace import Workspace
 
@@ -23,6 +23,7 @@ REQUIRED_ARGUMENTS = {
 OPTIONAL_ARGUMENTS = {
     "path_sql_origem": "SQL template file; this or inline_sql is required",
     "inline_sql": "SQL template text, preferred to the file",
+    "prefix": "folder of the table's workspace below the root, by default <db>/<table_name>",
     "defasagem": "lag: load this many periods before the run date",
     "reprocessamento": "true to reload earlier periods as well",
     "range_reprocessamento": "how many earlier periods to reload",
@@ -93,7 +94,7 @@ class LoadJob:
     """
 
     target: Workspace
-    layout: Layout
+    layout: Layout | NamedKeys
     sql: str | None = None
     sql_path: str | None = None
     window: LoadWindow = LoadWindow()
@@ -113,6 +114,8 @@ class LoadJob:
             raise InvalidJob("A job needs inline SQL or the path of a SQL file")
         if self.batch_size is not None and self.batch_size < 1:
             raise InvalidJob("A batch holds at least one period")
+        if isinstance(self.layout, NamedKeys) and (self.gated or self.window != LoadWindow()):
+            raise InvalidJob("Only a job whose keys spell a date can have a window or a gate")
 
     @property
     def default_db(self) -> str:
@@ -161,7 +164,7 @@ class LoadJob:
         reprocess = read("reprocessamento", _parse_flag, False)
         log_level = given.get("log_level", "").upper()
         return cls(
-            target=Workspace(given["root"], given["db"], given["table_name"]),
+            target=Workspace(given["root"], given["db"], given["table_name"], given.get("prefix")),
             layout=Layout.of(*read("partition_name", _parse_list)),
             sql=given.get("inline_sql"),
             sql_path=given.get("path_sql_origem"),

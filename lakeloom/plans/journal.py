@@ -3,6 +3,7 @@
 import json
 import logging
 import secrets
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -11,7 +12,7 @@ from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
-from lakeloom.errors import LoadStopped, SourcesNotReady, summarise_error
+from lakeloom.errors import LoadStopped, SourcesNotReady, error_text
 from lakeloom.operators.run_reports import ALL_SUCCEEDED, SOME_FAILED
 from lakeloom.operators.runs import FAILED
 from lakeloom.sources import files
@@ -149,14 +150,17 @@ class Run:
             *(f"- {name}: `{value}`" for name, value in self.parameters.items()),
         ]
         if self.loaded:
-            lines += ["", "| Partition | Status | Seconds | Query |", "| --- | --- | --- | --- |"]
-            lines += [
-                f"| {line.partition_value} | {line.status} | {line.elapsed_sec} | {line.query_id} |"
-                for line in self.loaded
-            ]
+            sharing = Counter(line.query_id for line in self.loaded)
+            lines += ["", "| Partition | Status | Seconds | Bytes scanned | Query |", "| --- " * 5 + "|"]
+            for line in self.loaded:
+                others = sharing[line.query_id]
+                seconds = f"{line.elapsed_sec} (average of {others})" if others > 1 else line.elapsed_sec
+                cells = (line.partition_value, line.status, seconds, line.scanned_bytes, line.query_id)
+                lines.append(f"| {' | '.join(map(str, cells))} |")
         if self.failures:
-            lines += ["", "## Errors", ""]
-            lines += [f"- {e.partition_value or 'job'}: {e.error_message}" for e in self.failures]
+            lines += ["", "## Errors"]
+            for line in self.failures:
+                lines += ["", f"### {line.partition_value or 'Job'}", "", "~~~~", line.error_message, "~~~~"]
         return "\n".join(lines) + "\n"
 
 
@@ -174,8 +178,8 @@ def recorded_run(
     except BaseException as error:
         expected_ends = {SourcesNotReady: Outcome.BLOCKED, LoadStopped: Outcome.STOPPED}
         run.outcome = expected_ends.get(type(error), Outcome.FAILED)
-        run.add_result(None, FAILED, error_message=summarise_error(error))
-        run.note(logging.CRITICAL, "main", summarise_error(error))
+        run.add_result(None, FAILED, error_message=error_text(error))
+        run.note(logging.CRITICAL, "main", error_text(error))
         raise
     finally:
         run.note(logging.INFO, "main", f"Run ends: {run.outcome}")

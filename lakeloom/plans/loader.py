@@ -1,7 +1,8 @@
 """The load: from a job and a run date to replaced partitions and a recorded run."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -9,43 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import LoadFailed, LoadStopped, SchemaMismatch
+from lakeloom.functions.layouts import NamedKeys, Period
 from lakeloom.operators.runs import FIRST_LOAD, SUCCESS
-from lakeloom.operators.tables import create_table, drop_definition
+from lakeloom.operators.tables import create_table, restore_table, withdraw_table
 from lakeloom.plans.batches import BatchWriter, bookkeeping_columns, keyed_rows
 from lakeloom.plans.evaluation import Evaluation, choose_evaluation
 from lakeloom.plans.job import LoadJob
 from lakeloom.plans.journal import Run, recorded_run
 from lakeloom.plans.progress import Progress
-from lakeloom.plans.template import (
-    TEMPLATE_SETTINGS,
-    Template,
-    resolve_template,
-    sql_file_path,
-    tables_of,
-)
+from lakeloom.plans.reads import resolved_tables
+from lakeloom.plans.template import TEMPLATE_SETTINGS, Template, resolve_template, sql_file_path
 from lakeloom.plans.upstream import Upstream
 from lakeloom.session import default_database, settings
 from lakeloom.sources import files
-from lakeloom.sources.catalog import TableInfo, describe_table, table_ddl, table_exists
+from lakeloom.sources.catalog import TableInfo, describe_table, table_ddl
+from lakeloom.sources.workspace import Database
 
-StopSignal = Callable[[date], bool]
+StopSignal = Callable[[Period], bool]
+Requests = Iterable[date] | Iterable[Mapping[str, str]]
 
 
 def run_load(
     spark: SparkSession,
     job: LoadJob,
     as_of: date | None = None,
-    periods: Iterable[date] | None = None,
+    periods: Requests | None = None,
     should_stop: StopSignal | None = None,
 ) -> Run:
     """Load the job's window as of a date (by default today, in UTC), or exactly the given periods.
 
-    A missing table is created from the query's own columns; an existing one has only these
-    partitions replaced. A partition that fails keeps its old rows and is listed in the returned
-    run, while an error of the whole job is recorded and then raised.
+    For a job with `NamedKeys`, each of the `periods` is a mapping with a value for every key.
+
+    A missing table is created from the query's own columns; an existing one, also one that only an
+    earlier session has known, has only these partitions replaced. A partition that fails keeps its
+    old rows and is listed in the returned run, while an error of the whole job is recorded and then
+    raised. A table that builds on itself is loaded one period at a time, and not beyond a failure.
 
     `should_stop` is asked before each batch, with the batch's first period. A load that was stopped
-    or killed continues after its last stored batch when it is started again.
+    or killed skips its stored batches when it is started again, unless their sources have changed.
 
     Loads on one session take turns; give each a `sibling_session` to run them side by side.
     """
@@ -58,7 +60,8 @@ def run_load(
     ):
         template = _fetch_template(spark, job, run)
         window = _window(job, as_of, periods)
-        upstream = _record_upstream(spark, job, template, max(window, default=as_of), run)
+        exists = restore_table(spark, job.target.table, job.target.data)
+        upstream = _record_upstream(spark, job, template, max(window, default=_example(job, as_of)), run)
         if not window:
             run.note(logging.WARNING, "window", "The window is empty, so there is nothing to load")
             return run
@@ -67,18 +70,20 @@ def run_load(
             run.note(logging.INFO, "gate", "All upstream partitions are there")
         job = _fitted_to(job, upstream)
         evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
-        load = _load_increment if table_exists(spark, job.target.table) else _load_first
+        load = _load_increment if exists else _load_first
         load(spark, job, evaluation, window, run, should_stop)
     return run
 
 
-def preview_load(spark: SparkSession, job: LoadJob, as_of: date | None = None) -> DataFrame:
-    """The rows that the job's template gives for its window. Nothing is stored or recorded."""
+def preview_load(
+    spark: SparkSession, job: LoadJob, as_of: date | None = None, periods: Requests | None = None
+) -> DataFrame:
+    """The rows that `run_load` would store. Nothing is stored or recorded."""
     as_of = as_of or _today()
-    window, template = _window(job, as_of, None), resolve_template(spark, job)
+    window, template = _window(job, as_of, periods), resolve_template(spark, job)
     with default_database(spark, job.default_db), settings(spark, TEMPLATE_SETTINGS):
         evaluation = choose_evaluation(spark, template, job.layout, window, job.single_pass)
-        rows = keyed_rows(spark, job, evaluation, window or [as_of])
+        rows = keyed_rows(spark, job, evaluation, window or [_example(job, as_of)])
     return rows.where(F.lit(bool(window))).drop(*bookkeeping_columns(job))
 
 
@@ -86,15 +91,20 @@ def create_target(spark: SparkSession, job: LoadJob) -> TableInfo:
     """Create the job's table, empty and with its query's columns, unless it exists."""
     job.target.set_up(spark)
     with default_database(spark, job.default_db), settings(spark, TEMPLATE_SETTINGS):
-        return _create_from_query(spark, job, resolve_template(spark, job), _today())
+        return _create_from_query(spark, job, resolve_template(spark, job), _example(job, _today()))
 
 
 def job_sources(
-    spark: SparkSession, job: LoadJob, template: Template, period: date | None = None
+    spark: SparkSession, job: LoadJob, template: Template, period: Period | None = None
 ) -> set[str]:
     """The tables that the job's template reads for a period."""
-    query = template.bind(job.layout.variables(period or _today()))
-    return tables_of(spark, query, job.default_db)
+    query = template.bind(job.layout.variables(period or _example(job, _today())))
+    return resolved_tables(spark, query, job.default_db)
+
+
+def _example(job: LoadJob, day: date) -> Period:
+    """Something to bind a template to where only its columns or its sources matter."""
+    return ("0",) * len(job.layout.keys) if isinstance(job.layout, NamedKeys) else day
 
 
 def _today() -> date:
@@ -102,7 +112,7 @@ def _today() -> date:
 
 
 def _create_from_query(
-    spark: SparkSession, job: LoadJob, template: Template, period: date
+    spark: SparkSession, job: LoadJob, template: Template, period: Period
 ) -> TableInfo:
     rows = keyed_rows(spark, job, Evaluation(template, job.layout, single_pass=False), [period])
     schema = rows.drop(*bookkeeping_columns(job)).schema
@@ -120,11 +130,28 @@ def _fetch_template(spark: SparkSession, job: LoadJob, run: Run) -> Template:
     return template
 
 
+def _restore_source(spark: SparkSession, root: str, table: str) -> bool:
+    """Bring back a source that an earlier session has loaded below the same root."""
+    if not (names := re.fullmatch(r"(\w+)\.(\w+)", table, re.ASCII)):
+        return False
+    database = Database(root, names[1])
+    location = database.workspace(names[2]).data
+    if not files.exists(spark, location):
+        return False
+    database.create(spark)
+    return restore_table(spark, table, location)
+
+
 def _record_upstream(
-    spark: SparkSession, job: LoadJob, template: Template, period: date, run: Run
+    spark: SparkSession, job: LoadJob, template: Template, period: Period, run: Run
 ) -> Upstream:
-    upstream = Upstream.look_up(spark, job_sources(spark, job, template, period), job.source_lags)
-    run.sources = upstream.snapshot(spark, period)
+    def look_up() -> Upstream:
+        return Upstream.look_up(spark, job_sources(spark, job, template, period), job.source_lags)
+
+    upstream = look_up()
+    if [table for table in upstream.missing if _restore_source(spark, job.target.root, table)]:
+        upstream = look_up()
+    run.sources = upstream.snapshot(spark, period if isinstance(period, date) else None)
     run.note(logging.INFO, "lineage", f"Found {len(run.sources)} upstream tables")
     for table in upstream.missing:
         run.note(logging.WARNING, "lineage", f"Source {table} is not in the catalog")
@@ -141,8 +168,10 @@ def _fitted_to(job: LoadJob, upstream: Upstream) -> LoadJob:
     return job
 
 
-def _window(job: LoadJob, as_of: date, periods: Iterable[date] | None) -> list[date]:
+def _window(job: LoadJob, as_of: date, periods: Requests | None) -> list[Period]:
     """The periods in order. Where a key repeats, as the month alone does, the latest one counts."""
+    if isinstance(job.layout, NamedKeys):
+        return sorted(set(map(job.layout.request, [{}] if periods is None else periods)))
     grain = job.layout.grain
     days = job.window.periods(grain, as_of) if periods is None else sorted(periods)
     starts = (grain.start(grain.number(day)) for day in days)
@@ -153,22 +182,19 @@ def _load_first(
     spark: SparkSession,
     job: LoadJob,
     evaluation: Evaluation,
-    window: Sequence[date],
+    window: Sequence[Period],
     run: Run,
     should_stop: StopSignal | None,
 ) -> None:
     run.note(logging.INFO, "main", f"First load of {len(window)} periods")
     table = _create_from_query(spark, job, evaluation.template, window[-1])
     try:
-        progress = Progress(spark, job, evaluation.template, window)
-        progress.clear()
-        writer = BatchWriter(spark, job, evaluation, table, run, FIRST_LOAD)
-        _store_in_batches(writer, window, progress, should_stop)
+        _store_in_batches(BatchWriter(spark, job, evaluation, table, run, FIRST_LOAD), window, should_stop)
     finally:
         if run.loaded:
             run.ddl = table_ddl(spark, table.name)
         else:
-            drop_definition(spark, table.name)
+            withdraw_table(spark, table.name, job.target.data)
     if not run.loaded:
         raise LoadFailed(f"No partition could be loaded: {run.failures[0].error_message}")
 
@@ -177,7 +203,7 @@ def _load_increment(
     spark: SparkSession,
     job: LoadJob,
     evaluation: Evaluation,
-    window: Sequence[date],
+    window: Sequence[Period],
     run: Run,
     should_stop: StopSignal | None,
 ) -> None:
@@ -185,22 +211,28 @@ def _load_increment(
     table = describe_table(spark, job.target.table)
     if not table.registered or tuple(map(str.lower, table.partition_keys)) != job.layout.keys:
         raise SchemaMismatch(f"{table.name} is not partitioned by {', '.join(job.layout.keys)}")
-    progress = Progress(spark, job, evaluation.template, window)
-    if progress.stored:
-        run.note(logging.INFO, "main", f"Resuming after {len(progress.stored)} stored periods")
-    writer = BatchWriter(spark, job, evaluation, table, run, SUCCESS)
-    _store_in_batches(writer, window, progress, should_stop)
+    _store_in_batches(BatchWriter(spark, job, evaluation, table, run, SUCCESS), window, should_stop)
 
 
-def _store_in_batches(
-    writer: BatchWriter, window: Sequence[date], progress: Progress, should_stop: StopSignal | None
-) -> None:
-    pending = [period for period in window if period not in progress.stored]
-    size = writer.job.batch_size or writer.evaluation.batch_size
+def _store_in_batches(writer: BatchWriter, window: Sequence[Period], should_stop: StopSignal | None) -> None:
+    job, run = writer.job, writer.run
+    progress = Progress(writer.spark, job, writer.evaluation.template, window, writer.scan)
+    if writer.success_status == FIRST_LOAD:
+        progress.clear()
+    if done := progress.stored():
+        run.note(logging.INFO, "main", f"Resuming after {len(done)} stored periods")
+    builds_on_itself = any(source.source_table == job.target.table for source in run.sources)
+    pending = [period for period in window if period not in done]
+    if builds_on_itself and pending:
+        pending = window[window.index(pending[0]) :]
+    size = job.batch_size or writer.evaluation.batch_size
     while pending:
         if should_stop and should_stop(pending[0]):
             raise LoadStopped(f"Stopped before {pending[0]}, with {len(pending)} periods to go")
-        stored, pending = writer.store(pending[:size]), pending[size:]
+        if builds_on_itself and run.failures:
+            raise LoadFailed(f"{len(pending)} periods would build on {run.failures[0].partition_value}, which failed")
+        batch, pending = pending[:size], pending[size:]
+        stored = writer.store(batch)
         if pending:
-            progress.add(stored)
+            progress.add(batch, stored)
     progress.clear()

@@ -2,50 +2,75 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from lakeloom.functions.layouts import Period
 from lakeloom.plans.job import LoadJob
 from lakeloom.plans.template import Template
 from lakeloom.sources import files
+from lakeloom.sources.scans import ScannedPart
 
 
 class Progress:
-    """The periods stored by earlier attempts at exactly this load.
+    """The periods stored by earlier attempts at exactly this load, from source files that still stand.
 
     A mark is written only after its batch is committed, and reloading a partition is idempotent,
     so a lost or torn mark costs time but never rows. Another template or window is another load.
+    A mark lapses once the files that `scan` finds for its batch have changed, so a load that is
+    started again much later does not miss the rows that have arrived since.
     """
 
     def __init__(
-        self, spark: SparkSession, job: LoadJob, template: Template, periods: Sequence[date]
+        self,
+        spark: SparkSession,
+        job: LoadJob,
+        template: Template,
+        periods: Sequence[Period],
+        scan: Callable[[Sequence[Period]], set[ScannedPart]],
     ) -> None:
-        load = repr((template.text, job.default_db, job.layout.keys, job.key_policy.value, periods))
-        name = f"progress_{hashlib.sha256(load.encode()).hexdigest()}.json"
-        self._spark = spark
-        self._path = job.target.path("temp", name)
-        self.stored = self._read()
-
-    def add(self, periods: Iterable[date]) -> None:
-        """Mark more periods as stored."""
-        self.stored.update(periods)
+        load = (template.text, job.default_db, job.layout.keys, job.key_policy.value, periods)
+        self._spark, self._periods, self._scan = spark, periods, scan
+        self._numbers = {period: number for number, period in enumerate(periods)}
+        self._path = job.target.path("temp", f"marks_{_digest(load)}.json")
+        self._marks = self._read()
+
+    def stored(self) -> set[Period]:
+        """The periods that need not be loaded again."""
+        return {
+            self._periods[number]
+            for mark in self._marks
+            if mark["sources"] == self._sources([self._periods[number] for number in mark["batch"]])
+            for number in mark["stored"]
+        }
+
+    def add(self, batch: Sequence[Period], stored: Sequence[Period]) -> None:
+        """Mark some periods of a batch as stored."""
+        batch_numbers, stored_numbers = (list(map(self._numbers.get, each)) for each in (batch, stored))
+        self._marks.append({"batch": batch_numbers, "stored": stored_numbers, "sources": self._sources(batch)})
         self._write()
 
     def clear(self) -> None:
         """Forget all marks, so that the next run with the same parameters loads everything."""
-        if self.stored:
-            self.stored = set()
+        if self._marks:
+            self._marks = []
             self._write()
 
-    def _read(self) -> set[date]:
+    def _sources(self, batch: Sequence[Period]) -> str:
+        return _digest(sorted(self._scan(batch)))
+
+    def _read(self) -> list[dict]:
         if not files.exists(self._spark, self._path):
-            return set()
+            return []
         try:
-            return set(map(date.fromisoformat, json.loads(files.read_text(self._spark, self._path))))
+            return json.loads(files.read_text(self._spark, self._path))
         except ValueError:
-            return set()
+            return []
 
     def _write(self) -> None:
-        files.write_text(self._spark, self._path, json.dumps(sorted(map(str, self.stored))))
+        files.write_text(self._spark, self._path, json.dumps(self._marks))
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()

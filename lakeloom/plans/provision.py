@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from lakeloom.errors import SPARK_ERRORS, LakeloomError
-from lakeloom.operators.tables import create_table
+from lakeloom.operators.tables import create_table, restore_table
 from lakeloom.plans.journal import Run, recorded_run
-from lakeloom.sources.catalog import table_ddl, table_exists
+from lakeloom.sources.catalog import table_ddl
 from lakeloom.sources.workspace import Workspace
 
 
@@ -45,7 +45,7 @@ def provision_tables(spark: SparkSession, declarations: Iterable[Declaration]) -
         parameters = {"job_name": "provisioning", "partition_name": ",".join(keys)}
         with suppress(LakeloomError, *SPARK_ERRORS), recorded_run(spark, target, parameters) as run:
             runs.append(run)
-            if table_exists(spark, target.table):
+            if restore_table(spark, target.table, target.data):
                 run.note(logging.INFO, "provisioning", "The table exists and is kept")
             else:
                 create_table(spark, target.table, declaration.schema(), keys, target.data)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, summarise_error
+from lakeloom.errors import SPARK_ERRORS, error_text
 from lakeloom.plans.template import TEMPLATE_SETTINGS
 from lakeloom.session import default_database, settings, tagged
 
@@ -49,5 +49,5 @@ def _run(spark: SparkSession, number: int, statement: str) -> StatementResult:
             rows.write.format("noop").mode("append").save()
         outcome = (SUCCEEDED, seen.get["rows"], None)
     except SPARK_ERRORS as error:
-        outcome = (FAILED, None, summarise_error(error))
+        outcome = (FAILED, None, error_text(error))
     return StatementResult(number, query_id, *outcome, round(time.monotonic() - started, 3))

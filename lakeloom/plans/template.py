@@ -1,4 +1,4 @@
-"""SQL templates: finding them, binding their placeholders, and naming the tables they read."""
+"""SQL templates: finding them and binding their placeholders."""
 
 import re
 from collections.abc import Callable, Iterable, Mapping
@@ -10,7 +10,6 @@ from lakeloom.errors import InvalidTemplate
 from lakeloom.functions.common import quote_text
 from lakeloom.functions.templates import PLACEHOLDER
 from lakeloom.plans.job import LoadJob
-from lakeloom.session import settings
 from lakeloom.sources import files
 
 # Templates follow standard SQL in that "name" is an identifier and not a string.
@@ -52,24 +51,32 @@ class Template:
             raise InvalidTemplate(f"The template uses unknown variables: {', '.join(unknown)}")
 
     def bind(self, values: Mapping[str, str]) -> str:
-        """The query for one period."""
+        """The query for one period. A value may be any text, unless it is to be part of a name."""
         self.require(values)
-        query = self._with_values(lambda name: quote_text(values[name]))
-        return re.sub(PLACEHOLDER, lambda found: values[found[1]], query)
+
+        def inside(piece: str, name: str) -> str:
+            if piece.startswith("'"):
+                return quote_text(values[name])[1:-1]
+            if not re.fullmatch(r"[\w-]+", values[name]):
+                raise InvalidTemplate(f"{values[name]!r} cannot be part of the name {piece}")
+            return values[name]
+
+        return self._with_values(lambda name: quote_text(values[name]), inside)
 
     def correlate(self, column_for: Callable[[str], str]) -> str | None:
         """The query with columns for its placeholders; None if one is only part of a value."""
-        query = self._with_values(column_for)
+        query = self._with_values(column_for, lambda _, name: f"{{{name}}}")
         return None if re.search(PLACEHOLDER, query) else query
 
-    def _with_values(self, value_for: Callable[[str], str]) -> str:
+    def _with_values(self, value_for: Callable[[str], str], part_for: Callable[[str, str], str]) -> str:
         def rewrite(piece: re.Match) -> str:
             if piece["comment"]:
                 return " "
             if piece["unsized_varchar"]:
                 return "AS STRING"
-            whole = _WHOLE_VALUE.fullmatch(piece[0])
-            return value_for(whole[1]) if whole else piece[0]
+            if whole := _WHOLE_VALUE.fullmatch(piece[0]):
+                return value_for(whole[1])
+            return re.sub(PLACEHOLDER, lambda found: part_for(piece[0], found[1]), piece[0])
 
         return _PIECES.sub(rewrite, self.text).lstrip("\N{BYTE ORDER MARK}").rstrip("; \t\r\n")
 
@@ -87,32 +94,3 @@ def resolve_template(spark: SparkSession, job: LoadJob) -> Template:
     if not files.exists(spark, path):
         raise InvalidTemplate(f"There is no SQL file at {path}")
     return Template(files.read_text(spark, path))
-
-
-def tables_of(spark: SparkSession, query: str, default_db: str) -> set[str]:
-    """The `db.table` name of every table that the query reads.
-
-    The names come from Spark's parse of the query, so the tables need not exist yet, and invalid
-    SQL raises instead of passing for a query without sources.
-    """
-    # Asking for a column that cannot exist keeps Spark from going on to plan the query.
-    with settings(spark, TEMPLATE_SETTINGS | {"spark.sql.debug.maxToStringFields": "100000"}):
-        [[plans]] = spark.sql(f"EXPLAIN EXTENDED SELECT _only._parse FROM (\n{query}\n)").collect()
-    parsed = plans.partition("== Analyzed Logical Plan ==")[0].lower()
-
-    def listed(node: str) -> list[list[str]]:
-        found = re.findall(rf"^[ :+-]*'?{node} \[(.*?)\]", parsed, re.MULTILINE)
-        return [names.split(", ") for names in found]
-
-    def qualify(parts: list[str]) -> str:
-        if len(parts) == 1 and not _is_temporary_view(spark, parts[0]):
-            return f"{default_db}.{parts[0]}"
-        return ".".join(parts).removeprefix("spark_catalog.")
-
-    ctes = [[name] for names in listed("cte") for name in names]
-    return {qualify(parts) for parts in listed("unresolvedrelation") if parts not in ctes}
-
-
-def _is_temporary_view(spark: SparkSession, name: str) -> bool:
-    quoted = f"`{name}`"
-    return spark.catalog.tableExists(quoted) and spark.catalog.getTable(quoted).isTemporary

@@ -84,11 +84,11 @@ class Upstream:
         )
         keys = literal_rows(
             spark,
-            [(table.name, table.partition_keys) for table in self.found.values()],
+            [(table.name, [key.lower() for key in table.partition_keys]) for table in self.found.values()],
             "full_name string, key_names array<string>",
         )
         none_registered = literal_rows(spark, [], "full_name string, partition_spec string")
-        registered = union_all([none_registered, *(_padded(spark, t) for t in self._partitioned)])
+        registered = union_all([none_registered, *(_standard_specs(spark, t) for t in self._partitioned)])
         checks = readiness.check_sources(windows, sources, keys, registered)
         verdict = readiness.audit(job, checks, audit_folder).first()
         if verdict.status == readiness.BLOCKED:
@@ -98,11 +98,10 @@ class Upstream:
             )
 
 
-def _padded(spark: SparkSession, table: TableInfo) -> DataFrame:
-    """The table's partitions, with the leading zero that numeric month and day keys cannot keep."""
-    specs = list_partitions(spark, table)
-    numeric = [key for key, kind in zip(table.partition_keys, table.key_types) if "int" in kind]
-    for key in {"month", "day"}.intersection(numeric):
-        padded = F.regexp_replace("partition_spec", rf"(?<=/{key}=)(?=\d\b)", "0")
-        specs = specs.withColumn("partition_spec", padded)
-    return specs
+def _standard_specs(spark: SparkSession, table: TableInfo) -> DataFrame:
+    """The table's partitions, with keys in lower case and the leading zero that numeric keys lose."""
+    spec = F.lower("partition_spec")
+    for key, kind in zip(map(str.lower, table.partition_keys), table.key_types):
+        if key in ("month", "day") and "int" in kind:
+            spec = F.regexp_replace(spec, rf"(?<=/{key}=)(?=\d\b)", "0")
+    return list_partitions(spark, table).withColumn("partition_spec", spec)

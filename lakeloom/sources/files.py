@@ -56,10 +56,27 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(store.globStatus(located))
 
 
-def is_vacant(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder is missing or has no file anywhere below it."""
+def is_vacant(spark: SparkSession, folder: str, ignored: str | None = None) -> bool:
+    """Whether the folder is missing or has no file anywhere below it, other than one named `ignored`."""
     store, located = _locate(spark, folder)
-    return not store.exists(located) or not store.listFiles(located, True).hasNext()
+    if store.exists(located):
+        found = store.listFiles(located, True)
+        while found.hasNext():
+            if found.next().getPath().getName() != ignored:
+                return False
+    return True
+
+
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's own entries; none if it is missing."""
+    store, located = _locate(spark, folder)
+    entries = store.listStatus(located) if store.exists(located) else []
+    return (entry.getPath().getName() for entry in entries)
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has an entry that Spark's readers would not skip as hidden."""
+    return any(name[0] not in "._" or "=" in name for name in names_in(spark, folder))
 
 
 def size(spark: SparkSession, path: str) -> int:

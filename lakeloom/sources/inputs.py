@@ -7,6 +7,7 @@ Schemas are declared, so opening a table costs no Spark job and a stream can sta
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.functions.layouts import Layout
+from lakeloom.session import settings
 from lakeloom.sources import files
 
 _COLUMN_LIST = "array<struct<col_name: string, col_type: string>>"
@@ -72,6 +73,12 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(input_path(input_dir, table))
 
 
+def stored_columns(spark: SparkSession, input_dir: str, table: str) -> dict[str, str]:
+    """The name and type of each column that an input's files really have. Folder keys are strings."""
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return dict(spark.read.parquet(input_path(input_dir, table)).dtypes)
+
+
 def read_inputs(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_input(spark, input_dir, table) for table in tables]

@@ -30,11 +30,12 @@ FOLDERS = (
 
 @dataclass(frozen=True)
 class Workspace:
-    """The catalog name of a table and its folder, `<root>/<db>/<name>/`."""
+    """The catalog name of a table and its folder, `<root>/<prefix>/` or else `<root>/<db>/<name>/`."""
 
     root: str
     db: str
     name: str
+    prefix: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "db", self.db.strip().lower())
@@ -42,6 +43,8 @@ class Workspace:
         # The names become folders, so nothing like '..' may come in from a table of job definitions.
         if not re.fullmatch(r"\w+\.\w+", self.table, re.ASCII):
             raise InvalidJob(f"{self.table!r} is not a usable database and table name")
+        if self.prefix is not None and {"", ".", ".."} & set(self.prefix.strip("/").split("/")):
+            raise InvalidJob(f"{self.prefix!r} is not a folder below the root")
 
     @property
     def table(self) -> str:
@@ -55,11 +58,12 @@ class Workspace:
 
     def path(self, *names: str) -> str:
         """A path inside the workspace."""
-        return files.join(self.root, self.db, self.name, *names)
+        return files.join(self.root, (self.prefix or f"{self.db}/{self.name}").strip("/"), *names)
 
     def companion(self, suffix: str) -> "Workspace":
         """The workspace of a table that serves this one, such as its quarantine."""
-        return Workspace(self.root, self.db, f"{self.name}_{suffix}")
+        prefix = self.prefix and f"{self.prefix.rstrip('/')}_{suffix}"
+        return Workspace(self.root, self.db, f"{self.name}_{suffix}", prefix)
 
     def set_up(self, spark: SparkSession) -> None:
         """Create the database and the folders, as far as they are missing."""

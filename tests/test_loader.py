@@ -23,12 +23,13 @@ from lakeloom import (
     run_chain,
     run_load,
 )
-from lakeloom.errors import InvalidJob, LoadFailed, LoadStopped, SchemaMismatch, SourcesNotReady
+from lakeloom.errors import InvalidJob, LoadFailed, LoadStopped, SchemaMismatch, SourcesNotReady, UnsafeLocation
 from lakeloom.jobs.customer_view import SOURCES
 from lakeloom.jobs.expected import expected_sql
 from lakeloom.operators import logs, runs
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.tables import drop_definition
+from lakeloom.plans import batches
 from lakeloom.session import sibling_session
 from lakeloom.sources.history import run_history, workspace_records
 from tests.support import assert_matches_sql, bag, data_files, partitions, write_inputs
@@ -209,10 +210,116 @@ def test_a_stopped_load_resumes_after_its_last_batch(job, load, stored):
 def test_a_table_outlives_the_loss_of_the_catalog(spark, job, load, stored):
     load(ONE_A_DAY)
     drop_definition(spark, job.target.table)
-    load(RESTATED, window=LoadWindow())
+    assert statuses(load(RESTATED, window=LoadWindow())) == {THIRD: "Success"}
     assert stored() == bag([(1, FIRST), (2, SECOND), (30, THIRD)])
 
 
+def test_a_new_session_keeps_the_columns_that_the_table_has(spark, job, load, stored):
+    load(ONE_A_DAY)
+    drop_definition(spark, job.target.table)
+    with pytest.raises(SchemaMismatch):
+        load(RESTATED, sql=COPY.replace("SELECT n", "SELECT n AS renamed"))
+    drop_definition(spark, job.target.table)
+    load(RESTATED, sql=COPY.replace("SELECT n", "SELECT string(n) AS n"), window=LoadWindow())
+    assert stored() == bag([(1, FIRST), (2, SECOND), (30, THIRD)])
+
+
+def test_a_new_session_resumes_a_backfill_and_finds_its_sources(spark, database, job, load):
+    load(ONE_A_DAY)
+    reader = replace(job, target=database.workspace("next"), sql=COPY.replace("numbers", "target"), batch_size=1)
+
+    def stop_and_forget():
+        with pytest.raises(LoadStopped):
+            run_load(spark, reader, AS_OF, should_stop=lambda period: period == AS_OF)
+        for each in (job, reader):
+            drop_definition(spark, each.target.table)
+
+    stop_and_forget()
+    assert statuses(run_load(spark, reader, AS_OF)) == {THIRD: "Success"}
+    stop_and_forget()
+    load(RESTATED, window=LoadWindow(lag=2))
+    assert set(statuses(run_load(spark, reader, AS_OF))) == {FIRST, THIRD}
+    assert bag(spark.table(reader.target.table)) == bag([(10, FIRST), (2, SECOND), (3, THIRD)])
+
+
+def test_data_without_a_definition_is_not_taken_over(spark, job, load):
+    spark.sql("SELECT 'text' AS n, '20240101' AS anomesdia").write.partitionBy("anomesdia").parquet(job.target.data)
+    with pytest.raises(UnsafeLocation):
+        load(ONE_A_DAY)
+
+
+def test_a_workspace_may_lie_at_any_prefix_below_the_root(job, load):
+    load(ONE_A_DAY, target=replace(job.target, prefix="curated/daily/n"))
+    assert all(file.startswith("curated/daily/n/data/") for file in data_files(job.target.root))
+    with pytest.raises(InvalidJob):
+        replace(job.target, prefix="../elsewhere")
+
+
+def test_a_cast_that_would_round_fails_its_partition(load, stored):
+    load(ONE_A_DAY)
+    run = load(RESTATED, sql=COPY.replace("SELECT n", "SELECT n / 4 AS n"))
+    assert stored() == bag([(1, FIRST), (5, SECOND), (3, THIRD)])
+    assert [line.error_message for line in run.failures] == [f"n = {n} does not fit int" for n in (2.5, 7.5)]
+
+
+def test_a_fault_of_all_periods_costs_about_one_write_each(load, monkeypatch):
+    days = [(day, f"202402{day:02}") for day in range(1, 17)]
+    window = LoadWindow(start=date(2024, 2, 1), end=date(2024, 2, 16))
+    load(days, window=window)
+    writes, write = [], batches.overwrite_partitions
+    monkeypatch.setattr(batches, "overwrite_partitions", lambda *given: writes.append(1) or write(*given))
+    run = load(days, window=window, sql=COPY.replace("SELECT n", "SELECT int(1 / (n - n)) AS n"))
+    assert len(run.failures) == 16 and len(writes) <= 16 + 4
+
+
+def test_the_stored_log_and_report_have_whole_errors_and_the_sql_that_ran(load):
+    load(ONE_A_DAY)
+    sql = COPY.replace("SELECT n", "SELECT int(raise_error('line one\\nthe cause')) AS n")
+    run = load(ONE_A_DAY, sql=sql, window=LoadWindow())
+    artifacts = run.record()["artifacts"]
+    messages = "".join(event["message"] for event in json.loads(Path(artifacts["log"]).read_text()))
+    assert sql.replace("{anomesdia}", THIRD) in messages
+    assert all("line one\nthe cause" in text for text in (messages, Path(artifacts["report"]).read_text()))
+
+
+def test_a_load_records_the_bytes_of_just_the_partitions_that_it_reads(spark, database, job, load):
+    load(ONE_A_DAY + [(n, SECOND) for n in range(500)])
+    reader = replace(job, target=database.workspace("next"), sql=COPY.replace("numbers", "target"))
+    run = run_load(spark, replace(reader, window=LoadWindow(reprocess_range=1)), AS_OF)
+    sizes = {file.parent.name[-8:]: file.stat().st_size for file in Path(job.target.data).rglob("*.parquet")}
+    assert [line.scanned_bytes for line in run.results] == [sizes[SECOND], sizes[THIRD]]
+    assert "(average of 2)" in run.report()
+
+
+def test_a_table_that_reads_itself_is_not_loaded_beyond_a_failure(load, stored):
+    load(ONE_A_DAY)
+    sql = COPY.replace("SELECT n", "SELECT int(n + 0 / (n - 20)) AS n") + " AND EXISTS (TABLE target)"
+    with pytest.raises(LoadFailed, match=SECOND):
+        load(RESTATED, sql=sql)
+    assert stored() == bag([(10, FIRST), (2, SECOND), (3, THIRD)])
+
+
+@pytest.mark.parametrize(
+    ("sql", "sources"),
+    [
+        ("WITH src AS (SELECT * FROM src WHERE anomesdia = {anomesdia}) SELECT * FROM src", ["src"]),
+        ("SELECT * FROM over_src WHERE anomesdia = {anomesdia}", ["over_src", "src"]),
+        ("SELECT 1 AS n, {anomesdia} AS anomesdia WHERE 1 IN (SELECT n FROM src)", ["src"]),
+    ],
+)
+def test_the_gate_sees_through_ctes_views_and_upper_case_keys(spark, database, job, sql, sources):
+    provision_tables(spark, [Declaration(database.workspace("src"), {"n": "int"}, {"ANOMESDIA": "string"})])
+    spark.sql(f"INSERT INTO {database.name}.src VALUES (1, '{SECOND}')")
+    spark.sql(f"CREATE VIEW {database.name}.over_src AS TABLE {database.name}.src")
+    gated = replace(job, sql=sql, gated=True, window=LoadWindow())
+    with pytest.raises(SourcesNotReady, match="1 of 1"):
+        run_load(spark, gated, AS_OF)
+    audit = spark.read.json(job.target.path("audits")).select("status", "check.source_table")
+    assert bag(audit) == bag([("BLOCKED", f"{database.name}.src")])
+    run = run_load(spark, gated, date(2024, 2, 29))
+    assert run.loaded and [source.source_table.partition(".")[2] for source in run.sources] == sources
+
+
 def test_the_gate_audits_and_blocks_until_the_lagged_partition_exists(spark, database, job, load):
     load(ONE_A_DAY, window=LoadWindow(lag=1, reprocess_range=2))
     downstream = replace(

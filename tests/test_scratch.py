@@ -6,7 +6,7 @@ import pytest
 
 from lakeloom.errors import UnsafeLocation
 from lakeloom.sources import files
-from lakeloom.sources.scratch import CHECKPOINT_SETTING, materialise_counting, shared_folder
+from lakeloom.sources.scratch import CHECKPOINT_SETTING, keeps_only_result, materialise_counting, shared_folder
 
 
 def session_like(master, conf):
@@ -32,3 +32,16 @@ def test_materialised_rows_are_files_in_the_shared_folder(spark):
     assert count == stored.count() == 5
     shared = files.qualified(spark, shared_folder(spark))
     assert all(files.qualified(spark, file).startswith(shared) for file in stored.inputFiles())
+
+
+def test_an_operator_can_leave_nothing_but_its_result(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(rows):
+        stored, _ = materialise_counting(rows)
+        steps.extend(stored.inputFiles())
+        return stored.union(stored)
+
+    assert doubled(spark.range(5)).count() == 10
+    assert steps and not any(files.exists(spark, file) for file in steps)
