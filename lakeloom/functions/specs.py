@@ -12,6 +12,8 @@ from lakeloom.functions.layouts import DATED_LAYOUTS
 # What catalogs and folder names hold in place of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+
 
 def segments(spec: Column | str) -> Column:
     """The spec's `key=value` segments."""
@@ -67,7 +69,18 @@ def _as_integer(value: Column) -> Column:
 
 
 def _as_number(value: Column) -> Column:
-    return F.when(matches(value, r"[+-]?[0-9]+(?:\.[0-9]+)?"), value.try_cast("double"))
+    return F.when(matches(value, _NUMBER), value.try_cast("double"))
+
+
+def _number_order(value: Column) -> Column:
+    """Text that sorts as the number does, to any number of digits."""
+    whole = F.regexp_extract(value, "^[+-]?0*+([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(value, r"\.([0-9]*[1-9])", 1))
+    magnitude = F.format_string("%010d%s", F.length(whole), digits)
+    # A negative number sorts by its complement, after those that go on with more digits.
+    negative = F.format_string("-%s~", F.translate(magnitude, "0123456789", "9876543210"))
+    ordered = F.when(value.startswith("-") & (digits != ""), negative).otherwise(magnitude)
+    return F.when(matches(value, _NUMBER), ordered)
 
 
 def typed_value(value: Column, key_kind: Column) -> dict[str, Column]:
@@ -98,7 +111,7 @@ def spec_order(spec: Column, kinds: Column) -> Column:
         value = segment_value(segment)
         return F.struct(
             F.when(kind == "integer", _as_integer(value)).alias("integer"),
-            F.when(kind == "number", _as_number(value)).alias("number"),
+            F.when(kind == "number", _number_order(value)).alias("number"),
             F.when((kind == "text") & _is_present(value), value).alias("text"),
         )
 

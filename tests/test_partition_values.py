@@ -11,6 +11,7 @@ from lakeloom import Layout, LoadJob, LoadWindow
 from lakeloom.errors import InvalidJob
 from lakeloom.functions import partition_values as values
 from lakeloom.functions import specs
+from lakeloom.functions.specs import key_kinds, spec_order
 from lakeloom.operators import definitions, windows
 from lakeloom.operators.frames import literal_rows
 from lakeloom.sources.inputs import read_input
@@ -168,3 +169,11 @@ def test_launch_arguments_are_read_by_their_meaning():
 def test_unusable_launch_arguments_are_refused(change):
     with pytest.raises(InvalidJob):
         LoadJob.from_arguments(ARGUMENTS | change)
+
+
+def test_decimal_keys_are_ordered_exactly(spark):
+    numbers = "-100000000000000001 -99999999999999999 -1.51 -01.50 -0.05 0.00 +0.05 0.5 9 10 10.01".split()
+    numbers += ["99999999999999999", "100000000000000001"]
+    specs = literal_rows(spark, [(f"k={number}",) for number in reversed(["x", *numbers])], "spec string")
+    order = spec_order(F.col("spec"), key_kinds(F.lit(["decimal(38,2)"])))
+    assert [spec[2:] for [spec] in specs.orderBy(order).collect()] == ["x", *numbers]

@@ -19,7 +19,8 @@ from lakeloom.operators.definitions import stored_templates
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.tables import create_table_as
 from lakeloom.plans.evaluation import Evaluation, choose_evaluation
-from lakeloom.plans.template import Template, tables_of
+from lakeloom.plans.reads import tables_of
+from lakeloom.plans.template import Template
 from lakeloom.session import default_database, settings
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
 from tests.support import bag, physical_plan, run_sql, write_inputs
@@ -42,6 +43,13 @@ def test_placeholders_are_bound_as_text(text, bound):
     assert Template(text).bind(Layout.of("ano").variables(date(2024, 2, 9))) == bound
 
 
+def test_a_value_cannot_break_out_of_its_place():
+    values = {"k": "it's {k}"}
+    assert Template("SELECT {k}, '<{k}>'").bind(values) == r"SELECT 'it\'s {k}', '<it\'s {k}>'"
+    with pytest.raises(InvalidTemplate):
+        Template("SELECT * FROM t_{k}").bind(values)
+
+
 def test_an_unknown_placeholder_is_refused():
     with pytest.raises(InvalidTemplate, match="ANOMES, filial"):
         Template("SELECT {filial}, {ANOMES}").bind(DAILY.variables(DAYS[0]))
@@ -116,6 +124,13 @@ TABLES_BY_QUERY = {
     "SELECT a.from, a.join FROM ação a WINDOW w AS (), v AS ()": "ação",
     "SELECT 1 FROM t WHERE x IN (" + ", ".join(["'" + "x" * 50_000 + "'"] + ["1"] * 9_000) + ")": "t",
     "SELECT * FROM VALUES 1, 2 AS v (n), t": "t",
+    "SELECT x FROM a UNION ALL VALUES (1), (2)": "a",
+    "SELECT * FROM a UNION ALL TABLE b": "a b",
+    "SELECT * EXCEPT (x) FROM a WHERE y EXCEPT DISTINCT TABLE b": "a b",
+    "SELECT 1 FROM a JOIN b ON b.k = ARRAY[a.p, a.q, (SELECT 1 FROM c)], d": "a b c d",
+    "SELECT 1 FROM a JOIN b ON window = 1 JOIN c ON true": "a b c",
+    "SELECT x * 100. FROM t": "t",
+    "SELECT 'it\\'s' FROM t": "t",
     "SELECT 1": "",
     "": "",
     "SELECT 1 FROM t WHERE (a": None,
@@ -129,6 +144,13 @@ def test_tables_are_found_wherever_a_query_reads_them(spark):
     assert dict(queries.select("sql", F.array_join(names, " ")).collect()) == TABLES_BY_QUERY
 
 
+def test_a_cte_hides_a_table_only_after_its_own_definition(spark):
+    query = """
+        WITH a AS (SELECT * FROM a, b), b AS (SELECT 'two
+        lines' FROM a), c AS (TABLE b) SELECT * FROM c, (WITH d AS (TABLE c) TABLE d), d"""
+    assert tables_of(spark, query, "db") == {"db.a", "db.b", "db.d"}
+
+
 def parsed_by_spark(spark, sql, default_db):
     template = Template(sql)
     try:
