@@ -25,8 +25,9 @@ def register_partitions(
     calls = read_input(spark, input_dir, "catalog_partitions")
     stored = registry.partition_registry(open_database(spark, database).workspace("registry"))
     is_earlier = F.col("registered_at") < moment(last_merge)
-    for batch in (calls.where(is_earlier), calls.where(~is_earlier)):
-        stored.merge(batch)
+    stored.merge(calls.where(is_earlier))
+    stored.compact(spark)
+    stored.merge(calls.where(~is_earlier))
     return registry.registry_entries(stored.read(spark))
 
 

@@ -92,8 +92,10 @@ def partition_state_merge(
     """Merge the runs before and since a date into the stored load state of every partition."""
     records, results = read_inputs(spark, input_dir, *_HISTORY)
     state = retries.partition_state(open_database(spark, database).workspace("partition_state"))
-    for batch in _split(records, last_merge):
-        state.merge(retries.attempts(batch, results))
+    earlier, later = _split(records, last_merge)
+    state.merge(retries.attempts(earlier, results))
+    state.compact(spark)
+    state.merge(retries.attempts(later, results))
     return retries.retry_states(state.read(spark))
 
 

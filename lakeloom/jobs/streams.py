@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import DateRange
 from lakeloom.jobs.common import DAILY, SOURCE_DAYS, backfill, raw_sources
 from lakeloom.jobs.customer_view import SOURCES, customer_view_job
-from lakeloom.operators.upsert import BUCKET
+from lakeloom.operators import registry
+from lakeloom.operators.tables import store_report
 from lakeloom.sources.catalog import read_current
 from lakeloom.sources.inputs import SOURCE_LAYOUTS, stream_input
 from lakeloom.sources.workspace import Database, open_database
@@ -80,17 +81,20 @@ def stream_partition_registry(
 ) -> DataFrame:
     """Keep each table's partition count and most recent write current as registrations arrive."""
     target = open_database(spark, database).workspace("table_activity")
-    drain(monitors.follow_registrations(stream_input(spark, input_dir, "catalog_partitions"), target))
-    return read_current(spark, target.table).drop(BUCKET)
+    stored = registry.partition_registry(target.companion("partitions"))
+    drain(monitors.follow(stream_input(spark, input_dir, "catalog_partitions"), stored))
+    stored.compact(spark)
+    return store_report(registry.table_activity(stored.read(spark)), target)
 
 
 def stream_log_error_windows(
     spark: SparkSession, input_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Count events per table and hour as logs arrive, and return the hours that had errors."""
-    target = open_database(spark, database).workspace("hourly_events")
-    drain(monitors.count_hourly_events(stream_input(spark, input_dir, "log_files"), target))
-    troubled = read_current(spark, target.table).where(F.col("error_count") > 0)
+    hours = monitors.hourly_events(open_database(spark, database).workspace("hourly_events"))
+    drain(monitors.count_hourly_events(stream_input(spark, input_dir, "log_files"), hours))
+    hours.compact(spark)
+    troubled = hours.read(spark).where(F.col("error_count") > 0)
     return troubled.select(
         "target_table", "window_start", "event_count", "error_count", "affected_runs"
     )

@@ -9,7 +9,7 @@ from lakeloom.functions import specs
 from lakeloom.functions.common import or_no_items, or_zero
 from lakeloom.functions.dates import Grain, period_number, period_start
 from lakeloom.functions.partition_values import date_from_digits
-from lakeloom.operators.frames import with_required
+from lakeloom.operators.frames import last_by, with_required
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.partitions import CREATED, UPDATED
 from lakeloom.operators.upsert import DEFAULT_BUCKETS, MaintainedSummary, hash_bucket
@@ -51,6 +51,18 @@ def registry_entries(stored: DataFrame) -> DataFrame:
     )
 
 
+def table_activity(stored: DataFrame) -> DataFrame:
+    """The rows of a `partition_registry` as each table's partition count, reload count and last call."""
+    last = last_by(CALL_ORDER, "partition_spec", "folder")
+    return stored.select("*", "last_call.*").groupBy("full_name").agg(
+        F.count("*").alias("created_count"),
+        (F.sum("calls") - F.count("*")).alias("updated_count"),
+        last["partition_spec"].alias("last_spec"),
+        last["folder"].alias("last_folder"),
+        last["registered_at"].alias("last_registered_at"),
+    )
+
+
 def key_names(tables: DataFrame) -> DataFrame:
     """(full_name, key_names) of every catalogued table."""
     return tables.select("full_name", F.col("partition_keys.col_name").alias("key_names"))

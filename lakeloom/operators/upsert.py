@@ -1,6 +1,6 @@
 """Idempotent inserts and upserts into plain partitioned Parquet tables.
 
-Each step reads and rewrites only the partitions that its input touches, and repeating it, also
+Each step appends only what is new in its input, and repeating it, also
 after it broke off midway, gives the same table. A table has one writer at a time.
 """
 
@@ -11,19 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import or_zero
-from lakeloom.functions.dates import moment
 from lakeloom.functions.layouts import in_partitions
 from lakeloom.operators.joins import not_matching
-from lakeloom.operators.partitions import Partition, append_rows, overwrite_partitions, register_partitions
+from lakeloom.operators.partitions import (
+    Partition,
+    append_rows,
+    overwrite_partitions,
+    partitions_of,
+    register_partitions,
+)
 from lakeloom.operators.tables import create_table
-from lakeloom.sources.catalog import TableInfo, read_current, read_table
+from lakeloom.sources import files
+from lakeloom.sources.catalog import TableInfo, describe_table, read_current, read_table
 from lakeloom.sources.workspace import Workspace
 
 BUCKET = "bucket"
 _TIME = "_time"
 _VERSION = "_version"
 
-# Buckets limit what a merge rewrites, not its parallelism: a large bucket has many writers.
+# Buckets limit what a compaction rewrites, not its parallelism: a large bucket has many writers.
 DEFAULT_BUCKETS = 16
 
 
@@ -59,11 +65,11 @@ def _stored(spark: SparkSession, table: TableInfo, partitions: Sequence[Partitio
 class MaintainedSummary:
     """A table of `measures` per `keys`, kept current as facts arrive in any order, even repeatedly.
 
-    A measure is `F.sum`, `F.min` or `F.max` with the value that one fact contributes. Sums cannot
-    tell a new fact from a repeated one, so facts first go to a ledger that holds each `identity`
-    once, under the next version number of their bucket. The summary then takes in whatever in the
-    ledger is newer than its own version. A merge that broke off between the two is thus completed
-    by the next, and a bucket of the summary that was lost is rebuilt.
+    A measure is `F.sum`, `F.min` or `F.max` with the value that one fact contributes. A merge only
+    appends to a ledger those facts whose `identity` is new, so it writes no more than its batch. Reading
+    combines the summary table with the facts that it does not include yet, and `compact` stores that
+    combination, whenever it suits. Any step may break off and be repeated, and a bucket of the summary
+    that was lost is rebuilt from the ledger.
 
     Both tables are partitioned by `bucket`, a string that must follow from the keys. `time` is when a
     fact happened: ledger files that are older than a whole batch are not searched for its repeats.
@@ -86,30 +92,49 @@ class MaintainedSummary:
         )
         return ledger, summary
 
-    def merge(self, facts: DataFrame) -> list[Partition]:
-        """Take in a batch of facts, and return the buckets that it touched."""
-        spark, entries = facts.sparkSession, self._entries(facts)
-        ledger, summary = self.create(facts)
-        oldest = dict(entries.groupBy(BUCKET).agg(F.min(_TIME)).collect())
-        touched = [(bucket,) for bucket in oldest]
-        if not touched:
-            return []
-        current = _stored(spark, summary, touched)
-        versions = current.groupBy(BUCKET).agg(F.max(_VERSION)).collect()
-        by_bucket = F.create_map(*(F.lit(item) for pair in versions for item in pair))
-        version = or_zero(by_bucket.cast("map<string, int>")[F.col(BUCKET)])
-
-        is_recent = F.col(_TIME) >= moment(min(oldest.values()))
-        insert_unseen(entries.withColumn(_VERSION, version + 1), ledger, self.identity, touched, is_recent)
-        pending = _stored(spark, ledger, touched).where(F.col(_VERSION) > version)
-        merged = self._combine(current.unionByName(pending.select(*current.columns)))
-        overwrite_partitions(merged, summary)
-        return touched
-
-    def read(self, spark: SparkSession, buckets: Sequence[Partition] | None = None) -> DataFrame:
-        """The stored summary with its `BUCKET` column, whole or for some buckets."""
-        rows = read_current(spark, self.target.table).drop(_VERSION)
-        return rows if buckets is None else rows.where(in_partitions([BUCKET], buckets))
+    def merge(self, facts: DataFrame) -> None:
+        """Take in a batch of facts. No stored file is changed."""
+        entries, (ledger, _) = self._entries(facts), self.create(facts)
+        # Days are collected as numbers, since Python's dates end at the years 1 and 9999.
+        first_days = dict(entries.groupBy(BUCKET).agg(F.unix_date(F.min(_TIME).cast("date"))).collect())
+        if first_days:
+            since = F.date_from_unix_date(F.lit(min(first_days.values()))).cast("timestamp_ntz")
+            versioned = entries.withColumn(_VERSION, F.lit(self._compactions(facts.sparkSession) + 1))
+            insert_unseen(versioned, ledger, self.identity, list(zip(first_days)), F.col(_TIME) >= since)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The summary of all facts merged so far, with its `BUCKET` column."""
+        return self._combine(read_current(spark, self.target.table).union(self._pending(spark))).drop(_VERSION)
+
+    def compact(self, spark: SparkSession, worthwhile: float = 0.1) -> None:
+        """Rewrite the buckets whose pending facts number at least this share of their rows.
+
+        However often it is called, a row is thus rewritten only once for every so many new facts.
+        """
+        # Facts that are merged from now on get a version that this compaction does not claim.
+        files.write_text(spark, files.join(self._marks, str(self._compactions(spark) + 1)), "")
+        current, pending = read_current(spark, self.target.table), self._pending(spark)
+        weighed = current.select(BUCKET, F.lit(-worthwhile).alias("gain")).union(pending.select(BUCKET, F.lit(1.0)))
+        due = weighed.groupBy(BUCKET).agg((F.sum("gain") > 0).alias("is_due")).where("is_due")
+        if buckets := partitions_of(due, [BUCKET]):
+            merged = self._combine(current.union(pending).where(in_partitions([BUCKET], buckets)))
+            overwrite_partitions(merged, describe_table(spark, self.target.table))
+
+    @property
+    def _marks(self) -> str:
+        return self.target.path("configuration", "compactions")
+
+    def _compactions(self, spark: SparkSession) -> int:
+        return max(map(int, files.names_in(spark, self._marks)), default=0)
+
+    def _pending(self, spark: SparkSession) -> DataFrame:
+        """The ledger's facts that are newer than their bucket of the summary, with the summary's columns."""
+        current = read_table(spark, self.target.table)
+        included = current.groupBy(BUCKET).agg(F.max(_VERSION).alias("included"))
+        ledger = read_current(spark, self.target.companion("ledger").table)
+        # There is one version for each bucket, which is a folder, so the table's layout bounds this side.
+        newer = ledger.join(F.broadcast(included), BUCKET, "left").where(F.col(_VERSION) > or_zero("included"))
+        return newer.select(*current.columns)
 
     def _entries(self, facts: DataFrame) -> DataFrame:
         values = (value.alias(name) for name, (_, value) in self.measures.items())

@@ -10,12 +10,10 @@ from pyspark.sql.types import StructType
 from lakeloom.functions.dates import DateRange
 from lakeloom.functions.logs import is_error
 from lakeloom.operators import logs
-from lakeloom.operators.frames import cached, last_by
-from lakeloom.operators.partitions import overwrite_partitions
+from lakeloom.operators.frames import cached
 from lakeloom.operators.profiling import Source, openings_per_day, partition_openings
-from lakeloom.operators.registry import CALL_ORDER, partition_registry
 from lakeloom.operators.tables import create_table, store_report
-from lakeloom.operators.upsert import BUCKET, MaintainedSummary
+from lakeloom.operators.upsert import MaintainedSummary
 from lakeloom.sources.workspace import Workspace
 from lakeloom.streaming.sinks import for_each_batch
 
@@ -51,66 +49,43 @@ def watch_readiness(
     return for_each_batch(partition_openings(streams, days), target, write).outputMode("complete")
 
 
-def follow_registrations(calls: DataFrame, target: Workspace) -> DataStreamWriter:
-    """Keep every table's partition count, reload count and last call current.
+def follow(facts: DataFrame, summary: MaintainedSummary) -> DataStreamWriter:
+    """Merge each batch of a stream into a summary."""
+    summary.create(facts)
+    return for_each_batch(facts, summary.target, lambda batch, _batch_key: summary.merge(batch))
 
-    Calls are merged into a registry of partitions beside the target, which shares its buckets.
-    """
-    spark = calls.sparkSession
-    registry = partition_registry(target.companion("partitions"))
-    registry.create(calls)
-    schema = _per_table(registry.read(spark, [])).schema
-    table = create_table(spark, target.table, schema, [BUCKET], target.data)
-
-    def write(batch: DataFrame, _batch_key: str) -> None:
-        touched = registry.merge(batch)
-        overwrite_partitions(_per_table(registry.read(batch.sparkSession, touched)), table)
-
-    return for_each_batch(calls, target, write)
 
-
-def _per_table(entries: DataFrame) -> DataFrame:
-    last = last_by(CALL_ORDER, "partition_spec", "folder")
-    return entries.select("*", "last_call.*").groupBy("full_name", BUCKET).agg(
-        F.count("*").alias("created_count"),
-        (F.sum("calls") - F.count("*")).alias("updated_count"),
-        last["partition_spec"].alias("last_spec"),
-        last["folder"].alias("last_folder"),
-        last["registered_at"].alias("last_registered_at"),
+def hourly_events(target: Workspace) -> MaintainedSummary:
+    """The events, errors and runs with errors of every table and clock hour, partitioned by day."""
+    return MaintainedSummary(
+        target,
+        identity=["run_id", "window_start"],
+        keys=["target_table", "window_start"],
+        measures={
+            "event_count": (F.sum, F.col("events")),
+            "error_count": (F.sum, F.col("errors")),
+            "affected_runs": (F.sum, (F.col("errors") > 0).cast("int")),
+        },
+        bucket=F.to_date("window_start").cast("string"),
+        time="window_start",
     )
 
 
-def count_hourly_events(log_files: DataFrame, target: Workspace) -> DataStreamWriter:
-    """Keep the events, errors and runs with errors of every table and clock hour.
-
-    The counts are partitioned by day, so a late file reopens just the days that it is about.
-    """
+def count_hourly_events(log_files: DataFrame, hours: MaintainedSummary) -> DataStreamWriter:
+    """Keep `hourly_events` current. A late file reopens just the days that it is about."""
     time = F.col("event_time")
     hour = F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
-    keys = ["target_table", "window_start"]
 
     def per_run(files: DataFrame) -> DataFrame:
         events = logs.events(files).where(time.isNotNull()).withColumn("window_start", hour)
-        return events.groupBy("run_id", *keys).agg(
+        return events.groupBy("run_id", *hours.keys).agg(
             F.count("*").alias("events"), F.count_if(is_error(F.col("log_level"))).alias("errors")
         )
 
-    hours = MaintainedSummary(
-        target,
-        identity=["run_id", "window_start"],
-        keys=keys,
-        measures={
-            "event_count": (F.sum, F.col("events")),
-            "error_count": (F.sum, F.col("errors")),
-            "affected_runs": (F.sum, (F.col("errors") > 0).cast("int")),
-        },
-        bucket=F.to_date("window_start").cast("string"),
-        time="window_start",
-    )
     hours.create(per_run(log_files))
 
     def write(batch: DataFrame, _batch_key: str) -> None:
         with cached(per_run(batch)) as facts:
             hours.merge(facts)
 
-    return for_each_batch(log_files, target, write)
+    return for_each_batch(log_files, hours.target, write)

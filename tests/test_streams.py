@@ -1,7 +1,9 @@
 """Streams end with the batch result, however their input is cut up, ordered or interrupted."""
 
+import json
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -64,6 +66,14 @@ def test_shuffled_arrivals_and_a_crash_do_not_matter(spark, monkeypatch, tmp_pat
     assert_matches_sql(job(spark, input_dir, database), input_dir, expected_sql(EXPECTED[job]))
 
 
+def test_events_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, tmp_path, database):
+    times = ["9999-12-31T23:59:59-03:00", "0001-01-01T00:00:00+03:00", "2024-03-01T10:00:00+00:00"]
+    for run_id, time in enumerate(times):
+        log = json.dumps([{"timestamp": time, "level": "ERROR"}])
+        inputs = write_inputs(tmp_path / "in", log_files=[(run_id, "db.t", datetime(2024, 3, 1), log)])
+        assert streams.stream_log_error_windows(spark, inputs, database).count() == run_id + 1
+
+
 def test_landed_and_quarantined_rows_add_up_to_the_source(spark, database, awkward_dir):
     source = read_input(spark, awkward_dir, "clickstream")
     landed = streams.stream_clickstream_landing(spark, awkward_dir, database)

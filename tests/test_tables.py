@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from lakeloom.operators.partitions import (
     purge_partitions,
 )
 from lakeloom.operators.registry import partition_registry, registry_entries
-from lakeloom.operators.tables import create_table_as, replace_table
+from lakeloom.operators.tables import create_table_as, drop_definition, replace_table, restore_table
 from lakeloom.session import settings
 from lakeloom.sources import files
 from lakeloom.sources.inputs import SCHEMAS, read_input
@@ -46,16 +47,19 @@ def target(database, rows):
     return workspace
 
 
-def test_a_failing_query_creates_no_table(spark, database, failing_rows):
+def test_a_failing_query_creates_no_table(spark, database, rows, failing_rows):
     workspace = database.workspace("lots")
     with pytest.raises(SPARK_ERRORS):
         create_table_as(failing_rows, workspace.table, KEYS, workspace.data)
-    assert not spark.catalog.tableExists(workspace.table)
+    assert not restore_table(spark, workspace.table, workspace.data)
+    create_table_as(rows, workspace.table, ["lot"], workspace.data)
 
 
 def test_a_rebuild_may_read_its_own_table_and_change_the_keys(spark, target):
     rebuilt = spark.table(target.table).where("n < 3").select("lot", "region")
     replace_table(rebuilt, target.table, ["region"], target.data)
+    drop_definition(spark, target.table)
+    assert restore_table(spark, target.table, target.data)
     assert bag(spark.table(target.table)) == bag([("01", "x"), ("a/b c%", "x")])
     assert partitions(spark, target.table) == {"region=x"}
     assert len(data_files(target.path())) == 1
@@ -149,16 +153,29 @@ def test_merges_may_overlap_come_in_any_order_and_break_off(spark, monkeypatch,
     calls = read_input(spark, awkward_dir, "catalog_partitions")
     registry = partition_registry(database.workspace("registry"), buckets=3)
     registry.merge(calls.where("registration_id > 6000"))
+    registry.compact(spark)
+    registry.merge(calls.where("registration_id < 7000"))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(upsert, "overwrite_partitions", lambda *_: 1 / 0)
-        registry.merge(calls.where("registration_id < 7000"))
+        registry.compact(spark)
     purge_partitions(spark, registry.target.table, [upsert.BUCKET], ["0"])
     registry.merge(calls.union(calls).where("registration_id BETWEEN 3000 AND 8000"))
-    stored = registry_entries(registry.read(spark))
-    assert_matches_sql(stored, awkward_dir, expected_sql("register_partitions"))
-
-    before = data_files(registry.target.data)
-    call = (-1, "db.t1", "k=v", None, datetime(2024, 3, 1))
-    [(bucket,)] = registry.merge(literal_rows(spark, [call], SCHEMAS["catalog_partitions"]))
-    changed = before ^ data_files(registry.target.data)
-    assert {file.partition("/")[0] for file in changed} == {f"bucket={bucket}"}
+    assert_matches_sql(registry_entries(registry.read(spark)), awkward_dir, expected_sql("register_partitions"))
+    registry.compact(spark, worthwhile=0)
+    for stored in (registry.read(spark), spark.table(registry.target.table)):
+        assert_matches_sql(registry_entries(stored), awkward_dir, expected_sql("register_partitions"))
+
+
+def test_a_small_merge_leaves_the_files_of_a_large_registry_alone(spark, database, larger_sample_dir):
+    calls = read_input(spark, larger_sample_dir, "catalog_partitions")
+    registry = partition_registry(database.workspace("registry"))
+    registry.merge(calls)
+    registry.compact(spark)
+    before = data_files(database.root)
+    again = [(-1 - n, *call[1:4], datetime(2024, 3, 2)) for n, call in enumerate(calls.take(100))]
+    registry.merge(literal_rows(spark, again, SCHEMAS["catalog_partitions"]))
+    registry.compact(spark)
+    after = data_files(database.root)
+    assert before < after
+    assert sum(pq.read_metadata(Path(database.root, file)).num_rows for file in after - before) == 100
+    assert registry.read(spark).agg(F.sum("calls")).first()[0] == calls.count() + 100
