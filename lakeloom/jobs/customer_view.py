@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from math import prod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import or_zero
@@ -19,8 +19,8 @@ from lakeloom.jobs.common import (
 )
 from lakeloom.operators.frames import calendar
 from lakeloom.operators.joins import salted_left_join, splittable_join
-from lakeloom.operators.profiling import Source, openings_per_day, partition_openings
-from lakeloom.operators.readiness import APPROVED, BLOCKED
+from lakeloom.operators.profiling import Source
+from lakeloom.operators.readiness import APPROVED, landing_verdicts
 from lakeloom.plans.job import LoadJob, LoadWindow
 from lakeloom.plans.loader import create_target, preview_load, run_load
 from lakeloom.sources.catalog import read_table, table_exists
@@ -37,6 +37,14 @@ _PARTNERS = {
     "clickstream": ("click", "cliente_id", ("pagina_acessada",)),
 }
 
+# The day that a row of each source in the template is for. Billing is monthly, so it takes the order's.
+_DAY_BY_ALIAS = {
+    "p": "p.anomesdia",
+    "f": "p.anomesdia",
+    "l": "replace(l.data, '-', '')",
+    "c": "concat(c.year, c.month, c.day)",
+}
+
 
 def customer_view_job(database: Database, window: LoadWindow, extra_filter: str = "") -> LoadJob:
     """The load job of the view, with any further `AND` conditions on its sources."""
@@ -104,13 +112,14 @@ def customer_view_gated_load(
     database = open_database(spark, database)
     database.expose(spark, input_dir, *SOURCES)
     wait = f"INTERVAL {24 + start_hour} HOURS"
-    seen_in_time = (
-        "AND greatest(p.ingested_at, f.ingested_at, l.ingested_at, c.ingested_at)"
-        f" < CAST('{{data}}' AS TIMESTAMP_NTZ) + {wait}"
+    # Each cut-off is made from the row's own day, so that late rows are dropped at their scan.
+    seen_in_time = "".join(
+        f"AND {alias}.ingested_at < CAST(try_to_date({day}, 'yyyyMMdd') AS TIMESTAMP_NTZ) + {wait}\n"
+        for alias, day in _DAY_BY_ALIAS.items()
     )
     job = customer_view_job(database, backfill(days), seen_in_time)
     run_start = F.col("period").cast("timestamp_ntz") + F.expr(wait)
-    verdicts = materialise(_gate(raw_sources(spark, input_dir, SOURCES), days, run_start))
+    verdicts = materialise(landing_verdicts(raw_sources(spark, input_dir, SOURCES), days, run_start))
     verdicts.write.mode("append").json(job.target.path("audits"))
 
     approved = verdicts.where(F.col("status") == APPROVED).select("period")
@@ -122,38 +131,23 @@ def customer_view_gated_load(
     )
 
 
-def _gate(sources: list[Source], days: DateRange, run_start: Column) -> DataFrame:
-    """One verdict per day, with its check of each source."""
-    is_ready = F.coalesce(F.col("opened_at") < run_start, F.lit(False))
-    check = F.struct("table_name", "key_text", "opened_at", is_ready.alias("is_ready"))
-    missing = F.filter("checks", lambda each: ~each.is_ready)["table_name"]
-    return (
-        openings_per_day(partition_openings(sources, days), sources, days)
-        .groupBy("period")
-        .agg(F.sort_array(F.collect_list(check)).alias("checks"))
-        .withColumns(
-            {
-                "anomesdia": F.date_format("period", DAILY.key_pattern),
-                "run_start": run_start,
-                "status": F.when(F.size(missing) == 0, APPROVED).otherwise(BLOCKED),
-                "missing_sources": F.array_join(missing, ","),
-            }
-        )
-    )
-
-
 def customer_view_outer(
-    spark: SparkSession, input_dir: str, days: DateRange = SOURCE_DAYS
+    spark: SparkSession, input_dir: str, days: DateRange = SOURCE_DAYS, rows_per_task: int = 100_000
 ) -> DataFrame:
-    """The view with every order kept, and flags for which of its three partners were found."""
+    """The view with every order kept, and flags for which of its three partners were found.
+
+    A customer or order with more than `rows_per_task` partners on a day is spread over several tasks.
+    """
     orders, *partners = raw_sources(spark, input_dir, SOURCES)
     view = _with_partner_keys(orders, days)
     contributed, flags = [], []
+    # Where a row is stored tells it apart even from its exact copies.
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
     for source in partners:
         kind, join_column, columns = _PARTNERS[source.name]
         keys = [join_column, *source.layout.keys]
-        rows = source.within(days).select(*keys, *columns).dropna(subset=[join_column])
-        view = salted_left_join(view, rows, keys, matched=f"has_{kind}")
+        rows = source.within(days).select(*keys, *columns, place).dropna(subset=[join_column])
+        view = salted_left_join(view, rows, keys, f"has_{kind}", "place", rows_per_task)
         contributed += columns
         flags.append(f"has_{kind}")
     return view.select("pedido_id", "cliente_id", "valor_total", *contributed, "anomesdia", *flags)

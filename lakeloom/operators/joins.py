@@ -1,19 +1,19 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import all_of, quote_name
+from lakeloom.operators.frames import literal_rows
 
 _KEY_HASH = "_key_hash"
+_KEY_TEXT = "_key_text"
 _SHARDS = "_shards"
 _SHARD = "_shard"
 
-# Bounds the broadcast list. Any further key has under 1/10,000 of the rows and is joined unsplit.
-_MOST_SPLIT_KEYS = 10_000
-
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -49,33 +49,42 @@ def salted_left_join(
     right: DataFrame,
     keys: Sequence[str],
     matched: str,
+    salt: str,
     rows_per_shard: int = 100_000,
+    heavy_share: float = 0.0001,
 ) -> DataFrame:
     """A left join whose right side may be skewed, with a `matched` flag on every row.
 
     Spark cannot split the right side of a left join, as each piece would pad the left rows it
-    does not match. Here the right rows of a heavy key are dealt to shards by their content and the
-    left rows go to every shard; the key is known to have partners, so its padding is discarded.
+    does not match. Here the right rows of a heavy key are dealt to shards and the left rows go to
+    every shard; the key is known to have partners, so its padding is discarded.
+
+    `salt` is a column of the right side that tells its rows apart, and is not returned. A key is heavy
+    if it has more than `rows_per_shard` rows and `heavy_share` of all, so at most `1 / heavy_share` are.
     """
-    heavy = F.broadcast(
-        right.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias(_SHARDS))
-        .where(F.col(_SHARDS) > 1)
-        .orderBy(F.desc(_SHARDS), *keys)
-        .limit(_MOST_SPLIT_KEYS)
-    )
+    key_text = F.to_json(F.struct(*map(quote_name, keys)))
+    heavy = _shards_by_key(right, key_text, rows_per_shard, heavy_share)
+    right = right.withColumn(matched, F.lit(True))
+    if not heavy:
+        return splittable_join(left, right.drop(salt), keys, "left").fillna(False, [matched])
+
+    listed = F.broadcast(literal_rows(right.sparkSession, heavy.items(), f"{_KEY_TEXT} string, {_SHARDS} long"))
+    left, right = (side.join(listed, key_text == F.col(_KEY_TEXT), "left") for side in (left, right))
     shards = F.coalesce(_SHARDS, F.lit(1))
-    dealt = right.join(heavy, list(keys), "left").select(
-        *right.columns,
-        F.pmod(F.xxhash64(*right.columns), shards).alias(_SHARD),
-        F.lit(True).alias(matched),
-    )
-    copied = left.join(heavy, list(keys), "left").withColumn(
-        _SHARD, F.explode(F.sequence(F.lit(0), shards - 1))
-    )
+    dealt = right.withColumn(_SHARD, F.pmod(F.xxhash64(salt), shards)).drop(salt, _KEY_TEXT, _SHARDS)
+    copied = left.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
     return (
         splittable_join(copied, dealt, [*keys, _SHARD], "left")
-        .withColumn(matched, F.col(matched).isNotNull())
+        .fillna(False, [matched])
         .where(F.col(matched) | F.col(_SHARDS).isNull())
-        .drop(_SHARD, _SHARDS)
+        .drop(_SHARD, _SHARDS, _KEY_TEXT)
     )
+
+
+def _shards_by_key(rows: DataFrame, key: Column, rows_per_shard: int, share: float) -> dict[str, int]:
+    """The heavy keys, from one pass through a sketch whose counts are off by less than half the share."""
+    most = math.ceil(1 / share)
+    sketch = F.expr(f"approx_top_k(key, {most}, {8 * most})")
+    total, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    least = max(rows_per_shard, share * total)
+    return {text: math.ceil(count / rows_per_shard) for text, count in frequent or [] if count > least}

@@ -1,13 +1,16 @@
 """The readiness gate: a job may run only if every upstream partition that it needs is registered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.common import any_of, first_case, or_zero
-from lakeloom.functions.dates import steps_back
+from lakeloom.functions.dates import DateRange, steps_back
 from lakeloom.functions.layouts import DATED_LAYOUTS
 from lakeloom.operators.joins import splittable_join
 from lakeloom.operators.lineage import current_sources
+from lakeloom.operators.profiling import Source, openings_per_day, partition_openings
 from lakeloom.operators.registry import key_names
 from lakeloom.sources.scratch import materialise
 
@@ -75,6 +78,29 @@ def verdicts(jobs: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def landing_verdicts(sources: Sequence[Source], days: DateRange, run_start: Column) -> DataFrame:
+    """The gate in hindsight: whether each day's source partitions had rows when its run started.
+
+    `run_start` is an expression on the day, `period`. Every verdict comes with its `checks`.
+    """
+    is_ready = F.coalesce(F.col("opened_at") < run_start, F.lit(False))
+    check = F.struct("table_name", "key_text", "opened_at", is_ready.alias("is_ready"))
+    missing = F.filter("checks", lambda each: ~each.is_ready)["table_name"]
+    return (
+        openings_per_day(partition_openings(sources, days), sources, days)
+        .groupBy("period")
+        .agg(F.sort_array(F.collect_list(check)).alias("checks"))
+        .withColumns(
+            {
+                "anomesdia": F.date_format("period", "yyyyMMdd"),
+                "run_start": run_start,
+                "status": F.when(F.size(missing) == 0, APPROVED).otherwise(BLOCKED),
+                "missing_sources": F.array_join(missing, ","),
+            }
+        )
+    )
+
+
 def audit(jobs: DataFrame, checks: DataFrame, folder: str) -> DataFrame:
     """Append the verdicts and their checks to a JSON audit, and return those same verdicts.
 

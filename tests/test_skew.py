@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeloom.jobs.customer_view import customer_view
+from lakeloom.jobs.customer_view import customer_view, customer_view_outer
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.joins import salted_left_join, splittable_join
 from lakeloom.operators.ordered import with_preceding
@@ -61,17 +61,32 @@ def test_a_salted_left_join_equals_a_plain_one(spark):
     partners = [("hot", n) for n in range(50)] + [("copies", None)] * 9 + [("cold", 1)]
     right = literal_rows(spark, partners + [(None, n) for n in range(9)], "k string, v int")
     plain = left.join(right.withColumn("found", F.lit(True)), "k", "left").fillna(False)
-    assert bag(salted_left_join(left, right, ["k"], "found", rows_per_shard=2)) == bag(plain)
+    salted = right.withColumn("salt", F.col("v"))
+    assert bag(salted_left_join(left, salted, ["k"], "found", "salt", rows_per_shard=2)) == bag(plain)
 
 
 def test_a_salted_left_join_spreads_the_hot_key_over_tasks(spark):
-    left = spark.range(3).toDF("k")
+    left, right = spark.range(3).toDF("k"), one_third_hot(spark)
     with settings(spark, AS_IF_LARGE):
-        joined = salted_left_join(left, one_third_hot(spark), ["k"], "found", rows_per_shard=200)
+        joined = salted_left_join(left, right, ["k"], "found", "v", rows_per_shard=200)
         per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
         assert max(row["count"] for row in per_task.collect()) < 20_000 / 4
 
 
+def test_the_outer_view_spreads_a_customer_who_views_one_page(spark, tmp_path):
+    landed = datetime(2024, 3, 1)
+    inputs = write_inputs(
+        tmp_path,
+        pedidos=[("o", "hot", 1.0, 1, "20240229", landed)],
+        clickstream=[("e", "hot", "/home", 1, "2024", "02", "29", landed)] * 20_000,
+    )
+    with settings(spark, AS_IF_LARGE):
+        view = customer_view_outer(spark, inputs, rows_per_task=100)
+        assert physical_plan(view).count("FileScan") == 4
+        per_task = [row["count"] for row in view.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 20_000 / 4
+
+
 def test_running_totals_carry_across_blocks(spark):
     rng = random.Random(1)
     made = [(rng.choice("abbbbbbcd"), n, rng.choice([None, -1, 2, n])) for n in range(400)]
