@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import splittable_join
-from lakeloom.sources.scratch import GrowingTable, materialise, materialise_counting
+from lakeloom.sources.scratch import GrowingTable, keeps_only_result, materialise, materialise_counting
 
-# However small the graph, this many walks are cheap enough to keep.
-_AFFORDABLE_WALKS = 10_000_000
+# The default for how many walks a search may store, or four for each edge if that is more, in order to
+# take longer strides. It trades storage against the number of Spark jobs and never changes a result.
+WALK_BUDGET = 10_000_000
 
 
 class _Stride:
     """All (src, dst, hops) walks of up to `length` edges, so that a search can take them at once."""
 
-    def __init__(self, edges: DataFrame) -> None:
+    def __init__(self, edges: DataFrame, budget: int) -> None:
         self.length = 1
         self.walks, edge_count = materialise_counting(edges.withColumn("hops", F.lit(1)))
-        self._budget = max(_AFFORDABLE_WALKS, 4 * edge_count)
+        self._budget = max(budget, 4 * edge_count)
 
     def take(self, frontier: DataFrame, labels: Sequence[str] = ()) -> GroupedData:
         """The walks from each `node` of the frontier, grouped by its labels and where they end."""
@@ -74,14 +75,14 @@ def all_distances(edges: DataFrame) -> DataFrame:
     return paths.rows()
 
 
-def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def distances_from(seeds: DataFrame, edges: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """Each `node` that the seeds reach over one or more edges, with the least number of `hops`.
 
     Seeds are searched from together, except that any other columns of theirs are carried along and
     keep searches apart. A seed itself appears only if an edge leads back to it.
     """
     labels = [name for name in seeds.columns if name != "node"]
-    stride, visited = _Stride(edges), GrowingTable(seeds.sparkSession)
+    stride, visited = _Stride(edges, walk_budget), GrowingTable(seeds.sparkSession)
     frontier, frontier_size, depth = seeds, None, 0
     while frontier_size != 0:
         stride.adapt(depth)
@@ -94,13 +95,14 @@ def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     return visited.rows()
 
 
-def longest_walks(edges: DataFrame) -> DataFrame:
+@keeps_only_result
+def longest_walks(edges: DataFrame, walk_budget: int = WALK_BUDGET) -> DataFrame:
     """(node, length) of the longest walk from each `src`; null where it can reach a cycle.
 
     The frontier is the nodes that begin a walk as long as the depth reached. It shrinks with every
     step until it is empty, or holds only nodes whose walks never end.
     """
-    stride, steps = _Stride(reverse(edges)), GrowingTable(edges.sparkSession)
+    stride, steps = _Stride(reverse(edges), walk_budget), GrowingTable(edges.sparkSession)
     frontier = stride.walks.select(F.col("src").alias("node")).distinct()
     size_before, depth = None, 0
     while True:
@@ -114,6 +116,7 @@ def longest_walks(edges: DataFrame) -> DataFrame:
     return steps.rows().groupBy("node").agg(F.nullif(F.max("length"), F.lit(depth)).alias("length"))
 
 
+@keeps_only_result
 def cyclic_groups(edges: DataFrame) -> DataFrame:
     """(node, group, size) for strongly connected groups of two or more, named by their least node.
 

@@ -59,7 +59,7 @@ def test_all_distances(spark, edges):
     assert bag(graph.all_distances(frame_of(spark, edges))) == bag(expected)
 
 
-def assert_searches_are_exact(spark, edges):
+def assert_searches_are_exact(spark, edges, walk_budget=graph.WALK_BUDGET):
     reach = reach_of(edges)
 
     @cache
@@ -71,8 +71,8 @@ def assert_searches_are_exact(spark, edges):
     frame, origins = frame_of(spark, edges), sorted(reach)[::3]
     seeds = literal_rows(spark, zip(origins, origins), "origin string, node string")
     nearest = [(a, b, hops) for a in origins for b, hops in reach[a].items()]
-    assert bag(graph.distances_from(seeds, frame)) == bag(nearest)
-    assert bag(graph.longest_walks(frame)) == bag({(src, longest(src)) for src, _ in edges})
+    assert bag(graph.distances_from(seeds, frame, walk_budget)) == bag(nearest)
+    assert bag(graph.longest_walks(frame, walk_budget)) == bag({(src, longest(src)) for src, _ in edges})
 
 
 def test_shortest_and_longest_walks(spark, edges):
@@ -95,10 +95,9 @@ def test_a_long_ring_is_crossed_whole(spark):
     assert bag(graph.cyclic_groups(frame)) == bag((name, "n000", 150) for name in names)
 
 
-@pytest.mark.parametrize(("affordable_walks", "length"), [(10_000, 70), (0, 11)])
-def test_deep_searches_are_exact_with_or_without_longer_strides(spark, monkeypatch, affordable_walks, length):
-    monkeypatch.setattr(graph, "_AFFORDABLE_WALKS", affordable_walks)
+@pytest.mark.parametrize(("walk_budget", "length"), [(10_000, 70), (0, 11)])
+def test_deep_searches_are_exact_with_or_without_longer_strides(spark, walk_budget, length):
     names = [f"n{number}" for number in range(length)]
     hub = {edge for n in range(30) for edge in ((f"in{n}", "hub"), ("hub", f"out{n}"))}
     edges = chain(names) | hub | ring("abc") | {("c", "n3"), ("n0", "n2"), (names[-4], names[-1])}
-    assert_searches_are_exact(spark, edges)
+    assert_searches_are_exact(spark, edges, walk_budget)
