@@ -4,16 +4,16 @@ Everything that can be decided from metadata is decided for all jobs at once, by
 that pass are launched, a few at a time, because each is a SQL statement of its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, LakeloomError, summarise_error
-from lakeloom.functions.common import first_case, or_empty, or_zero
+from lakeloom.errors import SPARK_ERRORS, LakeloomError, error_text
+from lakeloom.functions.common import first_case, or_empty, or_no_items, or_zero
 from lakeloom.functions.templates import unknown_variables
 from lakeloom.operators import definitions, graph, readiness, windows
 from lakeloom.operators.frames import literal_rows
@@ -21,7 +21,7 @@ from lakeloom.plans.job import OPTIONAL_ARGUMENTS, REQUIRED_ARGUMENTS, LoadJob
 from lakeloom.plans.journal import Outcome
 from lakeloom.plans.loader import run_load
 from lakeloom.session import sibling_session
-from lakeloom.sources.scratch import materialise
+from lakeloom.sources.scratch import GrowingTable, materialise
 
 # The tables that `admit_jobs` takes, in order.
 INPUT_TABLES = ("job_configs", "store_objects", "run_records", "catalog_tables", "catalog_partitions")
@@ -31,7 +31,7 @@ INVALID = "Invalid"
 IDLE = "Nothing To Load"
 
 _OUTCOME_SCHEMA = """
-    job_id bigint, outcome string, error string, partitions_loaded bigint,
+    job_id bigint, table string, outcome string, error string, stored array<string>,
     partitions_failed bigint"""
 
 # How many targets' definitions are fetched ahead of the loads that are running.
@@ -50,12 +50,15 @@ def admit_jobs(
     """The normalised jobs with their SQL resolved into `inline_sql`, an `admission` and a `reason`.
 
     A job is `READY` if its definition and template are sound, its window is not empty, and the
-    readiness gate, whose audit is saved, approves it.
+    readiness gate, whose audit is saved, approves it. One that the gate blocks lists the (source_table,
+    expected_partition) pairs that it `awaits`.
     """
     jobs = definitions.with_problems(definitions.normalise_jobs(job_configs))
     jobs = materialise(definitions.with_sql(jobs, store_objects))
     periods = windows.periods(windows.effective(jobs.where("is_valid"), F.lit(as_of)))
-    checks = readiness.check_recorded_sources(periods, runs, tables, registrations)
+    checks = materialise(readiness.check_recorded_sources(periods, runs, tables, registrations))
+    lacking = F.collect_set(F.struct("source_table", "expected_partition")).alias("awaits")
+    awaited = checks.where("NOT exists_in_catalog").groupBy("job_id").agg(lacking)
     due = periods.select("job_id", "target_table").distinct()
     verdicts = readiness.audit(due, checks, audit_folder).drop("target_table")
     scanned = definitions.scan_for_tables(jobs.select("job_id", "sql_text"), "sql_text")
@@ -75,51 +78,74 @@ def admit_jobs(
         "reason": first_case((when, reason) for when, _, reason in refusals),
         "inline_sql": F.col("sql_text"),
         "sources": definitions.qualified_tables(),
+        "awaits": or_no_items("awaits"),
     }
     return materialise(
         jobs.join(scanned, "job_id", "left")
         .join(verdicts, "job_id", "left")
+        .join(awaited, "job_id", "left")
         .withColumns(decision)
-        .select(*job_configs.columns, "target_table", "sources", "admission", "reason")
+        .select(*job_configs.columns, "target_table", "sources", "awaits", "admission", "reason")
     )
 
 
 def run_admitted(admitted: DataFrame, root: str, as_of: date, parallelism: int = 8) -> DataFrame:
-    """Load the ready jobs into workspaces below `root`, and return how every job ended.
+    """Load the jobs into workspaces below `root`, and return how every job ended.
 
     Jobs run in waves, each after the jobs whose tables it reads; those on or behind a cycle come
-    last, one at a time. Jobs that share a target never overlap, and no failure stops another job.
+    last, one at a time. Each wave is gated on what the earlier ones did: a job runs if they have
+    stored all that it awaits, and not if the load of a table that it reads has failed. Jobs that
+    share a target never overlap.
     """
     spark = admitted.sparkSession
-    outcomes = []
+    candidates = materialise(_with_waves(admitted.where(F.col("admission").isin(READY, Outcome.BLOCKED.value))))
+    ended = GrowingTable(spark)
+    ended.add(literal_rows(spark, [], _OUTCOME_SCHEMA))
     with ThreadPoolExecutor(parallelism) as pool:
-        for targets in _independent_targets(admitted.where(F.col("admission") == READY)):
-            for ended in pool.map(lambda jobs: _run_target(spark, jobs, root, as_of), targets):
-                outcomes += ended
-    return admitted.join(literal_rows(spark, outcomes, _OUTCOME_SCHEMA), "job_id", "left").select(
+        for cyclic, wave in sorted(candidates.select("cyclic", "wave").distinct().collect()):
+            due = candidates.where((F.col("cyclic") == cyclic) & (F.col("wave") == wave))
+            due = materialise(_with_obstacle(due, ended.rows()))
+            ended.add(
+                due.dropna(subset="error")
+                .withColumns({"table": F.col("target_table"), "outcome": F.lit(Outcome.BLOCKED.value)})
+                .to(ended.rows().schema)
+            )
+            clear = due.where(F.isnull("error")).orderBy("target_table", "job_id").toLocalIterator()
+            per_target = (list(jobs) for _, jobs in groupby(clear, lambda job: job.target_table))
+            for targets in batched(per_target, _TARGETS_IN_HAND):
+                results = (map if cyclic else pool.map)(lambda jobs: _run_target(spark, jobs, root, as_of), targets)
+                ended.add(literal_rows(spark, chain.from_iterable(results), _OUTCOME_SCHEMA))
+    return admitted.join(ended.rows(), "job_id", "left").select(
         "job_id",
         "target_table",
         F.coalesce("outcome", "admission").alias("status"),
-        F.coalesce("error", "reason").alias("reason"),
-        or_zero("partitions_loaded").alias("partitions_loaded"),
+        F.when(F.isnull("outcome"), F.col("reason")).otherwise(F.col("error")).alias("reason"),
+        or_zero(F.array_size("stored")).cast("bigint").alias("partitions_loaded"),
         or_zero("partitions_failed").alias("partitions_failed"),
     )
 
 
-def _independent_targets(ready: DataFrame) -> Iterator[Sequence[list[Row]]]:
-    """Batches of targets, each with its jobs, that may be loaded at the same time."""
-    targets = ready.select(F.col("target_table").alias("dst"))
-    reads = ready.select(F.col("target_table").alias("src"), F.explode("sources").alias("dst"))
-    edges = reads.where(F.col("src") != F.col("dst")).join(targets, "dst", "left_semi").distinct()
-    waves = graph.longest_walks(edges).select(
-        F.col("node").alias("target_table"), F.isnull("length").alias("cyclic"), "length"
+def _with_waves(jobs: DataFrame) -> DataFrame:
+    """Add whether a job is `cyclic`, that is on or behind a cycle, and else the number of its `wave`."""
+    needed = F.explode(F.concat(or_no_items("sources"), "awaits.source_table")).alias("dst")
+    reads = jobs.select(F.col("target_table").alias("src"), needed).where("src <> dst")
+    edges = reads.join(jobs.select(F.col("target_table").alias("dst")), "dst", "left_semi").distinct()
+    waves = graph.longest_walks(edges).selectExpr("node AS target_table", "length IS NULL AS cyclic", "length AS wave")
+    return jobs.join(waves, "target_table", "left").fillna({"cyclic": False, "wave": 0})
+
+
+def _with_obstacle(jobs: DataFrame, ended: DataFrame) -> DataFrame:
+    """Add as `error` why a job cannot run after those that have ended, or null if it can."""
+    stored = ended.select(F.col("table").alias("source_table"), F.explode("stored").alias("expected_partition"))
+    missing = jobs.select("job_id", F.inline("awaits")).join(stored, stored.columns, "left_anti")
+    failed = ended.where(F.col("outcome").isin(Outcome.FAILED.value, Outcome.PARTIAL.value))
+    broken = jobs.select("job_id", F.explode("sources").alias("table")).join(failed, "table", "left_semi")
+    obstacles = (
+        missing.groupBy("job_id")
+        .agg(F.format_string("%d upstream partitions are missing", F.count("*")).alias("error"))
+        .union(broken.select("job_id", F.format_string("The load of %s has failed", "table")))
     )
-    ordered = ready.join(waves, "target_table", "left").orderBy(
-        "cyclic", "length", "target_table", "job_id"
-    )
-    for (cyclic, _), wave in groupby(ordered.toLocalIterator(), lambda job: (job.cyclic, job.length)):
-        per_target = (list(jobs) for _, jobs in groupby(wave, lambda job: job.target_table))
-        yield from batched(per_target, 1 if cyclic else _TARGETS_IN_HAND)
+    return jobs.join(obstacles.groupBy("job_id").agg(F.max("error").alias("error")), "job_id", "left")
 
 
 def _run_target(spark: SparkSession, jobs: Sequence[Row], root: str, as_of: date) -> list[tuple]:
@@ -128,10 +154,13 @@ def _run_target(spark: SparkSession, jobs: Sequence[Row], root: str, as_of: date
         fields = definition.asDict() | {"root": root}
         arguments = {name: fields.get(name) for name in (*REQUIRED_ARGUMENTS, *OPTIONAL_ARGUMENTS)}
         try:
-            run = run_load(session, LoadJob.from_arguments(arguments), as_of)
+            job = LoadJob.from_arguments(arguments)
+            run = run_load(session, job, as_of)
             error = run.failures[0].error_message if run.failures else None
-            ended = (run.outcome.value, error, len(run.loaded), len(run.failures))
+            values = (zip(job.layout.keys, line.partition_value.split("/")) for line in run.loaded)
+            specs = ["/".join(map("=".join, pairs)) for pairs in values]
+            ended = (run.outcome.value, error, specs, len(run.failures))
         except (LakeloomError, *SPARK_ERRORS) as failure:
-            ended = (Outcome.FAILED.value, summarise_error(failure), 0, 0)
-        outcomes.append((definition.job_id, *ended))
+            ended = (Outcome.FAILED.value, error_text(failure), [], 0)
+        outcomes.append((definition.job_id, definition.target_table, *ended))
     return outcomes

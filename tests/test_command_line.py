@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeloom import Declaration, provision_tables
 from lakeloom.cli import main
 from lakeloom.jobs.common import template_path
 from lakeloom.jobs.expected import expected_sql
@@ -75,6 +76,10 @@ def test_configured_jobs_run_in_lineage_order_or_say_why_not(spark, tmp_path, co
         "circle_a": ({"inline_sql": "SELECT * FROM circle_b"}, "Failed"),
         "circle_b": ({"inline_sql": "SELECT * FROM circle_a"}, "Failed"),
         "early": ({"inline_sql": constant}, "Blocked"),
+        "first": ({"inline_sql": constant}, "Success"),
+        "follower": ({"inline_sql": "SELECT * FROM first"}, "Success"),
+        "faulty": ({"inline_sql": "SELECT 1 AS n, 'another day' AS data"}, "Finished With Errors"),
+        "hopeful": ({"inline_sql": "SELECT * FROM faulty"}, "Blocked"),
         "idle": ({"inline_sql": constant, "dt_ini": "202402", "dt_fim": "202401"}, "Nothing To Load"),
         "lost": ({"path_sql_origem": "sql/lost"}, "Invalid"),
         "unbalanced": ({"inline_sql": "SELECT (1"}, "Invalid"),
@@ -90,8 +95,12 @@ def test_configured_jobs_run_in_lineage_order_or_say_why_not(spark, tmp_path, co
             for number, (name, (fields, _)) in enumerate(jobs.items())
         ],
         store_objects=[("sql/base.sql", 1, then, constant.encode())],
-        run_records=[(1, "e", f"{database.name}.early", "data", None, then, then, [("db.gone", None, 0)])],
+        run_records=[
+            (number, "e", f"{database.name}.{name}", "data", None, then, then, [(source, None, 0)])
+            for number, (name, source) in enumerate({"early": "db.gone", "follower": f"{database.name}.first"}.items())
+        ],
     )
+    provision_tables(spark, [Declaration(database.workspace("faulty"), {"n": "int"}, {"data": "string"})])
     assert command("run-configured", inputs=inputs, root=database.root, as_of="2024-03-01") == 1
     outcomes = spark.read.json(f"{database.root}/configured_runs/2024-03-01/outcomes")
     expected = [(f"{database.name}.{name}", status) for name, (_, status) in jobs.items()]
