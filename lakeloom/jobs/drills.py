@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SPARK_ERRORS, LakeloomError, summarise_error
+from lakeloom.errors import SPARK_ERRORS, LakeloomError, error_text
 from lakeloom.functions.common import all_of, or_zero
 from lakeloom.functions.dates import DateRange
 from lakeloom.functions.specs import decode_value
@@ -24,7 +24,6 @@ from lakeloom.jobs.common import (
     RUN_DATE,
     SOURCE_DAYS,
     backfill,
-    raw_sources,
     replay_load,
     store_partitioned,
     template_text,
@@ -40,9 +39,9 @@ from lakeloom.plans.provision import Declaration
 from lakeloom.plans.statements import RESULT_SCHEMA, run_statements
 from lakeloom.sources.catalog import describe_table, list_partitions, read_table, table_exists
 from lakeloom.sources.history import workspace_records
-from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
+from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input, stored_columns
 from lakeloom.sources.scratch import materialise
-from lakeloom.sources.workspace import Workspace, open_database
+from lakeloom.sources.workspace import Database, Workspace, open_database
 
 log = logging.getLogger(__name__)
 
@@ -53,22 +52,23 @@ def must_be_refused(fault: str) -> Iterator[None]:
     try:
         yield
     except (LakeloomError, *SPARK_ERRORS) as error:
-        log.warning("Refused %s: %s", fault, summarise_error(error))
+        log.warning("Refused %s: %s", fault, error_text(error))
     else:
         raise LakeloomError(f"The drill failed: {fault} was accepted")
 
 
 def provision_tables(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Provision the customer view's sources around a bad and a repeated declaration.
+    """Provision the customer view's sources, as their files have them, around a bad and a repeated declaration.
 
     Returns the columns of every table that then exists, as the catalog describes them.
     """
     database = open_database(spark)
     declarations = []
-    for source in raw_sources(spark, input_dir, SOURCES):
-        columns = dict(source.rows.drop("ingested_at").dtypes)
-        keys = {key: columns.pop(key) for key in source.layout.keys}
-        declarations.append(Declaration(database.workspace(source.name), columns, keys))
+    for source in SOURCES:
+        columns = stored_columns(spark, input_dir, source)
+        del columns["ingested_at"]
+        keys = {key: columns.pop(key) for key in SOURCE_LAYOUTS[source].keys}
+        declarations.append(Declaration(database.workspace(source), columns, keys))
     broken = Declaration(database.workspace("broken"), {"id": "no_such_type"}, {"data": "string"})
     declarations.insert(2, broken)
     redeclared = replace(declarations[0], columns={"something_else": "int"})
@@ -111,7 +111,7 @@ def failed_load_records(spark: SparkSession, input_dir: str) -> DataFrame:
         try:
             run_load(spark, job, RUN_DATE)
         except (LakeloomError, *SPARK_ERRORS) as error:
-            log.warning("Load %s ended in an error: %s", scenario, summarise_error(error))
+            log.warning("Load %s ended in an error: %s", scenario, error_text(error))
         exists = table_exists(spark, target.table)
         rows = read_table(spark, target.table).count() if exists else 0
         outcomes.append((target.table, scenario, exists, rows))
@@ -215,11 +215,10 @@ def overwrite_partition(spark: SparkSession, input_dir: str) -> DataFrame:
     for _ in range(2):
         overwrite("20240229", orders.where(F.col("qtd_itens") > 1))
     overwrite("20240228", orders.where(F.lit(False)))
-    doomed = orders.where(F.col("anomesdia") == "20240227")
-    failure = F.raise_error(F.lit("This failure is part of the drill")).cast("boolean")
-    if not doomed.isEmpty():
-        with must_be_refused("a query that fails while it runs"):
-            overwrite("20240227", doomed.where(failure))
+    failure = F.raise_error(F.lit("This failure is part of the drill")).cast("string")
+    doomed = spark.range(1).select(failure.alias("pedido_id"), F.lit("20240227").alias("anomesdia"))
+    with must_be_refused("a query that fails while it runs"):
+        overwrite("20240227", union_all([orders, doomed]))
     return read_table(spark, target.table)
 
 
@@ -254,9 +253,9 @@ def purge_partitions(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def run_sql_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+def run_sql_statements(spark: SparkSession, input_dir: str, database: Database | None = None) -> DataFrame:
     """Run three questions about the sources with two broken statements between them."""
-    database = open_database(spark)
+    database = open_database(spark, database)
     database.expose(spark, input_dir, *SOURCES)
     statements = (
         "SELECT DISTINCT cliente_id FROM pedidos",

@@ -6,10 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lakeloom.jobs import (
+    carriers,
     catalog_reports,
     customer_view,
     drills,
     lineage_reports,
+    load_operations,
     log_reports,
     partition_values,
     run_history,
@@ -23,7 +25,9 @@ from lakeloom.jobs import (
 _MODULES = (
     customer_view,
     sales,
+    carriers,
     source_tables,
+    load_operations,
     streams,
     scheduling,
     source_quality,

@@ -1,6 +1,6 @@
 """The table of approved sales and the summaries built on it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from lakeloom.plans.catch_up import catch_up
 from lakeloom.plans.chain import run_chain
 from lakeloom.plans.job import LoadJob, LoadWindow
 from lakeloom.plans.loader import run_load
+from lakeloom.plans.provision import Declaration, provision_tables
 from lakeloom.sources.catalog import read_table, table_exists
 from lakeloom.sources.scratch import materialise
 from lakeloom.sources.workspace import Database, open_database
@@ -123,3 +124,27 @@ def chained_loads(
     return read_table(spark, monthly.target.table).select(
         "anomes", "categoria_produto", "active_days", "sale_count", "total_amount"
     )
+
+
+def self_reading_load(
+    spark: SparkSession,
+    input_dir: str,
+    database: Database | None = None,
+    first_day: date = SOURCE_DAYS.first,
+    built_on: date = date(2024, 2, 27),
+    reloaded: DateRange = DateRange(date(2024, 2, 20), RUN_DATE),
+) -> DataFrame:
+    """Build each customer's running balance day by day, each day from the one stored before it.
+
+    The table is backfilled as it was `built_on` a date, and its last days are then reloaded from all rows.
+    """
+    database = open_database(spark, database)
+    target = database.workspace("balances")
+    columns = {"id_cliente": "bigint", "day_amount": "decimal(38,2)", "balance": "decimal(38,2)"}
+    provision_tables(spark, [Declaration(target, columns, {"anomesdia": "string"})])
+    job = LoadJob(target, DAILY, sql_path=template_path("running_balance"), window=backfill(reloaded))
+    earlier_days = DateRange(first_day, built_on - timedelta(days=1))
+    replay_load(spark, input_dir, job, [SOURCE], built_on, earlier_days)
+    database.expose(spark, input_dir, SOURCE)
+    run_load(spark, job, reloaded.last)
+    return read_table(spark, target.table)

@@ -12,8 +12,8 @@ from lakeloom.operators.frames import union_all
 from lakeloom.operators.runs import SUCCESS
 from lakeloom.operators.tables import store_report
 from lakeloom.plans.journal import recorded_run
-from lakeloom.sources import files
-from lakeloom.sources.inputs import SOURCE_LAYOUTS, input_path, read_input
+from lakeloom.sources.inputs import SOURCE_LAYOUTS, read_input
+from lakeloom.sources.scans import scanned_parts
 from lakeloom.sources.workspace import Database, open_database
 
 _DAILY_SOURCES = ("pedidos", "logistica", "clickstream", "vendas_raw")
@@ -45,9 +45,10 @@ def partition_row_counts(
     ]
     with recorded_run(spark, target, {"job_name": "partition row counts"}) as run:
         started = time.monotonic()
-        counts = store_report(union_all(profiling.row_counts(*each) for each in requests), target)
+        counting = union_all(profiling.row_counts(*each) for each in requests)
+        counts = store_report(counting, target)
         elapsed = round(time.monotonic() - started, 3)
-        read = sum(files.size(spark, input_path(input_dir, name)) for name in SOURCE_LAYOUTS)
+        read = sum(part.bytes for part in scanned_parts(counting))
         run.add_result("all", SUCCESS, elapsed_sec=elapsed, scanned_bytes=read)
     return counts.drop("period")
 

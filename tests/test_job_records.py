@@ -1,15 +1,28 @@
 """What jobs leave behind besides their result: quarantines, audits, reports and records."""
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lakeloom.jobs import customer_view, log_reports, run_history, sales, scheduling, source_quality
+from lakeloom.jobs import (
+    customer_view,
+    drills,
+    load_operations,
+    log_reports,
+    run_history,
+    sales,
+    scheduling,
+    source_quality,
+)
+from lakeloom.jobs.expected import expected_sql
+from lakeloom.plans import batches
 from lakeloom.sources.history import workspace_records
 from lakeloom.sources.inputs import read_input
 from lakeloom.sources.workspace import FOLDERS
 from tests.awkward_inputs import UNREADABLE_LOGS
-from tests.support import bag, partitions
+from tests.support import assert_matches_sql, bag, partitions, physical_plan, run_sql, write_inputs
 
 
 def test_the_customer_view_records_its_sources_and_definition(spark, database, sample_dir):
@@ -81,3 +94,86 @@ def test_saved_reports_show_every_partition_and_error(spark, database, awkward_d
     for run in reports:
         assert run.report in saved
         assert all(item in run.report for item in (run.global_status, *run.loaded_partitions, *run.errors))
+
+
+def test_late_rows_of_the_gated_load_are_dropped_at_their_scans(spark, monkeypatch, sample_dir):
+    plans = []
+    monkeypatch.setattr(batches, "overwrite_partitions", lambda rows, *_: plans.append(physical_plan(rows)))
+    customer_view.customer_view_gated_load(spark, sample_dir)
+    filtered = re.findall(r"Filter .*\(ingested_at#\d+ < .*\n.*FileScan parquet \S+\.([a-z]+)_", plans[0])
+    assert set(filtered) == {"pedidos", "logistica", "clickstream"}
+
+
+def test_the_audit_trail_has_each_days_sql_and_whole_error(spark, sample_dir):
+    trail = load_operations.load_audit_trail(spark, sample_dir)
+    assert_matches_sql(trail.drop("executed_sql", "error_message"), sample_dir, expected_sql("load_audit_trail"))
+    for day in trail.collect():
+        assert f"'{day.anomesdia}'" in day.executed_sql and "{" not in day.executed_sql
+        whole_error = f"amount out of range\noffending rows: {day.offending_rows}"
+        assert day.error_message is None if day.status == "Success" else whole_error in day.error_message
+
+
+def test_scan_costs_are_those_of_each_days_own_files(spark, sample_dir):
+    costs = load_operations.load_scan_costs(spark, sample_dir)
+    assert_matches_sql(costs.select("anomesdia", "row_count"), sample_dir, expected_sql("load_scan_costs"))
+    for day in costs.collect():
+        assert (day.load_scanned_bytes, day.count_scanned_bytes) == (day.source_bytes, day.target_bytes)
+        assert (day.row_count > 0) == (day.source_bytes > 0) == (day.target_bytes > 0)
+
+
+def test_counts_record_the_bytes_of_their_window_only(spark, tmp_path, database):
+    orders = spark.sql("SELECT 'o' AS pedido_id, explode(array('20240229', '20200101')) AS anomesdia")
+    orders.write.partitionBy("anomesdia").parquet(str(tmp_path / "in/pedidos.parquet"))
+    source_quality.partition_row_counts(spark, write_inputs(tmp_path / "in"), database)
+    [[line]] = workspace_records(spark, database.root).select(F.explode("results")).collect()
+    sources = ("pedidos.parquet/anomesdia=20240229", "faturamento*", "logistica*", "clickstream*", "vendas*")
+    size = sum(file.stat().st_size for name in sources for file in tmp_path.glob(f"in/{name}/*.parquet"))
+    assert (line.status, line.scanned_bytes) == ("Success", size) and line.elapsed_sec > 0
+
+
+def test_provisioning_declares_the_columns_that_the_files_have(spark, tmp_path, sample_dir):
+    wider = read_input(spark, sample_dir, "pedidos").withColumn("canal", F.lit(1.5))
+    wider.write.parquet(str(tmp_path / "pedidos.parquet"))
+    columns = drills.provision_tables(spark, write_inputs(tmp_path)).where("column_name = 'canal'")
+    assert bag(columns) == bag([("pedidos", 5, "canal", "double", False, 0)])
+
+
+def test_sql_that_is_missing_unreadable_or_about_unknown_tables_is_reported(spark, tmp_path, database):
+    jobs = [("sql/here", None), ("sql/lost", None), (None, "SELECT ("), (None, "SELECT * FROM gone")]
+    inputs = write_inputs(
+        tmp_path,
+        job_configs=[(number, "db", f"t{number}", *job) for number, job in enumerate(jobs)],
+        store_objects=[("sql/here.sql", 8, datetime(2024, 1, 1), b"SELECT 1")],
+    )
+    scheduling.resolve_job_sql(spark, inputs, database)
+    scheduling.upstream_snapshot(spark, inputs, database)
+    copies, missing, unresolved = (
+        spark.table(f"{database.name}.{name}") for name in ("job_sql", "jobs_without_sql", "unresolved_sources")
+    )
+    assert bag(copies.where("job_id = 0").select("target_table", "sql_text")) == bag([("db.t0", "SELECT 1")])
+    assert bag(missing.select("job_id", "path_sql_origem")) == bag([(1, "sql/lost")])
+    assert bag(unresolved.select("job_id", "problem")) == bag([(2, "unreadable_sql"), (3, "not_in_catalog")])
+
+
+def test_statements_are_stored_with_their_own_ids_and_times(spark, database, sample_dir):
+    drills.run_sql_statements(spark, sample_dir, database)
+    results = spark.table(f"{database.name}.statement_results").collect()
+    assert len({result.query_id for result in results}) == 5
+    assert all(result.elapsed_sec > 0 for result in results)
+
+
+def test_admission_agrees_with_validation_plan_and_gate(spark, sample_dir):
+    def by_job(name, column):
+        return dict(run_sql(sample_dir, f"SELECT job_id, {column} FROM ({expected_sql(name)})").fetchall())
+
+    is_valid, window_size = by_job("job_validation", "is_valid"), by_job("load_plan", "window_size")
+    verdict, is_unbounded = by_job("readiness_gate", "status"), by_job("parts/jobs", "is_unbounded")
+    decisions = scheduling.job_admission(spark, sample_dir).collect()
+    assert sorted(job.job_id for job in decisions) == sorted(is_valid)
+    for job in decisions:
+        assert is_valid[job.job_id] or job.admission == "Invalid"
+        assert (job.reason is None) == (job.admission == "Ready")
+        if job.job_id in verdict and job.admission != "Invalid":
+            assert (job.admission == "Nothing To Load") == (window_size[job.job_id] == 0)
+            if is_unbounded[job.job_id]:
+                assert (job.admission == "Blocked") == (verdict[job.job_id] == "BLOCKED")

@@ -14,7 +14,10 @@ from tests.support import assert_matches_sql, physical_plan
 TESTED_ELSEWHERE = {
     "approx_load_time_quantiles",
     "approx_partition_customers",
+    "job_admission",
     "lineage_drift",
+    "load_audit_trail",
+    "load_scan_costs",
     "load_time_model",
     "log_message_templates",
     "run_failure_model",
