@@ -19,11 +19,13 @@ def train_toxicity(
     max_bytes: int = 3 << 20,
     landmarks: int = 256,
     cost: float = 1.0,
+    toxic_share: float = 0.2,
 ) -> ToxicityModel:
     """Learn from the sentences or documents that `labels` (doc_id, toxic) marks with 0 or 1.
 
     The model is fitted on a repeatable sample of whole texts: of each label at most `max_texts` with
-    at most `max_bytes` in all. `cost` is the machine's penalty for a sentence inside its margin.
+    at most `max_bytes` in all. `cost` is the machine's penalty for an example inside its margin.
+    Scores are probabilities for a corpus of which `toxic_share` is toxic, whatever the sample's share.
 
     Other labels, null ones and those without a document are ignored; an id labelled both ways is
     toxic. Without examples of both kinds, the model calls nothing toxic.
@@ -41,7 +43,7 @@ def train_toxicity(
                 affordable.append([doc_id])
         chosen = F.broadcast(literal_rows(docs.sparkSession, affordable, "doc_id long"))
         sample = examples.join(chosen, "doc_id").toArrow().sort_by("doc_id")
-    return fit(sample["text"].combine_chunks(), np.asarray(sample["toxic"]) == 1, landmarks, cost)
+    return fit(sample["text"].combine_chunks(), np.asarray(sample["toxic"]) == 1, landmarks, cost, toxic_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

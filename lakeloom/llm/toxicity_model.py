@@ -27,7 +27,9 @@ _FITTED_WORDS = 30_000
 _DISGUISE_WEIGHT = 0.1
 _LONGEST_INSULT = 32
 # A word is evidence against its text as far as its margin is above this.
-_SUSPICIOUS_MARGIN = -0.25
+_SUSPICIOUS_MARGIN = -0.5
+# Texts much longer than this many words collect some suspicious ones by chance.
+_USUAL_WORDS = 300
 
 
 class Sentences(NamedTuple):
@@ -70,7 +72,7 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to their scores, which remembers the words that it has compared."""
-        evidence = self._examiner()
+        evidence = self.examiner()
 
         def score(texts: pa.Array) -> np.ndarray:
             found = evidence(texts)
@@ -78,8 +80,8 @@ class ToxicityModel:
 
         return score
 
-    def _examiner(self) -> Callable[[pa.Array], np.ndarray]:
-        """For each text: whether it has words, how many different insults, and in what share of sentences."""
+    def examiner(self) -> Callable[[pa.Array], np.ndarray]:
+        """For each text: whether it has words, its different insults, its toxic sentences per word, its length."""
         kernel, weights = LandmarkKernel(self.landmarks), np.array(self.weights, np.float32)
 
         def suspicion(words: pa.Array) -> pa.Array:
@@ -90,19 +92,20 @@ class ToxicityModel:
 
         def evidence(texts: pa.Array) -> np.ndarray:
             words, bounds, text_bounds = Sentences.of(texts)
-            levels, sizes = memo(words).to_numpy(), np.diff(text_bounds)
+            levels, sizes = memo(words).to_numpy(), np.diff(bounds[text_bounds])
             flagged = np.bincount(owners(text_bounds), np.maximum.reduceat(levels, bounds[:-1]), len(texts))
             hits = np.flatnonzero(levels)
             hit_texts = np.searchsorted(bounds[text_bounds], hits, side="right") - 1
             spellings = letters_of(words.take(hits)).dictionary_encode().indices.to_numpy()
             _, firsts = np.unique(hit_texts << 32 | spellings, return_index=True)
             different = np.bincount(hit_texts[firsts], levels[hits[firsts]], len(texts))
-            return np.column_stack([sizes > 0, np.log1p(different), np.sqrt(flagged / np.maximum(sizes, 1))])
+            density = np.sqrt(_LONGEST_SENTENCE * flagged / np.maximum(sizes, 1))
+            return np.column_stack([sizes > 0, np.log1p(different), density, np.log1p(sizes / _USUAL_WORDS)])
 
         return evidence
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float, toxic_share: float) -> ToxicityModel:
     """Train on labelled texts. Without words in texts of both kinds, the model calls nothing toxic."""
     # Scores are calibrated against clean texts that the machine has not seen, as it errs only on those.
     unseen = ~toxic & (np.cumsum(~toxic) % 3 == 0)
@@ -110,13 +113,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> Toxi
     if not model.landmarks:
         return model
     probes = toxic | unseen | (not unseen.any())
-    calibration = _fit_logistic(model._examiner()(texts.filter(probes)), toxic[probes])
+    calibration = _fit_logistic(model.examiner()(texts.filter(probes)), toxic[probes])
+    calibration[0] += np.log(toxic_share / (1 - toxic_share) * (~toxic[probes]).sum() / toxic.sum())
     return replace(model, calibration=calibration.tolist())
 
 
 def _fit_words(sentences: Sentences, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """The machine, with a calibration that calls nothing toxic."""
-    text_of, harmless = owners(sentences.text_bounds), [-10.0, 0.0, 0.0]
+    text_of, harmless = owners(sentences.text_bounds), [-10.0, 0.0, 0.0, 0.0]
     if len(np.unique(toxic[text_of])) < 2:
         return ToxicityModel([], [], -1.0, harmless)
     written = sentences.words.dictionary_encode()
