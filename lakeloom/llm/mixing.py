@@ -73,11 +73,9 @@ def mix_sources(
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each document, with all its columns and its own id, as many times as the mix has `copies` of it."""
-    docs = identified(docs)
+    rows = identified(docs).select("doc_id", F.struct(*map(quote_name, docs.columns)).alias("row"))
     changed = lookup_side(mix.where("copies <> 1").select("doc_id", "copies"))
-    columns = F.struct(*(docs[quote_name(name)] for name in docs.columns))
-    joined = docs.join(changed, docs["doc_id"] == changed["doc_id"], "left")
-    return joined.select(F.inline(F.array_repeat(columns, F.coalesce(changed["copies"], F.lit(1)))))
+    return rows.join(changed, "doc_id", "left").selectExpr("inline(array_repeat(row, coalesce(copies, 1)))")
 
 
 def source_targets(
