@@ -63,8 +63,8 @@ def salted_left_join(
     if it has more than `rows_per_shard` rows and `heavy_share` of all, so at most `1 / heavy_share` are.
     """
     key_text = F.to_json(F.struct(*map(quote_name, keys)))
+    right = right.dropna(subset=list(keys)).withColumn(matched, F.lit(True))
     heavy = _shards_by_key(right, key_text, rows_per_shard, heavy_share)
-    right = right.withColumn(matched, F.lit(True))
     if not heavy:
         return splittable_join(left, right.drop(salt), keys, "left").fillna(False, [matched])
 

@@ -17,6 +17,7 @@ from lakeloom.functions.common import first_case, or_empty, or_no_items, or_zero
 from lakeloom.functions.templates import unknown_variables
 from lakeloom.operators import definitions, graph, readiness, windows
 from lakeloom.operators.frames import literal_rows
+from lakeloom.operators.joins import not_matching
 from lakeloom.plans.job import OPTIONAL_ARGUMENTS, REQUIRED_ARGUMENTS, LoadJob
 from lakeloom.plans.journal import Outcome
 from lakeloom.plans.loader import run_load
@@ -136,8 +137,10 @@ def _with_waves(jobs: DataFrame) -> DataFrame:
 
 def _with_obstacle(jobs: DataFrame, ended: DataFrame) -> DataFrame:
     """Add as `error` why a job cannot run after those that have ended, or null if it can."""
-    stored = ended.select(F.col("table").alias("source_table"), F.explode("stored").alias("expected_partition"))
-    missing = jobs.select("job_id", F.inline("awaits")).join(stored, stored.columns, "left_anti")
+    # A table that the catalog lacked is awaited without a partition, which its first load provides.
+    provided = F.explode(F.array_append("stored", F.lit(None).cast("string"))).alias("expected_partition")
+    stored = ended.where(F.array_size("stored") > 0).select(F.col("table").alias("source_table"), provided)
+    missing = not_matching(jobs.select("job_id", F.inline("awaits")), stored)
     failed = ended.where(F.col("outcome").isin(Outcome.FAILED.value, Outcome.PARTIAL.value))
     broken = jobs.select("job_id", F.explode("sources").alias("table")).join(failed, "table", "left_semi")
     obstacles = (
@@ -151,7 +154,9 @@ def _with_obstacle(jobs: DataFrame, ended: DataFrame) -> DataFrame:
 def _run_target(spark: SparkSession, jobs: Sequence[Row], root: str, as_of: date) -> list[tuple]:
     session, outcomes = sibling_session(spark), []
     for definition in jobs:
-        fields = definition.asDict() | {"root": root}
+        # Only the load's own gate can tell which partitions it needs of a table that is new.
+        reads_new_table = any(awaited.expected_partition is None for awaited in definition.awaits)
+        fields = definition.asDict() | {"root": root, "gated": reads_new_table}
         arguments = {name: fields.get(name) for name in (*REQUIRED_ARGUMENTS, *OPTIONAL_ARGUMENTS)}
         try:
             job = LoadJob.from_arguments(arguments)

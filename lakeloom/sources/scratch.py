@@ -52,13 +52,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Have an operator, whose first argument is a frame, store its result and remove its steps."""
+    """Have an operator, which takes a frame, store its result and remove its steps."""
 
     @wraps(operator)
-    def tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
-        folder = new_folder(rows.sparkSession)
-        with scratch_scope(rows.sparkSession):
-            return materialise(operator(rows, *arguments, **options), folder)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        spark = next(each for each in (*arguments, *options.values()) if isinstance(each, DataFrame)).sparkSession
+        folder = new_folder(spark)
+        with scratch_scope(spark):
+            return materialise(operator(*arguments, **options), folder)
 
     return tidy
 

@@ -172,7 +172,8 @@ def test_a_small_merge_leaves_the_files_of_a_large_registry_alone(spark, databas
     registry.merge(calls)
     registry.compact(spark)
     before = data_files(database.root)
-    again = [(-1 - n, *call[1:4], datetime(2024, 3, 2)) for n, call in enumerate(calls.take(100))]
+    scattered = calls.orderBy(F.hash("registration_id")).take(100)
+    again = [(-1 - n, *call[1:4], datetime(2024, 3, 2)) for n, call in enumerate(scattered)]
     registry.merge(literal_rows(spark, again, SCHEMAS["catalog_partitions"]))
     registry.compact(spark)
     after = data_files(database.root)
