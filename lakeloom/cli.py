@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from lakeloom.errors import SPARK_ERRORS, InvalidJob, LakeloomError, error_text
 from lakeloom.functions.dates import DateRange
 from lakeloom.jobs.index import JOBS
+from lakeloom.operators.partitions import measure_partition
+from lakeloom.operators.tables import restore_table
 from lakeloom.plans import fleet
 from lakeloom.plans.job import OPTIONAL_ARGUMENTS, REQUIRED_ARGUMENTS, LoadJob
 from lakeloom.plans.journal import Outcome
@@ -34,6 +37,7 @@ _PARAMETER_READERS = {
     float: float,
     date: date.fromisoformat,
     DateRange: lambda text: DateRange(*map(date.fromisoformat, text.split(".."))),
+    Sequence[str]: lambda text: text.split(","),
     Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",")],
 }
 
@@ -85,8 +89,15 @@ def _parser() -> argparse.ArgumentParser:
     provision.add_argument("--root", required=True, help=REQUIRED_ARGUMENTS["root"])
     provision.add_argument("file", type=Path, help="JSON list of {db, table, columns, partitions[, prefix]}")
 
+    count = add("count", _count)
+    for name in ("root", "db", "table_name"):
+        count.add_argument(f"--{name}", required=True, help=REQUIRED_ARGUMENTS[name])
+    count.add_argument("--prefix", help=OPTIONAL_ARGUMENTS["prefix"])
+    count.add_argument("spec", nargs="+", metavar="KEY=VALUE", help="some or all of the partition keys")
+
     history = add("history", _history)
     history.add_argument("--root", required=True, help=REQUIRED_ARGUMENTS["root"])
+    history.add_argument("--workspaces", default="*/*", help="pattern of the tables' folders below the root")
     history.add_argument("--output", required=True, help="new input folder to write the tables to")
     return parser
 
@@ -153,8 +164,19 @@ def _provision(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(any(run.failures for run in runs))
 
 
+def _count(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Print the rows of a table's partition, with the files, bytes and seconds that counting took."""
+    target = Workspace(options.root, options.db, options.table_name, options.prefix)
+    Database(target.root, target.db).create(spark)
+    restore_table(spark, target.table, target.data)
+    started = time.monotonic()
+    size = measure_partition(spark, target.table, dict(pair.partition("=")[::2] for pair in options.spec))
+    print(json.dumps(size._asdict() | {"seconds": round(time.monotonic() - started, 3)}))
+    return 0
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> int:
     """Export the records and logs of all runs as input tables for the reporting jobs."""
-    for name, rows in run_history(spark, options.root).items():
+    for name, rows in run_history(spark, options.root, options.workspaces).items():
         rows.write.parquet(input_path(options.output, name))
     return 0

@@ -43,12 +43,13 @@ def workspace_records(spark: SparkSession, root: str, db: str = "*", table: str
     return read_records(spark, files.join(root, db, table, "metadata"))
 
 
-def run_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def run_history(spark: SparkSession, root: str, workspaces: str = "*/*") -> dict[str, DataFrame]:
     """All runs below a root folder as the `run_records`, `partition_results` and `log_files` inputs.
 
-    This is what lets every report about past runs work on the library's own loads.
+    This is what lets every report about past runs work on the library's own loads. `workspaces` is a
+    pattern for their folders, which differs only for tables at a prefix of another depth.
     """
-    records = workspace_records(spark, root)
+    records = read_records(spark, files.join(root, workspaces, "metadata"))
     runs = records.select(
         "*",
         F.col("parameters")["partition_name"].alias("partition_name"),
@@ -58,7 +59,7 @@ def run_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     tables = {
         "run_records": runs,
         "partition_results": records.select("run_id", F.inline("results")),
-        "log_files": _log_files(spark, files.join(root, "*", "*", "logs")).join(
+        "log_files": _log_files(spark, files.join(root, workspaces, "logs")).join(
             records.select("run_id", "target_table", F.col("end_at").alias("written_at")), "run_id"
         ),
     }

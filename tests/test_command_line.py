@@ -24,7 +24,7 @@ def command(spark):
     return run
 
 
-def test_a_load_can_be_exported_and_reported_on(spark, tmp_path, command, database, sample_dir):
+def test_a_load_can_be_exported_and_reported_on(spark, tmp_path, capsys, command, database, sample_dir):
     job = {"root": database.root, "DB": database.name, "table_name": "sales", "region_name": "north"}
     job |= {"partition_name": "anomesdia", "dt_ini": 20231228, "dt_fim": 202403, "inputs": sample_dir}
     assert command("load", **job, path_sql_origem=template_path("approved_sales")) == 0
@@ -33,6 +33,11 @@ def test_a_load_can_be_exported_and_reported_on(spark, tmp_path, command, databa
     assert command("load", **job, inline_sql="SELECT nothing") == 1
     assert command("load", **job) == 2
 
+    rows = loaded.where("anomesdia = '20240126'").count()
+    spark.sql(f"DROP TABLE {database.name}.sales")
+    assert command("count", "anomesdia=20240126", root=database.root, db=database.name, table_name="sales") == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows"] == rows > 0
+
     assert command("history", root=database.root, output=tmp_path / "history") == 0
     assert command("job", "run_metrics", inputs=tmp_path / "history", output=tmp_path / "out") == 0
     metrics = spark.read.parquet(str(tmp_path / "out")).select("success_count", "failed_count")
