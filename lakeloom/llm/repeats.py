@@ -81,7 +81,9 @@ def repeated_places(
                 yield found.doc_ids[repeated], found.positions[repeated]
                 known.append(found.take(earliest))
 
-    blocks = map_batches(docs, scatter, "bucket int, hashes binary, places binary")
+    # A task that is run again after the loss of an executor must cut the very same slices.
+    in_order = docs.sortWithinPartitions("doc_id")
+    blocks = map_batches(in_order, scatter, "bucket int, hashes binary, places binary")
     return map_groups(blocks, ["bucket"], count_bucket, "doc_id long, position int")
 
 
