@@ -18,14 +18,14 @@ import pyarrow as pa
 from lakeloom.llm.batches import WordMemo, Words, binary_array, bounds_of, flatten, owners, ranges, run_bounds
 from lakeloom.llm.string_kernel import LandmarkKernel, letters_of
 
-# Text without punctuation is read as sentences of this many words.
+# Text without punctuation or spaces is read as sentences of so many words, and words of so many bytes.
 _LONGEST_SENTENCE = 32
+_LONGEST_WORD = 64
 _RELABELLINGS = 3
 # Only the words most like a landmark can be support vectors, so the machine is fitted on this many.
 _FITTED_WORDS = 30_000
 # What all the spellings of an insult with one inserted letter weigh, relative to the insult itself.
 _DISGUISE_WEIGHT = 0.1
-_LONGEST_INSULT = 32
 # A word is evidence against its text as far as its margin is above this.
 _SUSPICIOUS_MARGIN = -0.5
 # Texts much longer than this many words collect some suspicious ones by chance.
@@ -58,7 +58,17 @@ class Sentences(NamedTuple):
         lengths = np.diff(np.flatnonzero(opens[separate]))
         starts = np.append(np.flatnonzero(ranges(0, lengths) % _LONGEST_SENTENCE == 0), lengths.sum())
         text_bounds = np.searchsorted(starts, bounds_of(separate)[found.text_bounds])
-        return cls(binary_array(data, bounds[separate]), starts, text_bounds)
+        bounds, first_pieces = _in_pieces(data, bounds[separate])
+        return cls(binary_array(data, bounds), first_pieces[starts], text_bounds)
+
+
+def _in_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds once overlong words are cut between characters, and the first piece of each word."""
+    pieces = (np.diff(bounds) - 1) // _LONGEST_WORD + 1
+    cuts = np.repeat(bounds[:-1], pieces) + _LONGEST_WORD * ranges(0, pieces)
+    while (inside_character := data[cuts] >> 6 == 0b10).any():
+        cuts -= inside_character
+    return np.append(cuts, bounds[-1]), bounds_of(pieces)
 
 
 @dataclass(frozen=True)
@@ -211,8 +221,8 @@ def _likeness(vocabulary: pa.Array, landmarks: np.ndarray) -> np.ndarray:
 
 def _disguised(insults: list[str], weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Each insult with a foreign letter inserted at each inner place, sharing the insult's weight."""
-    spellings = [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, len(word[:_LONGEST_INSULT]))]
-    counts = np.array([max(len(word[:_LONGEST_INSULT]) - 1, 0) for word in insults], np.int64)
+    spellings = [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, len(word))]
+    counts = np.array([max(len(word) - 1, 0) for word in insults], np.int64)
     return pa.array(spellings, pa.string()), np.repeat(weights / np.maximum(counts, 1), counts)
 
 

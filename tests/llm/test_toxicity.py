@@ -12,6 +12,7 @@ import pytest
 from lakeloom.llm import jobs, toxicity
 from lakeloom.llm.string_kernel import DECAY, MOST_SKIPPED, LandmarkKernel
 from lakeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from lakeloom.llm.toxicity_model import Sentences
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_column
 from tests.support import bag
 
@@ -75,6 +76,13 @@ def test_odd_rows_are_scored_and_long_texts_are_read_to_their_end(spark, model):
     assert bag(kept.select("doc_id")) == bag([(doc_id,) for doc_id in (*range(7), 8)])
 
 
+def test_an_endless_word_is_read_in_pieces():
+    words, bounds, text_bounds = Sentences.of(pa.array(["", "x" + "漢" * 100_000 + ". Next"]))
+    assert "".join(words.cast(pa.string()).to_pylist()) == "x" + "漢" * 100_000 + ".Next"
+    assert max(map(len, words.to_pylist())) < 70
+    assert (bounds.tolist(), text_bounds.tolist()) == ([0, len(words) - 1, len(words)], [0, 0, 2])
+
+
 def test_training_reads_no_more_than_its_bounds(labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, *_: (texts.to_pylist(), toxic))
     assert Counter(train_toxicity(*labelled, max_texts=20)[1].tolist()) == {True: 20, False: 20}
