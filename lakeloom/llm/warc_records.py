@@ -61,7 +61,8 @@ def from_arc(record: ArcRecord, arc_name: str) -> WarcRecord:
         "Content-Type": " ".join(record.content_type.split()),
     }
     if record.url.startswith("filedesc://"):
-        facts = {"format": "WARC File Format 1.1", "arc-description": " ".join(record.content.decode("latin-1").split())}
+        description = " ".join(record.content.decode("latin-1").split())
+        facts = {"format": "WARC File Format 1.1", "arc-description": description}
         fields |= {"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}
         fields["WARC-Filename"] = converted_name(arc_name)
         return WarcRecord(fields, b"", "".join(f"{name}: {fact}\r\n" for name, fact in facts.items()).encode())
