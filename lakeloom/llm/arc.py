@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm import storage
-from lakeloom.llm.batches import slices
+from lakeloom.llm.batches import gathered
 from lakeloom.llm.tasks import map_batches
 
 # The fields that version 2 has between the content type and the length.
@@ -78,7 +78,7 @@ def write_arc(captures: DataFrame, folder: str, version: Column | int = 2) -> in
     folder = storage.claim_folder(captures.sparkSession, folder)
 
     def write(batches):
-        for number, batch in enumerate(slices(batches, "content", _FILE_BYTES)):
+        for number, batch in enumerate(gathered(batches, _FILE_BYTES)):
             rows = batch.to_pylist()
             for own in {row["version"] for row in rows}:
                 name = f"crawl-{TaskContext.get().partitionId():06}-{number:04}-v{own}.arc.gz"

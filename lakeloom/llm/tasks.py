@@ -11,24 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeloom.llm.batches import SLICE_BYTES
+from lakeloom.session import unless_set
 from lakeloom.sources import files
 from lakeloom.sources.scratch import shared_folder
 
 # Takes the batches of a partition or group, and gives the columns of each batch of its result.
 type BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 
+# A batch of texts is held in the JVM, in transit and in Python at once, so batches are kept small.
+_BATCH_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
+
 _SUPPLIED_CONTEXTS: WeakSet = WeakSet()
 
 
 def map_batches(rows: DataFrame, compute: BatchFunction, schema: str) -> DataFrame:
     """Apply the function to each partition."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(_typed(compute, schema), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: BatchFunction, schema: str) -> DataFrame:
     """Apply the function to each group, which it receives batch by batch."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(_typed(compute, schema), schema)
 
 
@@ -53,6 +58,12 @@ def _typed(compute: BatchFunction, schema: str):
     return run
 
 
+def _prepare(spark: SparkSession) -> None:
+    for key, value in unless_set(spark, _BATCH_TUNING).items():
+        spark.conf.set(key, value)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors once, so that they need not have it installed."""
     if spark.sparkContext in _SUPPLIED_CONTEXTS:
