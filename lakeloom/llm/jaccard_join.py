@@ -23,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.functions.common import or_zero
 from lakeloom.llm.batches import Words, bounds_of, slices
 from lakeloom.llm.components import connected_components, with_component
 from lakeloom.llm.corpus import identified, lookup_side, texts
-from lakeloom.llm.jaccard_tiles import join_tile
+from lakeloom.llm.jaccard_tiles import connect_tile, count_tile
 from lakeloom.llm.repeats import Occurrences, repeated_places
 from lakeloom.llm.rolling import Windows
 from lakeloom.llm.tasks import map_batches, map_groups
@@ -35,6 +36,7 @@ from lakeloom.sources.scratch import keeps_only_result, materialise, materialise
 
 # A cell is what has to be compared: in one neighbourhood, a band's sets and those of the next band.
 _CELL = ["neighbourhood", "band"]
+_TILE = [*_CELL, "first", "second"]
 
 # A small set weighs this much in a block, which bounds the number of sets in it as well.
 _LEAST_WEIGHT = 256
@@ -42,7 +44,11 @@ _LEAST_WEIGHT = 256
 
 @keeps_only_result
 def near_duplicate_groups(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_shingles: int = 1_000_000
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 1_000_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -51,6 +57,9 @@ def near_duplicate_groups(
     `threshold` of their union, ties included. `component_id` is the smallest id reachable by links,
     and that document is `kept`. A tile holds two blocks of about `block_shingles` shingles.
 
+    `count_links` adds `n_links`, the number of documents linked directly. No pairs are stored for that,
+    but all pairs of different texts in a group have to be compared.
+
     Null and blank texts have no shingles and link with nothing. Rows without an id are left out, rows
     that share one count once, other columns are ignored, and no rows give no rows.
     """
@@ -64,10 +73,12 @@ def near_duplicate_groups(
 
     sizes = materialise(map_batches(docs, measure, "doc_id long, n_shingles long"))
     sets, copies = _distinct_sets(_linkable(docs, sizes, words, ratio), words)
-    components = _join_cells(_cells(sets, ratio), copies, ratio, block_shingles)
-    return with_component(sizes, "doc_id", components, "component_id").withColumn(
-        "kept", F.col("doc_id") == F.col("component_id")
-    )
+    cells = _cells(sets, ratio)
+    groups = with_component(sizes, "doc_id", _connect(cells, copies, ratio, block_shingles), "component_id")
+    groups = groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    if not count_links:
+        return groups
+    return groups.join(_count_links(cells, copies, ratio, block_shingles), "doc_id", "left").fillna(0)
 
 
 def shingle_sets(batch_texts: pa.Array, words: int) -> pa.ListArray:
@@ -153,54 +164,65 @@ def _cells(sets: DataFrame, ratio: Fraction) -> DataFrame:
     return _with_bands(materialise(placed), ratio)
 
 
-def _join_cells(cells: DataFrame, known: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
+def _connect(cells: DataFrame, known: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
     """The components that the known links and all links within cells make.
 
     First each cell's block 0 meets all its blocks, which finishes small cells and connects most of
     any large group. Then only sets outside their cell's largest group still have to meet all others.
     """
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
 
-    def with_blocks(rows: DataFrame, passive: Column) -> DataFrame:
-        """Deal rows to blocks, of which the first `probing` hold all rows that are not passive."""
-        probing, resting = (
-            F.ceil(F.sum(weight * chosen.cast("int")) / block_shingles) for chosen in (~passive, passive)
-        )
-        shapes = rows.groupBy(*_CELL).agg(
-            probing.alias("probing"),
-            (probing + resting).alias("blocks"),
-            (F.bool_or("is_host") & (F.count("*") > 1)).alias("has_pairs"),
-        )
-        lot, probing = F.xxhash64("doc_id", "probing", "blocks"), F.col("probing")
-        block = F.when(passive, probing + F.pmod(lot, F.col("blocks") - probing))
-        dealt = splittable_join(rows, shapes.where("has_pairs AND probing > 0").drop("has_pairs"), _CELL)
-        return dealt.withColumn("block", block.otherwise(F.pmod(lot, probing)))
-
-    dealt = with_blocks(cells, F.lit(False))
-    first_links = _join_tiles(dealt.withColumns({"probing": F.lit(1), "label": F.col("doc_id")}), ratio)
+    def links(blocks: DataFrame) -> DataFrame:
+        compare = partial(connect_tile, threshold=ratio)
+        return map_groups(_tiles(blocks, "label"), _TILE, compare, "label long, joined long")
+
+    dealt = _with_blocks(cells, block_shingles, F.lit(False))
+    first_links = links(dealt.withColumns({"probing": F.lit(1), "label": F.col("doc_id")}))
     components = connected_components(first_links.union(known))
 
-    waiting = dealt.where("blocks > 1 AND block > 0").select(*cells.columns)
+    waiting = dealt.where("block > 0").select(*cells.columns)
     waiting, count = materialise_counting(with_component(waiting, "doc_id", components, "label"))
     if not count:
         return components
     groups = waiting.groupBy(*_CELL, "label").count()
     largest = groups.groupBy(*_CELL).agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     sorted_out = splittable_join(waiting, materialise(largest), _CELL)
-    last_links = _join_tiles(with_blocks(sorted_out, F.col("label") == F.col("largest")), ratio)
+    last_links = links(_with_blocks(sorted_out, block_shingles, F.col("label") == F.col("largest")))
     last_links, count = materialise_counting(last_links)
     return connected_components(last_links.union(components)) if count else components
 
 
-def _join_tiles(dealt: DataFrame, ratio: Fraction) -> DataFrame:
-    """Links between labels, from one tile for each probing block and each block after or equal to it."""
+def _count_links(cells: DataFrame, copies: DataFrame, ratio: Fraction, block_shingles: int) -> DataFrame:
+    """(doc_id, n_links) of the sets in the cells and of their copies."""
+    others = copies.groupBy(F.col("leader").alias("doc_id")).count()
+    weighed = cells.join(others, "doc_id", "left").withColumn("copies", or_zero("count") + 1)
+    tiles = _tiles(_with_blocks(weighed, block_shingles, F.lit(False)), "doc_id", "copies")
+    found = map_groups(tiles, _TILE, partial(count_tile, threshold=ratio), "doc_id long, count long")
+    totals = materialise(found.union(others).groupBy("doc_id").agg(F.sum("count").alias("n_links")))
+    return totals.union(splittable_join(copies, totals.toDF("leader", "n_links"), ["leader"]).drop("leader"))
+
+
+def _with_blocks(cells: DataFrame, block_shingles: int, passive: Column) -> DataFrame:
+    """Deal each cell's sets to `blocks`, of which the first `probing` hold all that are not passive."""
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    probing, resting = (F.ceil(F.sum(weight * chosen.cast("int")) / block_shingles) for chosen in (~passive, passive))
+    shapes = cells.groupBy(*_CELL).agg(
+        probing.alias("probing"),
+        (probing + resting).alias("blocks"),
+        (F.bool_or("is_host") & (F.count("*") > 1)).alias("has_pairs"),
+    )
+    lot, probing = F.xxhash64("doc_id", "probing", "blocks"), F.col("probing")
+    block = F.when(passive, probing + F.pmod(lot, F.col("blocks") - probing)).otherwise(F.pmod(lot, probing))
+    dealt = splittable_join(cells, shapes.where("has_pairs AND probing > 0").drop("has_pairs"), _CELL)
+    return dealt.withColumn("block", block)
+
+
+def _tiles(dealt: DataFrame, *carried: str) -> DataFrame:
+    """The sets of one tile for each probing block and each block after or equal to it."""
     block, probing = F.col("block"), F.col("probing")
     partners = F.when(block < probing, F.col("blocks")).otherwise(probing)
-    tiles = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+    return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         *_CELL,
         F.least("block", "partner").alias("first"),
         F.greatest("block", "partner").alias("second"),
-        *("block", "is_host", "label", "shingles"),
+        *("block", "is_host", "shingles", *carried),
     )
-    compare = partial(join_tile, threshold=ratio)
-    return map_groups(tiles, [*_CELL, "first", "second"], compare, "label long, joined long")

@@ -43,19 +43,18 @@ class SetTile:
         found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         return np.add.reduceat(found, bounds_of(self._sizes[others])[:-1], dtype=np.int64)
 
+    def partners(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that link with the probe."""
+        others = self._candidates(probe, others)
+        return others[self._suffices(probe, others, self.overlaps(probe, others))]
+
     def connect(self, labels: np.ndarray, probe: int, others: np.ndarray) -> None:
         """Give the probe, the other sets that link with it and all that share their labels one label.
 
         A set that has the probe's label needs no comparing, so a group of near copies costs about one
         intersection per member. The likeliest partners go first, as each link spares further ones.
         """
-        others = others[labels[others] != labels[probe]]
-        others = others[self._suffices(probe, others, np.minimum(self._sizes[probe], self._sizes[others]))]
-        if not len(others):
-            return
-        most = self.overlap_bounds(probe, others)
-        possible = self._suffices(probe, others, most)
-        others, step = others[possible][np.argsort(-most[possible])], 4
+        others, step = self._candidates(probe, others[labels[others] != labels[probe]]), 4
         while len(others):
             tried, others, step = others[:step], others[step:], 4 * step
             linked = tried[self._suffices(probe, tried, self.overlaps(probe, tried))]
@@ -64,20 +63,46 @@ class SetTile:
                 labels[np.isin(labels, joined)] = joined.min()
                 others = others[labels[others] != labels[probe]]
 
+    def _candidates(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """The sets that neither their size nor their signature rules out, the likeliest first."""
+        others = others[self._suffices(probe, others, np.minimum(self._sizes[probe], self._sizes[others]))]
+        most = self.overlap_bounds(probe, others)
+        possible = self._suffices(probe, others, most)
+        return others[possible][np.argsort(-most[possible])]
+
     def _suffices(self, probe: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         unions = self._sizes[probe] + self._sizes[others] - overlaps
         return overlaps * self._threshold.denominator >= unions * self._threshold.numerator
 
 
-def join_tile(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
-    """Pairs of labels that the links between a tile's two blocks, or within its one, connect."""
+def connect_tile(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
+    """Pairs of labels that the tile's links connect."""
     rows = pa.concat_batches(list(batches))
     tile, before = SetTile(rows["shingles"], threshold), rows["label"].to_numpy()
+    labels = before.copy()
+    for probe, others in _meetings(rows):
+        tile.connect(labels, probe, others)
+    changed, at = np.unique(before[labels != before], return_index=True)
+    yield changed, labels[labels != before][at]
+
+
+def count_tile(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
+    """Each set's id, and how many documents have the sets in the tile that it links with."""
+    rows = pa.concat_batches(list(batches))
+    tile, copies = SetTile(rows["shingles"], threshold), rows["copies"].to_numpy()
+    links = np.zeros(len(rows), np.int64)
+    for probe, others in _meetings(rows):
+        partners = tile.partners(probe, others)
+        links[probe] += copies[partners].sum()
+        links[partners] += copies[probe]
+    yield rows["doc_id"], links
+
+
+def _meetings(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each pair between a tile's two blocks, or within its one, once. Two guests meet in their own band."""
     blocks, is_host = rows["block"].to_numpy(), rows["is_host"].to_numpy(zero_copy_only=False)
     first, second = (rows[side][0].as_py() for side in ("first", "second"))
-    labels, partners = before.copy(), np.flatnonzero(blocks == second)
+    partners = np.flatnonzero(blocks == second)
     for probe in np.flatnonzero(blocks == first):
         others = partners[partners > probe] if first == second else partners
-        tile.connect(labels, probe, others if is_host[probe] else others[is_host[others]])
-    changed, at = np.unique(before[labels != before], return_index=True)
-    yield changed, labels[labels != before][at]
+        yield probe, others if is_host[probe] else others[is_host[others]]

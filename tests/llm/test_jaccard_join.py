@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -25,7 +26,8 @@ def plainly(texts, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     pairs = combinations(sets.items(), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
-    return [(each, len(sets[each]), root, each == root) for each, root in smallest_reachable(sets, links).items()]
+    degrees, roots = Counter(end for link in links for end in link), smallest_reachable(sets, links)
+    return [(each, len(sets[each]), root, each == root, degrees[each]) for each, root in roots.items()]
 
 
 def family(rng, words, members, edits):
@@ -48,7 +50,8 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent, block):
         texts += [" ".join(prose("footer", 60) + prose(-seed, seed))]
     texts = dict(zip(rng.sample(range(-999, 999), len(texts)), texts))
     docs = documents(spark, [*texts.items(), *list(texts.items())[20:30], (None, "one")])
-    assert bag(near_duplicate_groups(docs, width, percent / 100, block)) == bag(plainly(texts, width, percent))
+    found = near_duplicate_groups(docs, width, percent / 100, block, count_links=True)
+    assert bag(found) == bag(plainly(texts, width, percent))
 
 
 def test_the_threshold_itself_links_and_long_texts_count_to_their_ends(spark):
