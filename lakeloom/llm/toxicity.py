@@ -23,7 +23,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the sentences or documents that `labels` (doc_id, toxic) marks with 0 or 1.
 
-    The model is fitted on a repeatable sample of whole texts: of each label at most `max_texts` with
+    The model is fitted on a repeatable sample of whole, distinct texts: of each label at most `max_texts` with
     at most `max_bytes` in all. `cost` is the machine's penalty for an example inside its margin.
     Scores are probabilities for a corpus of which `toxic_share` is toxic, whatever the sample's share.
 
@@ -36,12 +36,12 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         drawn = union_all(known.where(F.col("toxic") == kind).orderBy(lot).limit(max_texts) for kind in (0, 1))
         examples = identified(materialise(texts(docs).join(F.broadcast(drawn), "doc_id")))
-        room, affordable = [max_bytes, max_bytes], []
-        for _, doc_id, kind, size in sorted(examples.select(lot, "doc_id", "toxic", F.octet_length("text")).collect()):
-            if size <= room[kind]:
+        sizes = examples.select(lot, "doc_id", "toxic", F.octet_length("text"), F.xxhash64("text")).collect()
+        room, affordable = [max_bytes, max_bytes], {}
+        for _, doc_id, kind, size, text_hash in sorted(sizes):
+            if size <= room[kind] and affordable.setdefault((kind, text_hash), doc_id) == doc_id:
                 room[kind] -= size
-                affordable.append([doc_id])
-        chosen = F.broadcast(literal_rows(docs.sparkSession, affordable, "doc_id long"))
+        chosen = F.broadcast(literal_rows(docs.sparkSession, zip(affordable.values()), "doc_id long"))
         sample = examples.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     return fit(sample["text"].combine_chunks(), np.asarray(sample["toxic"]) == 1, landmarks, cost, toxic_share)
 
