@@ -11,6 +11,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import BinaryIO, NamedTuple
 
 from pyspark import TaskContext
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm import storage
-from lakeloom.llm.batches import gathered
 from lakeloom.llm.tasks import map_batches
 
 # The fields that version 2 has between the content type and the length.
@@ -30,7 +30,7 @@ _HEADER_LINES = {
     1: re.compile(_COMMON + rb" \d+"),
     2: re.compile(_COMMON + rb" (\S+) (\S+) (\S+) (\d+|-) (\S+) \d+"),
 }
-_FILE_BYTES = 32 << 20
+_PLACEHOLDERS = {"url": "about:blank", "ip_address": "0.0.0.0", "date": "19700101000000", "content_type": "no-type"}
 
 
 class DamagedArchive(ValueError):
@@ -72,20 +72,21 @@ def parse_arc(stream: BinaryIO, name: str) -> Iterator[ArcRecord]:
 def write_arc(captures: DataFrame, folder: str, version: Column | int = 2) -> int:
     """Store rows of (url, ip_address, date as yyyyMMddHHmmss, content_type, content) in an unused folder.
 
-    Every record is a GZIP member of its own. Null fields get the format's placeholders. Returns the
-    number of records.
+    Each partition gives one file per version, in which every record is a GZIP member of its own. Null
+    fields get the format's placeholders. Returns the number of records.
     """
     folder = storage.claim_folder(captures.sparkSession, folder)
 
     def write(batches):
-        for number, batch in enumerate(gathered(batches, _FILE_BYTES)):
-            rows = batch.to_pylist()
-            for own in {row["version"] for row in rows}:
-                name = f"crawl-{TaskContext.get().partitionId():06}-{number:04}-v{own}.arc.gz"
-                with storage.publish(folder, name) as stream:
-                    for record in _format_file(name, own, [row for row in rows if row["version"] == own]):
-                        stream.write(gzip_member(record))
-            yield [[len(rows)]]
+        writers, records = {}, 0
+        with ExitStack() as opened:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                if (own := row["version"]) not in writers:
+                    name = f"crawl-{TaskContext.get().partitionId():06}-v{own}.arc.gz"
+                    writers[own] = _Writer(opened.enter_context(storage.publish(folder, name)), name, own, row["date"])
+                writers[own].add(row | {"url": (row["url"] or "").replace("filedesc:", "filedesc%3A")})
+                records += 1
+        yield [[records]]
 
     given = captures.select(
         "url", "ip_address", "date", "content_type", F.col("content").cast("binary"), F.lit(version).alias("version")
@@ -103,27 +104,24 @@ def _escaped(field: bytes) -> str:
     return re.sub(rb"[^!-~]", lambda found: b"%%%02X" % found[0][0], field).decode()
 
 
-def _format_file(name: str, version: int, rows: list[dict]) -> Iterator[bytes]:
-    extra = {1: (), 2: VERSION_2_FIELDS}[version]
-    legend = " ".join(["URL", "IP-address", "Archive-date", "Content-type", *extra, "Archive-length"])
-    description = {
-        "url": f"filedesc://{name}",
-        "ip_address": None,
-        "date": rows[0]["date"],
-        "content_type": "text/plain",
-        "content": f"{version} 0 lakeloom\n{legend}\n".encode(),
-    }
-    placeholders = {"url": "about:blank", "ip_address": "0.0.0.0", "date": "19700101000000", "content_type": "no-type"}
-    offset = 0
-    for row in [description, *rows]:
+class _Writer:
+    """An ARC file that begins with its description and then takes one record at a time."""
+
+    def __init__(self, stream: BinaryIO, name: str, version: int, date: str | None) -> None:
+        self._stream, self._name, self._offset = stream, name, 0
+        self._extra = {1: (), 2: VERSION_2_FIELDS}[version]
+        legend = " ".join(["URL", "IP-address", "Archive-date", "Content-type", *self._extra, "Archive-length"])
+        content = f"{version} 0 lakeloom\n{legend}\n".encode()
+        self.add({"url": f"filedesc://{name}", "date": date, "content_type": "text/plain", "content": content})
+
+    def add(self, row: dict) -> None:
+        """Append a record."""
         content = row["content"] or b""
-        fields = [_escaped((row[field] or unset).encode()) for field, unset in placeholders.items()]
-        if row is not description:
-            fields[0] = fields[0].replace("filedesc:", "filedesc%3A")
-        if extra:
+        fields = [_escaped((row.get(field) or unset).encode()) for field, unset in _PLACEHOLDERS.items()]
+        if self._extra:
             status = re.match(rb"HTTP/\S+ (\d+)", content)
             checksum = hashlib.md5(content, usedforsecurity=False).hexdigest()
-            fields += [status[1].decode() if status else "-", checksum, "-", str(offset), name]
+            fields += [status[1].decode() if status else "-", checksum, "-", str(self._offset), self._name]
         record = f"{' '.join(fields)} {len(content)}\n".encode() + content + b"\n"
-        offset += len(record)
-        yield record
+        self._stream.write(gzip_member(record))
+        self._offset += len(record)
