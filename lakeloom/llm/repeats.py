@@ -3,14 +3,21 @@
 There is about one hash for each word, too many to shuffle as a row each. Tasks count their own hashes
 first and send only the earliest place of each, in one packed block per bucket; Spark brings a
 bucket's blocks together. A passage that is in every document thus costs one entry per slice of text.
+
+With millions of buckets, a slice would have under one hash for each. Blocks then travel in hops, each of
+which narrows down the `span` of buckets that a block is for, so that blocks stay large at any size.
 """
 
+import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +28,10 @@ from lakeloom.llm.tasks import map_batches, map_groups, shuffle_partitions
 # A bucket receives the hashes of this much text, about a million of them.
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 _COUNTED_BYTES = 16 << 20
+# The most blocks that one hop cuts its hashes into.
+FAN_OUT = 8192
+
+_BLOCKS = "bucket long, hashes binary, places binary"
 
 
 class Occurrences(NamedTuple):
@@ -52,24 +63,26 @@ def repeated_places(
     """
     [text_bytes] = docs.agg(F.sum(F.octet_length("text"))).first()
     buckets = max((text_bytes or 0) // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(docs.sparkSession))
+    hops = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
+    spans = [math.ceil(buckets ** (1 / hops)) ** left for left in reversed(range(hops))]
 
     def scatter(batches):
         for batch in slices(batches):
             found, routes = find(batch)
-            targets = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
+            targets, lot = (routes >> 32).astype(np.int64) % buckets, zlib.crc32(batch["doc_id"].to_numpy()) % buckets
             earliest, repeated = _count(found, with_earliest, routes)
             # Places that are known to repeat only pass through a bucket, so they need no hashes.
             settled = found.take(repeated)._replace(hashes=np.zeros(0, np.uint8))
-            blocks = list(_blocks(found.take(earliest), targets[earliest]))
+            blocks = list(_blocks(found.take(earliest), targets[earliest], spans[0], lot))
             if len(settled.doc_ids):
-                blocks.append((int(settled.doc_ids[0]) % buckets, *_pack(settled)))
+                blocks.append((lot, *_pack(settled)))
             if blocks:
                 yield map(list, zip(*blocks))
 
     def count_bucket(batches):
         known: list[Occurrences] = []
         for batch in gathered(batches, _COUNTED_BYTES):
-            for block in map(_unpack, batch["hashes"].to_pylist(), batch["places"].to_pylist()):
+            for block in _unpack_all(batch):
                 if len(block.hashes):
                     known.append(block)
                 else:
@@ -83,7 +96,9 @@ def repeated_places(
 
     # A task that is run again after the loss of an executor must cut the very same slices.
     in_order = docs.sortWithinPartitions("doc_id")
-    blocks = map_batches(in_order, scatter, "bucket int, hashes binary, places binary")
+    blocks = map_batches(in_order, scatter, _BLOCKS)
+    for span, narrower in pairwise(spans):
+        blocks = map_groups(blocks, ["bucket"], partial(_forward, span=span, narrower=narrower), _BLOCKS)
     return map_groups(blocks, ["bucket"], count_bucket, "doc_id long, position int")
 
 
@@ -101,11 +116,28 @@ def _count(found: Occurrences, with_earliest: bool, keys: np.ndarray) -> tuple[n
     return earliest, repeated
 
 
-def _blocks(found: Occurrences, targets: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    order = np.argsort(targets, kind="stable")
-    found, targets = found.take(order), targets[order]
-    for start, stop in pairwise(run_bounds(targets)):
-        yield int(targets[start]), *_pack(found.take(slice(start, stop)))
+def _blocks(found: Occurrences, targets: np.ndarray, span: int, lot: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """One block for each span of target buckets, addressed to the bucket in it that the lot picks.
+
+    Where in its span each occurrence belongs travels in the upper half of its position.
+    """
+    groups, within = np.divmod(targets, span)
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    found, groups = found._replace(positions=within << 32 | found.positions).take(order), groups[order]
+    for start, stop in pairwise(run_bounds(groups)):
+        yield int(groups[start]) * span + lot % span, *_pack(found.take(slice(start, stop)))
+
+
+def _forward(batches: Iterator[pa.RecordBatch], span: int, narrower: int) -> Iterator[Iterable]:
+    """Cut the blocks that one bucket has received into blocks for narrower spans."""
+    for batch in gathered(batches, _COUNTED_BYTES):
+        has_hashes, bucket = pc.binary_length(batch["hashes"]).to_numpy() > 0, batch["bucket"][0].as_py()
+        yield batch.filter(~has_hashes).columns
+        if has_hashes.any():
+            found = Occurrences.joined(_unpack_all(batch.filter(has_hashes)))
+            within, positions = np.divmod(found.positions, 1 << 32)
+            targets = bucket - bucket % span + within
+            yield map(list, zip(*_blocks(found._replace(positions=positions), targets, narrower, bucket)))
 
 
 def _pack(found: Occurrences) -> tuple[bytes, bytes]:
@@ -114,8 +146,12 @@ def _pack(found: Occurrences) -> tuple[bytes, bytes]:
     return found.hashes.tobytes(), zstandard.compress(places.view(np.uint8).T.tobytes(), 1)
 
 
+def _unpack_all(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+    return map(_unpack, batch["hashes"].to_pylist(), batch["places"].to_pylist())
+
+
 def _unpack(hashes: bytes, places: bytes) -> Occurrences:
     planes = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(16, -1)
     steps, positions = planes.T.copy().view("<i8").T
     width = len(hashes) // len(steps) or 1
-    return Occurrences(np.frombuffer(hashes, f"u{width}"), np.cumsum(steps), positions.astype(np.int32))
+    return Occurrences(np.frombuffer(hashes, f"u{width}"), np.cumsum(steps), positions)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lakeloom.llm import jobs
+from lakeloom.llm import jobs, repeats
 from lakeloom.llm.expected import REPEATED_PASSAGES_SQL
 from lakeloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
@@ -27,8 +27,9 @@ def plainly(texts, window):
     return rows
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_removals_equal_a_plain_search(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, repeats.FAN_OUT), (6, repeats.FAN_OUT), (7, 2), (5, 3)])
+def test_removals_equal_a_plain_search(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     rng = random.Random(window)
     texts = dict(enumerate(ODD_TEXTS + ["\n".join(rng.choices("abA", k=rng.randrange(40))) for _ in range(60)], -9))
     texts |= {2**63 - 1: "x " * 50, -(2**63): " ".join(prose(1, 60_000)), 100: " ".join(prose(1, 500)[400:])}
