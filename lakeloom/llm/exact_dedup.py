@@ -58,16 +58,20 @@ class DedupStream:
     """Deduplicates the Parquet files that arrive in `source`, which must stay there unchanged.
 
     State and verdicts are kept in `folder`, so any later session continues where this one stopped.
+    Each batch reads the files that hold the originals of its hits, so by default a backlog is one batch.
     """
 
     source: str
     folder: str
-    files_per_batch: int = 10_000
+    files_per_batch: int | None = None
     digest: Callable[[Column], Column] = sha256
 
     def advance(self, spark: SparkSession) -> None:
         """Process the files that have arrived since the last call."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        # By default Spark skips a new file whose modification time is a week behind the newest one.
+        options = {"maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
         parent, _, name = self.source.rpartition("/")
         # A stream needs a folder or a pattern, so a single file is given as a pattern.
         path = f"{parent}/{{{name}}}" if files.is_file(spark, self.source) else self.source
