@@ -1,7 +1,7 @@
 """Idempotent inserts and upserts into plain partitioned Parquet tables.
 
-Each step appends only what is new in its input, and repeating it, also
-after it broke off midway, gives the same table. A table has one writer at a time.
+Each step appends only what is new in its input, and repeating it, also after it broke off midway,
+gives the same table. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
