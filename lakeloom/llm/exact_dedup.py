@@ -36,6 +36,9 @@ _STATE_TUNING = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise each partition reserves megabytes of disk, and holds them and its memory after the run.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 _DOCUMENTS = "doc_id long, text string"
