@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 3 << 20
+_WORDS_PER_CALL = 8192
 
 
 def slices(
@@ -128,7 +129,8 @@ class WordMemo:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         fresh = coded.dictionary[known:].cast(pa.large_string())
-        results = pa.concat_arrays([self._results, self._compute(fresh)])
+        groups = (fresh[start : start + _WORDS_PER_CALL] for start in range(0, len(fresh), _WORDS_PER_CALL))
+        results = pa.concat_arrays([self._results, *map(self._compute, groups)])
         kept = np.searchsorted(flatten(coded.dictionary)[1][1:], self._capacity)
         self._words, self._results = coded.dictionary[:kept], results[:kept]
         return results.take(coded.indices[known:])

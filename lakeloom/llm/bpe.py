@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.batches import binary_array, bounds_of, code_points, flatten, slices
+from lakeloom.llm.batches import WordMemo, binary_array, bounds_of, code_points, flatten, slices
 from lakeloom.llm.corpus import texts
 from lakeloom.llm.merges import MergeTable
 from lakeloom.llm.tasks import map_batches
@@ -27,6 +27,10 @@ _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted({*range(256
 # Added tokens are never merged. Each is a word of one symbol, numbered from here.
 _FIRST_ADDED = 0x200
 
+# Both directions take many times the memory of their input, so only this much of it goes at a time.
+_SLICE_BYTES = 1 << 20
+_MEMO_BYTES = 2 << 20
+
 
 def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
     """(doc_id, n_tokens, ids) for every row, by a byte-level BPE file, without adding special tokens.
@@ -39,11 +43,11 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
 
     def compute(batches):
         codec = load_codec(definition)
-        encoder = PartwiseEncoder(definition, codec.encode)
-        for batch in slices(batches):
-            ids = encoder(batch["text"])
-            columns = [batch["doc_id"], np.diff(flatten(ids, TOKEN_ID)[1]), ids]
-            yield [*columns, codec.decode(ids)] if with_decoded else columns
+        encoder = PartwiseEncoder(definition, WordMemo(codec.encode, _MEMO_BYTES))
+        encoded = (batch.append_column("ids", encoder(batch["text"])) for batch in slices(batches, size=_SLICE_BYTES))
+        for batch in slices(encoded, "ids", _SLICE_BYTES):
+            columns = [batch["doc_id"], np.diff(flatten(batch["ids"], TOKEN_ID)[1]), batch["ids"]]
+            yield [*columns, codec.decode(batch["ids"])] if with_decoded else columns
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if with_decoded else "")
     return map_batches(texts(docs), compute, schema)
@@ -57,7 +61,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = read_tokenizer(encoded.sparkSession, tokenizer_file)
 
     def compute(batches):
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", _SLICE_BYTES):
             yield batch["doc_id"], load_codec(definition).decode(batch["ids"])
 
     given = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))

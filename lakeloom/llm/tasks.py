@@ -53,7 +53,9 @@ def _typed(compute: BatchFunction, schema: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker lives on, and would keep what Arrow and numpy have freed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return run
 

@@ -5,7 +5,6 @@ Token ids travel as one binary value per document: little-endian unsigned 32-bit
 """
 
 import os
-from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -62,12 +61,12 @@ class PartwiseEncoder:
     `encode_parts` defaults to the tokenizers library. A tokenizer that looks across such cuts is refused.
     """
 
-    def __init__(self, definition: bytes, encode_parts: Callable[[pa.Array], pa.Array] | None = None) -> None:
+    def __init__(self, definition: bytes, encode_parts: WordMemo | None = None) -> None:
         self._tokenizer = library_tokenizer(definition)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WIDE_SPACE_LEADS + [token.encode()[0] for token in added]] = False
-        self._memo = WordMemo(encode_parts or self._encode_with_library)
+        self._memo = encode_parts or WordMemo(self._encode_with_library)
         probe = pa.array(["It's  one\ntest,\tof 12 \n\n parts " + "  ".join(added)])
         if self(probe) != self._encode_with_library(probe):
             raise ValueError("This tokenizer does not encode the words of a text independently")
@@ -83,8 +82,5 @@ class PartwiseEncoder:
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
     def _encode_with_library(self, parts: pa.Array) -> pa.Array:
-        # The library's results are large objects, so only some are held at a time.
-        groups = (parts[start : start + 4096].to_pylist() for start in range(0, len(parts), 4096))
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encoded.ids for group in groups for encoded in encode(group, add_special_tokens=False)]
+        ids = [each.ids for each in self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)]
         return binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids))))
