@@ -62,6 +62,10 @@ class DedupStream:
 
     State and verdicts are kept in `folder`, so any later session continues where this one stopped.
     Each batch reads the files that hold the originals of its hits, so by default a backlog is one batch.
+
+    Null texts are empty and long ones stay whole. Rows without an id are left out, and a document that
+    is delivered again counts once. An id that comes with different texts has a verdict for each text.
+    Other columns are ignored, and no rows give no verdicts.
     """
 
     source: str

@@ -66,6 +66,14 @@ def test_colliding_digests_drop_nothing(spark, stream):
     assert bag(stream.groups(spark).drop("digest")) == bag([row[:4] for row in plainly(early | late)])
 
 
+def test_a_document_delivered_again_counts_once_and_an_edited_one_anew(spark, stream):
+    for texts in ({1: "same", 2: "same", 3: "draft", 4: None, None: "same"}, {2: "same", 3: "edited", 5: ""}):
+        deliver(spark, stream, texts)
+        stream.advance(spark)
+    expected = [(1, 1, 2), (2, 1, 2), (3, 3, 1), (3, 3, 1), (4, 4, 2), (5, 4, 2)]
+    assert bag(stream.groups(spark).select("doc_id", "keep_id", "group_size")) == bag(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicate_groups(documents(spark, [])).collect() == []
 
