@@ -8,7 +8,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -61,6 +61,12 @@ def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so that a task can be lost or run twice."""
     store, path = _locate(folder)
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    store.move(draft, f"{path}/{name}")
+    try:
+        with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        store.move(draft, f"{path}/{name}")
+    except BaseException:
+        # Each attempt has a draft of its own, which nothing else would ever remove.
+        with suppress(OSError):
+            store.delete_file(draft)
+        raise

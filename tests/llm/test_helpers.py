@@ -4,11 +4,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeloom import session
-from lakeloom.llm import corpus
+from lakeloom.llm import corpus, storage
 from lakeloom.llm.batches import WordMemo, Words, slices
 from lakeloom.llm.components import connected_components
 from lakeloom.operators.frames import literal_rows
@@ -34,6 +35,15 @@ def test_a_full_memo_still_answers_for_every_word():
     assert asked == ["ab", "cd", "ef", "ef"]
 
 
+def test_a_failed_write_leaves_no_draft_and_spares_the_published_file(tmp_path):
+    with storage.publish(f"file:{tmp_path}", "shard") as stream:
+        stream.write(b"whole")
+    with pytest.raises(ZeroDivisionError), storage.publish(f"file:{tmp_path}", "shard") as stream:
+        stream.write(b"half")
+        raise ZeroDivisionError
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"shard": b"whole"}
+
+
 def test_rows_with_one_id_count_once_and_keep_their_columns(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (2, "longer"), (None, "b"), (3, None)])
     found = corpus.identified(docs)
