@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.common import or_empty
+from lakeloom.functions.common import or_empty, quote_text
 from lakeloom.llm.corpus import identified, lookup_side, texts
 from lakeloom.operators.joins import splittable_join
 from lakeloom.session import settings, unless_set
@@ -148,7 +148,9 @@ class DedupStream:
     def _read(self, file_names: DataFrame) -> DataFrame:
         """The documents in the named files of the source; other files are not opened."""
         rows = file_names.sparkSession.read.schema(_DOCUMENTS).parquet(self.source)
-        return _located(rows.where(F.col("_metadata.file_path").isin([name for [name] in file_names.collect()])))
+        # As SQL, the names reach the JVM in one call rather than in one each.
+        names = ", ".join(quote_text(name) for [name] in file_names.collect())
+        return _located(rows.where(f"_metadata.file_path IN ({names})" if names else "false"))
 
 
 def _located(scan: DataFrame) -> DataFrame:
