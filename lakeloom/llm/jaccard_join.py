@@ -30,7 +30,7 @@ from lakeloom.llm.corpus import identified, lookup_side, texts
 from lakeloom.llm.jaccard_tiles import connect_tile, count_tile
 from lakeloom.llm.repeats import Occurrences, repeated_places
 from lakeloom.llm.rolling import Windows
-from lakeloom.llm.tasks import map_batches, map_groups
+from lakeloom.llm.tasks import map_batches, map_groups, shuffle_partitions
 from lakeloom.operators.joins import splittable_join
 from lakeloom.sources.scratch import keeps_only_result, materialise, materialise_counting
 
@@ -40,6 +40,8 @@ _TILE = [*_CELL, "first", "second"]
 
 # A small set weighs this much in a block, which bounds the number of sets in it as well.
 _LEAST_WEIGHT = 256
+# Fewer sets than this are not worth dividing among tasks.
+_LEAST_SHARE = 64
 
 
 @keeps_only_result
@@ -55,7 +57,8 @@ def near_duplicate_groups(
     A document's set is its distinct runs of `words` words, with A-Z in lower case, as 64-bit hashes;
     a shorter text is one such shingle. Two documents link if their intersection is at least
     `threshold` of their union, ties included. `component_id` is the smallest id reachable by links,
-    and that document is `kept`. A tile holds two blocks of about `block_shingles` shingles.
+    and that document is `kept`. A tile holds two blocks, each of up to about `block_shingles` shingles
+    and one task's share of all sets; neither bound changes the result.
 
     `count_links` adds `n_links`, the number of documents linked directly. No pairs are stored for that,
     but all pairs of different texts in a group have to be compared.
@@ -73,7 +76,7 @@ def near_duplicate_groups(
 
     sizes = materialise(map_batches(docs, measure, "doc_id long, n_shingles long"))
     sets, copies = _distinct_sets(_linkable(docs, sizes, words, ratio), words)
-    cells = _cells(sets, ratio)
+    cells = _cells(sets, ratio).withColumn("weight", _weight(sets, block_shingles))
     groups = with_component(sizes, "doc_id", _connect(cells, copies, ratio, block_shingles), "component_id")
     groups = groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
     if not count_links:
@@ -201,9 +204,20 @@ def _count_links(cells: DataFrame, copies: DataFrame, ratio: Fraction, block_shi
     return totals.union(splittable_join(copies, totals.toDF("leader", "n_links"), ["leader"]).drop("leader"))
 
 
+def _weight(sets: DataFrame, block_shingles: int) -> Column:
+    """How much of a block a set fills.
+
+    One task's share of the sets fills it however small they are, so a hot group spreads over the
+    cluster. No set fills more than one block, as it would be copied to meet the empty ones.
+    """
+    share = max(_LEAST_SHARE, sets.count() // shuffle_partitions(sets.sparkSession))
+    least = max(_LEAST_WEIGHT, block_shingles // share)
+    return F.least(F.greatest("n_shingles", F.lit(least)), F.lit(block_shingles))
+
+
 def _with_blocks(cells: DataFrame, block_shingles: int, passive: Column) -> DataFrame:
     """Deal each cell's sets to `blocks`, of which the first `probing` hold all that are not passive."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    weight = F.col("weight")
     probing, resting = (F.ceil(F.sum(weight * chosen.cast("int")) / block_shingles) for chosen in (~passive, passive))
     shapes = cells.groupBy(*_CELL).agg(
         probing.alias("probing"),

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakeloom.llm import jobs
+from lakeloom.llm import jaccard_join, jobs
 from lakeloom.llm.expected import NEAR_DUPLICATES_SQL
 from lakeloom.llm.jaccard_join import near_duplicate_groups, shingle_sets
 from lakeloom.llm.jaccard_tiles import SetTile
+from lakeloom.llm.tasks import map_groups
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose, smallest_reachable
 from tests.support import bag
 
@@ -41,6 +42,19 @@ def family(rng, words, members, edits):
     return list(map(" ".join, copies))
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of sets in each tile that the join compares."""
+    sizes = []
+
+    def measuring(tiles, keys, *arguments):
+        sizes.extend(row["count"] for row in tiles.groupBy(*keys).count().collect())
+        return map_groups(tiles, keys, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", measuring)
+    return sizes
+
+
 @pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 1_000_000), (5, 80, 2_000), (1, 100, 600)])
 def test_groups_equal_those_of_all_pairs(spark, width, percent, block):
     rng = random.Random(width)
@@ -61,6 +75,21 @@ def test_the_threshold_itself_links_and_long_texts_count_to_their_ends(spark):
     assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3, 3, 5]
 
 
+def test_a_hot_group_of_short_texts_spreads_over_tiles_without_meeting_in_all_pairs(spark, tile_sizes):
+    texts = [" ".join([*prose(1, 40), f"ending{member}"]) for member in range(1600)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert bag(groups.select("doc_id", "component_id")) == bag([(member, 0) for member in range(len(texts))])
+    assert max(tile_sizes) < len(texts) / 3
+    assert sum(tile_sizes) < 3 * len(texts)
+
+
+def test_sets_larger_than_a_block_are_not_copied_to_meet_empty_blocks(spark, tile_sizes):
+    long = prose(1, 5000)
+    docs = documents(spark, enumerate(map(" ".join, [long, long[:-1] + ["other"]])))
+    assert [row.component_id for row in near_duplicate_groups(docs, block_shingles=300).collect()] == [0, 0]
+    assert sum(tile_sizes) <= 8
+
+
 def test_signatures_bound_overlaps_from_above_and_rule_out_strangers():
     texts = family(random.Random(1), prose(1, 300), 30, 9) + [" ".join(prose(2, 300))]
     tile, others = SetTile(shingle_sets(pa.array(texts), 4), Fraction(4, 5)), np.arange(len(texts))
