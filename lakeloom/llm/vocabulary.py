@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeloom.llm.batches import WordMemo, binary_array, bounds_of, flatten, is_space
 from lakeloom.sources import files
@@ -24,6 +25,8 @@ TOKEN_ID = np.dtype("<u4")
 # The bytes with which UTF-8 begins white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+_PARTS_PER_TEXT = 128
+
 
 def read_tokenizer(spark: SparkSession, file: str) -> bytes:
     """The content of a file given by URI, by path, or by its name in the folder `$TOKENIZER_DIR`.
@@ -66,21 +69,56 @@ class PartwiseEncoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WIDE_SPACE_LEADS + [token.encode()[0] for token in added]] = False
-        self._memo = encode_parts or WordMemo(self._encode_with_library)
+        self._token_bytes = None if encode_parts else _token_bytes(self._tokenizer)
+        by_library = self._encode_with_library if self._token_bytes is None else self._encode_joined
+        self._memo = encode_parts or WordMemo(by_library)
         probe = pa.array(["It's  one\ntest,\tof 12 \n\n parts " + "  ".join(added)])
         if self(probe) != self._encode_with_library(probe):
             raise ValueError("This tokenizer does not encode the words of a text independently")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = flatten(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = is_space(data[:-1]) & self._begins_word[data[1:]]
-        is_cut[bounds - 1] = False
+        is_cut = self._before_words(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, id_bounds = flatten(self._memo(binary_array(data, cuts)), TOKEN_ID)
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
+    def _before_words(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Which places hold a space that a word of the same text follows."""
+        found = np.zeros(len(data) + 1, bool)
+        found[:-2] = is_space(data[:-1]) & self._begins_word[data[1:]]
+        found[bounds - 1] = False
+        return found
+
+    def _encode_joined(self, parts: pa.Array) -> pa.Array:
+        """The library is slow on tiny texts, so it gets parts joined, and the ids are divided by their bytes."""
+        data, bounds = flatten(parts)
+        opens = ~self._before_words(data, bounds)[bounds]
+        opens[::_PARTS_PER_TEXT] = True
+        joined = binary_array(data, bounds[opens]).cast(pa.large_string())
+        ids, _ = flatten(self._encode_with_library(joined), TOKEN_ID)
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
     def _encode_with_library(self, parts: pa.Array) -> pa.Array:
         ids = [each.ids for each in self._tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)]
         return binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids))))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of a text each id stands for, or None unless tokens spell out texts byte by byte."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    changes_text = [
+        tokenizer.normalizer is not None,
+        not isinstance(splitter, ByteLevel) or splitter.add_prefix_space,
+        not vocabulary.keys() >= set(ByteLevel.alphabet()),
+        *(getattr(tokenizer.model, mark, True) for mark in ("continuing_subword_prefix", "end_of_word_suffix")),
+        *(token.lstrip or token.rstrip for token in added.values()),
+    ]
+    if any(changes_text):
+        return None
+    sizes = np.zeros(max(chain(vocabulary.values(), added)) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
