@@ -30,10 +30,10 @@ def watch_readiness(
     spark, schema = streams[0].rows.sparkSession, StructType.fromDDL(_READY_DAYS_SCHEMA)
     create_table(spark, target.table, schema, (), target.data)
 
-    def write(openings: DataFrame, _batch_key: str) -> None:
+    def ready_days(openings: DataFrame) -> DataFrame:
         arrivals = F.collect_list(F.struct("opened_at", "table_name"))
         last = F.filter("arrivals", lambda arrival: arrival.opened_at == F.col("ready_at"))
-        ready_days = (
+        return (
             openings_per_day(openings, streams, days)
             .groupBy(F.date_format("period", "yyyyMMdd").alias("anomesdia"))
             .agg(
@@ -44,7 +44,12 @@ def watch_readiness(
             .where(F.col("opened") == len(streams))
             .select("anomesdia", "ready_at", F.array_min(last["table_name"]).alias("last_source"))
         )
-        store_report(ready_days, target)
+
+    def write(batch: DataFrame, _batch_key: str) -> None:
+        with cached(batch) as openings:
+            # A partition commits its state only once it is read to the end, which a join need not do.
+            openings.count()
+            store_report(ready_days(openings), target)
 
     return for_each_batch(partition_openings(streams, days), target, write).outputMode("complete")
 

@@ -3,16 +3,18 @@
 import json
 import os
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakeloom.functions.dates import DateRange
 from lakeloom.jobs import streams
 from lakeloom.jobs.expected import expected_sql
 from lakeloom.operators.frames import literal_rows
+from lakeloom.session import settings
 from lakeloom.sources.catalog import read_current
 from lakeloom.sources.inputs import read_input
 from lakeloom.streaming.sinks import BATCH, AppendOnlySink
@@ -74,6 +76,22 @@ def test_events_at_the_ends_of_the_calendar_do_not_stop_the_stream(spark, tmp_pa
         assert streams.stream_log_error_windows(spark, inputs, database).count() == run_id + 1
 
 
+def test_readiness_is_recorded_when_state_partitions_outnumber_the_days(spark, tmp_path, database):
+    day = DateRange(date(2024, 2, 29), date(2024, 2, 29))
+    early, late = datetime(2024, 3, 1, 1), datetime(2024, 3, 1, 2)
+    inputs = write_inputs(
+        tmp_path / "in",
+        pedidos=[("o", "c", 1.0, 1, "20240229", early)],
+        faturamento=[("c", "ok", 0.0, "202402", early)],
+        logistica=[("d", "o", "post", "ok", "2024-02-29", early)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not bag(streams.stream_source_readiness(spark, inputs, database, day))
+        write_inputs(inputs, clickstream=[("e", "c", "/home", 1, "2024", "02", "29", late)])
+        ready = streams.stream_source_readiness(spark, inputs, database, day)
+    assert bag(ready) == bag([("20240229", late, "clickstream")])
+
+
 def test_landed_and_quarantined_rows_add_up_to_the_source(spark, database, awkward_dir):
     source = read_input(spark, awkward_dir, "clickstream")
     landed = streams.stream_clickstream_landing(spark, awkward_dir, database)
