@@ -19,7 +19,7 @@ from lakeloom.sources.catalog import read_current
 from lakeloom.sources.inputs import read_input
 from lakeloom.streaming.sinks import BATCH, AppendOnlySink
 from tests.awkward_inputs import awkward_tables
-from tests.support import assert_matches_sql, bag, write_inputs
+from tests.support import assert_matches_sql, bag, physical_plan, write_inputs
 
 EXPECTED = {
     streams.stream_clickstream_landing: "stream_clickstream_landing",
@@ -92,6 +92,19 @@ def test_readiness_is_recorded_when_state_partitions_outnumber_the_days(spark, t
     assert bag(ready) == bag([("20240229", late, "clickstream")])
 
 
+def test_the_customer_view_lands_its_sources_without_caching_them(spark, monkeypatch, database, awkward_dir):
+    plans, write = [], AppendOnlySink.write
+
+    def write_noting_plan(sink, rows, batch_key):
+        plans.append(physical_plan(rows))
+        write(sink, rows, batch_key)
+
+    monkeypatch.setattr(AppendOnlySink, "write", write_noting_plan)
+    view = streams.stream_customer_view(spark, awkward_dir, database)
+    assert_matches_sql(view, awkward_dir, expected_sql("customer_view"))
+    assert ["InMemoryTableScan" in plan for plan in plans] == [False] * 4
+
+
 def test_landed_and_quarantined_rows_add_up_to_the_source(spark, database, awkward_dir):
     source = read_input(spark, awkward_dir, "clickstream")
     landed = streams.stream_clickstream_landing(spark, awkward_dir, database)
