Read each source of stream_customer_view once

Symptom: stream_customer_view read every arriving row five times before it began to build the view.
Evidence: The four sources shared one batch, into which Spark pushes no filter, so listing the touched partitions and each of the four landings all scanned the same 5,235,435 rows (0.07 GB).
Fix: Each source lands through its own stream and logs its partitions in the same pass; a last stream reloads the logged days. Checkpoints are now per source, so a database left by the combined stream is refused rather than doubled, and must be rebuilt.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1232 -> 881 s, shuffle 3.81 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4725 -> 3464 s, shuffle 22.91 -> 22.91 GB, spill 0.00 -> 0.00 GB, read 22.96 -> 7.06 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1111 -> 874 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 1.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -59,7 +59,8 @@ def stream_customer_view(
         target=database.workspace("streamed_customer_view"),
         source_db=f"{database.name}_landed",
     )
-    drain(revise_on_arrival(raw_sources(spark, input_dir, SOURCES, stream_input), job, days))
+    for writer in revise_on_arrival(raw_sources(spark, input_dir, SOURCES, stream_input), job, days):
+        drain(writer)
     return read_current(spark, job.target.table)
 
 

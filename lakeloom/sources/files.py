@@ -137,6 +137,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
+def add_text(spark: SparkSession, folder: str, text: str) -> None:
+    """Store the text under a new name in the folder, where Spark's readers see it whole or not at all."""
+    name = uuid.uuid4().hex
+    draft, path = join(folder, f".{name}"), join(folder, name)
+    write_text(spark, draft, text)
+    store, drafted = _locate(spark, draft)
+    if not store.rename(drafted, _locate(spark, path)[1]):
+        raise OSError(f"Could not move {draft} to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text: UTF-8 if it is wholly valid as such, else Latin-1."""
     content = read_bytes(spark, path)

@@ -1,58 +1,76 @@
 """Keeping a load job's table current as its sources stream in."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeloom.errors import LoadFailed
+from lakeloom.errors import LoadFailed, UnsafeLocation
 from lakeloom.functions.dates import DateRange
-from lakeloom.operators.frames import union_all
 from lakeloom.operators.partitions import partitions_of
 from lakeloom.operators.profiling import Source
 from lakeloom.plans.job import LoadJob
 from lakeloom.plans.loader import create_target, run_load
-from lakeloom.sources.workspace import Database
+from lakeloom.session import settings
+from lakeloom.sources import files
+from lakeloom.sources.workspace import Database, Workspace
 from lakeloom.streaming.sinks import AppendOnlySink, for_each_batch
 
+_ARRIVAL_SCHEMA = "table_name string, key_text string"
 
-def revise_on_arrival(streams: Sequence[Source], job: LoadJob, days: DateRange) -> DataStreamWriter:
+# Adaptive execution would drop a stage that yields no rows from the plan, and its observation with it.
+_OBSERVE_EMPTY_BATCHES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
+
+
+def revise_on_arrival(streams: Sequence[Source], job: LoadJob, days: DateRange) -> list[DataStreamWriter]:
     """Land each stream in the table that the job's template reads, and reload the periods touched.
 
     The landed tables are created in the job's source database. Joining the streams directly would
     need either state without end or a limit on lateness; reloading whole periods from partitioned
     tables needs neither. A row of a monthly source touches every day of its month.
+
+    Returns a writer for each source, and last one that reloads from their log of the partitions
+    touched; drain them in that order. The sources do not share a stream because Spark pushes no
+    filter into a batch, so picking out one of them would scan them all.
     """
     spark = streams[0].rows.sparkSession
     landing = Database(job.target.root, job.default_db).create(spark)
-    sinks = {
-        source.name: AppendOnlySink(source.rows, landing.workspace(source.name), source.layout.keys)
-        for source in streams
-    }
+    arrival_log = job.target.path("temp", "arrivals")
+    files.make_folder(spark, arrival_log)
+    landings = [_land(source, days, landing.workspace(source.name), arrival_log) for source in streams]
     create_target(spark, job)
-    arrivals = union_all(
-        source.within(days).select(
-            F.lit(source.name).alias("table_name"),
-            source.layout.key_text().alias("key_text"),
-            F.struct("*").alias(source.name),
-        )
-        for source in streams
-    )
 
     def needs(period: date) -> set[tuple[str, str]]:
         return {(source.name, "/".join(source.layout.values(period))) for source in streams}
 
-    def write(batch: DataFrame, batch_key: str) -> None:
-        # The batch is scanned anew for each source. Spark caches structs uncompressed, so a cached
-        # batch is many times the size of its files, and every task would read its whole share of that.
+    def revise(batch: DataFrame, _batch_key: str) -> None:
         touched = set(partitions_of(batch, ["table_name", "key_text"]))
-        for name in sorted({name for name, _ in touched}):
-            sinks[name].write(batch.where(batch.table_name == name).select(f"{name}.*"), batch_key)
         affected = [period for period in job.layout.grain.periods(*days) if needs(period) & touched]
         run = run_load(batch.sparkSession, job, periods=affected)
         if run.failures:
             raise LoadFailed(f"The batch must be repeated: {run.failures[0].error_message}")
 
-    return for_each_batch(arrivals, job.target, write)
+    arrivals = spark.readStream.schema(_ARRIVAL_SCHEMA).json(arrival_log)
+    return [*landings, for_each_batch(arrivals, job.target, revise)]
+
+
+def _land(source: Source, days: DateRange, target: Workspace, arrival_log: str) -> DataStreamWriter:
+    """Append the source's rows to its table. A batch is not done until its partitions are in the log."""
+    spark = source.rows.sparkSession
+    if files.holds_data(spark, target.data) and not files.exists(spark, target.path("temp", "checkpoint")):
+        raise UnsafeLocation(f"{target.table} has rows but no checkpoint of its own, so they would land twice")
+    sink = AppendOnlySink(source.rows, target, source.layout.keys)
+
+    def write(batch: DataFrame, batch_key: str) -> None:
+        seen = Observation()
+        with settings(batch.sparkSession, _OBSERVE_EMPTY_BATCHES):
+            sink.write(batch.observe(seen, F.collect_set(source.layout.key_text()).alias("touched")), batch_key)
+        lines = (json.dumps({"table_name": source.name, "key_text": key}) for key in seen.get["touched"])
+        files.add_text(spark, arrival_log, "\n".join(lines))
+
+    return for_each_batch(source.within(days), target, write)

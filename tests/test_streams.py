@@ -10,13 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakeloom.errors import UnsafeLocation
 from lakeloom.functions.dates import DateRange
 from lakeloom.jobs import streams
 from lakeloom.jobs.expected import expected_sql
 from lakeloom.operators.frames import literal_rows
 from lakeloom.session import settings
 from lakeloom.sources.catalog import read_current
+from lakeloom.sources.history import workspace_records
 from lakeloom.sources.inputs import read_input
+from lakeloom.sources.workspace import Database
+from lakeloom.streaming import revision
 from lakeloom.streaming.sinks import BATCH, AppendOnlySink
 from tests.awkward_inputs import awkward_tables
 from tests.support import assert_matches_sql, bag, physical_plan, write_inputs
@@ -105,6 +109,58 @@ def test_the_customer_view_lands_its_sources_without_caching_them(spark, monkeyp
     assert ["InMemoryTableScan" in plan for plan in plans] == [False] * 4
 
 
+def order_with_partners(customer, day):
+    """Made-up rows of the view's four sources, for one order on a day of February 2024."""
+    landed = datetime(2024, 3, 1)
+    return {
+        "pedidos": [(f"o{day}", customer, None, 1, f"202402{day}", landed)],
+        "faturamento": [(customer, None, 0.0, "202402", landed)],
+        "logistica": [("d", f"o{day}", "post", "ok", f"2024-02-{day}", landed)],
+        "clickstream": [("e", customer, None, 1, "2024", "02", day, landed)],
+    }
+
+
+def test_the_customer_view_reads_each_arriving_row_once(spark, monkeypatch, tmp_path, database):
+    rows_read = []
+
+    def drain_counting(writer):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+
+    monkeypatch.setattr(streams, "drain", drain_counting)
+    copies = {name: rows * 250 for name, rows in order_with_partners(None, "29").items()}
+    inputs = write_inputs(tmp_path / "in", **copies)
+    assert not bag(streams.stream_customer_view(spark, inputs, database))
+    assert 1_000 <= sum(rows_read) < 1_100
+
+
+def test_rows_landed_before_a_crash_revise_just_their_own_days(spark, monkeypatch, tmp_path, database):
+    def crash(*_, **__):
+        raise RuntimeError("made-up crash")
+
+    for customer, day in (("a", "27"), ("b", "28"), (None, "29")):
+        inputs = write_inputs(tmp_path / "in", **order_with_partners(customer, day))
+    streams.stream_customer_view(spark, inputs, database)
+    unkeyed = [("o27", "a", 1.0, 1, key, datetime(2024, 3, 2)) for key in (None, "", "2024-02-27")]
+    write_inputs(inputs, pedidos=unkeyed, logistica=[], clickstream=order_with_partners("b", "28")["clickstream"] * 2)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
+        patched.setattr(revision, "run_load", crash)
+        streams.stream_customer_view(spark, inputs, database)
+    assert_matches_sql(streams.stream_customer_view(spark, inputs, database), inputs, expected_sql("customer_view"))
+    _, revised = workspace_records(spark, database.root).orderBy("start_at").collect()
+    assert [line.partition_value for line in revised.results] == ["20240228"]
+
+
+def test_a_landed_table_without_its_checkpoint_is_refused(spark, tmp_path, database):
+    inputs = write_inputs(tmp_path / "in", **order_with_partners("a", "29"))
+    orders = read_input(spark, inputs, "pedidos")
+    landed = Database(database.root, f"{database.name}_landed").create(spark).workspace("pedidos")
+    AppendOnlySink(orders, landed, ["anomesdia"]).write(orders, "another stream")
+    with pytest.raises(UnsafeLocation, match="land twice"):
+        streams.stream_customer_view(spark, inputs, database)
+
+
 def test_landed_and_quarantined_rows_add_up_to_the_source(spark, database, awkward_dir):
     source = read_input(spark, awkward_dir, "clickstream")
     landed = streams.stream_clickstream_landing(spark, awkward_dir, database)
