@@ -104,7 +104,9 @@ def load_scan_costs(spark: SparkSession, input_dir: str, days: DateRange = SOURC
     source, target = database.workspace("clicks"), database.workspace("pages_viewed")
     store_partitioned(read_input(spark, input_dir, "clickstream"), source, layout.keys)
     # Day by day, each query prunes to its own folder; one pass could only prune key by key.
-    job = LoadJob(target, DAILY, sql_path=template_path("pages_viewed"), window=backfill(days), single_pass=False)
+    job = LoadJob(
+        target, DAILY, sql_path=template_path("pages_viewed"), window=backfill(days), single_pass=False, rebalance=False
+    )
     run = run_load(spark, job, days.last)
 
     periods = Grain.DAY.periods(*days)

@@ -133,7 +133,11 @@ class BatchWriter:
             requested = []
         else:
             requested = [self.job.layout.values(period) for period in periods]
-        overwrite_partitions(refuse_problems(rows, keys[0]), self.table, requested)
+        mixes_partitions = self.evaluation.single_pass or self.job.key_policy is KeyPolicy.ROUTE
+        # A period that is left on its own gets all cores, and so would get more files than its neighbours.
+        is_left_over = len(periods) == 1 and self.job.batch_size != 1
+        rebalance = self.job.rebalance or mixes_partitions or is_left_over
+        overwrite_partitions(refuse_problems(rows, keys[0]), self.table, requested, rebalance)
 
     def _misfits(self, rows: DataFrame, periods: Sequence[Period]) -> dict[Period, str]:
         """One problem for each period that has any; not asked again once that has explained nothing."""

@@ -91,6 +91,9 @@ class LoadJob:
     `single_pass` says whether many periods are evaluated with one scan of each source. Left at
     None, that is done for templates over at most one table, where it always pays. Set it for a
     join whose conditions already keep different periods apart.
+
+    `rebalance` shuffles the result into files of even size. Turn it off for a template that is
+    evaluated period by period and ends in DISTINCT or GROUP BY, whose own shuffle does that already.
     """
 
     target: Workspace
@@ -108,6 +111,7 @@ class LoadJob:
     name: str | None = None
     owner: str | None = None
     region: str | None = None
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         if self.sql is None and self.sql_path is None:

@@ -1,11 +1,14 @@
 """What jobs leave behind besides their result: quarantines, audits, reports and records."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lakeloom.functions.dates import DateRange
 from lakeloom.jobs import (
     customer_view,
     drills,
@@ -121,6 +124,27 @@ def test_scan_costs_are_those_of_each_days_own_files(spark, sample_dir):
         assert (day.row_count > 0) == (day.source_bytes > 0) == (day.target_bytes > 0)
 
 
+def test_the_pages_viewed_are_written_straight_from_their_one_shuffle(spark, monkeypatch, tmp_path):
+    def click(customer, page, day):
+        return ("e", customer, page, 1, "2024", "02", day, datetime(2024, 3, 1))
+
+    plans, insert = {}, DataFrameWriter.insertInto
+
+    def insert_noting_plan(writer, table, **options):
+        plans[table] = physical_plan(writer._df)
+        insert(writer, table, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", insert_noting_plan)
+    # Made-up clicks: copies, nulls and blanks, keys that name no day, and none at all on the 28th.
+    clicks = product(("a", "", None), ("/", "/", None), ("27", "29", "", None))
+    inputs = write_inputs(tmp_path, clickstream=[click(*each) for each in clicks])
+    costs = load_operations.load_scan_costs(spark, inputs, DateRange(date(2024, 2, 27), date(2024, 2, 29)))
+    assert bag(costs.select("anomesdia", "row_count")) == bag([("20240227", 6), ("20240228", 0), ("20240229", 6)])
+    [target] = [table for table in plans if "pages_viewed" in table]
+    assert plans[target].count("Exchange") == 3
+    assert len(spark.table(target).inputFiles()) == 2 and len(partitions(spark, target)) == 3
+
+
 def test_counts_record_the_bytes_of_their_window_only(spark, tmp_path, database):
     orders = spark.sql("SELECT 'o' AS pedido_id, explode(array('20240229', '20200101')) AS anomesdia")
     orders.write.partitionBy("anomesdia").parquet(str(tmp_path / "in/pedidos.parquet"))

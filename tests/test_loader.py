@@ -30,7 +30,7 @@ from lakeloom.operators import logs, runs
 from lakeloom.operators.frames import literal_rows
 from lakeloom.operators.tables import drop_definition
 from lakeloom.plans import batches
-from lakeloom.session import sibling_session
+from lakeloom.session import settings, sibling_session
 from lakeloom.sources.history import run_history, workspace_records
 from tests.support import assert_matches_sql, bag, data_files, partitions, write_inputs
 
@@ -139,6 +139,16 @@ def test_a_table_that_reads_itself_sees_the_period_before(load, stored):
     assert stored() == bag([(10, FIRST), (30, SECOND), (60, THIRD)])
 
 
+@pytest.mark.parametrize(("coalescing", "batch_size"), [("true", 1), ("true", 2), ("false", 2)])
+def test_a_load_without_rebalancing_replaces_and_empties_partitions(spark, job, load, stored, coalescing, batch_size):
+    load(ONE_A_DAY)
+    rows = [(n, FIRST) for n in (None, *range(50))]
+    direct = {"sql": COPY.replace("SELECT", "SELECT DISTINCT"), "single_pass": False, "rebalance": False}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalescing}):
+        load(rows * 2, batch_size=batch_size, **direct)
+    assert stored() == bag(rows) and len(data_files(job.target.data)) == 1
+
+
 def test_a_cancelled_load_stops_instead_of_looking_for_a_culprit(spark, load, stored):
     load(ONE_A_DAY)
     spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
