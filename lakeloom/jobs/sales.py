Scan the sales once per backfill in self_reading_load

Symptom: self_reading_load read the unpartitioned sales again for each of the 72 days that it loads in series.
Evidence: With 709,280 sales, 74 scans of them made 21,101,006 of the 27,426,781 rows read.
Fix: With stage_first_cte=True, a load computes its template's first CTE in one pass and keeps it by period in a temporary folder until it ends. Each day still drops its own copies and reads the stored day before it; lineage and restart marks still refer to the real source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 728 s, shuffle 1.46 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 0.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2631 -> 2127 s, shuffle 8.89 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 24.84 -> 4.39 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 858 -> 712 s, shuffle 1.40 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 0.69 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -142,7 +142,13 @@ def self_reading_load(
     target = database.workspace("balances")
     columns = {"id_cliente": "bigint", "day_amount": "decimal(38,2)", "balance": "decimal(38,2)"}
     provision_tables(spark, [Declaration(target, columns, {"anomesdia": "string"})])
-    job = LoadJob(target, DAILY, sql_path=template_path("running_balance"), window=backfill(reloaded))
+    job = LoadJob(
+        target,
+        DAILY,
+        sql_path=template_path("running_balance"),
+        window=backfill(reloaded),
+        stage_first_cte=True,
+    )
     earlier_days = DateRange(first_day, built_on - timedelta(days=1))
     replay_load(spark, input_dir, job, [SOURCE], built_on, earlier_days)
     database.expose(spark, input_dir, SOURCE)

@@ -21,6 +21,7 @@ from lakeloom.operators.runs import FAILED
 from lakeloom.plans.evaluation import PERIOD, Evaluation, bound_column
 from lakeloom.plans.job import KeyPolicy, LoadJob
 from lakeloom.plans.journal import Run
+from lakeloom.plans.staging import StagedCte
 from lakeloom.session import settings, tagged
 from lakeloom.sources.catalog import TableInfo
 from lakeloom.sources.scans import ScannedPart, scanned_parts
@@ -55,6 +56,7 @@ class BatchWriter:
     table: TableInfo
     run: Run
     success_status: str
+    staged: StagedCte | None = None
     _scans: dict[tuple[Period, ...], set[ScannedPart]] = field(default_factory=dict)
     _asking_helps: bool = True
     _failures_in_a_row: int = 0
@@ -91,10 +93,19 @@ class BatchWriter:
                 self._scans[tuple(periods)] = set()
         return self._scans[tuple(periods)]
 
+    def sources(self, periods: Sequence[Period]) -> set[ScannedPart]:
+        """`scan`, with the sources of a staged CTE in place of its temporary files."""
+        parts = self.scan(periods)
+        if not self.staged:
+            return parts
+        return {part for part in parts if part.keys != self.staged.keys} | self.staged.sources
+
     def _attempt(self, group: list[Period]) -> list[list[Period]] | None:
         """Write the group at once. If that fails, report the faults known and return what to try next."""
         rows = self._conformed(group)
         scanned = _bytes_by_period(self.scan(group, rows), group)
+        if self.staged:
+            scanned = {period: size + self.staged.bytes_per_period for period, size in scanned.items()}
         query_id, started = uuid.uuid4().hex, time.monotonic()
         try:
             with tagged(self.spark, query_id), settings(self.spark, DELIVERY_SETTINGS):
@@ -122,7 +133,7 @@ class BatchWriter:
             for stored_key, key in zip(self.table.partition_keys, job.layout.keys)
             if job.key_policy is KeyPolicy.CHECK
         }
-        rows = keyed_rows(self.spark, job, self.evaluation, periods)
+        rows = keyed_rows(self.spark, job, self.staged.evaluation if self.staged else self.evaluation, periods)
         return conform(rows, self.table.schema, required, keep=bookkeeping_columns(job))
 
     def _write(self, rows: DataFrame, periods: Sequence[Period]) -> None:

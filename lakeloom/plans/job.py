@@ -94,6 +94,9 @@ class LoadJob:
 
     `rebalance` shuffles the result into files of even size. Turn it off for a template that is
     evaluated period by period and ends in DISTINCT or GROUP BY, whose own shuffle does that already.
+
+    `stage_first_cte` is for a template that is evaluated period by period, like one that reads its own
+    table. If its first CTE reads one unpartitioned source, that is then scanned once for all periods.
     """
 
     target: Workspace
@@ -112,6 +115,7 @@ class LoadJob:
     owner: str | None = None
     region: str | None = None
     rebalance: bool = True
+    stage_first_cte: bool = False
 
     def __post_init__(self) -> None:
         if self.sql is None and self.sql_path is None:

@@ -19,6 +19,7 @@ from lakeloom.plans.job import LoadJob
 from lakeloom.plans.journal import Run, recorded_run
 from lakeloom.plans.progress import Progress
 from lakeloom.plans.reads import resolved_tables
+from lakeloom.plans.staging import staged_first_cte
 from lakeloom.plans.template import TEMPLATE_SETTINGS, Template, resolve_template, sql_file_path
 from lakeloom.plans.upstream import Upstream
 from lakeloom.session import default_database, settings
@@ -216,7 +217,7 @@ def _load_increment(
 
 def _store_in_batches(writer: BatchWriter, window: Sequence[Period], should_stop: StopSignal | None) -> None:
     job, run = writer.job, writer.run
-    progress = Progress(writer.spark, job, writer.evaluation.template, window, writer.scan)
+    progress = Progress(writer.spark, job, writer.evaluation.template, window, writer.sources)
     if writer.success_status == FIRST_LOAD:
         progress.clear()
     if done := progress.stored():
@@ -226,13 +227,17 @@ def _store_in_batches(writer: BatchWriter, window: Sequence[Period], should_stop
     if builds_on_itself and pending:
         pending = window[window.index(pending[0]) :]
     size = job.batch_size or writer.evaluation.batch_size
-    while pending:
-        if should_stop and should_stop(pending[0]):
-            raise LoadStopped(f"Stopped before {pending[0]}, with {len(pending)} periods to go")
-        if builds_on_itself and run.failures:
-            raise LoadFailed(f"{len(pending)} periods would build on {run.failures[0].partition_value}, which failed")
-        batch, pending = pending[:size], pending[size:]
-        stored = writer.store(batch)
-        if pending:
-            progress.add(batch, stored)
+    with staged_first_cte(writer.spark, job, writer.evaluation, pending, run) as staged:
+        writer.staged = staged
+        while pending:
+            if should_stop and should_stop(pending[0]):
+                raise LoadStopped(f"Stopped before {pending[0]}, with {len(pending)} periods to go")
+            if builds_on_itself and run.failures:
+                raise LoadFailed(
+                    f"{len(pending)} periods would build on {run.failures[0].partition_value}, which failed"
+                )
+            batch, pending = pending[:size], pending[size:]
+            stored = writer.store(batch)
+            if pending:
+                progress.add(batch, stored)
     progress.clear()

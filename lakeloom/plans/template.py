@@ -27,6 +27,7 @@ _PIECES = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _WHOLE_VALUE = re.compile(rf"'?{PLACEHOLDER}'?")
+_FIRST_CTE = re.compile(r"\N{BYTE ORDER MARK}?\s*WITH\s+\w+\s+AS\s*\(", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,18 @@ class Template:
         query = self._with_values(column_for, lambda _, name: f"{{{name}}}")
         return None if re.search(PLACEHOLDER, query) else query
 
+    def split_at_first_cte(self) -> tuple[str, str, str]:
+        """The text before the query of the first CTE, that query, and the text after it."""
+        # Parentheses in comments, literals and quoted names do not count.
+        bare = _PIECES.sub(lambda piece: (" " if piece["comment"] else "_") * len(piece[0]), self.text)
+        if opening := _FIRST_CTE.match(bare):
+            start, depth = opening.end(), 1
+            for end, character in enumerate(bare[start:], start):
+                depth += (character == "(") - (character == ")")
+                if depth == 0:
+                    return self.text[:start], self.text[start:end], self.text[end:]
+        raise InvalidTemplate("The template does not begin with WITH name AS (...)")
+
     def _with_values(self, value_for: Callable[[str], str], part_for: Callable[[str, str], str]) -> str:
         def rewrite(piece: re.Match) -> str:
             if piece["comment"]:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
@@ -145,6 +146,43 @@ def test_the_pages_viewed_are_written_straight_from_their_one_shuffle(spark, mon
     assert len(spark.table(target).inputFiles()) == 2 and len(partitions(spark, target)) == 3
 
 
+def test_running_balances_do_not_scan_the_sales_for_each_day(spark, monkeypatch, tmp_path, database):
+    def sale(number, customer, amount, day, status="APROVADA", landed=datetime(2024, 2, 1)):
+        return (number, customer, 1, amount and Decimal(amount), None, "pix", status, day, landed)
+
+    scanned, write = [], batches.overwrite_partitions
+
+    def write_noting_files(rows, *given):
+        scanned.extend(rows.inputFiles())
+        write(rows, *given)
+
+    monkeypatch.setattr(batches, "overwrite_partitions", write_noting_files)
+    # Made-up sales: copies, nulls, a restated amount, keys that name no day, late rows, and none on the 28th.
+    rows = [sale(1, 7, 10, "20240227"), sale(None, None, -3, "20240227"), sale(2, 8, None, "20240227")] * 2
+    rows += [sale(1, 7, 10, "20240229"), sale(1, 7, 11, "20240229"), sale(3, 7, 99, "20240229", None)]
+    rows += [sale(4, 7, 99, day) for day in (None, "", "2024-02-27")]
+    rows += [sale(5, 8, 5, day, landed=datetime(2024, 3, 5)) for day in ("20240227", "20240229")]
+    inputs, leap_day = write_inputs(tmp_path / "in", vendas_raw=rows), date(2024, 2, 29)
+    reloaded = DateRange(date(2024, 2, 28), leap_day)
+    balances = sales.self_reading_load(spark, inputs, database, date(2024, 2, 27), leap_day, reloaded)
+    expected = {
+        "20240227": [(7, 10, 10), (None, -3, -3), (8, 0, 0)],
+        "20240228": [(7, 0, 10), (None, 0, -3), (8, 0, 0)],
+        "20240229": [(7, 21, 31), (None, 0, -3), (8, 5, 5)],
+    }
+    assert bag(balances) == bag([(*row, day) for day in expected for row in expected[day]])
+    assert scanned and not [file for file in scanned if "vendas_raw" in file]
+    upstream = workspace_records(spark, database.root).select("lineage.upstream_sources.source_table")
+    provisioning, backfill = ([],), ([f"{database.name}.balances", f"{database.name}.vendas_raw"],)
+    assert bag(upstream) == bag([provisioning, backfill, backfill])
+
+
+def test_running_balances_without_any_sales_are_empty(spark, tmp_path, database):
+    days = DateRange(date(2024, 2, 27), date(2024, 2, 29))
+    assert not bag(sales.self_reading_load(spark, write_inputs(tmp_path / "in"), database, *days, days))
+    assert len(partitions(spark, f"{database.name}.balances")) == 3
+
+
 def test_counts_record_the_bytes_of_their_window_only(spark, tmp_path, database):
     orders = spark.sql("SELECT 'o' AS pedido_id, explode(array('20240229', '20200101')) AS anomesdia")
     orders.write.partitionBy("anomesdia").parquet(str(tmp_path / "in/pedidos.parquet"))

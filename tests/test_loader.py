@@ -23,7 +23,15 @@ from lakeloom import (
     run_chain,
     run_load,
 )
-from lakeloom.errors import InvalidJob, LoadFailed, LoadStopped, SchemaMismatch, SourcesNotReady, UnsafeLocation
+from lakeloom.errors import (
+    InvalidJob,
+    InvalidTemplate,
+    LoadFailed,
+    LoadStopped,
+    SchemaMismatch,
+    SourcesNotReady,
+    UnsafeLocation,
+)
 from lakeloom.jobs.customer_view import SOURCES
 from lakeloom.jobs.expected import expected_sql
 from lakeloom.operators import logs, runs
@@ -149,6 +157,48 @@ def test_a_load_without_rebalancing_replaces_and_empties_partitions(spark, job,
     assert stored() == bag(rows) and len(data_files(job.target.data)) == 1
 
 
+@pytest.fixture
+def staged_job(spark, database, job):
+    def over(rows, keys=()):
+        source = literal_rows(spark, rows, "n int, anomesdia string")
+        source.write.partitionBy(*keys).mode("append").saveAsTable(f"{database.name}.src")
+        sql = """
+            WITH part AS ( -- (
+                SELECT int(6 / n) AS n, anomesdia FROM src WHERE anomesdia = {anomesdia} AND anomesdia != ')'
+            ) SELECT * FROM part"""
+        return replace(job, sql=sql, single_pass=False, batch_size=1, stage_first_cte=True)
+
+    return over
+
+
+@pytest.mark.parametrize("keys", [(), ("anomesdia",)])
+def test_a_staged_load_resumes_unless_its_source_has_changed(spark, staged_job, stored, keys):
+    job, staged_files = staged_job(ONE_A_DAY, keys), set()
+
+    def stop_at_second(period):
+        staged_files.update(data_files(job.target.path("temp")))
+        return period.day == 29
+
+    for late_rows, reloaded in (([], [SECOND, THIRD]), ([(6, FIRST)], [FIRST, SECOND, THIRD])):
+        with pytest.raises(LoadStopped):
+            run_load(spark, job, AS_OF, should_stop=stop_at_second)
+        assert list(statuses(run_load(spark, staged_job(late_rows, keys) if late_rows else job, AS_OF))) == reloaded
+    assert stored() == bag([(6, FIRST), (1, FIRST), (3, SECOND), (2, THIRD)])
+    assert bool(staged_files) == (not keys) and not data_files(job.target.path("temp"))
+
+
+def test_a_fault_in_a_staged_cte_fails_only_its_own_period(spark, staged_job, stored):
+    run = run_load(spark, staged_job([(1, FIRST), (0, SECOND), (3, THIRD)]), AS_OF)
+    assert [line.partition_value for line in run.failures] == [SECOND]
+    assert stored() == bag([(6, FIRST), (2, THIRD)])
+
+
+def test_a_cte_that_reads_the_target_is_not_staged(load):
+    load(ONE_A_DAY)
+    with pytest.raises(InvalidTemplate, match="cannot be staged"):
+        load([], sql=f"WITH own AS ({COPY.replace('numbers', 'target')}) TABLE own", stage_first_cte=True)
+
+
 def test_a_cancelled_load_stops_instead_of_looking_for_a_culprit(spark, load, stored):
     load(ONE_A_DAY)
     spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("unwanted")
